@@ -1,0 +1,188 @@
+"""Iterative algorithms over an edge table with non-null ``src`` and ``dst`` columns.
+
+Every iteration ends in a checkpoint, so plans stay short and a lost executor costs one iteration.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.numbers import sum_or_zero
+from tallyloom.operators.joins import join_back
+from tallyloom.operators.sets import union_all
+from tallyloom.sources.scratch import materialize
+
+# A node with more targets than this has its edges spread over several lanes, and so several tasks.
+LANE_SIZE = 100_000
+
+_LANES_PER_PARTITION = 5
+_LEVELS_PER_SWEEP = 16
+
+
+def page_rank(
+    edges: DataFrame, *, iterations: int = 20, damping: float = 0.85, lane_size: int = LANE_SIZE
+) -> DataFrame:
+    """Give each ``node`` its number of ``edges_in`` and its PageRank ``score``.
+
+    Repeated edges and loops all count. A node without outgoing edges shares its score among all
+    nodes, so the scores add up to 1.
+    """
+    nodes, links = _index(edges, lane_size)
+    node_count, link_count = nodes.agg(F.count("*"), sum_or_zero("targets")).first()
+    even_share = 1 / max(node_count, 1)
+    idle = nodes.select("node", "lanes", "edges_in", F.lit(0.0).alias("received"))
+    scores = nodes.withColumn("score", F.lit(even_share))
+
+    with _kept_in_place(links, link_count, lane_size) as placed:
+        for _ in range(iterations):
+            sent = _follow(scores, placed).select(
+                F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("received")
+            )
+            stranded = scores.agg(sum_or_zero("score", where=F.col("lanes") == 0)).scalar()
+            received = F.col("received") + stranded * even_share
+            scores = materialize(
+                sent.unionByName(idle, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(*(F.sum(name).alias(name) for name in ("lanes", "edges_in", "received")))
+                .withColumn("score", (1 - damping) * even_share + damping * received)
+                .drop("received")
+            )
+    return scores.select("node", "edges_in", "score")
+
+
+def shortest_hops(edges: DataFrame, origin: object, *, lane_size: int = LANE_SIZE) -> DataFrame:
+    """Give each ``node`` its ``depth``, the fewest edges from ``origin``, and a ``parent``.
+
+    The parent is the smallest node one step closer that leads to it. Both are null for nodes that
+    can't be reached. The search runs until nothing new is found, however deep that is.
+    """
+    nodes, links = _index(edges, lane_size)
+    no_parent = F.lit(None).cast(edges.schema["src"].dataType)
+    frontier = nodes.where(F.col("node") == origin).select(
+        "node", "lanes", no_parent.alias("parent"), F.lit(0).alias("depth")
+    )
+    # Each link carries the lane count of its target, which a newly reached node needs.
+    target_lanes = nodes.select(F.col("node").alias("dst"), F.col("lanes").alias("dst_lanes"))
+    links = materialize(links.join(target_lanes, "dst"))
+
+    found = []
+    while True:
+        with _kept_in_place(links, links.count(), lane_size) as placed:
+            swept, frontier = _sweep(frontier, placed)
+        if frontier is None:
+            break
+        # Forgetting the links that are used up keeps the levels of a long, thin tail cheap.
+        found.append(materialize(swept))
+        links = materialize(links.join(found[-1], F.col("dst") == F.col("node"), "left_anti"))
+    reached = union_all([*found, swept])
+    return nodes.join(reached, "node", "left").select("node", "depth", "parent")
+
+
+def _sweep(frontier: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Search some levels on. Return their nodes, and the next frontier unless it is empty."""
+    levels = []
+    while len(levels) < _LEVELS_PER_SWEEP:
+        levels.append(frontier)
+        frontier = materialize(
+            _follow(frontier, links)
+            .groupBy(F.col("dst").alias("node"))
+            .agg(
+                F.max("dst_lanes").alias("lanes"),
+                F.min("src").alias("parent"),
+                (F.max("depth") + 1).alias("depth"),
+            )
+            .join(union_all(levels).select("node"), "node", "left_anti")
+        )
+        if frontier.isEmpty():
+            return union_all(levels), None
+    return union_all(levels), frontier
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` its ``component``, named by its smallest node, and that one's ``size``.
+
+    Edges count in both directions; a loop just declares its node. The method is randomised
+    contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
+    lowest hash. The graph shrinks by a constant factor each time, even if it is one long chain.
+    """
+    merges = []
+    edges = materialize(edges.select("src", "dst").distinct())
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_choose_leaders(edges, salt=len(merges))))
+        edges = materialize(_contract(edges, merges[-1]))
+
+    leaders = merges.pop()
+    for earlier in reversed(merges):
+        later = leaders.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
+        leaders = earlier.join(later, "leader", "left").select(
+            "node", F.coalesce("final", "leader").alias("leader")
+        )
+    leaders = materialize(leaders)
+    components = leaders.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return join_back(leaders, components, ["leader"]).drop("leader")
+
+
+def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
+    src_hash, dst_hash = (F.xxhash64(F.lit(salt), end) for end in ("src", "dst"))
+    offers = edges.select(
+        F.explode(F.array("src", "dst")).alias("node"),
+        F.when(src_hash <= dst_hash, F.col("src")).otherwise(F.col("dst")).alias("leader"),
+        F.least(src_hash, dst_hash).alias("hash"),
+    )
+    return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
+    ends = F.col("src_leader"), F.col("dst_leader")
+    return (
+        edges.where(ends[0] != ends[1])
+        .select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+        .distinct()
+    )
+
+
+def _index(edges: DataFrame, lane_size: int) -> tuple[DataFrame, DataFrame]:
+    """Give the nodes with their degrees, and the distinct links with their lane and share."""
+    links = materialize(edges.groupBy("src", "dst").count())
+    ends = F.posexplode(F.array("src", "dst")).alias("end", "node")
+    is_source = F.col("end") == 0
+    nodes = materialize(
+        links.select(ends, "count")
+        .groupBy("node")
+        .agg(
+            sum_or_zero("count", where=is_source).alias("edges_out"),
+            sum_or_zero("count", where=~is_source).alias("edges_in"),
+            F.count_if(is_source).alias("targets"),
+        )
+        .withColumn("lanes", F.ceil(F.col("targets") / lane_size))
+    )
+    return nodes, links.join(nodes, F.col("src") == F.col("node")).select(
+        "src",
+        F.pmod(F.xxhash64("dst"), F.greatest("lanes", F.lit(1))).alias("lane"),
+        "dst",
+        (F.col("count") / F.col("edges_out")).alias("share"),
+    )
+
+
+@contextmanager
+def _kept_in_place(links: DataFrame, link_count: int, lane_size: int) -> Iterator[DataFrame]:
+    """Cache the links by source and lane, so that iterations move nodes but never links."""
+    partitions = link_count // (lane_size * _LANES_PER_PARTITION) + 1
+    placed = links.repartition(partitions, "src", "lane").sortWithinPartitions("src", "lane")
+    try:
+        yield placed.persist()
+    finally:
+        placed.unpersist()
+
+
+def _follow(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Join nodes to their outgoing links, sending a copy of each node to each of its lanes."""
+    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    sources = nodes.where(F.col("lanes") > 0).withColumn("lane", lane)
+    return sources.withColumnRenamed("node", "src").join(links, ["src", "lane"])
