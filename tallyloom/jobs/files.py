@@ -16,13 +16,13 @@ _PORTABLE_CSV = {"escape": '"', "lineSep": "\n"}
 
 
 def describe_files(
-    spark: SparkSession, paths: Mapping[str, str], separators: Mapping[str, str], **csv_options
+    spark: SparkSession, paths: Mapping[str, str], **reading
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Read named delimited files with headers. Return the tables, and a report of their types.
 
-    A table that has no entry in ``separators`` is comma-separated.
+    ``reading`` goes to :func:`~tallyloom.sources.delimited.read_table_set`.
     """
-    tables = read_table_set(spark, paths, separators=separators, **csv_options)
+    tables = read_table_set(spark, paths, **reading)
     return tables, list_columns(tables)
 
 

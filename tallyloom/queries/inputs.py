@@ -9,10 +9,14 @@ from tallyloom.plans.requests import parse_requests
 from tallyloom.sources.tables import load_table, load_tables
 
 
+def load_lookups(spark: SparkSession, data_dir: str) -> Lookups:
+    """Load the three lookups of the broadcast log."""
+    return Lookups(*load_tables(spark, data_dir, *LOOKUP_NAMES))
+
+
 def load_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookups]:
-    """Load the broadcast log and its three lookups."""
-    logs, *lookups = load_tables(spark, data_dir, "broadcast_logs", *LOOKUP_NAMES)
-    return logs, Lookups(*lookups)
+    """Load the broadcast log and its lookups."""
+    return load_table(spark, data_dir, "broadcast_logs"), load_lookups(spark, data_dir)
 
 
 def duration_part_sql(start: int) -> str:
