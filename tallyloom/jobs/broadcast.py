@@ -10,7 +10,7 @@ from tallyloom.plans import airtime, broadcast, quality
 from tallyloom.plans.broadcast import BOOKKEEPING_COLUMNS, Lookups
 from tallyloom.sources.delimited import read_table_set
 from tallyloom.sources.schemas import TABLES
-from tallyloom.sources.scratch import materialize, scratch_path
+from tallyloom.sources.scratch import materialize, scratch_table
 from tallyloom.sources.sinks import KEEP_PADDING, require_apart, write_csv, write_table
 
 STAR_TABLES = ("broadcast_logs", *quality.LOOKUP_NAMES)
@@ -62,7 +62,7 @@ def report_commercials(spark: SparkSession, input_folder: str, **csv_options) ->
     logs, *tables = read_tables(spark, paths, **csv_options)
     lookups = Lookups(*tables)
     # Parsing the text is the main cost, so it is done once and the lists read a columnar copy.
-    logs = write_table(logs.select(*_REPORTED_COLUMNS), scratch_path(spark, "broadcast-report"))
+    logs = scratch_table(logs.select(*_REPORTED_COLUMNS))
 
     report.show("Longest entries", broadcast.longest_entries(logs))
     report.show("Longest entries by channel", broadcast.longest_channel_entries(logs, lookups))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.plans import airports, airtime, quality
 from tallyloom.plans.broadcast import Lookups
 from tallyloom.sources.schemas import LINES
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import scratch_table
 from tallyloom.sources.stored import StoredTable, id_range
 
 
@@ -47,7 +47,7 @@ def merge_airport_delivery(lines: DataFrame, table_path: str, quarantine_path: s
     Lines without an Id or with fields missing go to the quarantine, each once.
     """
     spark = lines.sparkSession
-    records = materialize(airports.screen_records(lines))
+    records = scratch_table(airports.screen_records(lines))
     quarantine = StoredTable(spark, quarantine_path, id_range("line_id"))
     quarantine.append_unseen(records.where(~F.col("accepted")).select(*LINES), "line_id")
     table = StoredTable(spark, table_path, id_range("Id"))

@@ -1,24 +1,28 @@
 """Iterative algorithms over an edge table with non-null ``src`` and ``dst`` columns.
 
-Every iteration ends in a checkpoint, so plans stay short and a lost executor costs one iteration.
+Progress is saved to the shared folder every few iterations at most, so plans stay short and a lost
+executor costs little.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.operators.joins import join_back
 from tallyloom.operators.sets import union_all
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, scratch_table
 
-# A node with more targets than this has its edges spread over several lanes, and so several tasks.
+# A node with more targets than this has its links spread over several lanes, and so several tasks.
 LANE_SIZE = 100_000
 
 _LANES_PER_PARTITION = 5
+_ITERATIONS_PER_CHECKPOINT = 4
 _LEVELS_PER_SWEEP = 16
+_DEAD_ENDS = -1
 
 
 def page_rank(
@@ -27,29 +31,45 @@ def page_rank(
     """Give each ``node`` its number of ``edges_in`` and its PageRank ``score``.
 
     Repeated edges and loops all count. A node without outgoing edges shares its score among all
-    nodes, so the scores add up to 1.
+    nodes, so the scores add up to 1. As such dead ends all behave alike, they act as one node that
+    links to everything (Ipsen and Selee, 2007). An iteration is then one join and one sum, with no
+    global total to wait for.
     """
     nodes, links = _index(edges, lane_size)
     node_count, link_count = nodes.agg(F.count("*"), sum_or_zero("targets")).first()
-    even_share = 1 / max(node_count, 1)
-    idle = nodes.select("node", "lanes", "edges_in", F.lit(0.0).alias("received"))
-    scores = nodes.withColumn("score", F.lit(even_share))
-
-    with _kept_in_place(links, link_count, lane_size) as placed:
-        for _ in range(iterations):
-            sent = _follow(scores, placed).select(
-                F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("received")
-            )
-            stranded = scores.agg(sum_or_zero("score", where=F.col("lanes") == 0)).scalar()
-            received = F.col("received") + stranded * even_share
-            scores = materialize(
-                sent.unionByName(idle, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*(F.sum(name).alias(name) for name in ("lanes", "edges_in", "received")))
-                .withColumn("score", (1 - damping) * even_share + damping * received)
-                .drop("received")
-            )
-    return scores.select("node", "edges_in", "score")
+    dead_end_lanes = F.lit(math.ceil((node_count + 1) / lane_size))
+    jumps = _links_to_everything(nodes, node_count, dead_end_lanes)
+
+    is_dead_end = F.col("dst_lanes") == 0
+    receiver = (
+        F.when(is_dead_end, _DEAD_ENDS).otherwise(F.col("dst")).alias("id"),
+        F.when(is_dead_end, dead_end_lanes).otherwise(F.col("dst_lanes")).alias("lanes"),
+    )
+    # The links to everything also carry the part of the score that is handed out regardless.
+    restart = F.when(F.col("src") == _DEAD_ENDS, 1 - damping).otherwise(0.0)
+    amount = F.col("share") * (damping * F.col("score") + restart)
+    score = F.sum("amount").alias("score")
+
+    sent = jumps.withColumn("amount", F.col("share"))
+    with _kept_in_place(links.unionByName(jumps), link_count + node_count, lane_size) as placed:
+        for iteration in range(iterations):
+            scores = sent.groupBy(*receiver).agg(score)
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 1:
+                scores = materialize(scores)
+            sent = _follow(scores, placed).withColumn("amount", amount)
+        scores = materialize(sent.groupBy(F.col("dst").alias("id")).agg(score))
+    return nodes.join(scores, "id").select("node", "edges_in", "score")
+
+
+def _links_to_everything(nodes: DataFrame, node_count: int, lanes: Column) -> DataFrame:
+    """Link the dead ends to every node, and with no share to themselves in case there are none."""
+    targets = nodes.select("id", "lanes", F.lit(1 / max(node_count, 1)))
+    themselves = nodes.sparkSession.range(1).select(F.lit(_DEAD_ENDS), F.lit(0), F.lit(0.0))
+    return (
+        targets.union(themselves)
+        .toDF("dst", "dst_lanes", "share")
+        .withColumns({"src": F.lit(_DEAD_ENDS), "lane": _lane_among(lanes)})
+    )
 
 
 def shortest_hops(edges: DataFrame, origin: object, *, lane_size: int = LANE_SIZE) -> DataFrame:
@@ -59,45 +79,98 @@ def shortest_hops(edges: DataFrame, origin: object, *, lane_size: int = LANE_SIZ
     can't be reached. The search runs until nothing new is found, however deep that is.
     """
     nodes, links = _index(edges, lane_size)
-    no_parent = F.lit(None).cast(edges.schema["src"].dataType)
     frontier = nodes.where(F.col("node") == origin).select(
-        "node", "lanes", no_parent.alias("parent"), F.lit(0).alias("depth")
+        "id", "lanes", F.lit(None).cast("bigint").alias("parent_id"), F.lit(0).alias("depth")
     )
-    # Each link carries the lane count of its target, which a newly reached node needs.
-    target_lanes = nodes.select(F.col("node").alias("dst"), F.col("lanes").alias("dst_lanes"))
-    links = materialize(links.join(target_lanes, "dst"))
-
     found = []
-    while True:
+    while frontier is not None:
+        links = scratch_table(links.drop("share"))
         with _kept_in_place(links, links.count(), lane_size) as placed:
             swept, frontier = _sweep(frontier, placed)
-        if frontier is None:
-            break
+        found.append(swept if frontier is None else materialize(swept))
         # Forgetting the links that are used up keeps the levels of a long, thin tail cheap.
-        found.append(materialize(swept))
-        links = materialize(links.join(found[-1], F.col("dst") == F.col("node"), "left_anti"))
-    reached = union_all([*found, swept])
-    return nodes.join(reached, "node", "left").select("node", "depth", "parent")
+        links = links.join(found[-1], F.col("dst") == F.col("id"), "left_anti")
+
+    parents = nodes.select(F.col("id").alias("parent_id"), F.col("node").alias("parent"))
+    reached = union_all(found).join(parents, "parent_id", "left")
+    return nodes.join(reached, "id", "left").select("node", "depth", "parent")
 
 
 def _sweep(frontier: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Search some levels on. Return their nodes, and the next frontier unless it is empty."""
-    levels = []
-    while len(levels) < _LEVELS_PER_SWEEP:
-        levels.append(frontier)
+    arrival = (
+        F.max("dst_lanes").alias("lanes"),
+        F.min("src").alias("parent_id"),
+        (F.max("depth") + 1).alias("depth"),
+    )
+    reached = frontier.limit(0)
+    for _ in range(_LEVELS_PER_SWEEP):
+        reached = reached.unionByName(frontier)
         frontier = materialize(
             _follow(frontier, links)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(
-                F.max("dst_lanes").alias("lanes"),
-                F.min("src").alias("parent"),
-                (F.max("depth") + 1).alias("depth"),
-            )
-            .join(union_all(levels).select("node"), "node", "left_anti")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(*arrival)
+            .join(reached.select("id"), "id", "left_anti")
         )
         if frontier.isEmpty():
-            return union_all(levels), None
-    return union_all(levels), frontier
+            return reached, None
+    return reached, frontier
+
+
+def _index(edges: DataFrame, lane_size: int) -> tuple[DataFrame, DataFrame]:
+    """Give the nodes with their degrees, and the distinct links with their lane and share.
+
+    Links name their ends by an ``id`` that sorts as the nodes do but is much cheaper to shuffle.
+    """
+    pairs = materialize(edges.groupBy("src", "dst").count())
+    is_source = F.col("end") == 0
+    nodes = scratch_table(
+        pairs.select(F.posexplode(F.array("src", "dst")).alias("end", "node"), "count")
+        .groupBy("node")
+        .agg(
+            sum_or_zero("count", where=is_source).alias("edges_out"),
+            sum_or_zero("count", where=~is_source).alias("edges_in"),
+            F.count_if(is_source).alias("targets"),
+        )
+        .withColumn("lanes", F.ceil(F.col("targets") / lane_size))
+        .orderBy("node")
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    links = (
+        pairs.join(nodes.alias("source"), F.col("src") == F.col("source.node"))
+        .join(nodes.alias("target"), F.col("dst") == F.col("target.node"))
+        .select(
+            F.col("source.id").alias("src"),
+            _lane_among(F.col("source.lanes")).alias("lane"),
+            F.col("target.id").alias("dst"),
+            F.col("target.lanes").alias("dst_lanes"),
+            (F.col("count") / F.col("source.edges_out")).alias("share"),
+        )
+    )
+    return nodes, links
+
+
+def _lane_among(lanes: Column) -> Column:
+    return F.pmod(F.xxhash64("dst"), lanes)
+
+
+@contextmanager
+def _kept_in_place(links: DataFrame, link_count: int, lane_size: int) -> Iterator[DataFrame]:
+    """Cache the links by source and lane, so that iterations move nodes but never links."""
+    partitions = link_count // (lane_size * _LANES_PER_PARTITION) + 1
+    placed = links.repartition(partitions, "src", "lane").sortWithinPartitions("src", "lane")
+    try:
+        yield placed.persist()
+    finally:
+        placed.unpersist()
+
+
+def _follow(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Join nodes to their outgoing links, sending a copy of each node to each of its lanes."""
+    lanes = F.expr("explode(if(lanes > 0, sequence(0, lanes - 1), NULL))")
+    return nodes.select("*", F.col("id").alias("src"), lanes.alias("lane")).join(
+        links, ["src", "lane"]
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -110,13 +183,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(edges.select("src", "dst").distinct())
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_choose_leaders(edges, salt=len(merges))))
+        # A checkpoint would inherit a size estimate, which the two joins cube at every step until
+        # merely computing it stalls the planner.
+        merges.append(scratch_table(_choose_leaders(edges, salt=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
 
     leaders = merges.pop()
     for earlier in reversed(merges):
-        later = leaders.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        leaders = earlier.join(later, "leader", "left").select(
+        leaders = earlier.join(leaders.toDF("leader", "final"), "leader", "left").select(
             "node", F.coalesce("final", "leader").alias("leader")
         )
     leaders = materialize(leaders)
@@ -127,7 +201,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
-    src_hash, dst_hash = (F.xxhash64(F.lit(salt), end) for end in ("src", "dst"))
+    src_hash, dst_hash = (F.xxhash64(F.lit(str(salt)), end) for end in ("src", "dst"))
     offers = edges.select(
         F.explode(F.array("src", "dst")).alias("node"),
         F.when(src_hash <= dst_hash, F.col("src")).otherwise(F.col("dst")).alias("leader"),
@@ -145,44 +219,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         .select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
         .distinct()
     )
-
-
-def _index(edges: DataFrame, lane_size: int) -> tuple[DataFrame, DataFrame]:
-    """Give the nodes with their degrees, and the distinct links with their lane and share."""
-    links = materialize(edges.groupBy("src", "dst").count())
-    ends = F.posexplode(F.array("src", "dst")).alias("end", "node")
-    is_source = F.col("end") == 0
-    nodes = materialize(
-        links.select(ends, "count")
-        .groupBy("node")
-        .agg(
-            sum_or_zero("count", where=is_source).alias("edges_out"),
-            sum_or_zero("count", where=~is_source).alias("edges_in"),
-            F.count_if(is_source).alias("targets"),
-        )
-        .withColumn("lanes", F.ceil(F.col("targets") / lane_size))
-    )
-    return nodes, links.join(nodes, F.col("src") == F.col("node")).select(
-        "src",
-        F.pmod(F.xxhash64("dst"), F.greatest("lanes", F.lit(1))).alias("lane"),
-        "dst",
-        (F.col("count") / F.col("edges_out")).alias("share"),
-    )
-
-
-@contextmanager
-def _kept_in_place(links: DataFrame, link_count: int, lane_size: int) -> Iterator[DataFrame]:
-    """Cache the links by source and lane, so that iterations move nodes but never links."""
-    partitions = link_count // (lane_size * _LANES_PER_PARTITION) + 1
-    placed = links.repartition(partitions, "src", "lane").sortWithinPartitions("src", "lane")
-    try:
-        yield placed.persist()
-    finally:
-        placed.unpersist()
-
-
-def _follow(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Join nodes to their outgoing links, sending a copy of each node to each of its lanes."""
-    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    sources = nodes.where(F.col("lanes") > 0).withColumn("lane", lane)
-    return sources.withColumnRenamed("node", "src").join(links, ["src", "lane"])

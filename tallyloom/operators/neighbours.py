@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import largest_first, top_k_per_group
+from tallyloom.session import shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
 TILE_SIZE = 2048
@@ -129,7 +130,7 @@ def _search(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return (
         points.withColumn("is_query", F.lit(False))
         .unionByName(queries.withColumn("is_query", F.lit(True)))
-        .repartition("tile")
+        .repartition(shuffle_partitions(points.sparkSession), "tile")
         .sortWithinPartitions("tile", "is_query", "id")
         .mapInPandas(scan, f"id {id_type}, neighbour {id_type}, similarity double")
     )

@@ -8,8 +8,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import shuffle_partitions
+
 _HASH_RANGE = 2**32
 _MAX_FRACTION = 100
+_CELLS_PER_DRAW = 10_000
 
 
 def poisson_thresholds(mean: float) -> list[int]:
@@ -59,7 +62,10 @@ def bootstrap_ratio(
         random = np.random.default_rng(int(cells["_seed"].iloc[0]) % 2**64)
         rows = cells["_rows"].to_numpy()
         values = cells[[numerator, denominator]].to_numpy(dtype=np.int64)
-        sums = np.array([random.poisson(rows) @ values for _ in range(resamples)])
+        sums = sum(
+            random.poisson(rows[part], (resamples, len(part))) @ values[part]
+            for part in np.array_split(np.arange(len(rows)), len(rows) // _CELLS_PER_DRAW + 1)
+        )
         sums = sums[sums[:, 1] > 0]
         above, below = rows @ values
         error = np.std(sums[:, 0] / sums[:, 1], ddof=1) if len(sums) > 1 else 0.0
@@ -70,6 +76,7 @@ def bootstrap_ratio(
         df.groupBy(key, numerator, denominator)
         .agg(F.count("*").alias("_rows"))
         .withColumn("_seed", F.xxhash64(F.lit(seed), key))
+        .repartition(shuffle_partitions(df.sparkSession), key)
         .groupBy(key)
         .applyInPandas(resample, schema)
     )

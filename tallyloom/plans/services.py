@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.clustering import k_means
 from tallyloom.operators.overlap import shared_item_counts
 from tallyloom.operators.ranking import largest_first, top_k_per_group
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, scratch_table
 
 # Cluster centres have a number per category and go to every task, so the categories are bounded.
 MAX_CATEGORIES = 5000
@@ -17,7 +17,7 @@ def similar_by_titles(logs: DataFrame, k: int = 3) -> DataFrame:
 
     The result is exact and every title counts, however many services air it.
     """
-    titles = materialize(
+    titles = scratch_table(
         logs.select(F.col("LogServiceID").alias("set_id"), F.col("ProgramTitle").alias("item"))
         .dropna()
         .distinct()

@@ -19,21 +19,23 @@ _TOTALS = ("requests", "total_bytes")
 
 
 def visits(requests: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
-    """Give each session its times, entry and exit address, requests and distinct addresses."""
-    pages = requests.groupBy("host", floor_to("time", gap).alias("slot"), "url").agg(
-        F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("requests")
-    )
-    slots = pages.groupBy("host", "slot").agg(
-        F.min("first").alias("start"), F.max("last").alias("end")
+    """Give each session its times, entry and exit address, requests and distinct addresses.
+
+    The requests are read twice: a light pass finds each slot's session, and the second counts the
+    addresses. That costs less than shuffling the addresses through the first.
+    """
+    slotted = requests.withColumn("slot", floor_to("time", gap))
+    slots = slotted.groupBy("host", "slot").agg(
+        F.min("time").alias("start"), F.max("time").alias("end")
     )
     session_of_slot = label_runs(slots, ["host"], gap).select("host", "slot", "run_start")
     return (
-        join_back(pages, session_of_slot, ["host", "slot"])
+        join_back(slotted, session_of_slot, ["host", "slot"])
         .groupBy("host", "run_start", "url")
         .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("requests").alias("requests"),
+            F.min("time").alias("first"),
+            F.max("time").alias("last"),
+            F.count("*").alias("requests"),
         )
         .groupBy("host", clock_reading("run_start").alias("session_start"))
         .agg(

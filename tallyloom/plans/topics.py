@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import largest_first, top_k
 from tallyloom.plans.words import count_words_by_book
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, scratch_table
 
 # The model has a weight per subject and word and goes to every task, so its vocabulary is bounded.
 MAX_VOCABULARY = 50_000
@@ -31,7 +31,7 @@ def book_subjects(
 
     A book's shares add up to 1. A book with words but none that tell anything gets even shares.
     """
-    counts = materialize(count_words_by_book(lines))
+    counts = scratch_table(count_words_by_book(lines))
     lengths = materialize(counts.groupBy("file_name").agg(F.sum("count").alias("length")))
     vocabulary = _telling_words(counts, lengths, topics * _FEWEST_WORDS_PER_TOPIC)
     if not vocabulary:

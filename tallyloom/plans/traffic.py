@@ -9,7 +9,7 @@ from tallyloom.operators import sketches
 from tallyloom.operators.overlap import shared_item_counts
 from tallyloom.operators.ranking import largest_first, top_k_per_group
 from tallyloom.plans.requests import parse_requests, request_day
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, scratch_table
 
 
 def hourly_totals(requests: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def host_turnover(requests: DataFrame, earlier: str, later: str) -> DataFrame:
 def returning_hosts(requests: DataFrame) -> DataFrame:
     """Count, exactly, how many of each day's hosts are seen again on each later day."""
     day_number = F.unix_date(request_day()).cast("bigint").alias("set_id")
-    seen = materialize(requests.select(day_number, F.col("host").alias("item")).distinct())
+    seen = scratch_table(requests.select(day_number, F.col("host").alias("item")).distinct())
     days = materialize(seen.groupBy("set_id").count())
 
     # The list of days is bounded by the calendar that ten-digit times span, not by the traffic.

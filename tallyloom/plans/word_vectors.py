@@ -12,7 +12,7 @@ from tallyloom.functions.words import words_in
 from tallyloom.operators.neighbours import nearest_by_cosine
 from tallyloom.operators.ranking import largest_first, number_rows
 from tallyloom.plans.words import count_words
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import scratch_table
 
 _PAIRS_PER_BLOCK = 5_000_000
 
@@ -48,9 +48,9 @@ def learn_vectors(
     """
     frequent = count_words(lines).where(F.col("count") >= min_count)
     ids = number_rows(frequent, largest_first("count", "word")).select("word", "position")
-    ids = materialize(ids)
+    ids = scratch_table(ids)
     both_ways = F.stack(F.lit(2), "id_a", "id_b", "id_b", "id_a").alias("id", "context")
-    pairs = materialize(
+    pairs = scratch_table(
         nearby_pairs(lines, window)
         .join(ids.toDF("word_a", "id_a"), "word_a")
         .join(ids.toDF("word_b", "id_b"), "word_b")

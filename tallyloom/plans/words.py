@@ -13,7 +13,7 @@ from tallyloom.operators.joins import join_back
 from tallyloom.operators.ranking import largest_first, number_rows, top_k, top_k_per_group
 from tallyloom.operators.sequences import seams
 from tallyloom.operators.sketches import frequent_items
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import scratch_table
 
 
 def count_words(lines: DataFrame, alphabet: str = LETTERS_AND_APOSTROPHES) -> DataFrame:
@@ -95,7 +95,13 @@ def vocabulary_by_book(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count("*").alias("own_words"))
     )
-    return lengths.join(usage, "file_name", "left").join(own, "file_name", "left").fillna(0)
+    # Stacked rather than joined, the branches share one tokenising pass and its shuffle.
+    stacked = lengths
+    for figures in (usage, own):
+        stacked = stacked.unionByName(figures, allowMissingColumns=True)
+    return stacked.groupBy("file_name").agg(
+        *(sum_or_zero(name).alias(name) for name in stacked.columns[1:])
+    )
 
 
 def distinctive_by_book(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -104,7 +110,7 @@ def distinctive_by_book(lines: DataFrame, k: int = 10) -> DataFrame:
     Words that every book has tell nothing and are left out. Scores are compared to six decimals,
     so that the order doesn't hang on the last bits of a logarithm.
     """
-    counts = materialize(count_words_by_book(lines))
+    counts = scratch_table(count_words_by_book(lines))
     all_books = counts.agg(F.count_distinct("file_name")).scalar()
     spread = counts.groupBy("word").agg(F.count("*").alias("books"))
     rarity = spread.withColumn("rarity", F.log(all_books / F.col("books")))

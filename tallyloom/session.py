@@ -28,6 +28,14 @@ def open_session(name: str) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Give the full width of a shuffle, for stages that are small in bytes but heavy to compute.
+
+    Left to itself, adaptive execution would merge such a stage into a few tasks.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -33,3 +33,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into the shared folder and cut its lineage."""
     _shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once into a Parquet table in the shared folder.
+
+    That takes a little longer to set up than :func:`materialize`. In return, readers skip the
+    columns they don't need, and Spark plans joins with the true size instead of an estimate.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
