@@ -59,3 +59,9 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         columns = [(name, SPARK_TYPES[str(kind)]) for name, kind, *_ in result.description]
         assert df.dtypes == columns, f"{df.dtypes} != {columns}"
         assert_rows(df, result.fetchall())
+
+
+def written_lines(folder: Path) -> list[str]:
+    """Read the lines of the part files in an output folder, sorted, without using Spark."""
+    parts = (part.read_bytes().decode() for part in Path(folder).glob("part-*"))
+    return sorted(line for text in parts for line in text.split("\n")[:-1])

@@ -1,9 +1,11 @@
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyloom.sources import filesystem
 from tests.warehouse import awkward_rows, write_warehouse
 
 
@@ -47,6 +49,25 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Expect a job to die just before, or just after, it next commits to a stored table."""
+    publish = filesystem.publish_small_file
+
+    @contextmanager
+    def stopping(after_publishing: bool = False):
+        def fail(*arguments):
+            if after_publishing:
+                publish(*arguments)
+            raise RuntimeError("stopped for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(filesystem, "publish_small_file", fail)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample warehouses."""
