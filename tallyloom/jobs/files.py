@@ -26,11 +26,14 @@ def describe_files(
     return tables, list_columns(tables)
 
 
-def import_lines(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
+def import_lines(
+    spark: SparkSession, input_path: str, table_path: str, *, first_id: int = 0
+) -> DataFrame:
     """Store text files as a table of ``line_id``, ``file_name`` and ``value``.
 
-    The ids count from 0 through the files in order of path, so analyses can follow the order of
-    lines however the table is split. Only a count per input split is sorted, never the text.
+    The ids count from ``first_id`` through the files in order of path, so analyses can follow the
+    order of lines however the table is split. Give a later delivery a greater ``first_id``. Only a
+    count per input split is sorted, never the text.
     """
     require_apart(spark, table_path, input_path)
     # A scan gives the same splits the same row numbers every time, so the two passes agree.
@@ -48,7 +51,7 @@ def import_lines(spark: SparkSession, input_path: str, table_path: str) -> DataF
         F.url_decode(encoded_name).alias("file_name"),
         (F.col("running_weight") - F.col("rows") - F.col("first")).alias("offset"),
     )
-    line_id = (F.col("scan_id") + F.col("offset")).alias("line_id")
+    line_id = (F.col("scan_id") + F.col("offset") + first_id).alias("line_id")
     lines = scanned.join(offsets, split).select(line_id, "file_name", "value")
     return write_table(lines, table_path, mode="overwrite")
 

@@ -4,9 +4,11 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions import vectors
+
 _MAX_STEPS = 100
 _TOLERANCE = 1e-12
 
@@ -45,12 +47,11 @@ def k_means(points: DataFrame, features: str, k: int, *, seed: int) -> DataFrame
 
 
 def _assign(points: DataFrame, features: str, centres: list[np.ndarray]) -> DataFrame:
-    def distance_to(centre: np.ndarray) -> Column:
-        squares = F.zip_with(features, F.lit(centre), lambda x, c: (x - c) * (x - c))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
     options = (
-        F.struct(distance_to(centre).alias("distance"), F.lit(cluster).alias("cluster"))
+        F.struct(
+            vectors.distance(features, F.lit(centre)).alias("distance"),
+            F.lit(cluster).alias("cluster"),
+        )
         for cluster, centre in enumerate(centres)
     )
     return points.withColumn("_nearest", F.array_min(F.array(*options))).select(

@@ -5,8 +5,6 @@ executor costs little.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.operators.joins import join_back
 from tallyloom.operators.sets import union_all
-from tallyloom.sources.scratch import materialize, scratch_table
+from tallyloom.sources.scratch import cached, materialize, scratch_table
 
 # A node with more targets than this has its links spread over several lanes, and so several tasks.
 LANE_SIZE = 100_000
@@ -51,7 +49,7 @@ def page_rank(
     score = F.sum("amount").alias("score")
 
     sent = jumps.withColumn("amount", F.col("share"))
-    with _kept_in_place(links.unionByName(jumps), link_count + node_count, lane_size) as placed:
+    with cached(_by_lane(links.unionByName(jumps), link_count + node_count, lane_size)) as placed:
         for iteration in range(iterations):
             scores = sent.groupBy(*receiver).agg(score)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 1:
@@ -85,7 +83,7 @@ def shortest_hops(edges: DataFrame, origin: object, *, lane_size: int = LANE_SIZ
     found = []
     while frontier is not None:
         links = scratch_table(links.drop("share"))
-        with _kept_in_place(links, links.count(), lane_size) as placed:
+        with cached(_by_lane(links, links.count(), lane_size)) as placed:
             swept, frontier = _sweep(frontier, placed)
         found.append(swept if frontier is None else materialize(swept))
         # Forgetting the links that are used up keeps the levels of a long, thin tail cheap.
@@ -154,15 +152,10 @@ def _lane_among(lanes: Column) -> Column:
     return F.pmod(F.xxhash64("dst"), lanes)
 
 
-@contextmanager
-def _kept_in_place(links: DataFrame, link_count: int, lane_size: int) -> Iterator[DataFrame]:
-    """Cache the links by source and lane, so that iterations move nodes but never links."""
+def _by_lane(links: DataFrame, link_count: int, lane_size: int) -> DataFrame:
+    """Lay the links out by source and lane. Once cached, iterations move nodes but never links."""
     partitions = link_count // (lane_size * _LANES_PER_PARTITION) + 1
-    placed = links.repartition(partitions, "src", "lane").sortWithinPartitions("src", "lane")
-    try:
-        yield placed.persist()
-    finally:
-        placed.unpersist()
+    return links.repartition(partitions, "src", "lane").sortWithinPartitions("src", "lane")
 
 
 def _follow(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -186,7 +179,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # A checkpoint would inherit a size estimate, which the two joins cube at every step until
         # merely computing it stalls the planner.
         merges.append(scratch_table(_choose_leaders(edges, salt=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize(_between_leaders(edges, merges[-1]))
 
     leaders = merges.pop()
     for earlier in reversed(merges):
@@ -210,7 +203,7 @@ def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
     ends = F.col("src_leader"), F.col("dst_leader")

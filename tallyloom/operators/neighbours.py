@@ -1,8 +1,10 @@
-"""Exact nearest neighbours by cosine similarity, without comparing every two vectors.
+"""Exact nearest neighbours by cosine similarity.
 
 Vectors are grouped into cells around pivots, and big cells into tiles of an even size. A vector
 first searches its own tile. What it finds there tells it how close a better neighbour would have
-to be, and it then visits only the cells whose border is closer than that.
+to be, and it then visits only the cells whose border is closer than that. A visit is a matrix
+product that gives back ``k`` rows per visitor. The less clustered the vectors are, the more tiles
+each has to visit.
 """
 
 import math
@@ -13,37 +15,42 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.vectors import dot
 from tallyloom.operators.ranking import largest_first, top_k_per_group
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
-TILE_SIZE = 2048
+_SMALLEST_TILE, _LARGEST_TILE = 1 << 11, 1 << 17
 
 # Every task gets the pivots, so their number is bounded. Beyond it, cells hold more tiles.
 _MAX_PIVOTS = 4096
-_QUERIES_PER_PRODUCT = 1024
+_CELLS_PER_PRODUCT = 1 << 22
 _TOLERANCE = 1e-9
 
 
-def nearest_by_cosine(vectors: DataFrame, k: int, *, tile_size: int = TILE_SIZE) -> DataFrame:
+def nearest_by_cosine(vectors: DataFrame, k: int, *, tile_size: int | None = None) -> DataFrame:
     """Give each ``id`` its ``k`` closest others, as ``position``, ``neighbour`` and ``similarity``.
 
     The input has a unique ``id`` and a numeric array ``vector``. Zero vectors have no direction
     and take no part. Which of several equally close neighbours is listed last is left open.
     """
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     points = materialize(
         vectors.select("id", F.col("vector").cast("array<double>"))
-        .withColumn("length", F.sqrt(squares))
+        .withColumn("length", F.sqrt(dot("vector", "vector")))
         .where(F.col("length") > 0)
         .select("id", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
     )
-    pivot_count = min(_MAX_PIVOTS, math.ceil(2 * points.count() / tile_size))
+    count = points.count()
+    if tile_size is None:
+        # As many tiles as lanes of visitors keep all tasks busy with the fewest copies of a vector.
+        even_split = count // math.isqrt(shuffle_partitions(vectors.sparkSession))
+        tile_size = min(max(even_split, _SMALLEST_TILE), _LARGEST_TILE)
+    pivot_count = min(_MAX_PIVOTS, math.ceil(2 * count / tile_size))
     chosen = points.orderBy(F.xxhash64("id")).limit(pivot_count).collect()
     pivots = np.array([row.vector for row in chosen])
     points, tile_cells = _assign_tiles(points, pivots, tile_size)
 
-    nearby = materialize(_search(points, points, k))
+    nearby = materialize(_search(points, points, k, lanes=1))
     worst_kept = nearby.groupBy("id").agg(
         F.when(F.count("*") == k, F.min("similarity")).alias("worst")
     )
@@ -51,7 +58,7 @@ def nearest_by_cosine(vectors: DataFrame, k: int, *, tile_size: int = TILE_SIZE)
     visitors = points.join(worst_kept, "id", "left").select(
         "id", "vector", F.explode(tiles_to_visit).alias("tile")
     )
-    candidates = nearby.unionByName(_search(points, visitors, k))
+    candidates = nearby.unionByName(_search(points, visitors, k, lanes=count // tile_size + 1))
     return top_k_per_group(candidates, ["id"], largest_first("similarity", "neighbour"), k)
 
 
@@ -95,8 +102,11 @@ def _tiles_in_reach(pivots: np.ndarray, tile_cells: np.ndarray, worst: Column) -
     return in_reach("vector", "tile", worst)
 
 
-def _search(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Find each query's ``k`` closest points in its tile, holding one tile in memory at a time."""
+def _search(points: DataFrame, queries: DataFrame, k: int, lanes: int) -> DataFrame:
+    """Find each query's ``k`` closest points in its tile, holding one tile in memory at a time.
+
+    A tile's queries are divided among ``lanes`` tasks, each of which gets a copy of the tile.
+    """
 
     def closest(asked: pd.DataFrame, ids: np.ndarray, matrix: np.ndarray) -> pd.DataFrame:
         similarity = np.stack(asked["vector"]) @ matrix.T
@@ -118,8 +128,9 @@ def _search(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             for (tile, is_query), rows in batch.groupby(["tile", "is_query"]):
                 if is_query:
-                    for start in range(0, len(rows), _QUERIES_PER_PRODUCT):
-                        yield closest(rows.iloc[start : start + _QUERIES_PER_PRODUCT], ids, matrix)
+                    step = _CELLS_PER_PRODUCT // len(ids) + 1
+                    for start in range(0, len(rows), step):
+                        yield closest(rows.iloc[start : start + step], ids, matrix)
                 elif tile == current:
                     ids = np.concatenate([ids, rows["id"].to_numpy()])
                     matrix = np.concatenate([matrix, np.stack(rows["vector"])])
@@ -127,9 +138,13 @@ def _search(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                     current, ids, matrix = tile, rows["id"].to_numpy(), np.stack(rows["vector"])
 
     id_type = dict(points.dtypes)["id"]
+    copies = points.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    divided = queries.withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(lanes)))
     return (
-        points.withColumn("is_query", F.lit(False))
-        .unionByName(queries.withColumn("is_query", F.lit(True)))
+        copies.withColumn("is_query", F.lit(False))
+        .unionByName(divided.withColumn("is_query", F.lit(True)))
+        .withColumn("tile", F.col("tile").cast("bigint") * lanes + F.col("lane"))
+        .drop("lane")
         .repartition(shuffle_partitions(points.sparkSession), "tile")
         .sortWithinPartitions("tile", "is_query", "id")
         .mapInPandas(scan, f"id {id_type}, neighbour {id_type}, similarity double")

@@ -140,10 +140,13 @@ def rollup(logs: DataFrame, lookups: Lookups) -> DataFrame:
     """
     keys = ("LogIdentifierID", "month_start", "ProgramClassCD")
     depth = (len(keys) - F.bit_count(F.grouping_id())).alias("depth")
+    airtime = summed_airtime(logs, lookups.dimensions(), [_month_start()])
+    subtotals = airtime.groupingSets([keys[:1], keys[:2], keys], *keys)
+    # Spark's own rollup would leave out the grand total of an empty log.
+    grand_total = airtime.agg(F.lit(0).alias("depth"), *_entries_and_seconds())
     return (
-        summed_airtime(logs, lookups.dimensions(), [_month_start()])
-        .rollup(*keys)
-        .agg(depth, *_entries_and_seconds())
+        subtotals.agg(depth, *_entries_and_seconds())
+        .unionByName(grand_total, allowMissingColumns=True)
         .select("depth", *keys, "entries", "duration_total")
     )
 

@@ -77,7 +77,7 @@ def _traits() -> dict[str, Column]:
 
 
 def classify_entries(logs: DataFrame, classes: DataFrame, learn_before: date) -> DataFrame:
-    """Learn what commercials look like from early entries of a known class, and judge the rest.
+    """Learn what commercials look like from early entries of a known class; classify the rest.
 
     Every entry that wasn't learned from gets its ``label`` (null if its class is missing or
     unknown), the ``probability`` that it is a commercial and the ``predicted`` answer. The model is
@@ -97,9 +97,9 @@ def classify_entries(logs: DataFrame, classes: DataFrame, learn_before: date) ->
         .groupBy(*traits, F.col("label").cast("double").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
-    judged = _with_probability(entries.where(~is_example), examples, list(traits))
+    rated = _with_probability(entries.where(~is_example), examples, list(traits))
     predicted = (F.col("probability") >= 0.5).alias("predicted")
-    return judged.select("BroadcastLogID", "LogDate", "label", "probability", predicted)
+    return rated.select("BroadcastLogID", "LogDate", "label", "probability", predicted)
 
 
 def _with_probability(entries: DataFrame, examples: DataFrame, traits: list[str]) -> DataFrame:

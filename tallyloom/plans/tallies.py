@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import safe_ratio, sum_or_zero
+from tallyloom.operators.joins import join_back
 from tallyloom.operators.ranking import largest_first, number_rows, top_k
 
 
@@ -47,15 +48,18 @@ def favourite_colors(tallies: DataFrame) -> DataFrame:
 def color_shares(tallies: DataFrame) -> DataFrame:
     """Compare each colour's share in a state with its share over all states.
 
-    A ``lift`` above 1 means the state favours the colour. The windows see totals, not tallies, so
-    their size is the number of colours or of states.
+    A ``lift`` above 1 means that the state favours the colour.
     """
     totals = tallies.groupBy("State", "Color").agg(sum_or_zero("Count").alias("total"))
-    in_state = F.sum("total").over(Window.partitionBy("State"))
-    of_color = F.sum("total").over(Window.partitionBy("Color"))
-    return totals.withColumns(
-        {
-            "state_share": safe_ratio("total", in_state),
-            "overall_share": safe_ratio(of_color, totals.agg(F.sum("total")).scalar()),
-        }
-    ).withColumn("lift", safe_ratio("state_share", "overall_share"))
+    by_state = totals.groupBy("State").agg(F.sum("total").alias("in_state"))
+    by_color = totals.groupBy("Color").agg(F.sum("total").alias("of_color"))
+    overall = totals.agg(F.sum("total")).scalar()
+    return (
+        join_back(join_back(totals, by_state, ["State"]), by_color, ["Color"])
+        .select(
+            *totals.columns,
+            safe_ratio("total", "in_state").alias("state_share"),
+            safe_ratio("of_color", overall).alias("overall_share"),
+        )
+        .withColumn("lift", safe_ratio("state_share", "overall_share"))
+    )

@@ -1,31 +1,41 @@
-"""The subjects of a book collection, learned by latent Dirichlet allocation (LDA)."""
+"""The subjects of a book collection, learned by latent Dirichlet allocation (LDA).
+
+Asked for exactly the wanted number of topics, LDA often lumps two subjects together and splits a
+third. So it learns several times as many drafts, which are then condensed.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.vectors import dot, sparse_vector
 from tallyloom.operators.ranking import largest_first, top_k
 from tallyloom.plans.words import count_words_by_book
 from tallyloom.sources.scratch import materialize, scratch_table
+from tallyloom.sources.tables import empty_table
 
-# The model has a weight per subject and word and goes to every task, so its vocabulary is bounded.
+# The model has a weight per topic and word and goes to every task, so its vocabulary is bounded.
 MAX_VOCABULARY = 50_000
 
-_FEWEST_WORDS_PER_TOPIC = 15
+_RESULT = {"file_name": "string", "topic": "int", "share": "double", "leading_words": "string"}
+
+_DRAFTS_PER_TOPIC = 4
+_CONDENSING_STEPS = 60
 _BOOKS_PER_STEP = 200_000
+_FEWEST_WORDS_PER_TOPIC = 15
 
-# A word tells subjects apart if its rate varies between books by at least this squared
-# coefficient of variation, and does so by this many standard errors.
+# A word tells subjects apart if several books use it, and its rate varies between books by at
+# least this squared coefficient of variation, and does so by this many standard errors.
+_MIN_BOOKS = 3
 _MIN_VARIATION = 0.25
 _MIN_EVIDENCE = 3.0
 
 
 def book_subjects(
-    lines: DataFrame, topics: int = 8, *, leading: int = 10, steps: int = 40, seed: int = 42
+    lines: DataFrame, topics: int = 8, *, leading: int = 10, steps: int = 15, seed: int = 42
 ) -> DataFrame:
     """Give each book's ``share`` of each ``topic``, with that topic's ``leading_words``.
 
@@ -33,33 +43,36 @@ def book_subjects(
     """
     counts = scratch_table(count_words_by_book(lines))
     lengths = materialize(counts.groupBy("file_name").agg(F.sum("count").alias("length")))
-    vocabulary = _telling_words(counts, lengths, topics * _FEWEST_WORDS_PER_TOPIC)
+    vocabulary = _telling_words(counts, lengths, topics)
     if not vocabulary:
-        schema = "file_name string, topic int, share double, leading_words string"
-        return lines.sparkSession.createDataFrame([], schema)
+        return empty_table(lines.sparkSession, _RESULT)
 
     books = materialize(_book_vectors(counts, vocabulary))
     model = LDA(
-        k=topics,
+        k=topics * _DRAFTS_PER_TOPIC,
         maxIter=steps,
         seed=seed,
         subsamplingRate=min(1.0, _BOOKS_PER_STEP / books.count()),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(books)
+    word_shares, draft_shares = _condense(model.topicsMatrix().toArray(), topics)
 
-    mixes = model.transform(books).select(
-        "file_name", vector_to_array(F.col("topicDistribution")).alias("mix")
+    mixes = (
+        model.transform(books)
+        .withColumn("drafts", vector_to_array(F.col("topicDistribution")))
+        .select("file_name", F.array(*(dot("drafts", F.lit(s)) for s in draft_shares)).alias("mix"))
     )
     mix = F.coalesce("mix", F.array_repeat(F.lit(1 / topics), topics))
+    descriptions = F.lit(_describe(word_shares, vocabulary, leading))
     return (
         lengths.join(mixes, "file_name", "left")
         .select("file_name", F.posexplode(mix).alias("topic", "share"))
-        .withColumn("leading_words", F.get(F.lit(_describe(model, vocabulary, leading)), "topic"))
+        .withColumn("leading_words", F.get(descriptions, "topic"))
     )
 
 
-def _telling_words(counts: DataFrame, lengths: DataFrame, at_least: int) -> list[str]:
+def _telling_words(counts: DataFrame, lengths: DataFrame, topics: int) -> list[str]:
     """Choose the words that are spread over the books more unevenly than chance explains.
 
     This needs no list of stop words, so it works in any language. The test is Pearson's
@@ -74,11 +87,12 @@ def _telling_words(counts: DataFrame, lengths: DataFrame, at_least: int) -> list
     chi_squared = F.sum(F.pow("count", 2) / F.col("length")) * total / uses - uses
     variance = 2 * (books - 1) + (total * inverses - books * (books + 2) + 2) / uses
     excess = chi_squared - (books - 1) - _MIN_VARIATION * uses
-    evidence = F.round(excess / F.sqrt(F.greatest(variance, F.lit(1.0))), 6)
+    is_shared = F.count("*") >= min(_MIN_BOOKS, books // topics)
+    evidence = F.when(is_shared, F.round(excess / F.sqrt(F.greatest(variance, F.lit(1.0))), 6))
     scored = counts.join(lengths, "file_name").groupBy("word").agg(evidence.alias("evidence"))
-    chosen = top_k(scored, largest_first("evidence", "word"), MAX_VOCABULARY).where(
-        (F.col("evidence") >= _MIN_EVIDENCE) | (F.col("position") <= at_least)
-    )
+    is_needed = F.col("position") <= topics * _FEWEST_WORDS_PER_TOPIC
+    best = top_k(scored, largest_first("evidence", "word"), MAX_VOCABULARY)
+    chosen = best.where((F.col("evidence") >= _MIN_EVIDENCE) | is_needed)
     return sorted(row.word for row in chosen.collect())
 
 
@@ -86,20 +100,50 @@ def _book_vectors(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Turn each book into its counts of the vocabulary, whose size bounds even the longest."""
     size = len(vocabulary)
     slots = counts.sparkSession.createDataFrame(pa.table({"word": vocabulary, "slot": range(size)}))
-    to_vector = F.udf(lambda at, values: SparseVector(size, at, values), VectorUDT(), useArrow=False)
+    features = sparse_vector(size, F.col("cells.slot"), F.col("cells.count"))
     return (
         counts.join(F.broadcast(slots), "word")
         .groupBy("file_name")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("cells"))
         .sortWithinPartitions("file_name")
-        .select("file_name", to_vector("cells.slot", "cells.count").alias("features"))
+        .select("file_name", features.alias("features"))
     )
 
 
-def _describe(model: LDAModel, vocabulary: list[str], leading: int) -> list[str]:
+def _condense(drafts: np.ndarray, topics: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factorise words-by-drafts weights into words by topics and topics by drafts.
+
+    The topics start as the drafts that are furthest from being a blend of others (the successive
+    projection algorithm), and are refined by the multiplicative updates of Lee and Seung.
+    """
+    in_draft = drafts / drafts.sum(axis=0)
+    scaled = in_draft / np.sqrt(drafts.sum(axis=1, keepdims=True))
+    axes = np.linalg.svd(scaled * np.sqrt(drafts.sum(axis=0)), full_matrices=False)[0]
+    residual = axes[:, :topics].T @ scaled
+    purest = []
+    for _ in range(topics):
+        purest.append(np.argmax(np.linalg.norm(residual, axis=0)))
+        direction = residual[:, purest[-1:]]
+        residual = residual - direction @ np.linalg.pinv(direction) @ residual
+
+    word_shares = in_draft[:, purest]
+    draft_shares = np.full((topics, drafts.shape[1]), 1 / topics)
+    for _ in range(_CONDENSING_STEPS):
+        misfit = drafts / (word_shares @ draft_shares)
+        word_shares, draft_shares = (
+            _as_shares(word_shares * (misfit @ draft_shares.T)),
+            _as_shares(draft_shares * (word_shares.T @ misfit)),
+        )
+    return word_shares, draft_shares
+
+
+def _as_shares(weights: np.ndarray) -> np.ndarray:
+    positive = np.maximum(weights, np.finfo(np.float32).tiny)
+    return positive / positive.sum(axis=0)
+
+
+def _describe(word_shares: np.ndarray, vocabulary: list[str], leading: int) -> list[str]:
     """List per topic the words that add most to its divergence from the average topic."""
-    weights = model.topicsMatrix().toArray()
-    in_topic = weights / weights.sum(axis=0)
-    relevance = in_topic * np.log(in_topic / in_topic.mean(axis=1, keepdims=True))
+    relevance = word_shares * np.log(word_shares / word_shares.mean(axis=1, keepdims=True))
     best = np.argsort(-relevance, axis=0, kind="stable")[:leading]
     return [" ".join(vocabulary[slot] for slot in slots) for slots in best.T]

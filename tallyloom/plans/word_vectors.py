@@ -13,6 +13,7 @@ from tallyloom.operators.neighbours import nearest_by_cosine
 from tallyloom.operators.ranking import largest_first, number_rows
 from tallyloom.plans.words import count_words
 from tallyloom.sources.scratch import scratch_table
+from tallyloom.sources.tables import empty_table
 
 _PAIRS_PER_BLOCK = 5_000_000
 
@@ -38,7 +39,7 @@ def nearby_pairs(lines: DataFrame, window: int) -> DataFrame:
 
 
 def learn_vectors(
-    lines: DataFrame, *, window: int = 5, min_count: int = 5, size: int = 16, seed: int = 42
+    lines: DataFrame, *, window: int = 5, min_count: int = 5, size: int = 24, seed: int = 42
 ) -> DataFrame:
     """Give a ``vector`` to each ``word`` that occurs often enough to have a usage of its own.
 
@@ -58,7 +59,7 @@ def learn_vectors(
     )
     meetings, pair_count = pairs.agg(F.sum("count"), F.count("*")).first()
     if not meetings:
-        return lines.sparkSession.createDataFrame([], "word string, vector array<float>")
+        return empty_table(lines.sparkSession, {"word": "string", "vector": "array<float>"})
 
     totals = pairs.groupBy("id").agg(F.sum("count"))
     by_chance = F.col("of_word") * (F.col("of_context") / meetings)

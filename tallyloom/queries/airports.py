@@ -94,7 +94,9 @@ def raw_country_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines(spark, data_dir).where(is_wanted).select("line_id", "value")
 
 
-RAW_COUNTRY_LINES_SQL = f"""SELECT line_id, value FROM {RAW_FIELDS} WHERE f[4] = '"United States"'"""
+RAW_COUNTRY_LINES_SQL = f"""
+    SELECT line_id, value FROM {RAW_FIELDS} WHERE f[4] = '"United States"'
+"""
 
 
 def raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:

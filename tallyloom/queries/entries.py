@@ -27,7 +27,9 @@ def broadcast_enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return broadcast.enrich(*load_star(spark, data_dir))
 
 
-BROADCAST_ENRICHED_LOG_SQL = f"SELECT * EXCLUDE (BroadcastLogID, SequenceNO) FROM {ENRICHED_ENTRIES}"
+BROADCAST_ENRICHED_LOG_SQL = f"""
+    SELECT * EXCLUDE (BroadcastLogID, SequenceNO) FROM {ENRICHED_ENTRIES}
+"""
 
 
 def longest_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,18 +25,22 @@ def log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_columns(_logs(spark, data_dir).select(*PROFILED_COLUMNS))
 
 
-LOG_PROFILE_SQL = " UNION ALL ".join(
-    rf"""
-    SELECT '{name}' AS column_name, count(*) AS non_null, avg(number) AS mean,
-        stddev_samp(number) AS stddev, min(value)::TEXT AS min_value, max(value)::TEXT AS max_value
-    FROM (
-        SELECT {f"date_trunc('second', {name})" if name not in REPEATING_COLUMNS else name} AS value,
-            CASE WHEN regexp_full_match(value::TEXT, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-                THEN value::TEXT::DOUBLE END AS number
-        FROM broadcast_logs WHERE value::TEXT <> ''
-    )"""
-    for name in PROFILED_COLUMNS
-)
+def _profile_sql(name: str) -> str:
+    value = f"date_trunc('second', {name})" if BROADCAST_LOG[name] == "timestamp_ntz" else name
+    return rf"""
+        SELECT '{name}' AS column_name, count(*) AS non_null, avg(number) AS mean,
+            stddev_samp(number) AS stddev,
+            min(value)::TEXT AS min_value, max(value)::TEXT AS max_value
+        FROM (
+            SELECT {value} AS value, value::TEXT AS text,
+                CASE WHEN regexp_full_match(text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+                    THEN text::DOUBLE END AS number
+            FROM broadcast_logs WHERE text <> ''
+        )
+    """
+
+
+LOG_PROFILE_SQL = " UNION ALL ".join(map(_profile_sql, PROFILED_COLUMNS))
 
 
 def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def commercial_ratio_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commercial_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to recognise commercials from earlier entries, and judge all the others."""
+    """Learn to recognise commercials from earlier entries, and classify all the others."""
     return commercial_models.classify_entries(*_log_and_classes(spark, data_dir), LEARN_BEFORE)
 
 

@@ -12,7 +12,12 @@ from tallyloom.functions.numbers import DECIMAL_NUMBER
 from tallyloom.sources.schemas import Schema, ddl
 
 # Without a timestamp pattern Spark takes the duration 01:02:03 for a time on today's date.
-_DATES_ONLY = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd"}
+_WITH_HEADER = {
+    "header": True,
+    "inferSchema": True,
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd",
+}
 
 # For each declared type that inference can check, the inferred types that it holds without loss.
 _FITS = {
@@ -40,8 +45,8 @@ def infer_schema(spark: SparkSession, path: str, **options) -> dict[str, str]:
     The types are int, bigint, double, date (exactly ``yyyy-MM-dd``) and string. Clock readings,
     durations and columns without values stay text.
     """
-    options = {"header": True, **_DATES_ONLY, **options}
-    guessed = dict(spark.read.options(**options).csv(path, inferSchema=True).dtypes)
+    options = _WITH_HEADER | options
+    guessed = dict(spark.read.options(**options).csv(path).dtypes)
     schema = {
         name: kind if kind in ("int", "bigint", "date") else "string"
         for name, kind in guessed.items()
@@ -64,19 +69,27 @@ def read_delimited(
     on which values happen to occur: small ids stay 64-bit and the code ``070`` keeps its zero. If
     inference shows that a known number or date column holds something else, the read fails rather
     than turn those values into nulls.
+
+    Inference reads the files an extra time. ``inferSchema=False`` saves that pass: the known types
+    are then taken on trust, and other columns stay text.
     """
+    options = _WITH_HEADER | options
     inferred = infer_schema(spark, path, **options)
     wanted = {name.lower(): kind for name, kind in (known or {}).items()}
     schema = {name: wanted.get(name.lower(), kind) for name, kind in inferred.items()}
-    options = {"header": True, **_DATES_ONLY, **options}
-    for name, kind in schema.items():
-        if kind in _FITS and inferred[name] not in _FITS[kind]:
-            as_inferred = read_typed(spark, path, inferred, **options)
-            if not as_inferred.where(as_column(name).isNotNull()).isEmpty():
-                raise ValueError(f"{path}: {name} should be {kind} but reads as {inferred[name]}")
+    if str(options["inferSchema"]).lower() == "true":
+        _require_fit(read_typed(spark, path, inferred, **options), schema, path)
     return read_typed(spark, path, schema, **options)
 
 
+def _require_fit(as_inferred: DataFrame, schema: Schema, path: str) -> None:
+    for name, inferred in as_inferred.dtypes:
+        fits = schema[name] not in _FITS or inferred in _FITS[schema[name]]
+        # A column without any value is inferred as text, but fits every type.
+        if not fits and not as_inferred.where(as_column(name).isNotNull()).isEmpty():
+            raise ValueError(f"{path}: {name} should be {schema[name]} but reads as {inferred}")
+
+
 def read_table_set(
     spark: SparkSession,
     paths: Mapping[str, str],

@@ -3,7 +3,9 @@
 They go through Hadoop's file system layer, so they see the same paths and credentials as Spark.
 """
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,6 +16,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = _resolve(spark, f"{literal_folder}/{pattern}")
+    return system.globStatus(location) or ()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Give the absolute form of a path, with its scheme, so that paths can be compared."""
     system, location = _resolve(spark, path)
@@ -26,18 +34,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """Count the files and folders that match a glob pattern."""
-    system, location = _resolve(spark, pattern)
-    return len(system.globStatus(location) or ())
+def count_names(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """Count the names in a folder that match a glob pattern, without fetching them."""
+    return len(_entries(spark, folder, pattern))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """List the names directly inside a folder, in order. A missing folder has none."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """List the names in a folder that match a glob pattern, in order. A missing folder has none."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

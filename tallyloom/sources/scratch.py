@@ -1,11 +1,13 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-What is written there outlives any executor. The library never deletes from it: give the folder an
-expiry rule, or set ``spark.cleaner.referenceTracking.cleanCheckpoints``.
+What is written there outlives any executor. Results may still refer to it after a function
+has returned, so the library never deletes from it: give the folder an expiry rule.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +46,14 @@ def scratch_table(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame on the executors for a block of code. Lost parts are computed again."""
+    already_cached = df.is_cached
+    try:
+        yield df if already_cached else df.persist()
+    finally:
+        if not already_cached:
+            df.unpersist()

@@ -4,7 +4,6 @@ Each takes Spark's save ``mode``, so an existing path is an error unless the cal
 ``max_files`` caps the number of files; ``None``, zero and negative values mean no cap.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -73,9 +72,7 @@ def _writer(df: DataFrame, path: str, mode: str, max_files: int | None) -> DataF
 
 def _require_earlier_output(spark: SparkSession, path: str) -> None:
     """Keep a mistyped output path from replacing files that no job wrote."""
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-    entries = filesystem.count_matches(spark, f"{folder}/*")
-    if filesystem.is_file(spark, path) or (
-        entries and entries != filesystem.count_matches(spark, f"{folder}/{_WRITTEN_BY_SPARK}")
-    ):
+    entries = filesystem.count_names(spark, path)
+    foreign = entries and entries - filesystem.count_names(spark, path, _WRITTEN_BY_SPARK)
+    if foreign or filesystem.is_file(spark, path):
         raise ValueError(f"{path} holds files that are not a job's output; refusing to replace it")

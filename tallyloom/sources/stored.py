@@ -9,31 +9,50 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.sources import filesystem
-from tallyloom.sources.schemas import ddl
+from tallyloom.sources.schemas import Schema, ddl
+from tallyloom.sources.scratch import cached
+from tallyloom.sources.tables import empty_table
 
 # A commit file names every partition, so their number is checked.
 MAX_PARTITIONS = 1 << 17
 
 _PARTITION = "table_partition"
-_ID_RANGE_BITS = 24
+_FOLDERS_PER_PARTITION = 32
+_VERSION_DIGITS = 10
 
 
-def id_range(column: str) -> Column:
+def id_range(column: str, bits: int = 28, partitions: int = 1024) -> Column:
     """Partition by ranges of an id. Where ids are issued in order, an update touches few ranges."""
-    return F.pmod(F.shiftright(F.col(column), _ID_RANGE_BITS), F.lit(MAX_PARTITIONS))
+    return F.pmod(F.shiftright(F.col(column), bits), F.lit(partitions))
 
 
-@dataclass
-class _Commit:
-    schema: dict[str, str]
-    folders: dict[int, list[str]] = field(default_factory=dict)
+@dataclass(frozen=True)
+class Snapshot:
+    """A stored table as of one commit. Later updates don't change what it reads."""
+
+    table: "StoredTable"
+    version: int
+    schema: Schema
+    folders: dict[int, list[str]]
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Read all partitions, or only some."""
+        paths = [
+            f"{self.table.path}/{folder}"
+            for partition, folders in self.folders.items()
+            if partitions is None or partition in partitions
+            for folder in folders
+        ]
+        if not paths:
+            return empty_table(self.table.spark, self.schema)
+        return self.table.spark.read.schema(ddl(self.schema)).parquet(*paths)
 
 
 class StoredTable:
@@ -47,64 +66,66 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        number = F.lit(0) if partition is None else F.coalesce(partition, F.lit(0))
+        self._commits = f"{self.path}/commits"
+        self._is_partitioned = partition is not None
+        number = F.coalesce(partition, F.lit(0)) if self._is_partitioned else F.lit(0)
         self._partition = number.cast("bigint")
 
-    def exists(self) -> bool:
-        """Tell whether any update has been committed."""
-        return bool(self._commit_names())
+    def read(self) -> DataFrame:
+        """Read the table as of now."""
+        return self.snapshot().read()
+
+    def snapshot(self, like: DataFrame | None = None) -> Snapshot:
+        """Give the latest state. A table must have the columns of ``like``, or else not exist."""
+        version = self._latest_version()
+        if version == 0:
+            if like is None:
+                raise FileNotFoundError(f"no table has been stored at {self.path}")
+            return Snapshot(self, 0, dict(like.dtypes), {})
+        (name,) = filesystem.list_names(self.spark, self._commits, f"{_padded(version)}_*.json")
+        saved = json.loads(filesystem.read_small_file(self.spark, f"{self._commits}/{name}"))
+        if like is not None and saved["schema"] != dict(like.dtypes):
+            raise ValueError(f"{self.path} has columns {saved['schema']}, not {dict(like.dtypes)}")
+        folders = {int(partition): kept for partition, kept in saved["folders"].items()}
+        return Snapshot(self, version, saved["schema"], folders)
 
     def has_delivery(self, delivery: str) -> bool:
         """Tell whether an update was committed under this delivery name."""
-        wanted = _commit_suffix(delivery)
-        return any(name.partition("_")[2] == wanted for name in self._commit_names())
-
-    def read(self) -> DataFrame:
-        """Read the table as of now. Later updates don't change the returned DataFrame."""
-        names = self._commit_names()
-        if not names:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        commit = self._load(names[-1])
-        return self._scan(commit, commit.folders)
-
-    def partitions(self) -> set[int]:
-        """Give the partitions that hold rows."""
-        names = self._commit_names()
-        return set(self._load(names[-1]).folders) if names else set()
+        any_version = _commit_name("?" * _VERSION_DIGITS, delivery)
+        return filesystem.count_names(self.spark, self._commits, any_version) > 0
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """Give the partitions that some rows belong to."""
+        if not self._is_partitioned:
+            return {0}
         found = rows.select(self._partition).distinct().take(MAX_PARTITIONS + 1)
         if len(found) > MAX_PARTITIONS:
             raise ValueError(f"{self.path} would have more than {MAX_PARTITIONS} partitions")
         return {row[0] for row in found}
 
-    def read_partitions(self, partitions: Collection[int], like: DataFrame) -> DataFrame:
-        """Read some partitions. A table that doesn't exist yet has the columns of ``like``."""
-        return self._scan(self._head(like)[1], partitions)
-
-    def replace_partitions(
-        self, partitions: Collection[int], rows: DataFrame, delivery: str = ""
+    def commit(
+        self, base: Snapshot, emptied: Collection[int], rows: DataFrame, delivery: str = ""
     ) -> None:
-        """Empty some partitions and add ``rows`` to the table, as one all-or-nothing step."""
-        version, commit = self._head(rows)
-        folder = f"data/{version:010d}-{uuid.uuid4().hex}"
+        """Empty some partitions of ``base`` and add ``rows``, as one all-or-nothing step."""
+        version = _padded(base.version + 1)
+        update = f"data/{version}-{uuid.uuid4().hex}"
         # Rebalancing makes files of an even size: it merges small partitions and splits big ones.
+        grouping = [_PARTITION] if self._is_partitioned else []
         (
-            rows.withColumn(_PARTITION, self._partition)
-            .hint("rebalance", _PARTITION)
+            rows.select(*base.schema, self._partition.alias(_PARTITION))
+            .hint("rebalance", *grouping)
             .write.partitionBy(_PARTITION)
-            .parquet(f"{self.path}/{folder}")
+            .parquet(f"{self.path}/{update}")
         )
-        for partition in partitions:
-            commit.folders.pop(partition, None)
-        for written in self._partition_folders(folder):
-            commit.folders.setdefault(int(written.rpartition("=")[2]), []).append(written)
-        if len(self._commit_names()) != version:
+        folders = {number: kept for number, kept in base.folders.items() if number not in emptied}
+        for folder in self._folders_in(update):
+            number = int(folder.rpartition("=")[2])
+            folders[number] = [*folders.get(number, ()), folder]
+        if self._latest_version() != base.version:
             raise RuntimeError(f"another writer changed {self.path}; run this update again")
-        name = f"{version:010d}_{_commit_suffix(delivery)}"
-        text = json.dumps(asdict(commit))
-        filesystem.publish_small_file(self.spark, f"{self.path}/commits", name, text)
+        text = json.dumps({"schema": base.schema, "folders": folders})
+        name = _commit_name(version, delivery)
+        filesystem.publish_small_file(self.spark, self._commits, name, text)
 
     def merge(
         self,
@@ -117,15 +138,12 @@ class StoredTable:
         Name the ``delivery`` if applying it twice would be wrong, as when totals are added up. A
         name that was committed before is skipped.
         """
+        base = self.snapshot(changes)
         if delivery and self.has_delivery(delivery):
             return
-        changes.persist()
-        try:
+        with cached(changes):
             touched = self.partitions_of(changes)
-            merged = combine(self.read_partitions(touched, changes), changes)
-            self.replace_partitions(touched, merged.select(*changes.columns), delivery)
-        finally:
-            changes.unpersist()
+            self.commit(base, touched, combine(base.read(touched), changes), delivery)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store ``changes`` in place of the rows with the same keys. Null equals null."""
@@ -137,66 +155,43 @@ class StoredTable:
         self.merge(changes, overlay)
 
     def append_unseen(self, rows: DataFrame, key: str) -> None:
-        """Add one copy of each row that the table lacks, rewriting nothing. Null equals null.
+        """Add one copy of each row that the table lacks. Null equals null.
 
         ``key`` is a column without nulls. Only stored rows that share it with a new row are
-        compared in full, so the rest of the table is scanned but not shuffled.
+        compared in full. A partition is rewritten only when many appends have fragmented it.
         """
-        arrived = rows.distinct().persist()
-        try:
-            stored = self.read_partitions(self.partitions_of(arrived), arrived)
+        base = self.snapshot(rows)
+        with cached(rows.distinct()) as arrived:
+            stored = base.read(self.partitions_of(arrived))
             rivals = stored.join(arrived.select(key).distinct(), key, "left_semi")
             same_row = [arrived[name].eqNullSafe(rivals[name]) for name in arrived.columns]
-            self.replace_partitions((), arrived.join(rivals, same_row, "left_anti"))
-        finally:
-            arrived.unpersist()
+            unseen = arrived.join(rivals, same_row, "left_anti")
+            crowded = {n for n, kept in base.folders.items() if len(kept) >= _FOLDERS_PER_PARTITION}
+            self.commit(base, crowded, base.read(crowded).unionByName(unseen))
 
     def superseded_folders(self) -> list[str]:
         """List the folders that the table no longer uses, for a retention job to expire."""
-        names = self._commit_names()
-        if not names:
-            return []
-        current = {folder for kept in self._load(names[-1]).folders.values() for folder in kept}
+        latest = self.snapshot()
+        current = {folder for kept in latest.folders.values() for folder in kept}
         return [
             f"{self.path}/{folder}"
             for update in filesystem.list_names(self.spark, f"{self.path}/data")
-            if int(update.partition("-")[0]) < len(names)
-            for folder in self._partition_folders(f"data/{update}")
+            if int(update[:_VERSION_DIGITS]) <= latest.version
+            for folder in self._folders_in(f"data/{update}")
             if folder not in current
         ]
 
-    def _commit_names(self) -> list[str]:
-        names = filesystem.list_names(self.spark, f"{self.path}/commits")
-        return [name for name in names if name.endswith(".json")]
-
-    def _load(self, name: str) -> _Commit:
-        saved = json.loads(filesystem.read_small_file(self.spark, f"{self.path}/commits/{name}"))
-        folders = {int(partition): kept for partition, kept in saved["folders"].items()}
-        return _Commit(saved["schema"], folders)
+    def _latest_version(self) -> int:
+        return filesystem.count_names(self.spark, self._commits, "*.json")
 
-    def _head(self, like: DataFrame) -> tuple[int, _Commit]:
-        """Give the next version number and the current state, checking the columns of ``like``."""
-        names = self._commit_names()
-        commit = self._load(names[-1]) if names else _Commit(dict(like.dtypes))
-        if commit.schema != dict(like.dtypes):
-            raise ValueError(f"{self.path} has columns {commit.schema}, not {dict(like.dtypes)}")
-        return len(names), commit
+    def _folders_in(self, update: str) -> list[str]:
+        names = filesystem.list_names(self.spark, f"{self.path}/{update}", f"{_PARTITION}=*")
+        return [f"{update}/{name}" for name in names]
 
-    def _partition_folders(self, folder: str) -> list[str]:
-        names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
 
-    def _scan(self, commit: _Commit, partitions: Collection[int]) -> DataFrame:
-        paths = [
-            f"{self.path}/{folder}"
-            for partition in sorted(partitions)
-            for folder in commit.folders.get(partition, ())
-        ]
-        if not paths:
-            columns = (F.lit(None).cast(kind).alias(name) for name, kind in commit.schema.items())
-            return self.spark.range(0).select(*columns)
-        return self.spark.read.schema(ddl(commit.schema)).parquet(*paths)
+def _padded(version: int) -> str:
+    return str(version).zfill(_VERSION_DIGITS)
 
 
-def _commit_suffix(delivery: str) -> str:
-    return f"{quote(delivery, safe='')}.json"
+def _commit_name(version: str, delivery: str) -> str:
+    return f"{version}_{quote(delivery, safe='')}.json"

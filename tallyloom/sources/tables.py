@@ -1,8 +1,9 @@
 """The warehouse: a folder that holds each table as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.sources.schemas import TABLES, ddl
+from tallyloom.sources.schemas import TABLES, Schema, ddl
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,3 +14,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several warehouse tables, in the order given."""
     return [load_table(spark, data_dir, name) for name in names]
+
+
+def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
+    """Make a table without rows, which the optimiser removes from any plan that uses it."""
+    columns = (F.lit(None).cast(kind).alias(name) for name, kind in schema.items())
+    return spark.range(0).select(*columns).limit(0)

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.functions.clock import DAY, epoch_seconds
 from tallyloom.plans.requests import parse_requests
 from tallyloom.plans.sessions import GAP_SECONDS, merge_sessions, session_totals
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.scratch import cached
+from tallyloom.sources.stored import Snapshot, StoredTable
 from tallyloom.streaming.sink import run_into
 
 
@@ -25,32 +26,29 @@ def keep_sessions(
         delivery = f"batch-{batch_number}"
         if table.has_delivery(delivery):
             return
-        fresh = session_totals(requests, gap).persist()
-        try:
-            days = _affected_days(table, fresh, gap)
-            merged = merge_sessions(table.read_partitions(days, fresh).unionByName(fresh), gap)
-            table.replace_partitions(days, merged, delivery)
-        finally:
-            fresh.unpersist()
+        with cached(session_totals(requests, gap)) as fresh:
+            stored = table.snapshot(fresh)
+            days = _affected_days(stored, fresh, gap)
+            merged = merge_sessions(stored.read(days).unionByName(fresh), gap)
+            table.commit(stored, days, merged, delivery)
 
     requests = parse_requests(lines).select("host", "time", "bytes")
     return run_into(requests, table, store, every)
 
 
-def _affected_days(table: StoredTable, fresh: DataFrame, gap: int) -> set[int]:
+def _affected_days(stored: Snapshot, fresh: DataFrame, gap: int) -> set[int]:
     """Find the stored days with a session that a fresh one might extend or join to another."""
     reach = fresh.groupBy(F.col("host").alias("visitor")).agg(
         (epoch_seconds(F.min("session_start")) - gap).alias("earliest"),
         (epoch_seconds(F.max("session_end")) + gap).alias("latest"),
     )
-    stored_days = table.partitions()
-    earliest = reach.agg(F.min("earliest")).first()[0] if stored_days else None
+    earliest = reach.agg(F.min("earliest")).first()[0] if stored.folders else None
     if earliest is None:
         return set()
-    candidates = table.read_partitions({d for d in stored_days if d >= earliest // DAY}, fresh)
+    candidates = stored.read({day for day in stored.folders if day >= earliest // DAY})
     in_reach = [
         F.col("host") == F.col("visitor"),
         epoch_seconds("session_end") >= F.col("earliest"),
         epoch_seconds("session_start") <= F.col("latest"),
     ]
-    return table.partitions_of(candidates.join(reach, in_reach, "left_semi"))
+    return stored.table.partitions_of(candidates.join(reach, in_reach, "left_semi"))

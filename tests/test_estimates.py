@@ -83,7 +83,8 @@ def test_common_hosts_estimate(spark):
     def hosts(first, stop):
         return spark.range(first, stop).select(F.concat("id", F.lit("\t-")).alias("value"))
 
-    row = log_lines.estimate_common_hosts({"a": hosts(0, 90_000), "b": hosts(60_000, 100_000)}).first()
+    logs = {"a": hosts(0, 90_000), "b": hosts(60_000, 100_000)}
+    row = log_lines.estimate_common_hosts(logs).first()
     assert row[:3] == pytest.approx((90_000, 40_000, 100_000), rel=0.03)
     assert row.common_hosts == pytest.approx(30_000, abs=5000)
 

@@ -41,7 +41,8 @@ def test_search_follows_paths_through_several_sweeps(spark, monkeypatch):
     hops = graphs.shortest_hops(table(spark, fan + tail, SCHEMA), 0, lane_size=3)
     assert_rows(
         hops,
-        [(0, 0, None), (1, 2, 10), (2, 3, 1), (3, 4, 2), (4, 5, 3), (8, None, None), (9, None, None)]
+        [(0, 0, None), (1, 2, 10), (2, 3, 1), (3, 4, 2), (4, 5, 3)]
+        + [(8, None, None), (9, None, None)]
         + [(middle, 1, 0) for middle in range(10, 20)],
     )
 

@@ -212,9 +212,9 @@ def test_imported_lines_keep_their_order_across_splits(spark, run, save, out, co
     files = {"a b+é.txt": [f"line {n}" for n in range(99)], "b.txt": ["", "x", ""], "c.txt": ["y"]}
     for name, values in files.items():
         folder = save(name, values).parent
-    run("import-lines", folder, out)
+    run("import-lines", folder, out, "--first-id", 5)
     in_order = [(name, value) for name, values in files.items() for value in values]
-    assert_rows(spark.read.parquet(str(out)), [(n, *line) for n, line in enumerate(in_order)])
+    assert_rows(spark.read.parquet(str(out)), [(n, *line) for n, line in enumerate(in_order, 5)])
 
 
 def test_export_round_trip(spark, out):

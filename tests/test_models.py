@@ -38,21 +38,21 @@ def test_classifier_is_accurate_on_later_entries(spark, classes):
     later = [entry(draw.choice([CUTOFF, None]), draw.choice([1, 2])) for _ in range(300)]
     unlabelled = [entry(date(2023, 7, 1), 99), {}]
     logs = log(spark, early + later + unlabelled)
-    judged = commercial_models.classify_entries(logs, classes, CUTOFF).collect()
+    rated = commercial_models.classify_entries(logs, classes, CUTOFF).collect()
 
-    assert sorted(row.BroadcastLogID for row in judged) == list(range(600, 902))
-    assert all(0 <= row.probability <= 1 for row in judged)
-    assert all(row.predicted == (row.probability >= 0.5) for row in judged)
-    assert sum(row.label is None for row in judged) == 2
+    assert sorted(row.BroadcastLogID for row in rated) == list(range(600, 902))
+    assert all(0 <= row.probability <= 1 for row in rated)
+    assert all(row.predicted == (row.probability >= 0.5) for row in rated)
+    assert sum(row.label is None for row in rated) == 2
     for label in (True, False):
-        assert np.mean([row.predicted == label for row in judged if row.label is label]) > 0.8
+        assert np.mean([row.predicted == label for row in rated if row.label is label]) > 0.8
 
 
 @pytest.mark.parametrize("kinds, probability", [([], 0.5), ([1, 1], 1.0), ([2], 0.0)])
 def test_classifier_without_both_kinds_of_example(spark, classes, kinds, probability):
     early = [{"LogDate": date(2023, 7, 1), "ProgramClassID": kind} for kind in kinds]
-    judged = commercial_models.classify_entries(log(spark, [{}, *early]), classes, CUTOFF)
-    assert_rows(judged, [(0, None, None, probability, probability >= 0.5)])
+    rated = commercial_models.classify_entries(log(spark, [{}, *early]), classes, CUTOFF)
+    assert_rows(rated, [(0, None, None, probability, probability >= 0.5)])
 
 
 def cluster(spark, mixes: dict[int, list[int]], k: int) -> dict:

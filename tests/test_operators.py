@@ -113,7 +113,8 @@ def test_shared_items_are_counted_exactly(spark, configure, sets_per_block):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 25})
     draw = random.Random(3)
     held = {name: set(draw.sample(range(80), draw.randrange(1, 30))) for name in range(-5, 12)}
-    df = table(spark, [(name, item) for name in held for item in held[name]], "set_id int, item int")
+    rows = [(name, item) for name in held for item in held[name]]
+    df = table(spark, rows, "set_id int, item int")
     pairs = [(a, b, len(held[a] & held[b])) for a, b in itertools.combinations(held, 2)]
     found = shared_item_counts(df, len(held), sets_per_block=sets_per_block)
     assert_rows(found, [pair for pair in pairs if pair[2]])

@@ -41,7 +41,8 @@ def test_the_log_is_pruned_and_summed_before_it_meets_its_lookups(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["top_words_per_book", "top_urls_per_day", "top_titles_per_channel", "column_top_values"]
+    "name",
+    ["top_words_per_book", "top_urls_per_day", "top_titles_per_channel", "column_top_values"],
 )
 def test_lists_per_group_are_cut_before_their_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
@@ -52,9 +53,11 @@ def test_an_overall_list_needs_no_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("name", ["log_profile", "column_top_values", "schedule_gaps"])
+@pytest.mark.parametrize(
+    "name", ["log_profile", "column_top_values", "schedule_gaps", "airtime_rollup"]
+)
 def test_the_log_is_read_once(plan_of, name):
-    assert plan_of(name).count("FileScan") == 1
+    assert plan_of(name).count("broadcast_logs.parquet") == 1
 
 
 @pytest.mark.parametrize("name", ["word_count", "book_vocabulary", "word_rule_differences"])

@@ -49,6 +49,12 @@ def test_a_known_number_column_with_text_is_refused(spark, tmp_path):
         delimited.read_delimited(spark, str(tmp_path), known={"id": "bigint"})
 
 
+def test_inference_can_be_skipped(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,other\n1,2\nseven,3\n")
+    df = delimited.read_delimited(spark, str(tmp_path), known={"id": "int"}, inferSchema=False)
+    assert_rows(df, [(1, "2"), (None, "3")])
+
+
 def test_what_each_format_writes(spark, tmp_path):
     df = table(spark, [(1, " a "), (2, None), (3, "")], "id int, text string")
     sinks.write_csv(df, str(tmp_path / "csv"))

@@ -35,11 +35,27 @@ def test_an_update_rewrites_only_the_partitions_it_touches(spark, stored):
 
 
 def test_a_partition_can_become_empty(spark, stored):
-    stored.replace_partitions({1, -2}, table(spark, [], SCHEMA))
+    stored.commit(stored.snapshot(), {1, -2}, table(spark, [], SCHEMA))
     assert stored.read().dtypes == [("day", "int"), ("key", "string"), ("n", "int")]
     assert_rows(stored.read(), [])
 
 
+def test_an_update_from_an_outdated_snapshot_is_refused(spark, stored):
+    outdated = stored.snapshot()
+    stored.commit(outdated, {1}, table(spark, [], SCHEMA))
+    with pytest.raises(RuntimeError, match="another writer"):
+        stored.commit(outdated, {-2}, table(spark, [], SCHEMA))
+    assert_rows(stored.read(), [(-2, "a", 1)])
+
+
+def test_appends_are_compacted(spark, stored, monkeypatch):
+    monkeypatch.setattr("tallyloom.sources.stored._FOLDERS_PER_PARTITION", 2)
+    for n, folders in [(2, 2), (3, 1)]:
+        stored.append_unseen(table(spark, [(1, None, 1), (1, None, n)] * 2, SCHEMA), "day")
+        assert len(stored.snapshot().folders[1]) == folders
+    assert_rows(stored.read(), [(-2, "a", 1), (1, "a", 1), *((1, None, n) for n in (1, 2, 3))])
+
+
 def test_other_columns_are_refused(spark, stored):
     with pytest.raises(ValueError, match="has columns"):
         stored.upsert(table(spark, [(1, "a")], "day int, key string"), ["day", "key"])
@@ -57,10 +73,8 @@ def test_log_versions_merge_in_any_order(spark, tmp_path, stop_at_commit):
         return {"BroadcastLogID": entry, **details}
 
     early = log(spark, [version(1, 2, "new"), version(2, 1, "b"), version(2**40, None, "undated")])
-    late = log(
-        spark,
-        [version(1, 1, "old", "x"), version(2, 1, None), version(2, 1, "a"), version(2**40, 1, "z")],
-    )
+    ties = [version(2, 1, None), version(2, 1, "a")]
+    late = log(spark, [version(1, 1, "old", "x"), *ties, version(2**40, 1, "z")])
     path = str(tmp_path / "table")
     deliveries.merge_log_delivery(early, path)
     with stop_at_commit():

@@ -1,4 +1,4 @@
-"""Small warehouses for tests. Every row is made up, and much of the text is corrupted on purpose."""
+"""Small warehouses for tests. Every row is made up, and much text is corrupted on purpose."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -30,7 +30,7 @@ def _arrow_table(rows: list[tuple], schema: Schema) -> pa.Table:
 
 
 def table(spark: SparkSession, rows, schema: Schema | str) -> DataFrame:
-    """Make a DataFrame from tuples and a schema, which may be text such as ``"a int, b string"``."""
+    """Make a DataFrame from tuples and a schema, or text such as ``"a int, b string"``."""
     if isinstance(schema, str):
         schema = dict(column.split() for column in schema.split(", "))
     return spark.createDataFrame(_arrow_table(list(rows), schema), ddl(schema))
@@ -85,7 +85,7 @@ def _numbered(draw: random.Random, files: list[str], values: list[str]) -> list[
 
 def _broadcast_tables(draw: random.Random) -> dict[str, list[tuple]]:
     titles = [None, "", " ", "News", "news", "News ", "Café", "￮", "🙂", "12.5", " 1e2 ", "NaN"]
-    titles += ['a "b" | c', "back\\slash", 'ends, with\\', '\\"', "two\nlines", "cr\r\nlf", "#x"]
+    titles += ['a "b" | c', "back\\slash", "ends, with\\", '\\"', "two\nlines", "cr\r\nlf", "#x"]
     durations = [None, "", "bad", "00:00", "25:61:61", "00:00:-5", " 1:00:00", "+1:5.:00"]
     durations += ["00:00:00", "99:59:59", "00:00:5", *["00:00:30.0000000", "00:10:00"] * 8]
     # The second origin lies in the hour that daylight saving skips in the tests' time zone.
@@ -132,7 +132,7 @@ def _broadcast_tables(draw: random.Random) -> dict[str, list[tuple]]:
             *[(4, "CLP", "Clip"), (5, None, None), (6, "com", "Old"), (6, "com", "Old")],
         ],
         "cd_closed_caption": [
-            (caption, "T", flag, None, None) for caption, flag in [(1, 1), (1, 1), (2, 0), (3, None)]
+            (number, "T", flag, None, None) for number, flag in [(1, 1), (1, 1), (2, 0), (3, None)]
         ],
     }
 
@@ -146,12 +146,15 @@ def _tallies(draw: random.Random) -> list[tuple]:
 
 
 def _airport_lines(draw: random.Random) -> list[str]:
+    names = ['"North, Field"', '"9\\" Pad"', '"A \\"B\\", C"', '""', "Bare", '" Ünï "']
+    countries = ['"United States"'] * 4 + ["United States", '"united states"', '"a/b"', ""]
+
     def record() -> str:
         fields = [
             draw.choice(["", "x1", "99999999999", *map(str, range(-2, 20))]),
-            draw.choice(['"North, Field"', '"9\\" Pad"', '"A \\"B\\", C"', '""', "Bare", '" Ünï "']),
+            draw.choice(names),
             draw.choice(['"Alder"', '"alder"', "\\N", ""]),
-            draw.choice(['"United States"'] * 4 + ["United States", '"united states"', '"a/b"', ""]),
+            draw.choice(countries),
             '"ABC"',
             "\\N",
             *(draw.choice(["1.5", "-20", "300", "1e3", "7", "", "5N"]) for _ in range(3)),
