@@ -12,3 +12,12 @@ def as_column(value: ColumnOrName) -> Column:
         return value
     escaped = value.replace("`", "``")
     return F.col(f"`{escaped}`")
+
+
+def computed_once(value: Column) -> Column:
+    """Keep a costly column from being computed again by the filters that come after it.
+
+    Spark pushes a filter through a projection by copying the column's expression into each of its
+    tests. It doesn't push filters through a generator, so a one-element explode pins the value.
+    """
+    return F.explode(F.array(value))

@@ -48,7 +48,7 @@ def write_commercial_ratios(
     ratios = airtime.commercial_ratio(logs, Lookups(*lookups))
     # Names that differ only in padding are different channels, so the padding is written too.
     write_csv(ratios, output_path, mode="overwrite", max_files=max_files, **KEEP_PADDING)
-    written = spark.read.schema(ratios.schema).csv(output_path, multiLine=True)
+    written = spark.read.schema(ratios.schema).csv(output_path, multiLine=True, lineSep="\n")
     report.show("Highest commercial shares", airtime.highest_ratios(written))
     return written
 

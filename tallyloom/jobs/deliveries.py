@@ -49,7 +49,7 @@ def merge_airport_delivery(lines: DataFrame, table_path: str, quarantine_path: s
     spark = lines.sparkSession
     records = scratch_table(airports.screen_records(lines))
     quarantine = StoredTable(spark, quarantine_path, id_range("line_id"))
-    quarantine.append_unseen(records.where(~F.col("accepted")).select(*LINES), "line_id")
+    quarantine.append_unseen(records.where(~F.col("accepted")).select(*LINES))
     table = StoredTable(spark, table_path, id_range("Id"))
     table.merge(
         airports.latest_records(records.where("accepted")),

@@ -13,18 +13,22 @@ _MAX_STEPS = 100
 _TOLERANCE = 1e-12
 
 
-def k_means(points: DataFrame, features: str, k: int, *, seed: int) -> DataFrame:
+def k_means(points: DataFrame, features: str, k: int, *, seed: int, starts: int = 4) -> DataFrame:
     """Add each point's ``cluster``, from 0, and its Euclidean ``distance`` to the cluster's mean.
 
-    ``features`` is an array of doubles. The points are read many times, so pass them stored. MLlib
-    finds the centres, but may leave a cluster empty; further steps then hand an empty cluster the
-    worst-placed point, so ``k`` clusters are used whenever there are ``k`` different points.
+    ``features`` is an array of doubles. The points are read many times, so pass them stored. The
+    best of several ``starts`` of MLlib gives the centres. Should it leave a cluster empty, that one
+    is handed the worst-placed point, so ``k`` different points always give ``k`` clusters.
     """
     vector = array_to_vector(F.col(features))
     if points.isEmpty():
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    model = KMeans(k=k, seed=seed, maxIter=_MAX_STEPS, tol=0.0)
-    centres = model.fit(points.select(vector.alias("features"))).clusterCenters()
+    training = points.select(vector.alias("features"))
+    models = [
+        KMeans(k=k, seed=seed + start, maxIter=_MAX_STEPS, tol=0.0).fit(training)
+        for start in range(starts)
+    ]
+    centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
 
     for _ in range(_MAX_STEPS):
         assigned = _assign(points, features, centres)

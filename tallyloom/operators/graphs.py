@@ -17,7 +17,8 @@ from tallyloom.sources.scratch import cached, materialize, scratch_table
 # A node with more targets than this has its links spread over several lanes, and so several tasks.
 LANE_SIZE = 100_000
 
-_LANES_PER_PARTITION = 5
+_LANES_PER_PARTITION = 20
+_LINKS_WORTH_A_TASK = 20_000
 _ITERATIONS_PER_CHECKPOINT = 4
 _LEVELS_PER_SWEEP = 16
 _DEAD_ENDS = -1
@@ -154,7 +155,9 @@ def _lane_among(lanes: Column) -> Column:
 
 def _by_lane(links: DataFrame, link_count: int, lane_size: int) -> DataFrame:
     """Lay the links out by source and lane. Once cached, iterations move nodes but never links."""
-    partitions = link_count // (lane_size * _LANES_PER_PARTITION) + 1
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    fewest = link_count // (lane_size * _LANES_PER_PARTITION) + 1
+    partitions = max(fewest, min(cores, link_count // _LINKS_WORTH_A_TASK))
     return links.repartition(partitions, "src", "lane").sortWithinPartitions("src", "lane")
 
 

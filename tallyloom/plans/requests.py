@@ -7,16 +7,25 @@ A request is a line with exactly eight tab-separated fields, a host, and a time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions import computed_once
 from tallyloom.functions.clock import clock_reading, utc_day
 from tallyloom.functions.fields import split_text
 from tallyloom.functions.numbers import parse_digits
 
 FIELDS = ("host", "logname", "time", "method", "url", "response", "bytes", "referer")
 
-# One match on the raw line is much cheaper than testing its fields: Spark would split the line
-# again for each test.
-_REQUEST = r"\A[^\t]++\t[^\t]*+\t[0-9]{1,10}(?:\t[^\t]*+){5}\z"
-_HEADER = r"\Ahost(?:\t[^\t]*+){5}\tbytes(?:\t|\z)"
+
+def _split(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_fields", computed_once(split_text("value", "\t")))
+
+
+def _field(name: str) -> Column:
+    return F.get("_fields", FIELDS.index(name))
+
+
+def _is_request() -> Column:
+    has_time = _field("time").rlike(r"\A[0-9]{1,10}\z")
+    return (F.size("_fields") == len(FIELDS)) & (_field("host") != "") & has_time
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
@@ -24,15 +33,10 @@ def parse_requests(lines: DataFrame) -> DataFrame:
 
     ``time`` is a number, and ``bytes`` is one unless it is unreadable. The rest is unchanged text.
     """
-    fields = {name: F.get("_fields", index) for index, name in enumerate(FIELDS)}
+    fields = {name: _field(name) for name in FIELDS}
     fields["time"] = fields["time"].try_cast("bigint")
     fields["bytes"] = parse_digits(fields["bytes"], 1, 12)
-    return (
-        lines.where(F.col("value").rlike(_REQUEST))
-        .withColumn("_fields", split_text("value", "\t"))
-        .withColumns(fields)
-        .drop("_fields", "value")
-    )
+    return _split(lines).where(_is_request()).withColumns(fields).drop("_fields", "value")
 
 
 def request_day() -> Column:
@@ -62,4 +66,5 @@ def typed_requests(lines: DataFrame) -> DataFrame:
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines that are neither requests nor headers."""
-    return lines.where(~F.col("value").rlike(_REQUEST) & ~F.col("value").rlike(_HEADER))
+    is_header = (_field("host") == "host") & _field("bytes").eqNullSafe("bytes")
+    return _split(lines).where(~_is_request() & ~is_header).drop("_fields")

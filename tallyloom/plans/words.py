@@ -7,6 +7,7 @@ the common words before anything is shuffled.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions import computed_once
 from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.functions.words import LETTERS, LETTERS_AND_APOSTROPHES, leading_word, words_in
 from tallyloom.operators.joins import join_back
@@ -148,15 +149,13 @@ def neighbouring_pairs(lines: DataFrame) -> DataFrame:
     shuffled to meet those of the neighbouring lines.
     """
     words = F.col("words")
-    tokenized = lines.select("file_name", "line_id", words_in("value").alias("words"))
-    pair_count = F.greatest(F.size(words) - 1, F.lit(0))
-    zipped = F.arrays_zip(F.slice(words, 1, pair_count), F.slice(words, 2, pair_count))
+    tokenized = lines.withColumn("words", computed_once(words_in("value"))).where(F.size(words) > 0)
+    last = F.size(words) - 1
+    zipped = F.arrays_zip(F.slice(words, 1, last), F.slice(words, 2, last))
     inside = tokenized.select(F.inline(zipped))
 
-    # A filter on the number of words would be pushed down and tokenise every line a second time.
-    ends = F.struct(F.get(words, 0).alias("head"), F.get(words, pair_count).alias("tail"))
-    if_any_words = F.inline(F.when(F.size(words) > 0, F.array(ends)))
-    across = seams(tokenized.select("file_name", "line_id", if_any_words), ["file_name"], "line_id")
+    ends = tokenized.withColumns({"head": F.get(words, 0), "tail": F.get(words, last)})
+    across = seams(ends, ["file_name"], "line_id")
 
     names = ("first_word", "second_word")
     return inside.toDF(*names).unionByName(across.toDF(*names)).groupBy(*names).count()

@@ -48,7 +48,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the name and city of the default country's airports, from typed records."""
-    return airports.extract_country(airports.parse_records(_lines(spark, data_dir)))
+    return airports.extract_country(_lines(spark, data_dir))
 
 
 EXTRACT_RECORDS_SQL = f"SELECT Name, City FROM {RECORDS} WHERE Country = 'United States'"

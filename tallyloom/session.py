@@ -1,33 +1,46 @@
-"""The Spark session of the command line. Library functions use whatever session they are given."""
+"""Session settings. Library functions work with whatever session they are given."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-# RocksDB keeps streaming state off the heap, which matters once it holds every word or host seen.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from pyspark.sql import SparkSession
 
 
 def open_session(name: str) -> SparkSession:
-    """Return the active session, or start one with defaults for what the launcher left unset."""
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
+    """Give a session for the command line. On one machine it is sized for small inputs."""
     spark = SparkSession.builder.appName(name).getOrCreate()
-    context = spark.sparkContext
-    defaults = dict(DEFAULT_SETTINGS)
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    for key, value in defaults.items():
-        if not context.getConf().contains(key):
+        local_defaults = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            # Opening a local file is cheap, so even one of a few megabytes is worth splitting.
+            "spark.sql.files.openCostInBytes": "256k",
+        }
+        for key, value in left_open(spark, local_defaults).items():
             spark.conf.set(key, value)
     return spark
 
 
+def left_open(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Keep the settings for which the session has made no choice of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a block of code, and then put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Give the full width of a shuffle, for stages that are small in bytes but heavy to compute.
 
@@ -37,5 +50,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Tell whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Tell whether the whole application runs in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.session import is_local
+from tallyloom.session import is_local, temporary_settings
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -51,9 +51,14 @@ def scratch_table(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a DataFrame on the executors for a block of code. Lost parts are computed again."""
-    already_cached = df.is_cached
+    if df.is_cached:
+        yield df
+        return
+    # Without this setting a cached shuffle keeps its full width, however few rows it has.
+    merging = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with temporary_settings(df.sparkSession, merging):
+        df.persist()
     try:
-        yield df if already_cached else df.persist()
+        yield df
     finally:
-        if not already_cached:
-            df.unpersist()
+        df.unpersist()

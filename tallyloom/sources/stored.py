@@ -96,8 +96,6 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """Give the partitions that some rows belong to."""
-        if not self._is_partitioned:
-            return {0}
         found = rows.select(self._partition).distinct().take(MAX_PARTITIONS + 1)
         if len(found) > MAX_PARTITIONS:
             raise ValueError(f"{self.path} would have more than {MAX_PARTITIONS} partitions")
@@ -154,16 +152,18 @@ class StoredTable:
 
         self.merge(changes, overlay)
 
-    def append_unseen(self, rows: DataFrame, key: str) -> None:
+    def append_unseen(self, rows: DataFrame) -> None:
         """Add one copy of each row that the table lacks. Null equals null.
 
-        ``key`` is a column without nulls. Only stored rows that share it with a new row are
-        compared in full. A partition is rewritten only when many appends have fragmented it.
+        Only stored rows that hash like a new row are compared in full, so a small batch doesn't
+        shuffle the table. A partition is rewritten only when many appends have fragmented it.
         """
         base = self.snapshot(rows)
         with cached(rows.distinct()) as arrived:
             stored = base.read(self.partitions_of(arrived))
-            rivals = stored.join(arrived.select(key).distinct(), key, "left_semi")
+            row_hash = F.xxhash64(*arrived.columns)
+            hashes = arrived.select(row_hash.alias("_hash"))
+            rivals = stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
             same_row = [arrived[name].eqNullSafe(rivals[name]) for name in arrived.columns]
             unseen = arrived.join(rivals, same_row, "left_anti")
             crowded = {n for n, kept in base.folders.items() if len(kept) >= _FOLDERS_PER_PARTITION}

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.plans.log_lines import common_hosts
 from tallyloom.sources.stored import StoredTable, id_range
 from tallyloom.streaming.sink import run_into
+from tallyloom.streaming.state import growing_state
 
 
 def ingest_log_once(logs: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
@@ -18,7 +19,7 @@ def ingest_log_once(logs: DataFrame, table_path: str, every: str | None = None)
     There is no streaming state: a batch is compared with the stored id ranges that it touches.
     """
     table = StoredTable(logs.sparkSession, table_path, id_range("BroadcastLogID"))
-    return run_into(logs, table, lambda rows, _: table.append_unseen(rows, "BroadcastLogID"), every)
+    return run_into(logs, table, lambda rows, _: table.append_unseen(rows), every)
 
 
 def report_common_hosts(
@@ -26,5 +27,5 @@ def report_common_hosts(
 ) -> StreamingQuery:
     """Append each host to a table in the batch by which it has appeared in both log streams."""
     table = StoredTable(first.sparkSession, table_path)
-    hosts = common_hosts(first, second)
-    return run_into(hosts, table, lambda rows, _: table.append_unseen(rows, "host"), every)
+    hosts, state = common_hosts(first, second), growing_state(first.sparkSession)
+    return run_into(hosts, table, lambda rows, _: table.append_unseen(rows), every, state)

@@ -1,10 +1,11 @@
 """Running a stream into a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.session import temporary_settings
 from tallyloom.sources.stored import StoredTable
 
 
@@ -13,18 +14,21 @@ def run_into(
     table: StoredTable,
     store: Callable[[DataFrame, int], None],
     every: str | None,
+    state: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start calling ``store`` with each batch of new or changed rows and that batch's number.
 
     ``every`` is an interval such as ``"1 minute"``. Without one the stream works off the files that
     are there and ends. After a stop the last batch may come again, so storing it twice must be
     harmless. The checkpoint lies inside the table, so the two can't get out of step.
+    ``state`` holds settings that apply to this stream alone.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(store)
-        .option("checkpointLocation", f"{table.path}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    with temporary_settings(stream.sparkSession, state or {}):
+        return (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(store)
+            .option("checkpointLocation", f"{table.path}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )

@@ -3,9 +3,9 @@
 The aggregates are the batch plans themselves, so hot keys are combined before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,29 +14,33 @@ from tallyloom.plans.broadcast import Lookups, enrich
 from tallyloom.plans.requests import parse_requests
 from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming.sink import run_into
+from tallyloom.streaming.state import growing_state, small_state
 
 
 def _keep_current(
     totals: DataFrame,
     keys: Sequence[str],
-    table_path: str,
+    table: StoredTable,
     every: str | None,
-    partition: Column | None = None,
+    state: Mapping[str, str],
 ) -> StreamingQuery:
-    table = StoredTable(totals.sparkSession, table_path, partition)
-    return run_into(totals, table, lambda changed, _: table.upsert(changed, keys), every)
+    return run_into(totals, table, lambda changed, _: table.upsert(changed, keys), every, state)
 
 
 def keep_word_counts(lines: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
     """Keep the count of every word in a stream of text lines."""
-    return _keep_current(words.count_words(lines), ["word"], table_path, every)
+    table = StoredTable(lines.sparkSession, table_path)
+    state = growing_state(lines.sparkSession)
+    return _keep_current(words.count_words(lines), ["word"], table, every, state)
 
 
 def keep_color_totals(
     counted: DataFrame, table_path: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the totals per state and colour of a stream of tallies."""
-    return _keep_current(tallies.color_totals(counted), ["State", "Color"], table_path, every)
+    table = StoredTable(counted.sparkSession, table_path)
+    totals = tallies.color_totals(counted)
+    return _keep_current(totals, ["State", "Color"], table, every, small_state())
 
 
 def keep_commercial_ratios(
@@ -44,13 +48,15 @@ def keep_commercial_ratios(
 ) -> StreamingQuery:
     """Keep every channel's commercial share for a stream of log entries and fixed lookups."""
     keys = ["LogIdentifierID"]
+    table = StoredTable(logs.sparkSession, table_path)
     totals = airtime.commercial_totals(enrich(logs, lookups), keys, seconds="duration_seconds")
-    return _keep_current(airtime.with_commercial_ratio(totals), keys, table_path, every)
+    return _keep_current(airtime.with_commercial_ratio(totals), keys, table, every, small_state())
 
 
 def keep_hourly_traffic(
     lines: DataFrame, table_path: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep hourly totals of a stream of web log lines. A late line updates its own hour."""
+    table = StoredTable(lines.sparkSession, table_path, F.year("hour_start"))
     totals = traffic.hourly_totals(parse_requests(lines))
-    return _keep_current(totals, ["hour_start"], table_path, every, F.year("hour_start"))
+    return _keep_current(totals, ["hour_start"], table, every, small_state())

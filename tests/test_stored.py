@@ -51,7 +51,7 @@ def test_an_update_from_an_outdated_snapshot_is_refused(spark, stored):
 def test_appends_are_compacted(spark, stored, monkeypatch):
     monkeypatch.setattr("tallyloom.sources.stored._FOLDERS_PER_PARTITION", 2)
     for n, folders in [(2, 2), (3, 1)]:
-        stored.append_unseen(table(spark, [(1, None, 1), (1, None, n)] * 2, SCHEMA), "day")
+        stored.append_unseen(table(spark, [(1, None, 1), (1, None, n)] * 2, SCHEMA))
         assert len(stored.snapshot().folders[1]) == folders
     assert_rows(stored.read(), [(-2, "a", 1), (1, "a", 1), *((1, None, n) for n in (1, 2, 3))])
 
