@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans import airports, airtime, quality
 from tallyloom.plans.broadcast import Lookups
-from tallyloom.sources.schemas import LINES
-from tallyloom.sources.scratch import scratch_table
+from tallyloom.sources.schemas import AIRPORTS, LINES
+from tallyloom.sources.scratch import cached, scratch_table
 from tallyloom.sources.stored import StoredTable, id_range
 
 
@@ -31,13 +31,14 @@ def refresh_daily_ratios(
     """
     if not name:
         raise ValueError("a delivery needs a name, or it could be counted twice")
-    keys = ["LogIdentifierID", "LogDate"]
-    table = StoredTable(delivery.sparkSession, table_path, F.floor(F.unix_date("LogDate") / 7))
-    table.merge(
-        airtime.commercial_ratio(delivery, lookups, by=["LogDate"]),
-        lambda stored, new: airtime.add_up_ratios(stored.unionByName(new), keys),
-        delivery=name,
-    )
+    week = F.floor(F.unix_date("LogDate") / 7)
+    table = StoredTable(delivery.sparkSession, table_path, week)
+
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return airtime.add_up_ratios(stored.unionByName(new), ["LogIdentifierID", "LogDate"])
+
+    with cached(airtime.commercial_ratio(delivery, lookups, by=["LogDate"])) as daily:
+        table.merge(daily, add_up, delivery=name)
     return table.read()
 
 
@@ -52,7 +53,7 @@ def merge_airport_delivery(lines: DataFrame, table_path: str, quarantine_path: s
     quarantine.append_unseen(records.where(~F.col("accepted")).select(*LINES))
     table = StoredTable(spark, table_path, id_range("Id"))
     table.merge(
-        airports.latest_records(records.where("accepted")),
+        records.where("accepted").select(*AIRPORTS, "line_id"),
         lambda stored, new: airports.latest_records(stored.unionByName(new)),
     )
     return table.read()

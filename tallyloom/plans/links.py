@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.clock import clock_reading
 from tallyloom.operators.graphs import page_rank, shortest_hops
 
 HOME_PAGE = "/"
 
 
+def _referred(requests: DataFrame) -> DataFrame:
+    return requests.where(~F.col("referer").isin("", "-"))
+
+
 def followed_links(requests: DataFrame) -> DataFrame:
     """Give an edge from referer to address for every request that names a referer."""
-    referred = requests.where(~F.col("referer").isin("", "-"))
-    return referred.select(F.col("referer").alias("src"), F.col("url").alias("dst"))
+    return _referred(requests).select(F.col("referer").alias("src"), F.col("url").alias("dst"))
 
 
 def rank_pages(requests: DataFrame, iterations: int = 20) -> DataFrame:
@@ -24,3 +28,20 @@ def click_depths(requests: DataFrame, home: str = HOME_PAGE) -> DataFrame:
     """Give each address the fewest clicks that reach it from ``home``, and the page before it."""
     depths = shortest_hops(followed_links(requests), home)
     return depths.withColumnsRenamed({"node": "url", "parent": "parent_url"})
+
+
+def broken_links(requests: DataFrame) -> DataFrame:
+    """List the links whose last use ended in "not found" or "gone", with how often they failed."""
+    failed = F.col("response").isin("404", "410")
+    last_failure = F.max(F.when(failed, F.col("time")))
+    still_failing = F.when(last_failure == F.max("time"), last_failure)
+    return (
+        _referred(requests)
+        .groupBy("referer", "url")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(failed).alias("failures"),
+            clock_reading(still_failing).alias("last_failure"),
+        )
+        .dropna(subset=["last_failure"])
+    )

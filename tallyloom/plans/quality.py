@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.operators.joins import Dimension, join_star
+from tallyloom.operators.profiling import exact_percentiles
 from tallyloom.operators.ranking import first_per_group, largest_first
 from tallyloom.operators.sets import union_labelled
+from tallyloom.plans.airtime import commercial_ratio
 from tallyloom.plans.broadcast import Lookups
 
 LOOKUP_NAMES = ("log_identifiers", "cd_category", "cd_program_class")
@@ -79,3 +82,30 @@ def current_versions(logs: DataFrame) -> DataFrame:
     """
     others = [name for name in logs.columns if name not in ("BroadcastLogID", "ReceivedAt")]
     return first_per_group(logs, ["BroadcastLogID"], largest_first("ReceivedAt", *others))
+
+
+def correction_impact(logs: DataFrame, lookups: Lookups) -> DataFrame:
+    """Set each channel's airtime and commercial share as received beside the corrected figures.
+
+    As received, resent rows and outdated versions all count. The ``ratio_change`` shows how far
+    that misleads.
+    """
+    versions = {"received": logs, "corrected": current_versions(logs)}
+    ratios = commercial_ratio(union_labelled(versions, "version"), lookups, by=["version"])
+    figures = (
+        sum_or_zero(measure, where=F.col("version") == version).alias(f"{name}_{version}")
+        for name, measure in (("duration", "duration_total"), ("ratio", "commercial_ratio"))
+        for version in versions
+    )
+    change = F.col("ratio_corrected") - F.col("ratio_received")
+    return ratios.groupBy("LogIdentifierID").agg(*figures).withColumn("ratio_change", change)
+
+
+def lateness(logs: DataFrame) -> DataFrame:
+    """Give for each service the spread of calendar days from broadcast to receipt.
+
+    It tells how long to wait before a day's figures can be taken as settled.
+    """
+    delays = logs.withColumn("days", F.date_diff(F.col("ReceivedAt").cast("date"), "LogDate"))
+    spread = exact_percentiles(delays, ["LogServiceID"], "days", (50, 99))
+    return spread.toDF("LogServiceID", "entries", "min_days", "p50_days", "p99_days", "max_days")

@@ -11,6 +11,7 @@ from tallyloom.functions.clock import HOUR, clock_reading, epoch_seconds
 from tallyloom.functions.numbers import floor_to, sum_or_zero
 from tallyloom.operators.sequences import credit_latest_label, cut_spans, merge_spans
 from tallyloom.plans.broadcast import flag_commercials, with_seconds
+from tallyloom.plans.quality import current_versions
 
 
 def _aired_spans(logs: DataFrame, key: str) -> DataFrame:
@@ -23,20 +24,22 @@ def _aired_spans(logs: DataFrame, key: str) -> DataFrame:
     )
 
 
-def commercial_seconds_by_hour(logs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Give each service's commercial and total seconds per clock hour.
+def commercial_seconds_by_hour(
+    logs: DataFrame, classes: DataFrame, key: str = "LogServiceID"
+) -> DataFrame:
+    """Give the commercial and total seconds per clock hour of each service, or of another ``key``.
 
     An entry that crosses the hour is split. Overlapping entries all add, so an hour of a service
     with regional feeds can hold more than 3,600 seconds.
     """
     by_class = (
-        cut_spans(_aired_spans(logs, "LogServiceID"), HOUR)
-        .groupBy("LogServiceID", "block", "ProgramClassID")
+        cut_spans(_aired_spans(logs, key), HOUR)
+        .groupBy(key, "block", "ProgramClassID")
         .agg(F.sum(F.col("end") - F.col("start")).alias("seconds"))
     )
     return (
         flag_commercials(by_class, classes)
-        .groupBy("LogServiceID", clock_reading("block").alias("hour_start"))
+        .groupBy(key, clock_reading("block").alias("hour_start"))
         .agg(
             sum_or_zero("seconds", where=F.col("is_commercial")).alias("duration_commercial"),
             F.sum("seconds").alias("duration_total"),
@@ -44,6 +47,17 @@ def commercial_seconds_by_hour(logs: DataFrame, classes: DataFrame) -> DataFrame
     )
 
 
+def hours_over_limit(logs: DataFrame, classes: DataFrame, limit_seconds: int) -> DataFrame:
+    """List the clock hours in which a filed log aired more commercials than a limit allows.
+
+    A filed log is one feed, and only current versions count, so neither parallel regional feeds
+    nor resent rows can make an hour look too full.
+    """
+    hours = commercial_seconds_by_hour(current_versions(logs), classes, "LogFileID")
+    excess = F.col("duration_commercial") - limit_seconds
+    return hours.where(excess > 0).withColumn("excess_seconds", excess)
+
+
 def commercial_breaks(logs: DataFrame, classes: DataFrame) -> DataFrame:
     """Rebuild breaks from runs of commercial slots with consecutive sequence numbers.
 

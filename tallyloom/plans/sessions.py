@@ -48,6 +48,20 @@ def visits(requests: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     )
 
 
+def landing_pages(requests: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """Give each entry address its sessions, and the ``bounces`` among them that saw no other."""
+    bounces = F.count_if(F.col("urls") == 1)
+    return (
+        visits(requests, gap)
+        .groupBy("entry_url")
+        .agg(
+            F.count("*").alias("sessions"),
+            bounces.alias("bounces"),
+            (bounces / F.count("*")).alias("bounce_rate"),
+        )
+    )
+
+
 def session_totals(requests: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """Give each session its times, requests and bytes: the figures that can be merged later."""
     slots = requests.groupBy("host", floor_to("time", gap)).agg(

@@ -6,6 +6,7 @@ from tallyloom.operators.sets import union_labelled
 from tallyloom.plans.broadcast import Lookups
 from tallyloom.plans.quality import LOOKUP_NAMES
 from tallyloom.plans.requests import parse_requests
+from tallyloom.sources.schemas import BROADCAST_LOG
 from tallyloom.sources.tables import load_table, load_tables
 
 
@@ -54,6 +55,13 @@ FLAGGED_ENTRIES = f"""(
     FROM {ENTRIES} e
 )"""
 
+CURRENT_VERSIONS = f"""(
+    SELECT * FROM main.broadcast_logs
+    QUALIFY row_number() OVER (
+        PARTITION BY BroadcastLogID ORDER BY ReceivedAt DESC, {", ".join(BROADCAST_LOG)}
+    ) = 1
+)"""
+
 
 def load_weblogs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Load the two web logs by name, the earlier first."""

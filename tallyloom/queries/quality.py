@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.jobs.broadcast import validate_log
 from tallyloom.operators import profiling
+from tallyloom.plans import quality
 from tallyloom.plans.broadcast import BOOKKEEPING_COLUMNS, with_seconds
-from tallyloom.plans.quality import audit_keys
-from tallyloom.queries.inputs import ENTRIES, load_star
+from tallyloom.queries.airtime import COMMERCIAL_RATIO_SQL
+from tallyloom.queries.inputs import CURRENT_VERSIONS, ENTRIES, load_star
 from tallyloom.sources.schemas import BROADCAST_LOG
 from tallyloom.sources.scratch import scratch_path
 from tallyloom.sources.tables import load_table
@@ -130,7 +131,7 @@ BROADCAST_LOG_VALIDATION_SQL = r"""
 
 def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys of the log the lookups would lose, leave blank or multiply."""
-    return audit_keys(*load_star(spark, data_dir))
+    return quality.audit_keys(*load_star(spark, data_dir))
 
 
 LOOKUP_KEY_AUDIT_SQL = " UNION ALL ".join(
@@ -152,3 +153,34 @@ LOOKUP_KEY_AUDIT_SQL = " UNION ALL ".join(
         ("cd_program_class", "ProgramClassID", "true"),
     ]
 )
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far resent rows and corrections change each channel's commercial share."""
+    return quality.correction_impact(*load_star(spark, data_dir))
+
+
+CORRECTION_IMPACT_SQL = f"""
+    SELECT r.LogIdentifierID,
+        r.duration_total AS duration_received, coalesce(c.duration_total, 0) AS duration_corrected,
+        r.commercial_ratio AS ratio_received, coalesce(c.commercial_ratio, 0) AS ratio_corrected,
+        ratio_corrected - ratio_received AS ratio_change
+    FROM ({COMMERCIAL_RATIO_SQL}) r
+    LEFT JOIN (WITH broadcast_logs AS {CURRENT_VERSIONS} {COMMERCIAL_RATIO_SQL}) c
+        ON c.LogIdentifierID IS NOT DISTINCT FROM r.LogIdentifierID
+"""
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days after broadcast each service's rows come in."""
+    return quality.lateness(_logs(spark, data_dir))
+
+
+DELIVERY_LATENESS_SQL = """
+    SELECT LogServiceID, len(d) AS entries, d[1] AS min_days, d[(entries + 1) // 2] AS p50_days,
+        d[(99 * entries + 99) // 100] AS p99_days, d[-1] AS max_days
+    FROM (
+        SELECT LogServiceID, list_sort(list((ReceivedAt::DATE - LogDate)::INT)) AS d
+        FROM broadcast_logs WHERE ReceivedAt IS NOT NULL AND LogDate IS NOT NULL GROUP BY ALL
+    )
+"""

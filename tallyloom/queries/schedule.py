@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans import schedule
-from tallyloom.queries.inputs import FLAGGED_ENTRIES
+from tallyloom.queries.inputs import CURRENT_VERSIONS, FLAGGED_ENTRIES
 from tallyloom.sources.tables import load_table, load_tables
 
 SPANS = f"""(
@@ -22,20 +22,36 @@ def commercial_seconds_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.commercial_seconds_by_hour(*_log_and_classes(spark, data_dir))
 
 
-COMMERCIAL_SECONDS_BY_HOUR_SQL = f"""
-    WITH hours AS (
-        SELECT *, unnest(range(time_bucket(INTERVAL 1 HOUR, began), ended, INTERVAL 1 HOUR))
-            AS hour_start
-        FROM {SPANS} WHERE LogServiceID IS NOT NULL
-    ), pieces AS (
-        SELECT *, epoch(least(ended, hour_start + INTERVAL 1 HOUR) - greatest(began, hour_start))
-            AS seconds
-        FROM hours
-    )
-    SELECT LogServiceID, hour_start,
-        sum(if(is_commercial, seconds, 0))::BIGINT AS duration_commercial,
-        sum(seconds)::BIGINT AS duration_total
-    FROM pieces GROUP BY ALL
+def _hours_sql(key: str) -> str:
+    return f"""
+        WITH hours AS (
+            SELECT *, unnest(range(time_bucket(INTERVAL 1 HOUR, began), ended, INTERVAL 1 HOUR))
+                AS hour_start
+            FROM {SPANS} WHERE {key} IS NOT NULL
+        ), pieces AS (
+            SELECT *, least(ended, hour_start + INTERVAL 1 HOUR) - greatest(began, hour_start)
+                AS length
+            FROM hours
+        )
+        SELECT {key}, hour_start,
+            sum(if(is_commercial, epoch(length), 0))::BIGINT AS duration_commercial,
+            sum(epoch(length))::BIGINT AS duration_total
+        FROM pieces GROUP BY ALL
+    """
+
+
+COMMERCIAL_SECONDS_BY_HOUR_SQL = _hours_sql("LogServiceID")
+
+
+def commercial_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hours in which a filed log aired more than twelve minutes of commercials."""
+    return schedule.hours_over_limit(*_log_and_classes(spark, data_dir), limit_seconds=720)
+
+
+COMMERCIAL_LIMIT_BREACHES_SQL = f"""
+    WITH broadcast_logs AS {CURRENT_VERSIONS}
+    SELECT *, duration_commercial - 720 AS excess_seconds
+    FROM ({_hours_sql("LogFileID")}) WHERE excess_seconds > 0
 """
 
 

@@ -106,6 +106,32 @@ HOST_SESSIONS_SQL = f"""
 """
 
 
+def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where visits begin, and how many go no further."""
+    return sessions.landing_pages(load_requests(spark, data_dir))
+
+
+LANDING_PAGES_SQL = f"""
+    SELECT entry_url, count(*) AS sessions, count(*) FILTER (urls = 1) AS bounces,
+        bounces / sessions AS bounce_rate
+    FROM ({HOST_SESSIONS_SQL}) GROUP BY entry_url
+"""
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the links that led to a missing page when they were last followed."""
+    return links.broken_links(load_requests(spark, data_dir))
+
+
+BROKEN_LINKS_SQL = f"""
+    SELECT referer, url, count(*) AS requests,
+        count(*) FILTER (response IN ('404', '410')) AS failures,
+        max(request_time) FILTER (response IN ('404', '410')) AS last_failure
+    FROM {REQUESTS} WHERE referer NOT IN ('', '-')
+    GROUP BY referer, url HAVING last_failure = max(request_time)
+"""
+
+
 def approx_daily_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct hosts of each day and of its trailing week."""
     return traffic.estimate_daily_hosts(load_requests(spark, data_dir))

@@ -134,14 +134,13 @@ class StoredTable:
         """Replace the partitions that ``changes`` touch by ``combine(stored rows, changes)``.
 
         Name the ``delivery`` if applying it twice would be wrong, as when totals are added up. A
-        name that was committed before is skipped.
+        name that was committed before is skipped. ``changes`` is read twice; cache it if costly.
         """
         base = self.snapshot(changes)
         if delivery and self.has_delivery(delivery):
             return
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            self.commit(base, touched, combine(base.read(touched), changes), delivery)
+        touched = self.partitions_of(changes)
+        self.commit(base, touched, combine(base.read(touched), changes), delivery)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store ``changes`` in place of the rows with the same keys. Null equals null."""
@@ -150,7 +149,8 @@ class StoredTable:
             same_key = [stored[key].eqNullSafe(new[key]) for key in keys]
             return stored.join(new, same_key, "left_anti").unionByName(new)
 
-        self.merge(changes, overlay)
+        with cached(changes):
+            self.merge(changes, overlay)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add one copy of each row that the table lacks. Null equals null.
