@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import as_lookup
 from tallyloom.operators.profiling import list_columns
 from tallyloom.operators.ranking import number_rows
 from tallyloom.operators.sets import union_labelled
@@ -52,7 +53,7 @@ def import_lines(
         (F.col("running_weight") - F.col("rows") - F.col("first")).alias("offset"),
     )
     line_id = (F.col("scan_id") + F.col("offset") + first_id).alias("line_id")
-    lines = scanned.join(offsets, split).select(line_id, "file_name", "value")
+    lines = scanned.join(as_lookup(offsets), split).select(line_id, "file_name", "value")
     return write_table(lines, table_path, mode="overwrite")
 
 

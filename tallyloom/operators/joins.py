@@ -1,8 +1,8 @@
 """Joins that stay safe when a side grows or a key is hot.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose estimated or measured size is under
-``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and adaptive execution splits
-the partitions of hot keys.
+A side is broadcast only after its size has been checked. Beyond that size both sides are shuffled,
+and adaptive execution splits the partitions of hot keys. It does so only when both come straight
+from a shuffle, which a side that was just grouped by the key does not; the helpers see to that.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,6 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def as_lookup(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a table, and prepare it for a join with one that is too big to shuffle lightly.
+
+    The rows are measured as JSON text, which unlike a file's size can't hide behind compression.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(table) if (size or 0) <= max_bytes else table.hint("rebalance")
+
 
 class Dimension(NamedTuple):
     """A lookup table, the column it shares with the facts, and the kind of join."""
@@ -19,6 +30,10 @@ class Dimension(NamedTuple):
     key: str
     how: str = "left"
 
+    def measured(self) -> "Dimension":
+        """Prepare the table with :func:`as_lookup`. Facts that are already few don't need that."""
+        return self._replace(table=as_lookup(self.table))
+
 
 def join_star(facts: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
     """Add the columns of each dimension after those of the facts.
@@ -34,9 +49,8 @@ def join_star(facts: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every row the columns of its group's row in ``summary``. Null keys form a group.
 
-    This stands in for a window aggregate, which would put a whole group in one task. A plain join
-    would too: it reuses the summary's partitioning, and adaptive execution only splits a hot key
-    when both sides come straight from a shuffle. The null-safe comparison sees to that.
+    This stands in for a window aggregate, which would put a whole group in one task. The null-safe
+    comparison also makes Spark shuffle the summary afresh, so that a hot group can be split.
     """
     aliases = {key: f"_summary_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -166,7 +166,7 @@ def top_titles(logs: DataFrame, channels: DataFrame, k: int = 5) -> DataFrame:
     """List the ``k`` titles that fill the most airtime on each channel."""
     titled = logs.where(F.col("ProgramTitle").isNotNull())
     totals = (
-        summed_airtime(titled, [channel_dimension(channels)], ["ProgramTitle"])
+        summed_airtime(titled, [channel_dimension(channels).measured()], ["ProgramTitle"])
         .groupBy("LogIdentifierID", "ProgramTitle")
         .agg(*_entries_and_seconds())
     )

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tallyloom.functions import ColumnOrName
 from tallyloom.functions.clock import duration_parts, duration_seconds
 from tallyloom.operators.columns import drop_columns, lowercase_columns
-from tallyloom.operators.joins import Dimension, join_star
+from tallyloom.operators.joins import Dimension, as_lookup, join_star
 from tallyloom.operators.ranking import largest_first, top_k
 
 # The programme class codes that count as commercials.
@@ -70,7 +70,7 @@ def class_labels(classes: DataFrame) -> DataFrame:
 
 def flag_commercials(entries: DataFrame, classes: DataFrame) -> DataFrame:
     """Add ``is_commercial``, which is false for a missing or unknown class."""
-    flagged = entries.join(class_labels(classes), "ProgramClassID", "left")
+    flagged = entries.join(as_lookup(class_labels(classes)), "ProgramClassID", "left")
     return flagged.fillna(False, subset=["is_commercial"])
 
 
@@ -89,12 +89,17 @@ def tidy(logs: DataFrame) -> DataFrame:
 
 def attach_channels(logs: DataFrame, channels: DataFrame) -> DataFrame:
     """Pair every entry with each primary channel name of its service."""
-    return logs.join(*channel_dimension(channels))
+    return logs.join(*channel_dimension(channels).measured())
+
+
+def attach_lookups(logs: DataFrame, lookups: Lookups) -> DataFrame:
+    """Give every entry of a primary channel its channel name, category and class."""
+    return join_star(logs, [dimension.measured() for dimension in lookups.dimensions()])
 
 
 def enrich(logs: DataFrame, lookups: Lookups) -> DataFrame:
-    """Give every entry of a primary channel its seconds, channel name, category and class."""
-    return join_star(with_seconds(drop_columns(logs, *BOOKKEEPING_COLUMNS)), lookups.dimensions())
+    """Drop the bookkeeping columns, add the seconds and attach the lookups."""
+    return attach_lookups(with_seconds(drop_columns(logs, *BOOKKEEPING_COLUMNS)), lookups)
 
 
 def summed_airtime(

@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import as_lookup
 from tallyloom.operators.sampling import bootstrap_ratio
 from tallyloom.plans.airtime import daily_service_totals
 from tallyloom.plans.broadcast import class_labels, flag_commercials, with_seconds
@@ -86,7 +87,7 @@ def classify_entries(logs: DataFrame, classes: DataFrame, learn_before: date) ->
     traits = _traits()
     entries = (
         with_seconds(logs)
-        .join(class_labels(classes), "ProgramClassID", "left")
+        .join(as_lookup(class_labels(classes)), "ProgramClassID", "left")
         .withColumns({"label": F.col("is_commercial"), **traits})
         .select("BroadcastLogID", "LogDate", "label", *traits)
     )

@@ -30,7 +30,8 @@ def with_rejection_reasons(logs: DataFrame, lookups: Lookups) -> DataFrame:
         "no_class": F.col("_known_ProgramClassID").isNull(),
     }
     reasons = F.concat_ws(",", *(F.when(fails, reason) for reason, fails in failed.items()))
-    return join_star(logs, known_keys).select(*logs.columns, reasons.alias("reasons"))
+    checked = join_star(logs, [known.measured() for known in known_keys])
+    return checked.select(*logs.columns, reasons.alias("reasons"))
 
 
 def rows_per_reason(rejected: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.vectors import dot, sparse_vector
+from tallyloom.operators.joins import as_lookup
 from tallyloom.operators.ranking import largest_first, top_k
 from tallyloom.plans.words import count_words_by_book
 from tallyloom.sources.scratch import materialize, scratch_table
@@ -89,7 +90,8 @@ def _telling_words(counts: DataFrame, lengths: DataFrame, topics: int) -> list[s
     excess = chi_squared - (books - 1) - _MIN_VARIATION * uses
     is_shared = F.count("*") >= min(_MIN_BOOKS, books // topics)
     evidence = F.when(is_shared, F.round(excess / F.sqrt(F.greatest(variance, F.lit(1.0))), 6))
-    scored = counts.join(lengths, "file_name").groupBy("word").agg(evidence.alias("evidence"))
+    sized = counts.join(as_lookup(lengths), "file_name")
+    scored = sized.groupBy("word").agg(evidence.alias("evidence"))
     is_needed = F.col("position") <= topics * _FEWEST_WORDS_PER_TOPIC
     best = top_k(scored, largest_first("evidence", "word"), MAX_VOCABULARY)
     chosen = best.where((F.col("evidence") >= _MIN_EVIDENCE) | is_needed)

@@ -61,7 +61,7 @@ def learn_vectors(
     if not meetings:
         return empty_table(lines.sparkSession, {"word": "string", "vector": "array<float>"})
 
-    totals = pairs.groupBy("id").agg(F.sum("count"))
+    totals = scratch_table(pairs.groupBy("id").agg(F.sum("count").alias("meetings")))
     by_chance = F.col("of_word") * (F.col("of_context") / meetings)
     associations = (
         pairs.join(totals.toDF("id", "of_word"), "id")

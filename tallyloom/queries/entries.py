@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.columns import drop_columns, lowercase_columns, rename_columns
-from tallyloom.operators.joins import join_star
 from tallyloom.plans import broadcast
 from tallyloom.queries.inputs import (
     CHANNEL_ENTRIES,
@@ -183,7 +182,7 @@ ENTRY_CHANNELS_SQL = f"""
 def entry_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair entries with their programme class codes, keeping those that have none."""
     logs, classes = load_tables(spark, data_dir, "broadcast_logs", "cd_program_class")
-    joined = join_star(broadcast.with_seconds(logs), [broadcast.class_dimension(classes)])
+    joined = broadcast.with_seconds(logs).join(*broadcast.class_dimension(classes).measured())
     return joined.select("BroadcastLogID", "ProgramClassID", "ProgramClassCD", "duration_seconds")
 
 
@@ -195,8 +194,7 @@ ENTRY_CLASSES_SQL = f"""
 
 def entry_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give entries their channel name, category code and class code."""
-    logs, lookups = load_star(spark, data_dir)
-    joined = join_star(logs, lookups.dimensions())
+    joined = broadcast.attach_lookups(*load_star(spark, data_dir))
     return joined.select("BroadcastLogID", "LogIdentifierID", "CategoryCD", "ProgramClassCD")
 
 

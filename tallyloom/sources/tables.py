@@ -19,4 +19,4 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """Make a table without rows, which the optimiser removes from any plan that uses it."""
     columns = (F.lit(None).cast(kind).alias(name) for name, kind in schema.items())
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(1).where(F.lit(False)).select(*columns)

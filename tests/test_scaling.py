@@ -6,19 +6,21 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import Dimension, join_back, join_star
+from tallyloom.operators.joins import as_lookup, join_back
 from tallyloom.queries.catalog import all_queries
+from tallyloom.sources.tables import empty_table
 
 
 @pytest.fixture
 def final_plan(capsys):
-    """Run a DataFrame and give the plan that adaptive execution settled on."""
+    """Run a DataFrame and give the plan that adaptive execution settled on, or both plans."""
 
-    def explain(df: DataFrame) -> str:
+    def explain(df: DataFrame, initial: bool = False) -> str:
         df.collect()
         capsys.readouterr()
         df.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        both = capsys.readouterr().out
+        return both if initial else both.partition("== Initial Plan ==")[0]
 
     return explain
 
@@ -90,7 +92,15 @@ def test_a_hot_group_is_split_when_it_gets_its_summary(skewed, final_plan):
     assert "skew=true" in final_plan(join_back(skewed, skewed.groupBy("key").count(), ["key"]))
 
 
-def test_a_hot_key_is_split_when_a_lookup_is_too_big_to_broadcast(spark, skewed, final_plan):
-    lookup = spark.range(15_000).select(F.col("id").alias("key"), F.col("id").alias("name"))
-    plan = final_plan(join_star(skewed, [Dimension(lookup, "key")]))
+def test_a_lookup_is_broadcast_only_if_it_measures_small(skewed, final_plan):
+    lookup = skewed.groupBy("key").count()
+    assert "BroadcastHashJoin" in final_plan(skewed.join(as_lookup(lookup), "key", "left"))
+    plan = final_plan(skewed.join(as_lookup(lookup, max_bytes=100_000), "key", "left"))
     assert "skew=true" in plan and "Broadcast" not in plan
+
+
+def test_a_first_delivery_is_not_joined_to_the_empty_table(spark, skewed, final_plan):
+    stored = empty_table(spark, {"key": "bigint"})
+    same_key = stored["key"].eqNullSafe(skewed["key"])
+    assert "Join" not in final_plan(skewed.join(stored, same_key, "left_anti"), initial=True)
+    assert "Join" not in final_plan(stored.join(skewed, same_key, "left_anti"), initial=True)
