@@ -13,7 +13,7 @@ from tallyloom.sources.delimited import read_table_set
 from tallyloom.sources.sinks import require_apart, write_csv, write_json, write_table
 
 # RFC 4180: a quote is doubled, a backslash is plain text, and quoted fields may span lines.
-_PORTABLE_CSV = {"escape": '"', "lineSep": "\n"}
+_PORTABLE_CSV = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def describe_files(

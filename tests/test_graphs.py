@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tallyloom.operators import graphs
+from tallyloom.operators.graphs import layout, paths
 from tests.compare import assert_rows
 from tests.warehouse import table
 
@@ -34,17 +35,32 @@ def test_page_rank_equals_power_iteration(spark, edges):
     assert_rows(ranked, zip(range(size), map(int, counts.sum(axis=0)), map(float, scores)))
 
 
-def test_search_follows_paths_through_several_sweeps(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "_LEVELS_PER_SWEEP", 2)
-    fan = [(0, middle) for middle in range(10, 20)] + [(middle, 1) for middle in range(10, 20)]
-    tail = [(1, 2), (2, 3), (3, 4), (2, 2), (4, 0), (4, 1), (3, 2), (8, 9), (9, 4)]
-    hops = graphs.shortest_hops(table(spark, fan + tail, SCHEMA), 0, lane_size=3)
-    assert_rows(
-        hops,
-        [(0, 0, None), (1, 2, 10), (2, 3, 1), (3, 4, 2), (4, 5, 3)]
-        + [(8, None, None), (9, None, None)]
-        + [(middle, 1, 0) for middle in range(10, 20)],
-    )
+def level_by_level(edges: list[tuple[int, int]], origin: int) -> list[tuple]:
+    found, frontier = {origin: (0, None)}, {origin}
+    while frontier:
+        steps = [(src, dst) for src, dst in sorted(edges) if src in frontier and dst not in found]
+        frontier = {dst for _, dst in steps}
+        for src, dst in steps:
+            found.setdefault(dst, (found[src][0] + 1, src))
+    return [(node, *found.get(node, (None, None))) for node in set(sum(edges, ()))]
+
+
+def test_search_takes_far_fewer_steps_than_a_deep_site_has_levels(spark, monkeypatch):
+    draw = random.Random(2)
+    pages = [0, *draw.sample(range(100, 300), 200)]
+    forward, back = list(zip(pages, pages[1:])), list(zip(pages[101:], pages[100:]))
+    skips = [(pages[at], pages[at + draw.randrange(2, 6)]) for at in draw.sample(range(190), 12)]
+    leaves = [(draw.choice(pages), leaf) for leaf in [*range(400, 420)] * 2]
+    strays = [(pages[50], pages[50]), (pages[-1], 0), (500, 501), (501, 500), (501, pages[150])]
+    edges = hub_and_noise(3) + forward + back + skips + leaves + strays
+
+    steps = []
+    monkeypatch.setattr(paths, "_LEVELS_PER_SWEEP", 2)
+    monkeypatch.setattr(paths, "follow", lambda *frames: steps.append(1) or layout.follow(*frames))
+    hops = graphs.shortest_hops(table(spark, edges, SCHEMA), 0, lane_size=3)
+    expected = level_by_level(edges, 0)
+    assert_rows(hops, expected)
+    assert len(steps) < max(depth or 0 for _, depth, _ in expected) / 4
 
 
 def test_nothing_is_reached_from_an_unknown_origin(spark):

@@ -219,7 +219,7 @@ def test_imported_lines_keep_their_order_across_splits(spark, run, save, out, co
 
 def test_export_round_trip(spark, out):
     day = date(2023, 7, 1)
-    survivors = ['a,"b"|c', "\\", '\\"', "x\ny", "x\r\ny", "x\ry", "é🙂", "#", '"']
+    survivors = ['a,"b"|c', "\\", '\\"', "x\ny", "x\r\ny", "x\ry", "é🙂", "#", '""', 'a\0"']
     altered = {" a\t": "a", "": None, " ": None, None: None}
     df = table(spark, [(day, text) for text in [*survivors, *altered]], "day date, text string")
     assert_rows(
