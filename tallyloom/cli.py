@@ -4,6 +4,8 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from tallyloom.commands import COMMANDS
 from tallyloom.queries.catalog import all_queries
 from tallyloom.session import open_session
@@ -68,4 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{query_name:32}{_summary(query)}")
         return
     arguments |= dict(arguments.pop("csv_option", None) or ())
-    COMMANDS[name](open_session(f"tallyloom {name}"), **arguments)
+    try:
+        COMMANDS[name](open_session(f"tallyloom {name}"), **arguments)
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        raise SystemExit(f"tallyloom {name}: {error}") from error

@@ -18,12 +18,14 @@ from tallyloom.jobs import (
     weblogs,
     words,
 )
+from tallyloom.plans.quality import LOOKUP_NAMES
 from tallyloom.queries.catalog import all_queries
 from tallyloom.queries.inputs import load_lookups
 from tallyloom.sources.delimited import read_delimited
 from tallyloom.sources.schemas import BROADCAST_LOG, TABLES, TALLIES
 from tallyloom.sources.sinks import require_apart, write_table
 from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.tables import path_of
 from tallyloom.streaming import distinct, sessions, totals
 from tallyloom.streaming.folders import watch_csv, watch_text
 
@@ -50,7 +52,7 @@ def import_table(
     spark: SparkSession, name: str, input_path: str, data_dir: str, *, sep: str = "|", **csv_options
 ) -> None:
     """Store delimited files with a header as a table of a warehouse folder."""
-    table_path = f"{data_dir}/{name}.parquet"
+    table_path = path_of(data_dir, name)
     require_apart(spark, table_path, input_path)
     table = read_delimited(spark, input_path, known=TABLES.get(name), sep=sep, **csv_options)
     write_table(table, table_path, mode="overwrite")
@@ -61,7 +63,9 @@ def describe_files(
 ) -> None:
     """Print the inferred type of every column of some delimited files with headers."""
     tables, columns = files.describe_files(spark, dict(zip(paths, paths)), sep=sep, **csv_options)
-    report.show("Columns", columns, sum(len(table.columns) for table in tables.values()))
+    for path, table in tables.items():
+        own_columns = columns.where(columns["table_name"] == path).drop("table_name")
+        report.show(path, own_columns, len(table.columns))
 
 
 def export_table(
@@ -73,6 +77,7 @@ def export_table(
     max_files: int | None = None,
 ) -> None:
     """Export a Parquet table as CSV and as JSON lines."""
+    require_apart(spark, output_path, table_path)
     table = spark.read.parquet(table_path)
     files.export_table(table, output_path, replace=replace, max_files=max_files)
 
@@ -136,8 +141,9 @@ def validate_log(
     **csv_options,
 ) -> None:
     """Split a pipe-separated broadcast log into accepted and quarantined rows."""
+    lookup_paths = [path_of(lookups_dir, name) for name in LOOKUP_NAMES]
     for output_path in (accepted_path, quarantine_path):
-        require_apart(spark, output_path, log_path, lookups_dir)
+        require_apart(spark, output_path, log_path, *lookup_paths)
     logs = _read_log(spark, log_path, csv_options)
     broadcast.validate_log(logs, load_lookups(spark, lookups_dir), accepted_path, quarantine_path)
 

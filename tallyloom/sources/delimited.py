@@ -11,10 +11,12 @@ from tallyloom.functions import as_column
 from tallyloom.functions.numbers import DECIMAL_NUMBER
 from tallyloom.sources.schemas import Schema, ddl
 
-# Without a timestamp pattern Spark takes the duration 01:02:03 for a time on today's date.
+# Without a timestamp pattern Spark takes the duration 01:02:03 for a time on today's date. Not
+# enforcing the schema makes it check each file's header instead of trusting the column order.
 _WITH_HEADER = {
     "header": True,
     "inferSchema": True,
+    "enforceSchema": False,
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd",
 }

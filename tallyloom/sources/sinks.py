@@ -5,6 +5,7 @@ Each takes Spark's save ``mode``, so an existing path is an error unless the cal
 """
 
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -52,11 +53,15 @@ def write_table(
 
 
 def require_apart(spark: SparkSession, output: str, *others: str) -> None:
-    """Refuse an output folder that is, or holds, another path that the job reads or writes."""
-    folder = filesystem.qualified(spark, output).rstrip("/") + "/"
+    """Refuse an output folder that holds, or lies in, another path or pattern of the same job.
+
+    Replacing the first would destroy that path; the second would be read as input by a rerun.
+    """
+    folder = filesystem.qualified(spark, output).rstrip("/").split("/")
     for other in others:
-        if (filesystem.qualified(spark, other) + "/").startswith(folder):
-            raise ValueError(f"writing to {output} would destroy {other}")
+        steps = zip(folder, filesystem.qualified(spark, other).rstrip("/").split("/"))
+        if all(name == pattern or fnmatchcase(name, pattern) for name, pattern in steps):
+            raise ValueError(f"the output {output} overlaps {other}")
 
 
 def _writer(df: DataFrame, path: str, mode: str, max_files: int | None) -> DataFrameWriter:

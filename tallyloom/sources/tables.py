@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from tallyloom.sources.schemas import TABLES, Schema, ddl
 
 
+def path_of(data_dir: str, name: str) -> str:
+    """Give the path of a warehouse table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a warehouse table by its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(TABLES[name])).parquet(path_of(data_dir, name))
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -25,9 +25,9 @@ def watch_csv(
     files_per_batch: int = FILES_PER_BATCH,
     **csv_options,
 ) -> DataFrame:
-    """Stream delimited files that each start with a header."""
+    """Stream delimited files that each start with a header. A wrong header stops the stream."""
     reader = _reader(spark, files_per_batch).schema(ddl(schema))
-    return reader.options(header=True, **csv_options).csv(path)
+    return reader.options(header=True, enforceSchema=False).options(**csv_options).csv(path)
 
 
 def watch_parquet(

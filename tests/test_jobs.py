@@ -86,6 +86,25 @@ def test_queries_are_listed_with_their_purpose(run):
     assert "longest_entriesListthetenlongestentries." in run("queries").splitlines()
 
 
+def test_a_mistake_ends_with_a_message(run, save):
+    folder = save("a.txt", ["words"]).parent
+    with pytest.raises(SystemExit, match="word-count: the output .* overlaps"):
+        run("word-count", folder, folder / "counts")
+    with pytest.raises(SystemExit, match="there is no query 'nothing'"):
+        run("query", "nothing", folder)
+
+
+def test_files_are_described(run, broadcast_files):
+    printed = run("describe-files", *broadcast_files[:2], "--sep", "|")
+    assert "|Duration|7|string|6|" in printed and "|PrimaryFG|3|int|5|" in printed
+
+
+def test_a_streamed_table_can_be_shown(run, save, out):
+    run("stream-tallies", save("t.csv", ["State,Color,Count", "WA,Red,90", "WA,Red,3"]).parent, out)
+    assert "|WA|Red|2|93|" in run("show-stored", out)
+    assert run("list-superseded", out) == ""
+
+
 def test_tally_reports(run, save):
     path = save("t.csv", ["State,Color,Count", "WA,Red,90", "CA,Blue,7", "WA,Red,3", "CA,Red,"])
     printed = run("tally-totals", path)

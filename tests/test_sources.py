@@ -49,6 +49,13 @@ def test_a_known_number_column_with_text_is_refused(spark, tmp_path):
         delimited.read_delimited(spark, str(tmp_path), known={"id": "bigint"})
 
 
+def test_files_whose_columns_stand_in_another_order_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,count\n1,20\n")
+    (tmp_path / "b.csv").write_text("count,id\n30,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        delimited.read_delimited(spark, str(tmp_path)).select("count").collect()
+
+
 def test_inference_can_be_skipped(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,other\n1,2\nseven,3\n")
     df = delimited.read_delimited(spark, str(tmp_path), known={"id": "int"}, inferSchema=False)
@@ -91,11 +98,12 @@ def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_an_output_may_not_hold_an_input(spark, tmp_path):
-    sinks.require_apart(spark, f"{tmp_path}/data", f"{tmp_path}/data-in")
-    for inside in (f"file:{tmp_path}/data", f"{tmp_path}/x/../data/*.txt"):
-        with pytest.raises(ValueError, match="would destroy"):
-            sinks.require_apart(spark, f"{tmp_path}/data/", inside)
+def test_an_output_may_not_overlap_an_input(spark, tmp_path):
+    output = f"file:{tmp_path}/data/"
+    sinks.require_apart(spark, output, f"{tmp_path}/data-in", f"{tmp_path}/*.txt")
+    for overlapping in ("data", "x/../data/*.txt", "", "d*"):
+        with pytest.raises(ValueError, match="overlaps"):
+            sinks.require_apart(spark, output, f"{tmp_path}/{overlapping}")
 
 
 def test_scratch_paths_are_new_and_in_the_shared_folder(spark):

@@ -1,4 +1,4 @@
-"""Each stream is stopped in the middle of a batch, and must resume without loss or repeats."""
+"""Streams of made-up lines are stopped in mid-batch, and must resume without loss or repeats."""
 
 from collections import Counter
 from datetime import datetime
@@ -58,6 +58,7 @@ def test_word_counts(spark, inbox, replay):
         after_publishing=True,
     )
     assert_rows(counts, Counter("the the the cat cat's hat end".split()).items())
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_color_totals(spark, inbox, replay):
@@ -70,6 +71,13 @@ def test_color_totals(spark, inbox, replay):
     assert_rows(found, [("CA", "Red", 2, 3), (None, "Red", 2, 2**31), ("NV", "Blue", 1, None)])
 
 
+def test_a_file_of_another_kind_stops_the_stream(spark, inbox, tmp_path):
+    inbox.receive("Color,State,Count", "Red,CA,5")
+    counted = watch_csv(spark, inbox.path, schemas.TALLIES)
+    with pytest.raises(Exception, match="header does not conform"):
+        totals.keep_color_totals(counted, str(tmp_path / "table")).awaitTermination()
+
+
 def test_commercial_ratios(spark, inbox, replay):
     lookups = Lookups(
         table(spark, [(1, "A", 1), (2, None, 1), (3, "Old", 0)], schemas.CHANNELS),
