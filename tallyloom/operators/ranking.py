@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import sum_or_zero
 from tallyloom.sources.scratch import materialize
 
 
@@ -52,30 +51,26 @@ def number_rows(df: DataFrame, order: Sequence[Column], weight: str | None = Non
     twice.
     """
     amount = F.lit(0) if weight is None else F.coalesce(F.col(weight), F.lit(0))
-    sliced = materialize(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    place = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    sliced = materialize(df.orderBy(*order).withColumns(place))
 
     # One row per shuffle partition, which bounds both the unpartitioned window and the broadcast.
     so_far = Window.orderBy("_slice")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         sliced.groupBy("_slice")
-        .agg(F.count("*").alias("rows"), sum_or_zero(amount).alias("weight"))
+        .agg(F.count("*").alias("rows"), F.max("_id").alias("last"), F.sum(amount).alias("weight"))
         .select(
             "_slice",
-            (F.sum("rows").over(so_far) - F.col("rows")).alias("_rows_before"),
+            (F.sum("rows").over(so_far) - F.col("last")).alias("_id_to_position"),
             (F.sum("weight").over(so_far) - F.col("weight")).alias("_weight_before"),
             F.sum("rows").over(overall).alias("row_count"),
             F.sum("weight").over(overall).alias("total_weight"),
         )
     )
 
-    in_slice = (
-        Window.partitionBy("_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    added = [(F.col("_rows_before") + F.row_number().over(in_slice)).alias("position"), "row_count"]
+    added = [(F.col("_id") + F.col("_id_to_position")).alias("position"), "row_count"]
     if weight is not None:
-        running = F.col("_weight_before") + F.sum(amount).over(in_slice)
-        added += [running.alias("running_weight"), "total_weight"]
+        in_slice = F.sum(amount).over(Window.partitionBy("_slice").orderBy("_id"))
+        added += [(F.col("_weight_before") + in_slice).alias("running_weight"), "total_weight"]
     return sliced.join(F.broadcast(offsets), "_slice").select(*df.columns, *added)

@@ -1,5 +1,7 @@
 """Tallies of sweets by ``State`` and ``Color``. Text compares exactly and null is a group."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,18 +9,20 @@ from tallyloom.functions.numbers import safe_ratio, sum_or_zero
 from tallyloom.operators.joins import join_back
 from tallyloom.operators.ranking import largest_first, number_rows, top_k
 
+KEYS = ("State", "Color")
 
-def color_totals(tallies: DataFrame) -> DataFrame:
-    """Count the ``tallies`` of each state and colour and add up their ``total``."""
-    return tallies.groupBy("State", "Color").agg(
-        F.count("*").alias("tallies"), F.sum("Count").alias("total")
-    )
+
+def color_totals(tallies: DataFrame, keys: Sequence[str] = KEYS, value: str = "Count") -> DataFrame:
+    """Count the ``tallies`` of each state and colour, or of other keys, with their ``total``."""
+    return tallies.groupBy(*keys).agg(F.count("*").alias("tallies"), F.sum(value).alias("total"))
 
 
-def ranked_totals(tallies: DataFrame) -> DataFrame:
+def ranked_totals(
+    tallies: DataFrame, keys: Sequence[str] = KEYS, value: str = "Count"
+) -> DataFrame:
     """Rank all totals, largest first, with the number of groups on every row."""
-    totals = color_totals(tallies).drop("tallies")
-    ranked = number_rows(totals, largest_first("total", "State", "Color"))
+    totals = color_totals(tallies, keys, value).drop("tallies")
+    ranked = number_rows(totals, largest_first("total", *keys))
     return ranked.withColumnRenamed("row_count", "group_count")
 
 

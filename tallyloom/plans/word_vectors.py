@@ -19,6 +19,7 @@ _PAIRS_PER_BLOCK = 5_000_000
 
 # Taken off every count, so that two rare words which met once by luck don't look related.
 _DISCOUNT = 0.9
+_FAINT_RATING = 0.01
 
 
 def nearby_pairs(lines: DataFrame, window: int) -> DataFrame:
@@ -61,14 +62,6 @@ def learn_vectors(
     if not meetings:
         return empty_table(lines.sparkSession, {"word": "string", "vector": "array<float>"})
 
-    totals = scratch_table(pairs.groupBy("id").agg(F.sum("count").alias("meetings")))
-    by_chance = F.col("of_word") * (F.col("of_context") / meetings)
-    associations = (
-        pairs.join(totals.toDF("id", "of_word"), "id")
-        .join(totals.toDF("context", "of_context"), "context")
-        .select("id", "context", F.log((F.col("count") - _DISCOUNT) / by_chance).alias("rating"))
-        .where(F.col("rating") > 0)
-    )
     blocks = max(4, pair_count // _PAIRS_PER_BLOCK)
     model = ALS(
         rank=size,
@@ -80,11 +73,30 @@ def learn_vectors(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(associations)
+    ).fit(_associations(pairs, meetings))
     vectors = model.userFactors.toDF("position", "vector")
     return ids.join(vectors, "position").select("word", "vector")
 
 
+def _associations(pairs: DataFrame, meetings: int) -> DataFrame:
+    """Rate the contexts that each word meets more often than chance, by mutual information."""
+    totals = scratch_table(pairs.groupBy("id").agg(F.sum("count").alias("meetings")))
+    by_chance = F.col("of_word") * (F.col("of_context") / meetings)
+    rated = (
+        pairs.join(totals.toDF("id", "of_word"), "id")
+        .join(totals.toDF("context", "of_context"), "context")
+        .select("id", "context", F.log((F.col("count") - _DISCOUNT) / by_chance).alias("rating"))
+    )
+    # A word that has no such context keeps its best one, or it would get no vector at all.
+    last_resorts = (
+        rated.groupBy("id")
+        .agg(F.max_by("context", "rating").alias("context"), F.max("rating").alias("rating"))
+        .where(F.col("rating") <= 0)
+        .withColumn("rating", F.lit(_FAINT_RATING))
+    )
+    return rated.where(F.col("rating") > 0).unionByName(last_resorts)
+
+
 def similar_words(lines: DataFrame, k: int = 5, **learning) -> DataFrame:
     """List each word's ``k`` closest others. ``learning`` goes to :func:`learn_vectors`."""
     vectors = learn_vectors(lines, **learning).withColumnRenamed("word", "id")

@@ -138,6 +138,14 @@ def test_a_rerun_leaves_no_folder_of_a_vanished_country(run, save, out, configur
     assert [folder.name for folder in out.glob("Country=*")] == ["Country=Sylvania"]
 
 
+def test_country_folders_have_portable_names(run, save, out):
+    countries = ["São Tomé", "a/b", "é" * 300, "é" * 301, ""]
+    run("airports-split", save("a.text", [f'1,"A","B","{name}"' for name in countries]), out)
+    folders = list(out.glob("Country=*"))
+    assert len(folders) == len(countries)
+    assert all(folder.name.isascii() and len(written_lines(folder)) == 1 for folder in folders)
+
+
 def test_word_counts_of_the_matching_files(run, save, out):
     folder = save("a.txt", ["The cat,  the CAT's hat.", ""]).parent
     save("b.txt", ["(hidden) 'tis"])
