@@ -47,6 +47,7 @@ def index_graph(edges: DataFrame, lane_size: int) -> tuple[DataFrame, DataFrame]
 
 
 def lane_among(lanes: Column) -> Column:
+    """Assign a link to one of its source's lanes, by its target."""
     return F.pmod(F.xxhash64("dst"), lanes)
 
 
@@ -61,6 +62,5 @@ def by_lane(links: DataFrame, link_count: int, lane_size: int) -> DataFrame:
 def follow(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Join nodes to their outgoing links, sending a copy of each node to each of its lanes."""
     lanes = F.expr("explode(if(lanes > 0, sequence(0, lanes - 1), NULL))")
-    return nodes.select("*", F.col("id").alias("src"), lanes.alias("lane")).join(
-        links, ["src", "lane"]
-    )
+    copies = nodes.select("*", F.col("id").alias("src"), lanes.alias("lane"))
+    return copies.join(links, ["src", "lane"])

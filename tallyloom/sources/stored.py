@@ -108,10 +108,12 @@ class StoredTable:
         version = _padded(base.version + 1)
         update = f"data/{version}-{uuid.uuid4().hex}"
         # Rebalancing makes files of an even size: it merges small partitions and splits big ones.
+        # Sorting by the leading column restores the runs of similar rows that compress well.
         grouping = [_PARTITION] if self._is_partitioned else []
         (
             rows.select(*base.schema, self._partition.alias(_PARTITION))
             .hint("rebalance", *grouping)
+            .sortWithinPartitions(_PARTITION, next(iter(base.schema)))
             .write.partitionBy(_PARTITION)
             .parquet(f"{self.path}/{update}")
         )

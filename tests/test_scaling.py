@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.graphs import layout
 from tallyloom.operators.joins import as_lookup, join_back
 from tallyloom.queries.catalog import all_queries
+from tallyloom.sources.scratch import cached
 from tallyloom.sources.tables import empty_table
 
 
@@ -104,3 +106,13 @@ def test_a_first_delivery_is_not_joined_to_the_empty_table(spark, skewed, final_
     same_key = stored["key"].eqNullSafe(skewed["key"])
     assert "Join" not in final_plan(skewed.join(stored, same_key, "left_anti"), initial=True)
     assert "Join" not in final_plan(stored.join(skewed, same_key, "left_anti"), initial=True)
+
+
+def test_a_hubs_links_are_spread_out_and_stay_where_they_are(skewed, final_plan):
+    nodes, links = layout.index_graph(skewed.toDF("src", "dst"), lane_size=50)
+    with cached(layout.by_lane(links, 15_000, lane_size=50)) as placed:
+        sizes = placed.groupBy(F.spark_partition_id()).count()
+        assert sizes.agg(F.max("count")).first()[0] < 15_000 / 8
+        plan = final_plan(layout.follow(nodes, placed))
+    above_the_cache = plan.partition("InMemoryRelation")[0]
+    assert above_the_cache.count("Exchange") == 1
