@@ -34,6 +34,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def count_names(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     """Count the names in a folder that match a glob pattern, without fetching them."""
     return len(_entries(spark, folder, pattern))

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.session import is_local, temporary_settings
+from tallyloom.session import is_local, shuffle_partitions, temporary_settings
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -37,17 +37,33 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_table(df: DataFrame) -> DataFrame:
+def scratch_table(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a DataFrame once into a Parquet table in the shared folder.
 
     That takes a little longer to set up than :func:`materialize`. In return, readers skip the
     columns they don't need, and Spark plans joins with the true size instead of an estimate.
     """
     path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed_table(df: DataFrame, key: str) -> DataFrame:
+    """Compute a DataFrame once into the shared folder, so that joins on ``key`` needn't shuffle it.
+
+    Only a catalog can tell Spark about buckets. The entry is dropped as soon as it has been read,
+    which leaves the files where they are.
+    """
+    spark, name = df.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = df.write.bucketBy(min(shuffle_partitions(spark), most), key)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a DataFrame on the executors for a block of code. Lost parts are computed again."""
