@@ -124,12 +124,14 @@ class Anchors(NamedTuple):
 
     ``units`` gives the units of some texts as integers, and the bounds of each text among them.
     A route carries about ``route_units`` units at most, or that many in each of its lanes.
+    Unless ``within_texts`` is set, an anchor that only one text has doesn't count as repeated.
     """
 
     units: Callable[[Texts], tuple[np.ndarray, np.ndarray]]
     window: int
     gram: int
     route_units: int = 1 << 22
+    within_texts: bool = True
 
     def shared(self, blocks: Blocks) -> DataFrame:
         """Tell each block which of its anchors occur more than once in the whole corpus.
@@ -142,9 +144,13 @@ class Anchors(NamedTuple):
         def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, packed in zip(batch["block"].to_pylist(), batch["documents"]):
-                    units = self.units(Texts.of(_unpack(packed)["text"]))
-                    starts, _, hashes, counts = self._runs(*units)
+                    units, bounds = self.units(Texts.of(_unpack(packed)["text"]))
+                    starts, _, hashes, counts = self._runs(units, bounds)
                     distinct, first, kinds = _distinct(hashes)
+                    if not self.within_texts:
+                        text = np.searchsorted(bounds, starts, "right")
+                        counts[text == text[first[kinds]]] = 0
+                        counts[first] = 1
                     yield from bundled(
                         "bucket",
                         arrays.mix(distinct) % np.uint64(buckets),

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from tallyloom.llm.common.files import locate
 
-_FAN_OUT = 64
+_FAN_BITS = 6
 _PAGES_IN_BUDGET = 32
 
 # A push may have to copy the head of a queue, so heads are kept short.
@@ -132,6 +132,14 @@ class Tape:
         return joined(parts[::-1] if end else parts)
 
 
+class _Range(NamedTuple):
+    """The keys from ``lowest`` on, with a tape for every ``2 ** shift`` of them."""
+
+    lowest: int
+    shift: int
+    tapes: list[Tape]
+
+
 class PriorityQueue:
     """Records by ascending integer field ``key``, and in order of arrival where keys are equal.
 
@@ -140,9 +148,10 @@ class PriorityQueue:
     until it fits a page or has a single key. Only that page, the head, is kept sorted.
     """
 
-    def __init__(self, spool: Spool, lowest: int, highest: int):
-        self._spool = spool
-        self._lows, self._tapes, self._highest = [lowest], [Tape(spool)], highest
+    def __init__(self, spool: Spool, lowest: int, highest: int, head_records: int = _HEAD_RECORDS):
+        self._spool, self._head_records = spool, head_records
+        self._ranges: list[_Range] = []
+        self._divide(lowest, (highest - lowest).bit_length(), _FAN_BITS)
         self._arrived, self._arrived_bytes = [], 0
         self._head = np.empty(0)
 
@@ -172,45 +181,62 @@ class PriorityQueue:
 
     def _file_arrivals(self) -> None:
         if self._arrived_bytes:
-            self._file(joined(self._arrived))
+            self._file(joined(self._arrived), self._ranges)
         self._arrived, self._arrived_bytes = [], 0
 
-    def _file(self, records: np.ndarray) -> None:
-        slots = (np.searchsorted(self._lows, records["key"], "right") - 1).astype(np.uint16)
+    def _file(self, records: np.ndarray, ranges: list[_Range]) -> None:
+        """Append each record to its tape in the narrowest of these ranges that holds its key."""
+        keys, tapes, slots = records["key"].astype(np.int64), [], None
+        for lowest, shift, parts in ranges:
+            part = keys - lowest >> shift
+            slots = part if slots is None else np.where(part < len(parts), part + len(tapes), slots)
+            tapes += parts
+        slots = slots.astype(np.min_scalar_type(len(tapes)))
         records, counts = records.take(np.argsort(slots, kind="stable")), np.bincount(slots)
         used = np.flatnonzero(counts)
         ends = np.cumsum(counts[used]).tolist()
         for slot, start, end in zip(used.tolist(), [0, *ends], ends):
-            self._tapes[slot].append(records[start:end])
+            tapes[slot].append(records[start:end])
+
+    def _divide(self, lowest: int, width_bits: int, fan_bits: int) -> None:
+        shift = max(width_bits - fan_bits, 0)
+        tapes = [Tape(self._spool) for _ in range(1 << width_bits - shift)]
+        self._ranges.append(_Range(lowest, shift, tapes))
 
     def _refill(self) -> None:
-        while self._tapes[0].size or len(self._tapes) > 1:
-            tape, low = self._tapes[0], self._lows[0]
-            end = self._lows[1] if len(self._lows) > 1 else self._highest + 1
-            heads = max(2 * tape.nbytes / self._spool.page_bytes, tape.size / _HEAD_RECORDS)
-            if not tape.size:
-                del self._tapes[0], self._lows[0]
-            elif end - low == 1:
+        while not len(self._head):
+            lowest, shift, tapes = self._ranges[-1]
+            part = next((part for part, tape in enumerate(tapes) if tape.size), None)
+            if part is None:
+                if len(self._ranges) == 1:
+                    return
+                self._ranges.pop()
+                continue
+            tape = tapes[part]
+            heads = max(2 * tape.nbytes / self._spool.page_bytes, tape.size / self._head_records)
+            if not shift:
                 self._head = next(tape.drain())
-                return
             elif heads <= 1:
                 self._head = _sorted(joined(list(tape.drain())))
-                return
             else:
-                parts = min(_FAN_OUT, int(2 * heads))
-                lows = range(low, end, -(-(end - low) // parts))
-                self._lows[:1], self._tapes[:1] = lows, [Tape(self._spool) for _ in lows]
+                fan_bits = min(int(heads).bit_length() + 1, _FAN_BITS)
+                self._divide(lowest + (part << shift), shift, fan_bits)
                 for page in tape.drain():
-                    self._file(page)
+                    self._file(page, self._ranges[-1:])
 
 
 def _sorted(records: np.ndarray) -> np.ndarray:
-    return records.take(np.argsort(records["key"], kind="stable"))
+    """Sort stably. Where it fits, a place is appended to each key, to allow the fastest sort."""
+    keys, bits = records["key"].astype(np.int64), len(records).bit_length()
+    keys -= keys.min()
+    if keys.max() >> 63 - bits:
+        return records.take(np.argsort(keys, kind="stable"))
+    return records.take(np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1)
 
 
 def sort_by_key(spool: Spool, pages: Iterable[np.ndarray], highest: int) -> Iterator[np.ndarray]:
     """Sort records stably by their ``key``, which lies between 0 and ``highest``."""
-    queue = PriorityQueue(spool, 0, highest)
+    queue = PriorityQueue(spool, 0, highest, head_records=spool.page_bytes)
     for page in pages:
         queue.push(page)
     while count := len(queue.peek()):

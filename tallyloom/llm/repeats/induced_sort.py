@@ -24,6 +24,7 @@ from tallyloom.llm.repeats.external import PriorityQueue, Spool, Tape, joined, s
 # A piece has at most this many symbols, so seven 9-bit codes name a piece of bytes.
 _SPAN = 6
 _BYTE_CODES = 512
+_FEWEST_TUPLES = 256
 _NUMBER = np.dtype([("key", np.int64), ("value", np.int64)])
 
 
@@ -163,14 +164,11 @@ class _Level:
     def _sweep(self, queue: PriorityQueue, splits: _Feed, sign: int) -> Iterator[np.ndarray]:
         """Empty the queue in order, pushing each suffix's predecessor if it has this direction."""
         prefixes = _Prefixes(self._depth) if self._depth else None
-        look = 64
+        look = _FEWEST_TUPLES
         while len(front := queue.peek()[:look]):
-            codes = front["before"][np.arange(len(front)), front["used"]]
-            induces = codes & 1 == 1 if sign > 0 else (codes & 1 == 0) & (codes > 0)
-            # Take as many tuples at once as none of their predecessors would overtake.
-            soonest = np.minimum.accumulate(np.where(induces, sign * codes, self._top_code))
-            count = 1 + np.count_nonzero(front["key"][1:] <= soonest[:-1])
-            page, look = queue.pop(count), max(2 * count, look * 3 // 4, 64)
+            page, taken, bound = self._next_in_order(front, sign)
+            queue.pop(taken)
+            look = max(4 * taken, look // 2, _FEWEST_TUPLES)
 
             arrived = np.flatnonzero(page["used"] == page["reach"])
             if len(arrived):
@@ -178,18 +176,61 @@ class _Level:
                 waiting = splits.take(len(arrived))
                 for name in ("before", "used", "reach"):
                     page[name][arrived] = waiting[name]
-            sources = np.flatnonzero(induces[:count])
+            keys = self._induced_keys(page, sign)
+            sources = np.flatnonzero((keys >= bound) & (keys <= self._top_code))
             if prefixes:
-                sources = sources[np.argsort(codes[sources], kind="stable")]
-            induced = page.take(sources)
-            induced["key"] = sign * codes[sources]
-            induced["position"] -= 1
-            induced["used"] += 1
+                sources = sources[np.argsort(keys[sources], kind="stable")]
+            induced = _predecessors(page, sources, keys)
             if prefixes:
                 prefixes.induce(page, sources, induced)
             queue.push(induced)
             yield page
 
+    def _induced_keys(self, tuples: np.ndarray, sign: int) -> np.ndarray:
+        """Give the key of each suffix's predecessor, or one above all if it goes the other way."""
+        codes = tuples["before"][np.arange(len(tuples)), tuples["used"]]
+        induces = codes & 1 == 1 if sign > 0 else (codes & 1 == 0) & (codes > 0)
+        return np.where(induces, sign * codes, self._top_code + 1)
+
+    def _next_in_order(self, front: np.ndarray, sign: int) -> tuple[np.ndarray, int, int]:
+        """Give many next tuples at once, how many of them are from ``front``, and a ``bound``.
+
+        Predecessors with keys below the bound would overtake part of the front, so they are
+        induced here and merged in. Where that can't be done yet, because it takes a waiting split
+        or a common prefix, the bound is lowered instead.
+        """
+        bound, generations, sources, passed = front["key"][-1], [front], [], 0
+        while len(latest := generations[-1]):
+            keys = self._induced_keys(latest, sign)
+            is_blocked = bool(self._depth) | (latest["used"] == latest["reach"])
+            bound = keys.compress(is_blocked).min(initial=bound)
+            overtaking = np.flatnonzero(keys < bound)
+            generations.append(_predecessors(latest, overtaking, keys))
+            sources.append(passed + overtaking)
+            passed += len(latest)
+        taken = np.count_nonzero(front["key"] <= bound)
+        if passed == len(front):
+            return front[:taken], taken, bound
+
+        # Equal keys go by the order of their sources. Each pass settles one more generation.
+        pool, source = joined(generations), np.concatenate(sources)
+        keys = pool["key"][len(front) :]
+        behind = np.searchsorted(front["key"], keys, "right") * len(pool)
+        ranks = np.append((np.arange(len(front)) + 1) * len(pool) - 1, behind)
+        for _ in sources[1:]:
+            order = np.lexsort((ranks[source], keys))
+            ranks[len(front) + order] = behind[order] + np.arange(len(order))
+        count = taken + np.count_nonzero(keys < bound)
+        return pool.take(np.argsort(ranks, kind="stable")[:count]), taken, bound
+
+
+def _predecessors(tuples: np.ndarray, sources: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    induced = tuples.take(sources)
+    induced["key"] = keys.take(sources)
+    induced["position"] -= 1
+    induced["used"] += 1
+    return induced
+
 
 class _Prefixes:
     """Carries common prefixes through a sweep (Fischer, 2011)."""

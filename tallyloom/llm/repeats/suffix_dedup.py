@@ -34,7 +34,7 @@ _RESULT = (
     "removed array<struct<start: bigint, end: bigint>>, kept binary"
 )
 
-_FRAGMENT_WINDOWS = 4096
+_FRAGMENT_WINDOWS = 2048
 
 # Stands between fragments, so that runs of one byte, which are induced step by step, stay short.
 _SEPARATOR = 0xFF
@@ -44,8 +44,8 @@ def remove_repeated_bytes(
     docs: DataFrame,
     length: int = 50,
     *,
-    shard_bytes: int = 6 << 20,
-    memory_bytes: int = 48 << 20,
+    shard_bytes: int = 3 << 20,
+    memory_bytes: int = 56 << 20,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that a smaller ``doc_id`` also has.
@@ -62,7 +62,7 @@ def remove_repeated_bytes(
         raise ValueError("length must be at least 2")
     spark = docs.sparkSession
     blocks = store_blocks(docs, block_bytes)
-    anchors = Anchors(tuple, length, max(1, 2 * length // 5), shard_bytes)
+    anchors = Anchors(tuple, length, length // 2 + 1, 2 * shard_bytes, within_texts=False)
     folder = qualified(spark, scratch_path(spark, "queues"))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,13 +90,17 @@ def _fragments(anchors: Anchors, block: int, docs: pa.RecordBatch, replies: pa.T
     shared = anchors.shared_runs(*texts, replies)
     skipped = shared.starts - arrays.bounds_of(shared.lengths)[:-1]
     doc = np.searchsorted(texts.bounds, shared.starts, "right") - 1
-    first, _ = arrays.runs(skipped, doc, shared.routes, shared.lanes)
+    # An anchor that outlasts a window shows periodic text, which is induced a period at a time.
+    # Short fragments of it are quick to sort, and most of them are equal.
+    longest = np.where(shared.lengths > anchors.window, anchors.window, _FRAGMENT_WINDOWS)
+    first, _ = arrays.runs(skipped, doc, shared.routes, shared.lanes, longest)
     windows = np.add.reduceat(shared.lengths, first)
 
-    parts = -(-windows // _FRAGMENT_WINDOWS)
-    run, done = np.repeat(first, parts), arrays.ranges(0, parts) * _FRAGMENT_WINDOWS
+    parts = -(-windows // longest[first])
+    run = np.repeat(first, parts)
+    done = arrays.ranges(0, parts) * longest[run]
     starts, lanes = shared.starts[run] + done, shared.lanes[run].astype(np.uint64)
-    sizes = np.minimum(np.repeat(windows, parts) - done, _FRAGMENT_WINDOWS) + anchors.window - 1
+    sizes = np.minimum(np.repeat(windows, parts) - done, longest[run]) + anchors.window - 1
     lane = arrays.hash_rows(np.full(len(run), block), starts) % lanes
     content = Texts(texts.data[arrays.ranges(starts, sizes)], arrays.bounds_of(sizes))
     return pa.table(
