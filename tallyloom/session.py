@@ -1,5 +1,6 @@
 """Session settings. Library functions work with whatever session they are given."""
 
+import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,9 +18,17 @@ def open_session(name: str) -> SparkSession:
         }
         for key, value in left_open(spark, local_defaults).items():
             spark.conf.set(key, value)
+        provide_scratch_folder(spark)
     return spark
 
 
+def provide_scratch_folder(spark: SparkSession) -> None:
+    """Give a session on one machine a temporary checkpoint folder, unless it names its own."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if is_local(spark) and not named:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
+
+
 def left_open(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Keep the settings for which the session has made no choice of its own."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -4,23 +4,20 @@ What is written there outlives any executor. Results may still refer to it after
 has returned, so the library never deletes from it: give the folder an expiry rule.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.session import is_local, shuffle_partitions, temporary_settings
+from tallyloom.session import shuffle_partitions, temporary_settings
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyloom-")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyloom.session import provide_scratch_folder
 from tallyloom.sources import filesystem
 from tests.warehouse import awkward_rows, write_warehouse
 
@@ -30,6 +31,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.log.level", "ERROR")
         .getOrCreate()
     )
+    provide_scratch_folder(session)
     yield session
     session.stop()
 
@@ -71,6 +73,8 @@ def stop_at_commit(monkeypatch):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample warehouses."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of sample warehouses")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
