@@ -88,9 +88,9 @@ def show_stored(spark: SparkSession, table_path: str, *, rows: int = 20) -> None
 
 
 def list_superseded(spark: SparkSession, table_path: str) -> None:
-    """List the folders that such a table no longer uses, for a retention job to expire."""
-    for folder in StoredTable(spark, table_path).superseded_folders():
-        print(folder)
+    """List the paths that such a table no longer needs, for a retention job to expire."""
+    for path in StoredTable(spark, table_path).superseded_paths():
+        print(path)
 
 
 def split_airports(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -188,11 +188,12 @@ def stream_ratios(
     table_path: str,
     *,
     every: str | None = None,
+    partitions: int = totals.SMALL_STATE_PARTITIONS,
 ) -> None:
     """Keep commercial shares current as pipe-separated broadcast logs arrive."""
     logs = watch_csv(spark, input_path, BROADCAST_LOG, sep="|")
     lookups = load_lookups(spark, lookups_dir)
-    totals.keep_commercial_ratios(logs, lookups, table_path, every).awaitTermination()
+    totals.keep_commercial_ratios(logs, lookups, table_path, every, partitions).awaitTermination()
 
 
 def stream_log(

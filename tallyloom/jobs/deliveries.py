@@ -1,7 +1,7 @@
 """Keeping stored tables current as deliveries of new, resent and corrected rows arrive.
 
-A delivery rewrites only the partitions that it touches, and takes effect completely or not at
-all. Stopping in the middle of one, or applying one twice, leads to the same table.
+A delivery writes only its own rows, and takes effect completely or not at all. Stopping in the
+middle of one, or applying one twice, leads to the same table.
 """
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,14 @@ from tallyloom.plans import airports, airtime, quality
 from tallyloom.plans.broadcast import Lookups
 from tallyloom.sources.schemas import AIRPORTS, LINES
 from tallyloom.sources.scratch import cached, scratch_table
-from tallyloom.sources.stored import StoredTable, id_range
+from tallyloom.sources.stored import StoredTable
 
 
 def merge_log_delivery(delivery: DataFrame, table_path: str) -> DataFrame:
     """Merge broadcast log rows into the table of each entry's current version, and return it."""
-    table = StoredTable(delivery.sparkSession, table_path, id_range("BroadcastLogID"))
-    table.merge(delivery, lambda stored, new: quality.current_versions(stored.unionByName(new)))
+    prefer = quality.version_preference(delivery)
+    table = StoredTable(delivery.sparkSession, table_path, ["BroadcastLogID"], prefer)
+    table.append(delivery)
     return table.read()
 
 
@@ -31,14 +32,16 @@ def refresh_daily_ratios(
     """
     if not name:
         raise ValueError("a delivery needs a name, or it could be counted twice")
-    week = F.floor(F.unix_date("LogDate") / 7)
-    table = StoredTable(delivery.sparkSession, table_path, week)
+    keys = ["LogIdentifierID", "LogDate"]
+    table = StoredTable(delivery.sparkSession, table_path, keys)
+    with cached(airtime.commercial_ratio(delivery, lookups, by=["LogDate"])) as daily:
 
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return airtime.add_up_ratios(stored.unionByName(new), ["LogIdentifierID", "LogDate"])
+        def same_days(stored: DataFrame) -> DataFrame:
+            return stored.join(daily, [stored[key].eqNullSafe(daily[key]) for key in keys], "semi")
 
-    with cached(airtime.commercial_ratio(delivery, lookups, by=["LogDate"])) as daily:
-        table.merge(daily, add_up, delivery=name)
+        base = table.snapshot(daily)
+        totals = airtime.add_up_ratios(table.read(base, same_days).unionByName(daily), keys)
+        table.append(totals, delivery=name, base=base)
     return table.read()
 
 
@@ -49,11 +52,8 @@ def merge_airport_delivery(lines: DataFrame, table_path: str, quarantine_path: s
     """
     spark = lines.sparkSession
     records = scratch_table(airports.screen_records(lines))
-    quarantine = StoredTable(spark, quarantine_path, id_range("line_id"))
-    quarantine.append_unseen(records.where(~F.col("accepted")).select(*LINES))
-    table = StoredTable(spark, table_path, id_range("Id"))
-    table.merge(
-        records.where("accepted").select(*AIRPORTS, "line_id"),
-        lambda stored, new: airports.latest_records(stored.unionByName(new)),
-    )
+    quarantine = StoredTable(spark, quarantine_path, list(LINES))
+    quarantine.append(records.where(~F.col("accepted")).select(*LINES).distinct())
+    table = StoredTable(spark, table_path, ["Id"], prefer=["line_id"])
+    table.append(records.where("accepted").select(*AIRPORTS, "line_id"))
     return table.read()

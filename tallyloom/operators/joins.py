@@ -11,6 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import sum_or_zero
+from tallyloom.operators.sets import union_all
+
 MAX_BROADCAST_BYTES = 64 << 20
 
 
@@ -19,8 +22,20 @@ def as_lookup(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFra
 
     The rows are measured as JSON text, which unlike a file's size can't hide behind compression.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(table) if (size or 0) <= max_bytes else table.hint("rebalance")
+    return as_lookups([table], max_bytes)[0]
+
+
+def as_lookups(
+    tables: Sequence[DataFrame], max_bytes: int = MAX_BROADCAST_BYTES
+) -> list[DataFrame]:
+    """Prepare several tables as :func:`as_lookup` does, measuring them in one query."""
+    size = F.octet_length(F.to_json(F.struct("*"))).alias("size")
+    rows = union_all(table.select(F.lit(n).alias("table"), size) for n, table in enumerate(tables))
+    totals = (sum_or_zero("size", where=F.col("table") == n) for n in range(len(tables)))
+    return [
+        F.broadcast(table) if total <= max_bytes else table.hint("rebalance")
+        for table, total in zip(tables, rows.agg(*totals).first())
+    ]
 
 
 class Dimension(NamedTuple):
@@ -35,6 +50,12 @@ class Dimension(NamedTuple):
         return self._replace(table=as_lookup(self.table))
 
 
+def measured_together(dimensions: Sequence[Dimension]) -> list[Dimension]:
+    """Prepare the tables of several dimensions with :func:`as_lookups`."""
+    tables = as_lookups([dimension.table for dimension in dimensions])
+    return [dimension._replace(table=table) for dimension, table in zip(dimensions, tables)]
+
+
 def join_star(facts: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
     """Add the columns of each dimension after those of the facts.
 

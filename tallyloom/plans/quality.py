@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import sum_or_zero
-from tallyloom.operators.joins import Dimension, join_star
+from tallyloom.operators.joins import Dimension, join_star, measured_together
 from tallyloom.operators.profiling import exact_percentiles
 from tallyloom.operators.ranking import first_per_group, largest_first
 from tallyloom.operators.sets import union_labelled
@@ -30,7 +30,7 @@ def with_rejection_reasons(logs: DataFrame, lookups: Lookups) -> DataFrame:
         "no_class": F.col("_known_ProgramClassID").isNull(),
     }
     reasons = F.concat_ws(",", *(F.when(fails, reason) for reason, fails in failed.items()))
-    checked = join_star(logs, [known.measured() for known in known_keys])
+    checked = join_star(logs, measured_together(list(known_keys)))
     return checked.select(*logs.columns, reasons.alias("reasons"))
 
 
@@ -81,8 +81,13 @@ def current_versions(logs: DataFrame) -> DataFrame:
 
     Ties are broken on all other columns, so the choice doesn't depend on the order of arrival.
     """
+    return first_per_group(logs, ["BroadcastLogID"], largest_first(*version_preference(logs)))
+
+
+def version_preference(logs: DataFrame) -> list[str]:
+    """List the columns that decide between an entry's versions: the time, then the tie-breakers."""
     others = [name for name in logs.columns if name not in ("BroadcastLogID", "ReceivedAt")]
-    return first_per_group(logs, ["BroadcastLogID"], largest_first("ReceivedAt", *others))
+    return ["ReceivedAt", *others]
 
 
 def correction_impact(logs: DataFrame, lookups: Lookups) -> DataFrame:

@@ -50,6 +50,18 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
+    """Give the name that sorts last of those matching a glob pattern, without fetching the rest."""
+    entries = _entries(spark, folder, pattern)
+    return entries[len(entries) - 1].getPath().getName() if len(entries) else None
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Give the size in bytes of a file, or of everything in a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file whole."""
     system, location = _resolve(spark, path)

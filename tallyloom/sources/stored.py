@@ -1,199 +1,186 @@
 """A Parquet table that deliveries and streams can update without ever leaving it half-written.
 
-Overwriting partitions in place loses rows if the job stops between deleting and renaming. Here an
-update writes its partitions to a new folder under ``data/`` and then publishes one small file
-under ``commits/`` that names the current folders. A stop before that leaves the table as it was.
-A table has one writer at a time.
+An update writes only its own rows, to a new folder under ``data/``, and then publishes one small
+file under ``commits/`` that names the current folders. A stop before that leaves the table as it
+was. Reading picks each key's current row. Now and then folders of like size are merged, so a row
+is rewritten only a few times in its life. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from urllib.parse import quote
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.sources import filesystem
 from tallyloom.sources.schemas import Schema, ddl
-from tallyloom.sources.scratch import cached
 from tallyloom.sources.tables import empty_table
 
-# A commit file names every partition, so their number is checked.
-MAX_PARTITIONS = 1 << 17
-
-_PARTITION = "table_partition"
-_FOLDERS_PER_PARTITION = 32
+_BOOKKEEPING = {"_version": "bigint", "_removed": "boolean"}
+_FOLDERS_PER_MERGE = 8
+_PAGE_ROWS = 4096
 _VERSION_DIGITS = 10
 
 
-def id_range(column: str, bits: int = 28, partitions: int = 1024) -> Column:
-    """Partition by ranges of an id. Where ids are issued in order, an update touches few ranges."""
-    return F.pmod(F.shiftright(F.col(column), bits), F.lit(partitions))
-
-
 @dataclass(frozen=True)
 class Snapshot:
-    """A stored table as of one commit. Later updates don't change what it reads."""
+    """All that one commit says about a table, so that earlier commits are never needed.
+
+    ``folders`` gives the size in bytes of each current folder, oldest first.
+    """
 
-    table: "StoredTable"
-    version: int
     schema: Schema
-    folders: dict[int, list[str]]
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """Read all partitions, or only some."""
-        paths = [
-            f"{self.table.path}/{folder}"
-            for partition, folders in self.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return empty_table(self.table.spark, self.schema)
-        return self.table.spark.read.schema(ddl(self.schema)).parquet(*paths)
+    keys: list[str]
+    prefer: list[str]
+    version: int = 0
+    folders: dict[str, int] = field(default_factory=dict)
+    deliveries: list[str] = field(default_factory=list)
+    last_batch: int = -1
+
+    def has(self, delivery: str | int) -> bool:
+        """Tell whether a delivery of this name, or a stream's batch of this number, is in."""
+        if isinstance(delivery, str):
+            return delivery in self.deliveries
+        return delivery <= self.last_batch
 
 
 class StoredTable:
     """The table at ``path``, whether or not it exists yet.
 
-    ``partition`` is an integer expression over the table's columns, such as a day number. Updates
-    read and rewrite only the partitions they touch, so every writer must use the same expression.
-    Readers can leave it out.
+    With ``keys`` the table has one row per key, and null equals null. That is the row stored last,
+    or with ``prefer`` the one that is greatest in the first of those columns and then least in the
+    others, nulls last. The first update records both, so readers can leave them out. Files are
+    sorted by the first column, so that a filter on it skips most of their pages. ``index`` names
+    hidden integer columns to sort by instead, as Spark can't skip pages by a ``timestamp_ntz``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        prefer: Sequence[str] = (),
+        index: Mapping[str, Column] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._commits = f"{self.path}/commits"
-        self._is_partitioned = partition is not None
-        number = F.coalesce(partition, F.lit(0)) if self._is_partitioned else F.lit(0)
-        self._partition = number.cast("bigint")
-
-    def read(self) -> DataFrame:
-        """Read the table as of now."""
-        return self.snapshot().read()
+        self._keys, self._prefer, self._index = list(keys), list(prefer), dict(index or {})
 
     def snapshot(self, like: DataFrame | None = None) -> Snapshot:
         """Give the latest state. A table must have the columns of ``like``, or else not exist."""
-        version = self._latest_version()
-        if version == 0:
+        latest = filesystem.last_name(self.spark, self._commits, "*.json")
+        if latest is None:
             if like is None:
                 raise FileNotFoundError(f"no table has been stored at {self.path}")
-            return Snapshot(self, 0, dict(like.dtypes), {})
-        (name,) = filesystem.list_names(self.spark, self._commits, f"{_padded(version)}_*.json")
-        saved = json.loads(filesystem.read_small_file(self.spark, f"{self._commits}/{name}"))
-        if like is not None and saved["schema"] != dict(like.dtypes):
-            raise ValueError(f"{self.path} has columns {saved['schema']}, not {dict(like.dtypes)}")
-        folders = {int(partition): kept for partition, kept in saved["folders"].items()}
-        return Snapshot(self, version, saved["schema"], folders)
-
-    def has_delivery(self, delivery: str) -> bool:
-        """Tell whether an update was committed under this delivery name."""
-        any_version = _commit_name("?" * _VERSION_DIGITS, delivery)
-        return filesystem.count_names(self.spark, self._commits, any_version) > 0
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """Give the partitions that some rows belong to."""
-        found = rows.select(self._partition).distinct().take(MAX_PARTITIONS + 1)
-        if len(found) > MAX_PARTITIONS:
-            raise ValueError(f"{self.path} would have more than {MAX_PARTITIONS} partitions")
-        return {row[0] for row in found}
-
-    def commit(
-        self, base: Snapshot, emptied: Collection[int], rows: DataFrame, delivery: str = ""
-    ) -> None:
-        """Empty some partitions of ``base`` and add ``rows``, as one all-or-nothing step."""
-        version = _padded(base.version + 1)
-        update = f"data/{version}-{uuid.uuid4().hex}"
-        # Rebalancing makes files of an even size: it merges small partitions and splits big ones.
-        # Sorting by the leading column restores the runs of similar rows that compress well.
-        grouping = [_PARTITION] if self._is_partitioned else []
-        (
-            rows.select(*base.schema, self._partition.alias(_PARTITION))
-            .hint("rebalance", *grouping)
-            .sortWithinPartitions(_PARTITION, next(iter(base.schema)))
-            .write.partitionBy(_PARTITION)
-            .parquet(f"{self.path}/{update}")
-        )
-        folders = {number: kept for number, kept in base.folders.items() if number not in emptied}
-        for folder in self._folders_in(update):
-            number = int(folder.rpartition("=")[2])
-            folders[number] = [*folders.get(number, ()), folder]
-        if self._latest_version() != base.version:
-            raise RuntimeError(f"another writer changed {self.path}; run this update again")
-        text = json.dumps({"schema": base.schema, "folders": folders})
-        name = _commit_name(version, delivery)
-        filesystem.publish_small_file(self.spark, self._commits, name, text)
+            return Snapshot(dict(like.dtypes), self._keys, self._prefer)
+        text = filesystem.read_small_file(self.spark, f"{self._commits}/{latest}")
+        saved = Snapshot(**json.loads(text))
+        if like is not None and saved.schema != dict(like.dtypes):
+            raise ValueError(f"{self.path} has columns {saved.schema}, not {dict(like.dtypes)}")
+        return saved
+
+    def read(
+        self, base: Snapshot | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Read the table as of ``base``, or as of now. Later updates don't change the result.
+
+        ``narrow`` drops rows before the current ones are picked. It may look only at the keys,
+        and at an index that is derived from them.
+        """
+        base = base or self.snapshot()
+        rows = self._scan(base, list(base.folders))
+        rows = rows.transform(narrow) if narrow else rows
+        current = _current(base, rows) if len(base.folders) > 1 else rows
+        return current.where(~F.col("_removed")).drop(*_BOOKKEEPING, *self._index)
 
-    def merge(
+    def append(
         self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        delivery: str = "",
+        rows: DataFrame,
+        *,
+        removed: DataFrame | None = None,
+        delivery: str | int | None = None,
+        base: Snapshot | None = None,
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(stored rows, changes)``.
+        """Add ``rows`` and take out the keys of ``removed``, as one all-or-nothing step.
 
-        Name the ``delivery`` if applying it twice would be wrong, as when totals are added up. A
-        name that was committed before is skipped. ``changes`` is read twice; cache it if costly.
+        Unless the table has a preference, a key may come only once. Name the ``delivery``, or give
+        a stream's batch number, if applying it twice would be wrong: it is then skipped if it is in
+        already. Pass the ``base`` from which the rows were derived, if any.
         """
-        base = self.snapshot(changes)
-        if delivery and self.has_delivery(delivery):
+        base = base or self.snapshot(rows)
+        if delivery is not None and base.has(delivery):
             return
-        touched = self.partitions_of(changes)
-        self.commit(base, touched, combine(base.read(touched), changes), delivery)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``changes`` in place of the rows with the same keys. Null equals null."""
-
-        def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = [stored[key].eqNullSafe(new[key]) for key in keys]
-            return stored.join(new, same_key, "left_anti").unionByName(new)
-
-        with cached(changes):
-            self.merge(changes, overlay)
-
-    def append_unseen(self, rows: DataFrame) -> None:
-        """Add one copy of each row that the table lacks. Null equals null.
+        state = replace(base, version=base.version + 1)
+        if isinstance(delivery, str):
+            state = replace(state, deliveries=[*base.deliveries, delivery])
+        elif delivery is not None:
+            state = replace(state, last_batch=delivery)
+
+        changes = rows.withColumn("_removed", F.lit(False))
+        if removed is not None:
+            changes = changes.unionByName(removed.withColumn("_removed", F.lit(True)), True)
+        changes = changes.withColumn("_version", F.lit(state.version).cast("bigint"))
+        added = self._write(state, _current(state, changes) if state.prefer else changes)
+        state = replace(state, folders=self._merge_due(state, base.folders | added))
+
+        if filesystem.last_name(self.spark, self._commits, "*.json") not in (None, _name(base)):
+            raise RuntimeError(f"another writer changed {self.path}; run this update again")
+        text = json.dumps(asdict(state))
+        filesystem.publish_small_file(self.spark, self._commits, _name(state), text)
 
-        Only stored rows that hash like a new row are compared in full, so a small batch doesn't
-        shuffle the table. A partition is rewritten only when many appends have fragmented it.
-        """
-        base = self.snapshot(rows)
-        with cached(rows.distinct()) as arrived:
-            stored = base.read(self.partitions_of(arrived))
-            row_hash = F.xxhash64(*arrived.columns)
-            hashes = arrived.select(row_hash.alias("_hash"))
-            rivals = stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
-            same_row = [arrived[name].eqNullSafe(rivals[name]) for name in arrived.columns]
-            unseen = arrived.join(rivals, same_row, "left_anti")
-            crowded = {n for n, kept in base.folders.items() if len(kept) >= _FOLDERS_PER_PARTITION}
-            self.commit(base, crowded, base.read(crowded).unionByName(unseen))
-
-    def superseded_folders(self) -> list[str]:
-        """List the folders that the table no longer uses, for a retention job to expire."""
+    def superseded_paths(self) -> list[str]:
+        """List the folders and commits that are no longer needed, for a retention job to expire."""
         latest = self.snapshot()
-        current = {folder for kept in latest.folders.values() for folder in kept}
+        needed = {*latest.folders, f"commits/{_name(latest)}"}
         return [
-            f"{self.path}/{folder}"
-            for update in filesystem.list_names(self.spark, f"{self.path}/data")
-            if int(update[:_VERSION_DIGITS]) <= latest.version
-            for folder in self._folders_in(f"data/{update}")
-            if folder not in current
+            f"{self.path}/{part}/{name}"
+            for part in ("data", "commits")
+            for name in filesystem.list_names(self.spark, f"{self.path}/{part}", "[0-9]*")
+            if int(name[:_VERSION_DIGITS]) <= latest.version and f"{part}/{name}" not in needed
         ]
 
-    def _latest_version(self) -> int:
-        return filesystem.count_names(self.spark, self._commits, "*.json")
-
-    def _folders_in(self, update: str) -> list[str]:
-        names = filesystem.list_names(self.spark, f"{self.path}/{update}", f"{_PARTITION}=*")
-        return [f"{update}/{name}" for name in names]
-
+    def _scan(self, state: Snapshot, folders: list[str]) -> DataFrame:
+        schema = {**state.schema, **_BOOKKEEPING, **dict.fromkeys(self._index, "bigint")}
+        if not folders:
+            return empty_table(self.spark, schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(ddl(schema)).parquet(*paths)
 
-def _padded(version: int) -> str:
-    return str(version).zfill(_VERSION_DIGITS)
-
-
-def _commit_name(version: str, delivery: str) -> str:
-    return f"{version}_{quote(delivery, safe='')}.json"
+    def _write(self, state: Snapshot, rows: DataFrame) -> dict[str, int]:
+        folder = f"data/{state.version:0{_VERSION_DIGITS}}-{uuid.uuid4().hex}"
+        # Rebalancing makes files of an even size: it merges small partitions and splits big ones.
+        even = rows.select(*state.schema, *_BOOKKEEPING).hint("rebalance")
+        indexed = even.withColumns({name: key.cast("bigint") for name, key in self._index.items()})
+        writer = indexed.sortWithinPartitions(*self._index, even.columns[0]).write
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(f"{self.path}/{folder}")
+        return {folder: filesystem.size_of(self.spark, f"{self.path}/{folder}")}
+
+    def _merge_due(self, state: Snapshot, folders: dict[str, int]) -> dict[str, int]:
+        """Merge the newest folders if there are many, up to one that dwarfs all after it."""
+        kept, due, size = dict(folders), [], 0
+        for folder in reversed(folders):
+            if due and folders[folder] > 2 * size:
+                break
+            due.append(folder)
+            size += kept.pop(folder)
+        if len(due) < _FOLDERS_PER_MERGE:
+            return folders
+        merged = _current(state, self._scan(state, due))
+        # A removal must be remembered for as long as an older folder may hold its key.
+        return kept | self._write(state, merged if kept else merged.where(~F.col("_removed")))
+
+
+def _name(state: Snapshot) -> str:
+    return f"{state.version:0{_VERSION_DIGITS}}.json"
+
+
+def _current(state: Snapshot, rows: DataFrame) -> DataFrame:
+    if not state.keys:
+        return rows
+    greatest, *least = state.prefer or ["_version"]
+    order = F.desc_nulls_last(greatest), *map(F.asc_nulls_last, least)
+    place = F.row_number().over(Window.partitionBy(*state.keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

@@ -1,14 +1,21 @@
 """Streams that store each row once, however often and however late it comes again.
 
-``dropDuplicates`` would send every copy of a hot row to one task. Here a batch's copies collapse
-before the shuffle, and the stored table itself is the record of what has been written.
+``dropDuplicates`` alone would send every copy of a hot row to one task. Here the copies collapse
+before the shuffle.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.plans.log_lines import common_hosts
-from tallyloom.sources.stored import StoredTable, id_range
+from tallyloom.operators.ranges import within_reach
+from tallyloom.operators.sets import union_labelled
+from tallyloom.plans.log_lines import hosts_of
+from tallyloom.sources.scratch import cached
+from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming.sink import run_into
 from tallyloom.streaming.state import growing_state
 
@@ -16,16 +23,52 @@ from tallyloom.streaming.state import growing_state
 def ingest_log_once(logs: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct broadcast log row to a table. Corrections are rows of their own.
 
-    There is no streaming state: a batch is compared with the stored id ranges that it touches.
+    There is no streaming state: the table itself is the record of what has been written.
     """
-    table = StoredTable(logs.sparkSession, table_path, id_range("BroadcastLogID"))
-    return run_into(logs, table, lambda rows, _: table.append_unseen(rows), every)
+    table = StoredTable(logs.sparkSession, table_path)
+
+    def store(rows: DataFrame, batch_number: int) -> None:
+        base = table.snapshot(rows)
+        with cached(rows.distinct()) as arrived:
+            if base.folders:
+                known = same_entries(table.read(base), arrived)
+                same_row = [arrived[name].eqNullSafe(known[name]) for name in rows.columns]
+                arrived = arrived.join(known, same_row, "left_anti")
+            table.append(arrived, delivery=batch_number, base=base)
+
+    return run_into(logs, table, store, every)
+
+
+def same_entries(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Give the stored rows that have the id of an arrived row, reading only the pages near them."""
+    entry = F.col("BroadcastLogID")
+    nearby = stored.where(within_reach(arrived, entry, entry, entry.between) | entry.isNull())
+    wanted = arrived.select(entry.alias("wanted"))
+    return nearby.join(wanted, entry.eqNullSafe(F.col("wanted")), "left_semi")
 
 
 def report_common_hosts(
     first: DataFrame, second: DataFrame, table_path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each host to a table in the batch by which it has appeared in both log streams."""
-    table = StoredTable(first.sparkSession, table_path)
-    hosts, state = common_hosts(first, second), growing_state(first.sparkSession)
-    return run_into(hosts, table, lambda rows, _: table.append_unseen(rows), every, state)
+    """Append each host to a table in the batch by which it has appeared in both log streams.
+
+    Only a host's first line in each log is counted. So its count reaches two exactly once, and the
+    table is never read.
+    """
+
+    def distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    sightings = union_labelled({"first": hosts_of(first), "second": hosts_of(second)}, "log")
+    hosts = (
+        sightings.mapInArrow(distinct_in_batches, "log string, host string")
+        .dropDuplicates()
+        .groupBy("host")
+        .count()
+        .where(F.col("count") == 2)
+        .select("host")
+    )
+    table, state = StoredTable(first.sparkSession, table_path), growing_state(first.sparkSession)
+    return run_into(hosts, table, None, every, state)

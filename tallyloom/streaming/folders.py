@@ -8,9 +8,12 @@ from tallyloom.sources.schemas import Schema, ddl
 # Bounds a batch, so that a backlog is worked off in steps that each survive a stop.
 FILES_PER_BATCH = 1000
 
+# By default Spark passes over files dated a week before the newest, as moved or restored files are.
+_ANY_AGE = "365000d"
+
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
 
 
 def watch_text(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

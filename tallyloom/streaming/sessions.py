@@ -1,54 +1,60 @@
 """Visitor sessions over a stream of web log lines, corrected as late lines arrive.
 
 Spark's session windows must either drop late lines or write every session again in each batch.
-Here a batch is cut into sessions by itself and merged with the stored days that it can affect.
+Here a batch is cut into sessions by itself and merged with the stored sessions that it can reach.
+Only the sessions that changed are written.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.clock import DAY, epoch_seconds
+from tallyloom.functions.clock import epoch_seconds
+from tallyloom.operators.ranges import within_reach
 from tallyloom.plans.requests import parse_requests
 from tallyloom.plans.sessions import GAP_SECONDS, merge_sessions, session_totals
 from tallyloom.sources.scratch import cached
-from tallyloom.sources.stored import Snapshot, StoredTable
+from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming.sink import run_into
 
+_KEYS = ["host", "session_start", "session_end"]
+
 
 def keep_sessions(
     lines: DataFrame, table_path: str, every: str | None = None, gap: int = GAP_SECONDS
 ) -> StreamingQuery:
-    """Keep a table of sessions, divided by the day on which they end. Open ones are included."""
-    table = StoredTable(lines.sparkSession, table_path, F.floor(epoch_seconds("session_end") / DAY))
+    """Keep a table of sessions. Those that are still open are included."""
+    index = {"_end": epoch_seconds("session_end"), "_start": epoch_seconds("session_start")}
+    table = StoredTable(lines.sparkSession, table_path, _KEYS, index=index)
 
     def store(requests: DataFrame, batch_number: int) -> None:
-        delivery = f"batch-{batch_number}"
-        if table.has_delivery(delivery):
-            return
         with cached(session_totals(requests, gap)) as fresh:
-            stored = table.snapshot(fresh)
-            days = _affected_days(stored, fresh, gap)
-            merged = merge_sessions(stored.read(days).unionByName(fresh), gap)
-            table.commit(stored, days, merged, delivery)
+            base = table.snapshot(fresh)
+            append = partial(table.append, delivery=batch_number, base=base)
+            if not base.folders:
+                return append(fresh)
+            with (
+                cached(table.read(base, partial(sessions_in_reach, fresh=fresh, gap=gap))) as old,
+                cached(merge_sessions(old.unionByName(fresh), gap)) as new,
+            ):
+                append(new.join(old, new.columns, "anti"), removed=old.join(new, _KEYS, "anti"))
 
     requests = parse_requests(lines).select("host", "time", "bytes")
     return run_into(requests, table, store, every)
 
 
-def _affected_days(stored: Snapshot, fresh: DataFrame, gap: int) -> set[int]:
-    """Find the stored days with a session that a fresh one might extend or join to another."""
+def sessions_in_reach(stored: DataFrame, fresh: DataFrame, gap: int) -> DataFrame:
+    """Find the stored sessions that a fresh one might extend or join to another."""
+
+    def overlaps(start: Column | int, end: Column | int) -> Column:
+        return (F.col("_end") >= start) & (F.col("_start") <= end)
+
+    earliest, latest = epoch_seconds("session_start") - gap, epoch_seconds("session_end") + gap
     reach = fresh.groupBy(F.col("host").alias("visitor")).agg(
-        (epoch_seconds(F.min("session_start")) - gap).alias("earliest"),
-        (epoch_seconds(F.max("session_end")) + gap).alias("latest"),
+        F.min(earliest).alias("earliest"), F.max(latest).alias("latest")
     )
-    earliest = reach.agg(F.min("earliest")).first()[0] if stored.folders else None
-    if earliest is None:
-        return set()
-    candidates = stored.read({day for day in stored.folders if day >= earliest // DAY})
-    in_reach = [
-        F.col("host") == F.col("visitor"),
-        epoch_seconds("session_end") >= F.col("earliest"),
-        epoch_seconds("session_start") <= F.col("latest"),
-    ]
-    return stored.table.partitions_of(candidates.join(reach, in_reach, "left_semi"))
+    same_host = [F.col("host") == F.col("visitor"), overlaps(F.col("earliest"), F.col("latest"))]
+    nearby = stored.where(within_reach(fresh, earliest, latest, overlaps))
+    return nearby.join(reach, same_host, "left_semi")

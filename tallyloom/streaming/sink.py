@@ -12,22 +12,31 @@ from tallyloom.sources.stored import StoredTable
 def run_into(
     stream: DataFrame,
     table: StoredTable,
-    store: Callable[[DataFrame, int], None],
+    store: Callable[[DataFrame, int], None] | None,
     every: str | None,
     state: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start calling ``store`` with each batch of new or changed rows and that batch's number.
 
+    Without ``store``, each batch is appended to the table once.
     ``every`` is an interval such as ``"1 minute"``. Without one the stream works off the files that
     are there and ends. After a stop the last batch may come again, so storing it twice must be
     harmless. The checkpoint lies inside the table, so the two can't get out of step.
     ``state`` holds settings that apply to this stream alone.
     """
+
+    def append(rows: DataFrame, batch_number: int) -> None:
+        base = table.snapshot(rows)
+        if base.has(batch_number):
+            # Spark saves a stream's state only as the batch's rows are computed.
+            rows.write.format("noop").mode("append").save()
+        table.append(rows, delivery=batch_number, base=base)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with temporary_settings(stream.sparkSession, state or {}):
         return (
             stream.writeStream.outputMode("update")
-            .foreachBatch(store)
+            .foreachBatch(store or append)
             .option("checkpointLocation", f"{table.path}/checkpoint")
             .trigger(**trigger)
             .start()

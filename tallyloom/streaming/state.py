@@ -11,10 +11,12 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SMALL_STATE_PARTITIONS = 2
 
-def small_state() -> dict[str, str]:
+
+def small_state(partitions: int = SMALL_STATE_PARTITIONS) -> dict[str, str]:
     """Suit a state of thousands of keys: few partitions, as each is saved in every batch."""
-    return {"spark.sql.shuffle.partitions": "2"}
+    return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
 def growing_state(spark: SparkSession) -> dict[str, str]:

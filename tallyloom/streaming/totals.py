@@ -1,6 +1,7 @@
 """Running totals. Spark's state store holds them, and each batch stores those that it changed.
 
 The aggregates are the batch plans themselves, so hot keys are combined before the shuffle.
+``partitions`` is the width of a stream's shuffles and state, and is fixed when it first starts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,49 +15,59 @@ from tallyloom.plans.broadcast import Lookups, enrich
 from tallyloom.plans.requests import parse_requests
 from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming.sink import run_into
-from tallyloom.streaming.state import growing_state, small_state
+from tallyloom.streaming.state import SMALL_STATE_PARTITIONS, growing_state, small_state
 
 
 def _keep_current(
     totals: DataFrame,
     keys: Sequence[str],
-    table: StoredTable,
+    table_path: str,
     every: str | None,
     state: Mapping[str, str],
 ) -> StreamingQuery:
-    return run_into(totals, table, lambda changed, _: table.upsert(changed, keys), every, state)
+    return run_into(totals, StoredTable(totals.sparkSession, table_path, keys), None, every, state)
 
 
 def keep_word_counts(lines: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
     """Keep the count of every word in a stream of text lines."""
-    table = StoredTable(lines.sparkSession, table_path)
     state = growing_state(lines.sparkSession)
-    return _keep_current(words.count_words(lines), ["word"], table, every, state)
+    return _keep_current(words.count_words(lines), ["word"], table_path, every, state)
 
 
 def keep_color_totals(
-    counted: DataFrame, table_path: str, every: str | None = None
+    counted: DataFrame,
+    table_path: str,
+    every: str | None = None,
+    partitions: int = SMALL_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep the totals per state and colour of a stream of tallies."""
-    table = StoredTable(counted.sparkSession, table_path)
     totals = tallies.color_totals(counted)
-    return _keep_current(totals, ["State", "Color"], table, every, small_state())
+    return _keep_current(totals, tallies.KEYS, table_path, every, small_state(partitions))
 
 
 def keep_commercial_ratios(
-    logs: DataFrame, lookups: Lookups, table_path: str, every: str | None = None
+    logs: DataFrame,
+    lookups: Lookups,
+    table_path: str,
+    every: str | None = None,
+    partitions: int = SMALL_STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Keep every channel's commercial share for a stream of log entries and fixed lookups."""
+    """Keep every channel's commercial share for a stream of log entries and fixed lookups.
+
+    Raise ``partitions`` if a lookup is too large to broadcast, as whole batches are then shuffled.
+    """
     keys = ["LogIdentifierID"]
-    table = StoredTable(logs.sparkSession, table_path)
     totals = airtime.commercial_totals(enrich(logs, lookups), keys, seconds="duration_seconds")
-    return _keep_current(airtime.with_commercial_ratio(totals), keys, table, every, small_state())
+    ratios = airtime.with_commercial_ratio(totals)
+    return _keep_current(ratios, keys, table_path, every, small_state(partitions))
 
 
 def keep_hourly_traffic(
-    lines: DataFrame, table_path: str, every: str | None = None
+    lines: DataFrame,
+    table_path: str,
+    every: str | None = None,
+    partitions: int = SMALL_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep hourly totals of a stream of web log lines. A late line updates its own hour."""
-    table = StoredTable(lines.sparkSession, table_path, F.year("hour_start"))
     totals = traffic.hourly_totals(parse_requests(lines))
-    return _keep_current(totals, ["hour_start"], table, every, small_state())
+    return _keep_current(totals, ["hour_start"], table_path, every, small_state(partitions))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tallyloom.sources.schemas import TABLES
@@ -65,3 +66,18 @@ def written_lines(folder: Path) -> list[str]:
     """Read the lines of the part files in an output folder, sorted, without using Spark."""
     parts = (part.read_bytes().decode() for part in Path(folder).glob("part-*"))
     return sorted(line for text in parts for line in text.split("\n")[:-1])
+
+
+def rows_written(table_path: Path | str, version: int) -> int:
+    """Count the rows that one update of a stored table wrote, without using Spark."""
+    files = Path(table_path).glob(f"data/{version:010}-*/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """Run a DataFrame, planned without adaptive execution, and count the rows read from files."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = (leaves.apply(index) for index in range(leaves.size()))
+    scans = (node for node in nodes if "parquet" in node.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -1,6 +1,8 @@
 """The stored table, and the delivery jobs that rely on it."""
 
+import shutil
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from tallyloom.jobs import deliveries
 from tallyloom.plans.broadcast import Lookups
 from tallyloom.sources import schemas
 from tallyloom.sources.stored import StoredTable
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_written
 from tests.warehouse import log, table
 
 SCHEMA = "day int, key string, n int"
@@ -17,48 +19,73 @@ SCHEMA = "day int, key string, n int"
 
 @pytest.fixture
 def stored(spark, tmp_path) -> StoredTable:
-    by_day = StoredTable(spark, str(tmp_path / "table"), F.col("day"))
-    by_day.upsert(table(spark, [(1, "a", 1), (1, None, 1), (-2, "a", 1)], SCHEMA), ["day", "key"])
-    return by_day
+    keyed = StoredTable(spark, str(tmp_path / "table"), ["day", "key"])
+    keyed.append(table(spark, [(1, "a", 1), (1, None, 1), (-2, "a", 1)], SCHEMA), delivery="first")
+    return keyed
 
 
-def test_an_update_rewrites_only_the_partitions_it_touches(spark, stored):
+def test_an_update_writes_only_its_own_rows(spark, stored):
     before = stored.read()
-    stored.upsert(table(spark, [(1, None, 5), (None, "b", 5)], SCHEMA), ["day", "key"])
-    assert_rows(stored.read(), [(1, "a", 1), (1, None, 5), (-2, "a", 1), (None, "b", 5)])
-
-    (kept,) = set(before.inputFiles()) & set(stored.read().inputFiles())
-    assert "=-2/" in kept
-    (superseded,) = stored.superseded_folders()
-    assert superseded.endswith("=1")
+    stored.append(table(spark, [(1, None, 5), (None, "b", 5)], SCHEMA))
+    expected = [(1, "a", 1), (1, None, 5), (-2, "a", 1), (None, "b", 5)]
+    assert_rows(StoredTable(spark, stored.path).read(), expected)
+    assert rows_written(stored.path, version=2) == 2
     assert_rows(before, [(1, "a", 1), (1, None, 1), (-2, "a", 1)])
 
 
-def test_a_partition_can_become_empty(spark, stored):
-    stored.commit(stored.snapshot(), {1, -2}, table(spark, [], SCHEMA))
+def test_scattered_corrections_cost_what_the_delivery_costs(spark, tmp_path):
+    def versions(ids, day):
+        empty = (F.lit(None).cast(kind).alias(name) for name, kind in schemas.BROADCAST_LOG.items())
+        received = F.lit(f"2023-07-0{day}").cast("timestamp_ntz")
+        rows = ids.select("id", *empty).withColumn("ReceivedAt", received)
+        return rows.withColumn("BroadcastLogID", F.col("id")).drop("id")
+
+    path = str(tmp_path / "table")
+    deliveries.merge_log_delivery(versions(spark.range(100_000), 1), path)
+    merged = deliveries.merge_log_delivery(versions(spark.range(7, 100_000, 1000), 2), path)
+    assert rows_written(path, version=2) == 100
+    assert_rows(merged.groupBy(F.day("ReceivedAt")).count(), [(1, 99_900), (2, 100)])
+
+
+def test_a_table_can_become_empty(spark, stored):
+    stored.append(table(spark, [], SCHEMA), removed=stored.read().drop("n"))
     assert stored.read().dtypes == [("day", "int"), ("key", "string"), ("n", "int")]
     assert_rows(stored.read(), [])
 
 
 def test_an_update_from_an_outdated_snapshot_is_refused(spark, stored):
     outdated = stored.snapshot()
-    stored.commit(outdated, {1}, table(spark, [], SCHEMA))
+    stored.append(table(spark, [(1, "a", 2)], SCHEMA), base=outdated)
     with pytest.raises(RuntimeError, match="another writer"):
-        stored.commit(outdated, {-2}, table(spark, [], SCHEMA))
-    assert_rows(stored.read(), [(-2, "a", 1)])
+        stored.append(table(spark, [(1, "a", 3)], SCHEMA), base=outdated)
+    assert_rows(stored.read(), [(1, "a", 2), (1, None, 1), (-2, "a", 1)])
+
+
+def test_small_updates_are_merged_without_rewriting_a_large_one(spark, stored, monkeypatch):
+    monkeypatch.setattr("tallyloom.sources.stored._FOLDERS_PER_MERGE", 3)
+    stored.append(table(spark, [(9, f"key {n}", n) for n in range(5000)], SCHEMA))
+    stored.append(table(spark, [], SCHEMA), removed=table(spark, [(-2, "a", 0)], SCHEMA))
+    for n in (2, 3):
+        stored.append(table(spark, [(1, None, n)], SCHEMA))
+    assert len(stored.snapshot().folders) == 3 and rows_written(stored.path, version=5) == 3
+    assert_rows(stored.read().where("day < 9"), [(1, "a", 1), (1, None, 3)])
 
 
-def test_appends_are_compacted(spark, stored, monkeypatch):
-    monkeypatch.setattr("tallyloom.sources.stored._FOLDERS_PER_PARTITION", 2)
-    for n, folders in [(2, 2), (3, 1)]:
-        stored.append_unseen(table(spark, [(1, None, 1), (1, None, n)] * 2, SCHEMA))
-        assert len(stored.snapshot().folders[1]) == folders
-    assert_rows(stored.read(), [(-2, "a", 1), (1, "a", 1), *((1, None, n) for n in (1, 2, 3))])
+def test_expiring_what_is_superseded_changes_nothing(spark, stored, monkeypatch):
+    monkeypatch.setattr("tallyloom.sources.stored._FOLDERS_PER_MERGE", 2)
+    stored.append(table(spark, [(1, "a", 2)], SCHEMA))
+    *folders, commit = stored.superseded_paths()
+    Path(commit).unlink()
+    for folder in folders:
+        shutil.rmtree(folder)
+    stored.append(table(spark, [(1, "a", 1)], SCHEMA), delivery="first")
+    assert len(folders) == 2 and stored.snapshot().version == 2
+    assert_rows(stored.read(), [(1, "a", 2), (1, None, 1), (-2, "a", 1)])
 
 
 def test_other_columns_are_refused(spark, stored):
     with pytest.raises(ValueError, match="has columns"):
-        stored.upsert(table(spark, [(1, "a")], "day int, key string"), ["day", "key"])
+        stored.append(table(spark, [(1, "a")], "day int, key string"))
 
 
 def test_a_missing_table_is_reported(spark, tmp_path):

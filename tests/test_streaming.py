@@ -1,18 +1,22 @@
 """Streams of made-up lines are stopped in mid-batch, and must resume without loss or repeats."""
 
+import os
+import time
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.plans.broadcast import Lookups
 from tallyloom.sources import schemas
 from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming import distinct, sessions, totals
-from tallyloom.streaming.folders import watch_csv, watch_text
-from tests.compare import assert_rows
-from tests.warehouse import WEBLOG_HEADER, request, table
+from tallyloom.streaming.folders import watch_csv, watch_parquet, watch_text
+from tests.compare import assert_rows, rows_scanned, rows_written
+from tests.warehouse import WEBLOG_HEADER, log, request, table
 
 LOG_HEADER = ",".join(schemas.BROADCAST_LOG)
 
@@ -146,3 +150,71 @@ def test_resent_log_rows_are_dropped_and_corrections_kept(spark, inbox, replay):
         after_publishing=True,
     )
     assert_rows(found.select("BroadcastLogID", "SequenceNO"), [(1, 1), (1, 2), (2, None), (3, 1)])
+
+
+@pytest.mark.parametrize("kind", ["text", "csv", "parquet"])
+def test_a_file_dated_a_month_back_still_counts(spark, inbox, tmp_path, kind):
+    watch, schema = {"csv": watch_csv, "parquet": watch_parquet}.get(kind), {"value": "string"}
+    lines = watch(spark, inbox.path, schema) if watch else watch_text(spark, inbox.path)
+    path = str(tmp_path / "table")
+    for word, days_back in (("fresh", 0), ("late", 30)):
+        file = inbox.folder / word
+        if kind == "parquet":
+            pq.write_table(pa.table({"value": [word]}), file)
+        else:
+            file.write_text(f"value\n{word}\n" if kind == "csv" else f"{word}\n")
+        os.utime(file, (time.time() - days_back * 86400,) * 2)
+        totals.keep_word_counts(lines, path).awaitTermination()
+    assert_rows(StoredTable(spark, path).read(), [("fresh", 1), ("late", 1)])
+
+
+@pytest.fixture
+def grow(spark, tmp_path, inbox, configure):
+    """Run a stream on many lines and then on a few, and give its table."""
+
+    def run(start, many, few) -> StoredTable:
+        path = str(tmp_path / "table")
+        for lines in (many, few):
+            inbox.receive(*lines)
+            start(path).awaitTermination()
+        configure({"spark.sql.adaptive.enabled": False})
+        return StoredTable(spark, path)
+
+    return run
+
+
+def test_a_small_batch_writes_only_the_counts_it_changes(spark, inbox, grow):
+    words = [str(n).translate(str.maketrans("0123456789", "abcdefghij")) for n in range(20_000)]
+    lines = watch_text(spark, inbox.path)
+    stored = grow(lambda path: totals.keep_word_counts(lines, path), words, ["bc new"])
+    assert rows_written(stored.path, version=2) == 2
+
+
+def test_a_small_batch_writes_only_its_new_common_hosts(spark, inbox, grow, monkeypatch):
+    monkeypatch.delattr(StoredTable, "_scan")
+    lines = watch_text(spark, inbox.path)
+    streams = lines.where("value LIKE '%1'"), lines.where("value LIKE '%2'")
+    many = [f"h{n}\t{side}" for n in range(10_000) for side in (1, 2)] + ["new\t1"]
+    few = ["h7\t2", "new\t2"]
+    stored = grow(lambda path: distinct.report_common_hosts(*streams, path), many, few)
+    assert [rows_written(stored.path, version) for version in (1, 2)] == [10_000, 1]
+
+
+def test_a_small_batch_of_log_rows_reads_and_writes_little(spark, inbox, grow):
+    logs = watch_csv(spark, inbox.path, schemas.BROADCAST_LOG)
+    many = [LOG_HEADER, *(f"{n},1,,,,,,,,,," for n in range(200_000))]
+    few = [LOG_HEADER, "5,1", "5,2", "199999,2"]
+    stored = grow(lambda path: distinct.ingest_log_once(logs, path), many, few)
+    assert rows_written(stored.path, version=2) == 2
+    arrived = log(spark, [{"BroadcastLogID": 5}, {"BroadcastLogID": 199_999}])
+    assert 0 < rows_scanned(distinct.same_entries(stored.read(), arrived)) < 20_000
+
+
+def test_a_small_batch_of_requests_reads_and_writes_little(spark, inbox, grow):
+    lines, many = watch_text(spark, inbox.path), [request(f"h{n}", n) for n in range(100_000)]
+    stored = grow(lambda path: sessions.keep_sessions(lines, path), many, [request("h9", 500)])
+    assert rows_written(stored.path, version=2) == 2
+    (extended,) = stored.read().where("host = 'h9'").collect()
+    fresh = table(spark, [extended], dict(stored.read().dtypes))
+    touched = sessions.sessions_in_reach(spark.read.parquet(f"{stored.path}/data/*"), fresh, 1800)
+    assert extended.requests == 2 and 0 < rows_scanned(touched) < 10_000
