@@ -12,6 +12,23 @@ from tallyloom.functions import ColumnOrName, as_column
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 _FIELD_AFTER_LONE_QUOTE = r'((?:\A[^"]*+")?+(?:[^",]++|"[^"]*+")*+),'
 
+# A field as the CSV parser reads it: perhaps a quoted stretch with escapes, and all up to a comma.
+CSV_FIELD = r'(?:"(?:[^"\\]++|\\.)*+"|(?!"))[^,]*+'
+
+# The CSV parser fails on a line that has more fields than this, and so at least as many bytes.
+_PARSER_COLUMNS = 20_480
+
+
+def parse_csv(line: ColumnOrName, schema: str, width: int, **options: str) -> Column:
+    """Parse a comma-separated line into ``width`` fields, however many more it has.
+
+    In a very long line the surplus fields are first replaced by one, so it still counts as wide.
+    """
+    line = as_column(line)
+    cut = F.regexp_replace(line, rf"(?s)\A((?:{CSV_FIELD},){{{width}}}).*", "$1surplus")
+    is_safe = F.octet_length(line) < _PARSER_COLUMNS - 1
+    return F.from_csv(F.when(is_safe, line).otherwise(cut), schema, options)
+
 
 def split_text(text: ColumnOrName, separator: str) -> Column:
     """Split at a literal separator, keeping empty tokens."""

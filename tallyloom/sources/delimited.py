@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import as_column
+from tallyloom.functions.fields import is_blank, parse_csv
 from tallyloom.functions.numbers import DECIMAL_NUMBER
 from tallyloom.sources.schemas import Schema, ddl
 
@@ -36,8 +37,12 @@ def read_typed(spark: SparkSession, path: str, schema: Schema, **options) -> Dat
     """Read delimited files in one pass, binding fields to a declared schema by position.
 
     Missing and unreadable fields become null and extra fields are dropped. The files are
-    comma-separated and headerless unless Spark's CSV ``options`` say otherwise.
+    comma-separated and headerless unless Spark's CSV ``options`` say otherwise. Without options a
+    line may have any number of extra fields; with them, ``maxColumns`` applies.
     """
+    if not options:
+        lines = spark.read.text(path).where(~is_blank("value"))
+        return lines.select(F.inline(F.array(parse_csv("value", ddl(schema), len(schema)))))
     return spark.read.schema(ddl(schema)).options(**options).csv(path)
 
 
@@ -70,7 +75,7 @@ def read_delimited(
     Columns named in ``known`` get the type given there, so that a result's schema doesn't depend
     on which values happen to occur: small ids stay 64-bit and the code ``070`` keeps its zero. If
     inference shows that a known number or date column holds something else, the read fails rather
-    than turn those values into nulls.
+    than turn those values into nulls. An unreadable time fails whatever job uses its column.
 
     Inference reads the files an extra time. ``inferSchema=False`` saves that pass: the known types
     are then taken on trust, and other columns stay text.
@@ -81,7 +86,22 @@ def read_delimited(
     schema = {name: wanted.get(name.lower(), kind) for name, kind in inferred.items()}
     if str(options["inferSchema"]).lower() == "true":
         _require_fit(read_typed(spark, path, inferred, **options), schema, path)
-    return read_typed(spark, path, schema, **options)
+    times = [name for name, kind in schema.items() if kind == "timestamp_ntz"]
+    rows = read_typed(spark, path, schema | dict.fromkeys(times, "string"), **options)
+    return rows.withColumns({name: _checked_time(name, path, options) for name in times})
+
+
+def _checked_time(name: str, path: str, options: Mapping[str, object]) -> Column:
+    """Read a text column as a date and time, by the option ``timestampNTZFormat`` or as ISO 8601."""
+    text = as_column(name)
+    pattern = {key.lower(): value for key, value in options.items()}.get("timestampntzformat")
+    if pattern:
+        settings = {"timestampNTZFormat": pattern, "sep": "\x1f"}
+        time = F.from_csv(text, "time timestamp_ntz", settings)["time"]
+    else:
+        time = text.try_cast("timestamp_ntz")
+    complaint = F.concat(F.lit(f"{path}: {name} should be a date and time but holds "), text)
+    return F.when(text.isNotNull(), F.coalesce(time, F.raise_error(complaint)))
 
 
 def _require_fit(as_inferred: DataFrame, schema: Schema, path: str) -> None:

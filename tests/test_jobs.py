@@ -9,10 +9,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyloom import cli
+from tallyloom.jobs.airports import read_by_country
+from tallyloom.plans import airports
 from tallyloom.jobs.files import export_table
 from tallyloom.plans.broadcast import with_seconds
 from tests.compare import assert_rows, written_lines
-from tests.warehouse import WEBLOG_HEADER, request, table
+from tests.warehouse import WEBLOG_HEADER, lines, request, table
 
 AIRPORTS = [
     '1,"North, Field","Alder","Freedonia","A","B",1.5,2.5,30,"E","Zone"',
@@ -138,12 +140,28 @@ def test_a_rerun_leaves_no_folder_of_a_vanished_country(run, save, out, configur
     assert [folder.name for folder in out.glob("Country=*")] == ["Country=Sylvania"]
 
 
-def test_country_folders_have_portable_names(run, save, out):
+def test_country_folders_have_portable_names(spark, run, save, out):
     countries = ["São Tomé", "a/b", "é" * 300, "é" * 301, ""]
     run("airports-split", save("a.text", [f'1,"A","B","{name}"' for name in countries]), out)
     folders = list(out.glob("Country=*"))
     assert len(folders) == len(countries)
     assert all(folder.name.isascii() and len(written_lines(folder)) == 1 for folder in folders)
+    read_back = read_by_country(spark, str(out))
+    assert sorted(row.Country or "" for row in read_back.collect()) == sorted(countries)
+
+
+def test_airport_jobs_survive_a_line_of_100_000_fields(spark, run, save, out):
+    # A made-up line that has lost its end and runs on.
+    wide = '7,"A, B","C","Freedonia",,,1,2,3,,' + ',"x"' * 100_000
+    path = save("a.text", [wide])
+    run("airports-json", path, out, "--country", "Freedonia")
+    assert written_lines(out) == ['{"Name":"A, B","City":"C"}']
+    assert "|Freedonia|1|1|3.0|" in run("airports-split", path, out)
+    numbered = lines(spark, [wide, wide.replace('"Freedonia"', "Freedonia")])
+    screened = airports.screen_records(numbered).select("Id", "malformed", "accepted")
+    assert screened.collect() == [(7, True, True)] * 2
+    mismatches = airports.extract_mismatches(numbered, "Freedonia")
+    assert mismatches.drop("value").collect() == [(1, "typed")]
 
 
 def test_word_counts_of_the_matching_files(run, save, out):

@@ -1,5 +1,5 @@
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -117,3 +117,30 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
+def test_typed_reading_binds_fields_by_position(spark, tmp_path):
+    # Made-up lines, most of them broken on purpose.
+    text = ['1,"a, b",1.5', "2,short", "", "x,bad,y", "3,wide,2" + ",extra" * 100_000, '4,"cut']
+    (tmp_path / "a.csv").write_text("\n".join(text))
+    found = delimited.read_typed(spark, str(tmp_path), {"n": "int", "s": "string", "x": "double"})
+    expected = [(1, "a, b", 1.5), (2, "short", None), (None, "bad", None), (3, "wide", 2.0)]
+    assert_rows(found, [*expected, (4, "cut", None)])
+
+
+@pytest.mark.parametrize("bad", ["06:00:00.0000000", "01/07/2023 06:00"])
+def test_an_unreadable_time_fails_with_its_column(spark, tmp_path, bad):
+    known = {"ReceivedAt": "timestamp_ntz"}
+    (tmp_path / "a.csv").write_text("n,ReceivedAt\n1,2023-07-01T06:00:00.000\n2,\n")
+    found = delimited.read_delimited(spark, str(tmp_path), known=known)
+    assert_rows(found, [(1, datetime(2023, 7, 1, 6)), (2, None)])
+    (tmp_path / "b.csv").write_text(f"n,ReceivedAt\n3,{bad}\n")
+    with pytest.raises(Exception, match="ReceivedAt should be a date and time"):
+        delimited.read_delimited(spark, str(tmp_path), known=known).collect()
+
+
+def test_times_follow_a_given_pattern(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("at\n01/07/2023 06:00\n")
+    options = {"known": {"at": "timestamp_ntz"}, "timestampNTZFormat": "dd/MM/yyyy HH:mm"}
+    found = delimited.read_delimited(spark, str(tmp_path), **options)
+    assert_rows(found, [(datetime(2023, 7, 1, 6),)])
