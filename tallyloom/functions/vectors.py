@@ -1,5 +1,6 @@
 """Arithmetic on vectors held as arrays of numbers."""
 
+import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +18,14 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     return _total(F.zip_with(left, right, lambda a, b: a * b))
 
 
-def distance(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Give the Euclidean distance between two vectors."""
-    return F.sqrt(_total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))
+def sparse_distance(indices: ColumnOrName, values: ColumnOrName, point: np.ndarray) -> Column:
+    """Give the Euclidean distance from a sparse vector to a fixed point, by its own entries alone."""
+    facing = F.transform(indices, lambda index: F.get(F.lit(point), index))
+    within = _total(F.zip_with(values, facing, lambda a, b: (a - b) * (a - b)))
+    beyond = F.greatest(float(point @ point) - dot(facing, facing), F.lit(0.0))
+    # The subtraction would leave a rounding error where nothing is left over.
+    has_more = F.size(F.array_remove(facing, 0.0)) < int(np.count_nonzero(point))
+    return F.sqrt(within + F.when(has_more, beyond).otherwise(0.0))
 
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:

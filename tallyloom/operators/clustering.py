@@ -2,7 +2,7 @@
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,20 @@ _MAX_STEPS = 100
 _TOLERANCE = 1e-12
 
 
-def k_means(points: DataFrame, features: str, k: int, *, seed: int, starts: int = 4) -> DataFrame:
+def k_means(
+    points: DataFrame, slots: str, values: str, k: int, *, seed: int, starts: int = 4
+) -> DataFrame:
     """Add each point's ``cluster``, from 0, and its Euclidean ``distance`` to the cluster's mean.
 
-    ``features`` is an array of doubles. The points are read many times, so pass them stored. The
-    best of several ``starts`` of MLlib gives the centres. Should it leave a cluster empty, that one
-    is handed the worst-placed point, so ``k`` different points always give ``k`` clusters.
+    Points are sparse: ascending integer ``slots`` and their ``values``. They are read many times,
+    so pass them stored. The best of several ``starts`` of MLlib gives the centres. Should it leave
+    a cluster empty, that one is handed the worst-placed point, so ``k`` different points always
+    give ``k`` clusters.
     """
-    vector = array_to_vector(F.col(features))
-    if points.isEmpty():
+    size = points.agg(F.max(F.array_max(slots)) + 1).first()[0]
+    if size is None:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    vector = vectors.sparse_vector(size, F.col(slots), F.col(values))
     training = points.select(vector.alias("features"))
     models = [
         KMeans(k=k, seed=seed + start, maxIter=_MAX_STEPS, tol=0.0).fit(training)
@@ -31,29 +35,29 @@ def k_means(points: DataFrame, features: str, k: int, *, seed: int, starts: int
     centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
 
     for _ in range(_MAX_STEPS):
-        assigned = _assign(points, features, centres)
+        assigned = _assign(points, slots, values, centres)
         clusters = (
             assigned.groupBy("cluster")
             .agg(
                 Summarizer.mean(vector).alias("mean"),
-                F.max(F.struct("distance", features)).alias("outlier"),
+                F.max(F.struct("distance", slots, values)).alias("outlier"),
             )
             .collect()
         )
         means = [row.mean.toArray() for row in sorted(clusters, key=lambda row: row.cluster)]
-        distance, outlier = max(row.outlier for row in clusters)
+        distance, *outlier = max(row.outlier for row in clusters)
         if len(means) < k and distance > _TOLERANCE:
-            means.append(np.array(outlier))
+            means.append(SparseVector(size, *outlier).toArray())
         elif len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=_TOLERANCE):
             break
         centres = means
     return assigned
 
 
-def _assign(points: DataFrame, features: str, centres: list[np.ndarray]) -> DataFrame:
+def _assign(points: DataFrame, slots: str, values: str, centres: list[np.ndarray]) -> DataFrame:
     options = (
         F.struct(
-            vectors.distance(features, F.lit(centre)).alias("distance"),
+            vectors.sparse_distance(slots, values, centre).alias("distance"),
             F.lit(cluster).alias("cluster"),
         )
         for cluster, centre in enumerate(centres)

@@ -1,38 +1,53 @@
-"""Exact nearest neighbours by cosine similarity.
+"""Nearest neighbours by cosine similarity, at a fixed cost per vector.
 
-Vectors are grouped into cells around pivots, and big cells into tiles of an even size. A vector
-first searches its own tile. What it finds there tells it how close a better neighbour would have
-to be, and it then visits only the cells whose border is closer than that. A visit is a matrix
-product that gives back ``k`` rows per visitor. The less clustered the vectors are, the more tiles
-each has to visit.
+Vectors are hashed into buckets several times over, by the sides of random planes on which they lie.
+Large buckets are split, and only the vectors within a bucket are scored against each other. Scores
+are exact; a true neighbour is missed only if every one of the hashings separates the two.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.vectors import dot
+from tallyloom.operators.joins import join_back
 from tallyloom.operators.ranking import largest_first, top_k_per_group
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
-_SMALLEST_TILE, _LARGEST_TILE = 1 << 11, 1 << 17
 
-# Every task gets the pivots, so their number is bounded. Beyond it, cells hold more tiles.
-_MAX_PIVOTS = 4096
-_CELLS_PER_PRODUCT = 1 << 22
-_TOLERANCE = 1e-9
-
-
-def nearest_by_cosine(vectors: DataFrame, k: int, *, tile_size: int | None = None) -> DataFrame:
+def nearest_by_cosine(vectors: DataFrame, k: int, **search) -> DataFrame:
     """Give each ``id`` its ``k`` closest others, as ``position``, ``neighbour`` and ``similarity``.
 
     The input has a unique ``id`` and a numeric array ``vector``. Zero vectors have no direction
-    and take no part. Which of several equally close neighbours is listed last is left open.
+    and take no part. ``search`` goes to :func:`bucket_neighbours`.
+    """
+    found = (
+        bucket_neighbours(vectors, k, **search)
+        .select("id", F.inline(F.arrays_zip("neighbour", "similarity")))
+        .groupBy("id", "neighbour")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    return top_k_per_group(found, ["id"], largest_first("similarity", "neighbour"), k)
+
+
+def bucket_neighbours(
+    vectors: DataFrame,
+    k: int,
+    *,
+    hashings: int = 8,
+    bucket_size: int = 512,
+    task_size: int = 1 << 16,
+    seed: int = 42,
+) -> DataFrame:
+    """List each ``id``'s ``k`` best in each of its buckets, and how many it was ``scored`` against.
+
+    Fixed planes divide the vectors into cells of about ``task_size``, and a crowded cell is dealt
+    over several tasks. A task halves its vectors, along the line between two of them, until no
+    bucket has more than ``bucket_size``.
     """
     points = materialize(
         vectors.select("id", F.col("vector").cast("array<double>"))
@@ -40,112 +55,45 @@ def nearest_by_cosine(vectors: DataFrame, k: int, *, tile_size: int | None = Non
         .where(F.col("length") > 0)
         .select("id", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
     )
-    count = points.count()
-    if tile_size is None:
-        # As many tiles as lanes of visitors keep all tasks busy with the fewest copies of a vector.
-        even_split = count // math.isqrt(shuffle_partitions(vectors.sparkSession))
-        tile_size = min(max(even_split, _SMALLEST_TILE), _LARGEST_TILE)
-    pivot_count = min(_MAX_PIVOTS, math.ceil(2 * count / tile_size))
-    chosen = points.orderBy(F.xxhash64("id")).limit(pivot_count).collect()
-    pivots = np.array([row.vector for row in chosen])
-    points, tile_cells = _assign_tiles(points, pivots, tile_size)
-
-    nearby = materialize(_search(points, points, k, lanes=1))
-    worst_kept = nearby.groupBy("id").agg(
-        F.when(F.count("*") == k, F.min("similarity")).alias("worst")
-    )
-    tiles_to_visit = _tiles_in_reach(pivots, tile_cells, F.coalesce("worst", F.lit(-1.0)))
-    visitors = points.join(worst_kept, "id", "left").select(
-        "id", "vector", F.explode(tiles_to_visit).alias("tile")
-    )
-    candidates = nearby.unionByName(_search(points, visitors, k, lanes=count // tile_size + 1))
-    return top_k_per_group(candidates, ["id"], largest_first("similarity", "neighbour"), k)
-
-
-def _assign_tiles(
-    points: DataFrame, pivots: np.ndarray, tile_size: int
-) -> tuple[DataFrame, np.ndarray]:
-    """Add each point's ``tile``, and give the cell that each tile belongs to."""
-
-    @F.pandas_udf("int")
-    def nearest_pivot(vector: pd.Series) -> pd.Series:
-        return pd.Series(np.argmax(np.stack(vector) @ pivots.T, axis=1))
-
-    placed = materialize(points.withColumn("cell", nearest_pivot("vector")))
-    tiles = np.zeros(len(pivots), dtype=np.int32)
-    for cell, size in placed.groupBy("cell").count().collect():
-        tiles[cell] = math.ceil(size / tile_size)
-    first_tile = F.get(F.lit(np.cumsum(tiles, dtype=np.int32) - tiles), "cell")
-    tile = first_tile + F.pmod(F.hash("id"), F.get(F.lit(tiles), "cell"))
-    tile_cells = np.repeat(np.arange(len(pivots)), tiles)
-    return placed.select("id", "vector", tile.alias("tile")), tile_cells
-
-
-def _tiles_in_reach(pivots: np.ndarray, tile_cells: np.ndarray, worst: Column) -> Column:
-    """List the other tiles that could hold a point more similar than ``worst``."""
-
-    @F.pandas_udf("array<int>")
-    def in_reach(vector: pd.Series, tile: pd.Series, similarity: pd.Series) -> pd.Series:
-        def for_point(point: np.ndarray, own_tile: int, to_beat: float) -> np.ndarray:
-            if to_beat >= 1 - _TOLERANCE:
-                return np.empty(0, dtype=np.int32)
-            # Another cell lies beyond the plane halfway between its pivot and the point's own.
-            normals = pivots[tile_cells[own_tile]] - pivots
-            radius = math.sqrt(2 - 2 * to_beat)
-            is_near = normals @ point <= radius * np.linalg.norm(normals, axis=1) + _TOLERANCE
-            wanted = is_near[tile_cells]
-            wanted[own_tile] = False
-            return np.flatnonzero(wanted).astype(np.int32)
-
-        return pd.Series(list(map(for_point, vector, tile, similarity)), dtype=object)
-
-    return in_reach("vector", "tile", worst)
-
-
-def _search(points: DataFrame, queries: DataFrame, k: int, lanes: int) -> DataFrame:
-    """Find each query's ``k`` closest points in its tile, holding one tile in memory at a time.
-
-    A tile's queries are divided among ``lanes`` tasks, each of which gets a copy of the tile.
-    """
-
-    def closest(asked: pd.DataFrame, ids: np.ndarray, matrix: np.ndarray) -> pd.DataFrame:
-        similarity = np.stack(asked["vector"]) @ matrix.T
-        itself = pd.Index(ids).get_indexer(asked["id"])
-        similarity[itself >= 0, itself[itself >= 0]] = -np.inf
-        width = min(k, len(ids))
-        best = np.argpartition(similarity, -width, axis=1)[:, -width:]
-        found = pd.DataFrame(
-            {
-                "id": np.repeat(asked["id"].to_numpy(), width),
-                "neighbour": ids[best].ravel(),
-                "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-            }
-        )
-        return found[np.isfinite(found["similarity"])]
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, ids, matrix = None, None, None
-        for batch in batches:
-            for (tile, is_query), rows in batch.groupby(["tile", "is_query"]):
-                if is_query:
-                    step = _CELLS_PER_PRODUCT // len(ids) + 1
-                    for start in range(0, len(rows), step):
-                        yield closest(rows.iloc[start : start + step], ids, matrix)
-                elif tile == current:
-                    ids = np.concatenate([ids, rows["id"].to_numpy()])
-                    matrix = np.concatenate([matrix, np.stack(rows["vector"])])
-                else:
-                    current, ids, matrix = tile, rows["id"].to_numpy(), np.stack(rows["vector"])
-
-    id_type = dict(points.dtypes)["id"]
-    copies = points.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    divided = queries.withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(lanes)))
-    return (
-        copies.withColumn("is_query", F.lit(False))
-        .unionByName(divided.withColumn("is_query", F.lit(True)))
-        .withColumn("tile", F.col("tile").cast("bigint") * lanes + F.col("lane"))
-        .drop("lane")
-        .repartition(shuffle_partitions(points.sparkSession), "tile")
-        .sortWithinPartitions("tile", "is_query", "id")
-        .mapInPandas(scan, f"id {id_type}, neighbour {id_type}, similarity double")
-    )
+    count, size = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    shape = hashings, (count // task_size).bit_length(), size or 0
+    cells = [
+        F.xxhash64(F.lit(seed), *(dot("vector", F.lit(plane)) > 0 for plane in planes))
+        for planes in np.random.default_rng(seed).normal(size=shape)
+    ]
+    hashed = points.select("*", F.posexplode(F.array(*cells)).alias("hashing", "cell"))
+    task = ["hashing", "cell"]
+    if count >= task_size:
+        lanes = hashed.groupBy(*task).agg(F.ceil(F.count("*") / (4 * task_size)).alias("lanes"))
+        hashed = join_back(hashed, lanes, task)
+        hashed = hashed.withColumn("lane", F.pmod(F.xxhash64("id", "hashing"), "lanes"))
+        task.append("lane")
+
+    def buckets(matrix: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> Iterator:
+        if len(rows) <= bucket_size:
+            yield rows
+            return
+        first, second = matrix[random.choice(rows, 2, replace=False)]
+        for half in np.array_split(rows[np.argsort(matrix[rows] @ (first - second))], 2):
+            yield from buckets(matrix, half, random)
+
+    def search(members: pa.Table) -> pa.Table:
+        members = members.sort_by("id").combine_chunks()
+        ids, parts = members["id"].chunk(0), []
+        matrix = members["vector"].chunk(0).flatten().to_numpy().reshape(len(ids), -1)
+        random = np.random.default_rng([seed, members["hashing"][0].as_py()])
+        for rows in buckets(matrix, np.arange(len(ids)), random):
+            scores, width = matrix[rows] @ matrix[rows].T, min(k, len(rows) - 1)
+            np.fill_diagonal(scores, -np.inf)
+            best = np.argpartition(-scores, width, axis=1)[:, :width]
+            bounds = np.arange(len(rows) + 1, dtype=np.int32) * width
+            listed = ids.take(rows[best].ravel()), np.take_along_axis(scores, best, 1).ravel()
+            columns = [pa.ListArray.from_arrays(bounds, values) for values in listed]
+            columns += [ids.take(rows), np.full(len(rows), len(rows) - 1)]
+            parts.append(pa.table(columns, ["neighbour", "similarity", "id", "scored"]))
+        return pa.concat_tables(parts).combine_chunks()
+
+    kind = dict(points.dtypes)["id"]
+    schema = f"neighbour array<{kind}>, similarity array<double>, id {kind}, scored bigint"
+    spread = hashed.repartition(shuffle_partitions(vectors.sparkSession), *task)
+    return spread.groupBy(*task).applyInArrow(search, schema).repartition("id")

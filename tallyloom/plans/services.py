@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.clustering import k_means
+from tallyloom.operators.joins import join_back
 from tallyloom.operators.overlap import shared_item_counts
-from tallyloom.operators.ranking import largest_first, top_k_per_group
+from tallyloom.operators.ranking import largest_first, number_rows, top_k_per_group
 from tallyloom.sources.scratch import materialize, scratch_table
 
-# Cluster centres have a number per category and go to every task, so the categories are bounded.
-MAX_CATEGORIES = 5000
-
 
 def similar_by_titles(logs: DataFrame, k: int = 3) -> DataFrame:
     """List for each service the ``k`` others whose set of titles is most alike, by Jaccard index.
@@ -42,25 +40,24 @@ def similar_by_titles(logs: DataFrame, k: int = 3) -> DataFrame:
 
 
 def category_profiles(logs: DataFrame, categories: DataFrame) -> DataFrame:
-    """Give each service its ``entries`` with a known category and their shares as a ``profile``."""
-    listed = categories.select("CategoryID").dropna().distinct().take(MAX_CATEGORIES + 1)
-    if len(listed) > MAX_CATEGORIES:
-        raise ValueError(f"services can be profiled over at most {MAX_CATEGORIES} categories")
-    ids = sorted(row.CategoryID for row in listed)
-    shares = F.transform(
-        F.lit(ids).cast("array<bigint>"),
-        lambda category: F.coalesce(F.col("counts")[category], F.lit(0)) / F.col("entries"),
-    )
-    return (
-        logs.where(F.col("LogServiceID").isNotNull() & F.col("CategoryID").isin(ids))
+    """Give each service its ``entries`` with a known category, and their ``shares`` as a profile.
+
+    Profiles are sparse: ``slots`` lists the categories that a service airs, numbered from 0.
+    """
+    counts = materialize(
+        logs.where(F.col("LogServiceID").isNotNull())
         .groupBy("LogServiceID", "CategoryID")
         .count()
+        .join(categories, "CategoryID", "left_semi")
+    )
+    aired = number_rows(counts.select("CategoryID").distinct(), [F.asc("CategoryID")])
+    cell = F.struct((F.col("position") - 1).cast("int").alias("slot"), "count")
+    shares = F.transform("cells.count", lambda count: count / F.col("entries")).alias("shares")
+    return (
+        join_back(counts, aired, ["CategoryID"])
         .groupBy("LogServiceID")
-        .agg(
-            F.sum("count").alias("entries"),
-            F.map_from_entries(F.collect_list(F.struct("CategoryID", "count"))).alias("counts"),
-        )
-        .select("LogServiceID", "entries", shares.alias("profile"))
+        .agg(F.sum("count").alias("entries"), F.sort_array(F.collect_list(cell)).alias("cells"))
+        .select("LogServiceID", "entries", F.col("cells.slot").alias("slots"), shares)
     )
 
 
@@ -69,4 +66,4 @@ def cluster_by_subjects(
 ) -> DataFrame:
     """Sort the services into ``k`` kinds by the mix of subject categories that they air."""
     profiles = category_profiles(logs, categories).sortWithinPartitions("LogServiceID")
-    return k_means(materialize(profiles), "profile", k, seed=seed).drop("profile")
+    return k_means(materialize(profiles), "slots", "shares", k, seed=seed).drop("slots", "shares")

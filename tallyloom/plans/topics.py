@@ -1,151 +1,141 @@
-"""The subjects of a book collection, learned by latent Dirichlet allocation (LDA).
+"""The subjects of a book collection, by probabilistic latent semantic analysis (Hofmann, 1999).
 
-Asked for exactly the wanted number of topics, LDA often lumps two subjects together and splits a
-third. So it learns several times as many drafts, which are then condensed.
+Every word and book takes part, and their weights stay in DataFrames: each step joins the counts
+with one side and sums them up for the other. From a random start the method often lumps two
+subjects together and splits a third. So the books are first mapped by correspondence analysis, in
+which words that all books use alike weigh nothing. Mixes of subjects fill a simplex on that map,
+and its corners are the first guess at the topics.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.vectors import dot, sparse_vector
-from tallyloom.operators.joins import as_lookup
-from tallyloom.operators.ranking import largest_first, top_k
+from tallyloom.functions.vectors import dot
+from tallyloom.operators.joins import join_back
+from tallyloom.operators.ranking import largest_first, top_k_per_group
 from tallyloom.plans.words import count_words_by_book
-from tallyloom.sources.scratch import materialize, scratch_table
+from tallyloom.sources.scratch import scratch_table
 from tallyloom.sources.tables import empty_table
 
-# The model has a weight per topic and word and goes to every task, so its vocabulary is bounded.
-MAX_VOCABULARY = 50_000
-
 _RESULT = {"file_name": "string", "topic": "int", "share": "double", "leading_words": "string"}
+_MAPPING_STEPS, _SPARE_AXES = 4, 6
 
-_DRAFTS_PER_TOPIC = 4
-_CONDENSING_STEPS = 60
-_BOOKS_PER_STEP = 200_000
-_FEWEST_WORDS_PER_TOPIC = 15
+# Words and books are drawn towards the centre of the map as if they had this many more average
+# uses, or the rarest and shortest would look the most distinctive.
+_WORD_PRIOR, _BOOK_PRIOR = 5, 100
 
-# A word tells subjects apart if several books use it, and its rate varies between books by at
-# least this squared coefficient of variation, and does so by this many standard errors.
-_MIN_BOOKS = 3
-_MIN_VARIATION = 0.25
-_MIN_EVIDENCE = 3.0
+# No share starts at zero, since it could never grow.
+_FAINT_SHARE = 0.005
 
 
 def book_subjects(
-    lines: DataFrame, topics: int = 8, *, leading: int = 10, steps: int = 15, seed: int = 42
+    lines: DataFrame, topics: int = 8, *, leading: int = 10, steps: int = 2, seed: int = 42
 ) -> DataFrame:
     """Give each book's ``share`` of each ``topic``, with that topic's ``leading_words``.
 
-    A book's shares add up to 1. A book with words but none that tell anything gets even shares.
+    Every book that has a word gets shares, and they add up to 1. A topic's leading words are those
+    that add most to its divergence from the collection as a whole.
     """
     counts = scratch_table(count_words_by_book(lines))
-    lengths = materialize(counts.groupBy("file_name").agg(F.sum("count").alias("length")))
-    vocabulary = _telling_words(counts, lengths, topics)
-    if not vocabulary:
+    if counts.isEmpty():
         return empty_table(lines.sparkSession, _RESULT)
-
-    books = materialize(_book_vectors(counts, vocabulary))
-    model = LDA(
-        k=topics * _DRAFTS_PER_TOPIC,
-        maxIter=steps,
-        seed=seed,
-        subsamplingRate=min(1.0, _BOOKS_PER_STEP / books.count()),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(books)
-    word_shares, draft_shares = _condense(model.topicsMatrix().toArray(), topics)
-
-    mixes = (
-        model.transform(books)
-        .withColumn("drafts", vector_to_array(F.col("topicDistribution")))
-        .select("file_name", F.array(*(dot("drafts", F.lit(s)) for s in draft_shares)).alias("mix"))
-    )
-    mix = F.coalesce("mix", F.array_repeat(F.lit(1 / topics), topics))
-    descriptions = F.lit(_describe(word_shares, vocabulary, leading))
-    return (
-        lengths.join(mixes, "file_name", "left")
-        .select("file_name", F.posexplode(mix).alias("topic", "share"))
-        .withColumn("leading_words", F.get(descriptions, "topic"))
-    )
-
-
-def _telling_words(counts: DataFrame, lengths: DataFrame, topics: int) -> list[str]:
-    """Choose the words that are spread over the books more unevenly than chance explains.
-
-    This needs no list of stop words, so it works in any language. The test is Pearson's
-    chi-squared with its exact variance, which keeps rare words from looking uneven by luck.
+    mixes, words = fit_topics(counts, topics, steps=steps, seed=seed)
+
+    chances = words.select("word", "overall", F.posexplode("chances").alias("topic", "chance"))
+    relevance = F.col("chance") * F.log(F.col("chance") / F.col("overall"))
+    order = largest_first("relevance", "word")
+    best = top_k_per_group(chances.withColumn("relevance", relevance), ["topic"], order, leading)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    described = best.groupBy("topic").agg(F.array_join(in_order, " ").alias("leading_words"))
+    shares = mixes.select("file_name", F.posexplode("mix").alias("topic", "share"))
+    # There is one description per topic.
+    return shares.join(F.broadcast(described), "topic").select(*_RESULT)
+
+
+def fit_topics(
+    counts: DataFrame, topics: int, *, steps: int = 2, seed: int = 42
+) -> tuple[DataFrame, DataFrame]:
+    """Give each ``file_name`` its ``mix`` of topics, and each ``word`` its ``chances`` in them.
+
+    ``counts`` has at least one row, and is read many times, so pass it stored. A word also gets its
+    ``overall`` chance. Each of the ``steps`` shares out every count among the topics twice, first
+    to improve the words and then the books.
     """
-    books, total, inverses = lengths.agg(
-        F.count("*"), F.sum("length"), F.sum(1 / F.col("length"))
-    ).first()
-    if not books:
-        return []
-    uses = F.sum("count")
-    chi_squared = F.sum(F.pow("count", 2) / F.col("length")) * total / uses - uses
-    variance = 2 * (books - 1) + (total * inverses - books * (books + 2) + 2) / uses
-    excess = chi_squared - (books - 1) - _MIN_VARIATION * uses
-    is_shared = F.count("*") >= min(_MIN_BOOKS, books // topics)
-    evidence = F.when(is_shared, F.round(excess / F.sqrt(F.greatest(variance, F.lit(1.0))), 6))
-    sized = counts.join(as_lookup(lengths), "file_name")
-    scored = sized.groupBy("word").agg(evidence.alias("evidence"))
-    is_needed = F.col("position") <= topics * _FEWEST_WORDS_PER_TOPIC
-    best = top_k(scored, largest_first("evidence", "word"), MAX_VOCABULARY)
-    chosen = best.where((F.col("evidence") >= _MIN_EVIDENCE) | is_needed)
-    return sorted(row.word for row in chosen.collect())
-
-
-def _book_vectors(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Turn each book into its counts of the vocabulary, whose size bounds even the longest."""
-    size = len(vocabulary)
-    slots = counts.sparkSession.createDataFrame(pa.table({"word": vocabulary, "slot": range(size)}))
-    features = sparse_vector(size, F.col("cells.slot"), F.col("cells.count"))
-    return (
-        counts.join(F.broadcast(slots), "word")
-        .groupBy("file_name")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("cells"))
-        .sortWithinPartitions("file_name")
-        .select("file_name", features.alias("features"))
-    )
-
-
-def _condense(drafts: np.ndarray, topics: int) -> tuple[np.ndarray, np.ndarray]:
-    """Factorise words-by-drafts weights into words by topics and topics by drafts.
-
-    The topics start as the drafts that are furthest from being a blend of others (the successive
-    projection algorithm), and are refined by the multiplicative updates of Lee and Seung.
+    mixes = _first_mixes(_map_books(counts, topics - 1, seed), topics)
+    each, words = range(topics), None
+
+    def shared_out(rows: DataFrame, key: str) -> DataFrame:
+        fits = [F.get("mix", topic) * F.get("chances", topic) for topic in each]
+        scaled = rows.withColumn("scale", F.col("count") / sum(fits))
+        uses = _sums(fit * F.col("scale") for fit in fits).alias("uses")
+        return scaled.groupBy(key).agg(uses, F.sum("count").alias("count"))
+
+    for _ in range(max(steps, 1)):
+        mixed = counts.join(mixes, "file_name")
+        alike = mixed.withColumn("chances", F.lit([1.0] * topics))
+        uses = scratch_table(shared_out(mixed.join(words, "word") if words else alike, "word"))
+        totals = uses.agg(_sums(F.get("uses", topic) for topic in each)).first()[0]
+        chances = F.array(*(F.get("uses", topic) / totals[topic] for topic in each))
+        overall = F.col("count") / sum(totals)
+        words = uses.select("word", chances.alias("chances"), overall.alias("overall"))
+        mix = F.transform("uses", lambda used: used / F.col("count")).alias("mix")
+        books = shared_out(mixed.join(words, "word"), "file_name")
+        mixes = scratch_table(books.select("file_name", mix))
+    return mixes, words
+
+
+def _sums(terms: Iterable[Column]) -> Column:
+    return F.array(*map(F.sum, terms))
+
+
+def _times(matrix: np.ndarray, vector: Column | str) -> Column:
+    return F.array(*(dot(vector, F.lit(row)) for row in matrix)).cast("array<double>")
+
+
+def _map_books(counts: DataFrame, axes: int, seed: int) -> DataFrame:
+    """Give each book a ``place`` on the main axes along which vocabularies differ.
+
+    In turn each word moves to the mean of its books, and each book to the mean of its words. Only
+    the small matrix of moments that sets the axes straight again leaves the executors.
     """
-    in_draft = drafts / drafts.sum(axis=0)
-    scaled = in_draft / np.sqrt(drafts.sum(axis=1, keepdims=True))
-    axes = np.linalg.svd(scaled * np.sqrt(drafts.sum(axis=0)), full_matrices=False)[0]
-    residual = axes[:, :topics].T @ scaled
-    purest = []
+    each = range(axes + _SPARE_AXES)
+    draws = (F.xxhash64(F.lit(f"{seed}:{axis}"), "file_name") / 2.0**63 for axis in each)
+    placed = counts.withColumn("place", F.array(*draws))
+
+    def means(rows: DataFrame, key: str, prior: int) -> DataFrame:
+        pulls = (F.sum(F.col("count") * F.get("place", axis)) for axis in each)
+        place = F.array(*(pull / (F.sum("count") + prior) for pull in pulls))
+        return rows.groupBy(key).agg(place.alias("place"), F.sum("count").alias("weight"))
+
+    for _ in range(_MAPPING_STEPS):
+        words = means(placed, "word", _WORD_PRIOR).drop("weight")
+        books = scratch_table(means(join_back(counts, words, ["word"]), "file_name", _BOOK_PRIOR))
+        point = F.array_append("place", F.lit(1.0))
+        cells = books.select("*", F.posexplode(point).alias("row", "first"))
+        cells = cells.select("*", F.posexplode(point).alias("column", "second"))
+        moment = F.sum(F.col("weight") * F.col("first") * F.col("second"))
+        listed = sorted(cells.groupBy("row", "column").agg(moment).collect())
+        moments = np.reshape([row[2] for row in listed], (len(each) + 1, -1)) / listed[-1][2]
+
+        centre = moments[-1, :-1]
+        directions, spreads, _ = np.linalg.svd(moments[:-1, :-1] - np.outer(centre, centre))
+        straighten = directions.T / np.sqrt(spreads[:, None] + 1e-12)
+        straighten = np.column_stack((straighten, -straighten @ centre))
+        books = books.select("file_name", _times(straighten, point).alias("place"))
+        placed = counts.join(books, "file_name")
+    return scratch_table(books.withColumn("place", F.slice("place", 1, axes)))
+
+
+def _first_mixes(books: DataFrame, topics: int) -> DataFrame:
+    """Write each place as a mix of corners, which are found by successive projection."""
+    point, rest, corners = F.array_append("place", F.lit(1.0)), np.eye(topics), []
     for _ in range(topics):
-        purest.append(np.argmax(np.linalg.norm(residual, axis=0)))
-        direction = residual[:, purest[-1:]]
-        residual = residual - direction @ np.linalg.pinv(direction) @ residual
-
-    word_shares = in_draft[:, purest]
-    draft_shares = np.full((topics, drafts.shape[1]), 1 / topics)
-    for _ in range(_CONDENSING_STEPS):
-        misfit = drafts / (word_shares @ draft_shares)
-        word_shares, draft_shares = (
-            _as_shares(word_shares * (misfit @ draft_shares.T)),
-            _as_shares(draft_shares * (word_shares.T @ misfit)),
-        )
-    return word_shares, draft_shares
-
-
-def _as_shares(weights: np.ndarray) -> np.ndarray:
-    positive = np.maximum(weights, np.finfo(np.float32).tiny)
-    return positive / positive.sum(axis=0)
-
-
-def _describe(word_shares: np.ndarray, vocabulary: list[str], leading: int) -> list[str]:
-    """List per topic the words that add most to its divergence from the average topic."""
-    relevance = word_shares * np.log(word_shares / word_shares.mean(axis=1, keepdims=True))
-    best = np.argsort(-relevance, axis=0, kind="stable")[:leading]
-    return [" ".join(vocabulary[slot] for slot in slots) for slots in best.T]
+        distance = dot(point, _times(rest, point))
+        corners.append(books.agg(F.max(F.struct(distance, point))).first()[0][1])
+        rest = np.eye(topics) - np.linalg.pinv(corners, 1e-6) @ corners
+    parts = _times(np.linalg.pinv(corners, 1e-6).T, point)
+    mix = F.transform(parts, lambda part: F.greatest(part, F.lit(_FAINT_SHARE)))
+    return books.select("file_name", mix.alias("mix"))

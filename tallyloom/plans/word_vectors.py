@@ -40,17 +40,16 @@ def nearby_pairs(lines: DataFrame, window: int) -> DataFrame:
 
 
 def learn_vectors(
-    lines: DataFrame, *, window: int = 5, min_count: int = 5, size: int = 24, seed: int = 42
+    lines: DataFrame, *, window: int = 5, size: int = 24, seed: int = 42
 ) -> DataFrame:
-    """Give a ``vector`` to each ``word`` that occurs often enough to have a usage of its own.
+    """Give a ``vector`` to every ``word`` that ever stands near another, however rare it is.
 
     The vectors factorise the matrix of how much more often than chance two words meet, by
     alternating least squares. Unlike MLlib's Word2Vec, that never gathers or broadcasts the
     vocabulary.
     """
-    frequent = count_words(lines).where(F.col("count") >= min_count)
-    ids = number_rows(frequent, largest_first("count", "word")).select("word", "position")
-    ids = scratch_table(ids)
+    ids = number_rows(count_words(lines), largest_first("count", "word"))
+    ids = scratch_table(ids.select("word", "position"))
     both_ways = F.stack(F.lit(2), "id_a", "id_b", "id_b", "id_a").alias("id", "context")
     pairs = scratch_table(
         nearby_pairs(lines, window)

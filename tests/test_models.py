@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from tallyloom.plans import commercial_models, services, topics, word_vectors
+from tallyloom.plans.words import count_words_by_book
 from tallyloom.sources.schemas import CATEGORIES, CLASSES, LINES
+from tallyloom.sources.scratch import scratch_table
 from tests.compare import assert_rows
 from tests.warehouse import lines, log, table
 
@@ -111,13 +113,37 @@ def test_topics_recover_the_subjects(library):
         (leading[topic],) = {word[:-1] for word in words.split()}
     assert sorted(leading.values()) == sorted(SUBJECTS)
     assert all(sum(mix.values()) == pytest.approx(1) for mix in mixes.values())
-    assert list(mixes.pop("vague.txt").values()) == pytest.approx([1 / 3] * 3)
+    # Its one word belongs to no subject, so its shares are learned to be about even.
+    assert list(mixes.pop("vague.txt").values()) == pytest.approx([1 / 3] * 3, abs=0.1)
     assert len(mixes) == 24
     for book, mix in mixes.items():
         main_topic = max(mix, key=mix.get)
         assert book.startswith(leading[main_topic]) and mix[main_topic] > 0.8
 
 
+def test_every_word_and_book_reaches_the_topic_fit(spark, library):
+    books = library.union(lines(spark, ["solitary"], "tiny.txt"))
+    counts = scratch_table(count_words_by_book(books))
+    mixes, chances = topics.fit_topics(counts, topics=3)
+    for fitted, weights, key in ((mixes, "mix", "file_name"), (chances, "chances", "word")):
+        weighted = fitted.where(f"array_min({weights}) > 0").select(key)
+        assert_rows(weighted, counts.select(key).distinct().collect())
+    assert np.sum([row.chances for row in chances.collect()], axis=0) == pytest.approx([1] * 3)
+
+
+@pytest.mark.parametrize("wanted", [1, 8])
+def test_a_single_book_gets_a_whole_mix(spark, wanted):
+    shares = [row.share for row in topics.book_subjects(lines(spark, ["a b a"]), wanted).collect()]
+    assert len(shares) == wanted and sum(shares) == pytest.approx(1)
+
+
+def test_services_can_be_profiled_over_any_number_of_categories(spark):
+    categories = table(spark, [(number, None, None) for number in range(20_000)], CATEGORIES)
+    entries = [{"LogServiceID": number % 3, "CategoryID": number} for number in range(6000)]
+    found = services.cluster_by_subjects(log(spark, entries), categories, k=3)
+    assert_rows(found.drop("LogServiceID"), [(2000, cluster, 0.0) for cluster in range(3)])
+
+
 def test_similar_words_share_a_subject(library):
     found = word_vectors.similar_words(library, k=3).collect()
     assert set(Counter(row.word for row in found).values()) == {3}

@@ -99,10 +99,12 @@ def test_every_book_with_words_gets_a_whole_mix(spark, awkward_dir):
     assert all(min(mix) >= 0 and sum(mix) == pytest.approx(1) for mix in mixes.values())
 
 
-def test_every_frequent_word_gets_its_closest_others_in_order(spark, awkward_dir):
+def test_every_word_with_a_neighbour_gets_its_closest_others_in_order(spark, awkward_dir):
     closest = defaultdict(list)
     for row in sorted(words.similar_words(spark, awkward_dir).collect()):
         closest[row.word].append(row.similarity)
-    frequent = f"SELECT word FROM {WORDS} GROUP BY word HAVING count(*) >= 5"
-    assert set(zip(closest)) == set(exact(awkward_dir, frequent))
+    in_company = f"""
+        SELECT word FROM {WORDS} QUALIFY count(DISTINCT word) OVER (PARTITION BY line_id) > 1
+    """
+    assert set(zip(closest)) == set(exact(awkward_dir, in_company))
     assert all(len(row) == 5 and row == sorted(row, reverse=True) for row in closest.values())

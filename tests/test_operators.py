@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import columns, profiling, ranking, sampling, sequences, sets
 from tallyloom.operators.joins import join_back
-from tallyloom.operators.neighbours import nearest_by_cosine
+from tallyloom.operators.neighbours import bucket_neighbours, nearest_by_cosine
 from tallyloom.operators.overlap import shared_item_counts
 from tests.compare import assert_rows
 from tests.warehouse import table
@@ -120,28 +120,39 @@ def test_shared_items_are_counted_exactly(spark, configure, sets_per_block):
     assert_rows(found, [pair for pair in pairs if pair[2]])
 
 
-def test_nearest_neighbours_equal_a_full_comparison(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 37})
-    draw = np.random.default_rng(4)
-    # A third of the vectors are one and the same, which makes one cell far bigger than a tile.
-    vectors = np.vstack([draw.normal(size=(200, 4)), np.ones((100, 4))])
-    rows = [*enumerate(vectors.tolist()), (999, [0.0] * 4)]
-    df = table(spark, rows, "id int, vector array<double>")
-    found = nearest_by_cosine(df, 3, tile_size=20).collect()
+def clustered_vectors(spark, count: int):
+    numbers = np.random.default_rng(count)
+    centres = numbers.normal(size=(count // 40, 16))
+    vectors = numbers.choice(centres, count) + 0.4 * numbers.normal(size=(count, 16))
+    vectors[: count // 3] = vectors[0]
+    rows = [*enumerate(vectors.tolist()), (-1, [0.0] * 16)]
+    return vectors, table(spark, rows, "id int, vector array<double>")
+
+
+@pytest.mark.parametrize("task_size", [10_000, 200])
+def test_nearest_neighbours_are_nearly_all_those_of_brute_force(spark, task_size):
+    vectors, df = clustered_vectors(spark, 3000)
+    found = nearest_by_cosine(df, 3, bucket_size=50, task_size=task_size).collect()
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T
     np.fill_diagonal(cosines, -np.inf)
-    best = -np.sort(-cosines)
+    third_best = np.sort(cosines)[:, -3]
     assert len({(row.id, row.neighbour) for row in found}) == len(found) == 3 * len(vectors)
-    for row in found:
-        assert row.similarity == pytest.approx(cosines[row.id, row.neighbour])
-        assert row.similarity == pytest.approx(best[row.id, row.position - 1])
+    assert all(abs(row.similarity - cosines[row.id, row.neighbour]) < 1e-9 for row in found)
+    assert np.mean([r.similarity >= third_best[r.id] - 1e-9 for r in found if r.id >= 1000]) > 0.95
+
+
+@pytest.mark.parametrize("count", [1000, 8000])
+def test_pairs_scored_per_vector_do_not_grow_with_the_vectors(spark, count):
+    buckets = bucket_neighbours(clustered_vectors(spark, count)[1], 3, hashings=4, bucket_size=50)
+    scored = [row[1] for row in buckets.groupBy("id").sum("scored").collect()]
+    assert len(scored) == count and 0 < min(scored) <= max(scored) < 4 * 50
 
 
 def test_nearest_neighbours_of_fewer_vectors_than_asked_for(spark):
     df = table(spark, [("a", [2.0, 0.0]), ("b", [-1.0, 0.0])], "id string, vector array<double>")
-    assert_rows(nearest_by_cosine(df, 3, tile_size=1), [("a", 1, "b", -1.0), ("b", 1, "a", -1.0)])
+    assert_rows(nearest_by_cosine(df, 3), [("a", 1, "b", -1.0), ("b", 1, "a", -1.0)])
 
 
 def test_repeatable_sample_ignores_partitioning_and_has_the_right_size(spark):
