@@ -66,6 +66,12 @@ def describe_columns(df: DataFrame) -> DataFrame:
     return df.select(*prepared).select(_row_per_column(figures))
 
 
+def with_data_types(profile: DataFrame, df: DataFrame) -> DataFrame:
+    """Add to a profile the ``data_type`` that each ``column_name`` has in ``df``."""
+    types = F.create_map(*(F.lit(text) for column in df.dtypes for text in column))
+    return profile.withColumn("data_type", types[F.col("column_name")])
+
+
 def _as_text(value: Column, kind: T.DataType) -> Column:
     text = value.cast("string")
     if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
@@ -120,23 +126,27 @@ def exact_percentiles(
 def approximate_percentiles(
     df: DataFrame, columns: Sequence[str], percents: Sequence[int] = (10, 90)
 ) -> DataFrame:
-    """Give each integer column's exact count and extremes, and percentiles from a sketch.
+    """Give each numeric column's exact count and extremes, and percentiles from a sketch.
 
-    A percentile is a value of the column whose rank is off by less than 0.1% of the count.
+    A percentile is a value of the column whose rank is off by less than 0.1% of the count. The
+    figures are integers if all the columns are, and otherwise doubles.
     """
+    types = [field.dataType for field in df.select(*map(as_column, columns)).schema]
+    kind = "bigint" if all(isinstance(found, T.IntegralType) for found in types) else "double"
+    quantile = f"kll_sketch_get_quantile_{kind}"
     measures, figures = {}, {}
     for index, name in enumerate(columns):
-        value = as_column(name).cast("bigint")
+        value = as_column(name).cast(kind)
         measures |= {
             f"count_{index}": sketches.counted(value),
             f"min_{index}": sketches.Mergeable(F.min(value), F.min),
             f"max_{index}": sketches.Mergeable(F.max(value), F.max),
-            f"sketch_{index}": sketches.quantile_sketch(value),
+            f"sketch_{index}": sketches.quantile_sketch(value, kind),
         }
         count = F.col(f"count_{index}")
         percentiles = {
             f"p{percent}": F.when(
-                count > 0, F.kll_sketch_get_quantile_bigint(f"sketch_{index}", F.lit(percent / 100))
+                count > 0, F.call_function(quantile, f"sketch_{index}", F.lit(percent / 100))
             )
             for percent in percents
         }

@@ -40,11 +40,12 @@ def distinct_sketch(value: ColumnOrName) -> Mergeable:
     return Mergeable(F.hll_sketch_agg(hashed, _REGISTER_BITS), F.hll_union_agg)
 
 
-def quantile_sketch(value: ColumnOrName) -> Mergeable:
-    """Sketch the distribution of an integer column, for ``kll_sketch_get_quantile_bigint``."""
+def quantile_sketch(value: ColumnOrName, kind: str = "bigint") -> Mergeable:
+    """Sketch a distribution of bigint or double values, for ``kll_sketch_get_quantile_<kind>``."""
+    size = F.lit(_QUANTILE_SKETCH_SIZE)
     return Mergeable(
-        F.kll_sketch_agg_bigint(as_column(value).cast("bigint"), _QUANTILE_SKETCH_SIZE),
-        lambda sketch: F.kll_merge_agg_bigint(sketch, _QUANTILE_SKETCH_SIZE),
+        F.call_function(f"kll_sketch_agg_{kind}", as_column(value).cast(kind), size),
+        lambda sketch: F.call_function(f"kll_merge_agg_{kind}", sketch, size),
     )
 
 

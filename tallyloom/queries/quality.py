@@ -22,8 +22,9 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count, mean, deviation, minimum and maximum of each column of the log."""
-    return profiling.describe_columns(_logs(spark, data_dir).select(*PROFILED_COLUMNS))
+    """Give the count, mean, deviation, minimum, maximum and type of each column of the log."""
+    logs = _logs(spark, data_dir).select(*PROFILED_COLUMNS)
+    return profiling.with_data_types(profiling.describe_columns(logs), logs)
 
 
 def _profile_sql(name: str) -> str:
@@ -41,7 +42,12 @@ def _profile_sql(name: str) -> str:
     """
 
 
-LOG_PROFILE_SQL = " UNION ALL ".join(map(_profile_sql, PROFILED_COLUMNS))
+COLUMN_FIGURES_SQL = " UNION ALL ".join(map(_profile_sql, PROFILED_COLUMNS))
+
+LOG_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT *, '{BROADCAST_LOG[name]}' AS data_type FROM ({_profile_sql(name)})"
+    for name in PROFILED_COLUMNS
+)
 
 
 def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

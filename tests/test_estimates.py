@@ -146,3 +146,9 @@ def test_bootstrap_error_agrees_with_the_formula_and_repeats(spark):
     assert tuple(single) == (2, 1.0, 0.0)
     again = commercial_models.ratio_uncertainty(logs.repartition(3), classes)
     assert sorted(again.collect()) == found
+
+
+def test_percentiles_keep_fractions(spark):
+    df = spark.range(1, 101).selectExpr("id / 128 AS ratio")
+    found = profiling.approximate_percentiles(df, ["ratio"], [25, 50])
+    assert_rows(found, [("ratio", 100, 1 / 128, 25 / 128, 50 / 128, 100 / 128)])
