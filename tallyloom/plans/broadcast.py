@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tallyloom.functions import ColumnOrName
 from tallyloom.functions.clock import duration_parts, duration_seconds
 from tallyloom.operators.columns import drop_columns, lowercase_columns
-from tallyloom.operators.joins import Dimension, as_lookup, join_star
+from tallyloom.operators.joins import Dimension, as_lookup, join_star, measured_together
 from tallyloom.operators.ranking import largest_first, top_k
 
 # The programme class codes that count as commercials.
@@ -94,7 +94,7 @@ def attach_channels(logs: DataFrame, channels: DataFrame) -> DataFrame:
 
 def attach_lookups(logs: DataFrame, lookups: Lookups) -> DataFrame:
     """Give every entry of a primary channel its channel name, category and class."""
-    return join_star(logs, [dimension.measured() for dimension in lookups.dimensions()])
+    return join_star(logs, measured_together(lookups.dimensions()))
 
 
 def enrich(logs: DataFrame, lookups: Lookups) -> DataFrame:

@@ -21,21 +21,25 @@ _TOTALS = ("requests", "total_bytes")
 def visits(requests: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """Give each session its times, entry and exit address, requests and distinct addresses.
 
-    The requests are read twice: a light pass finds each slot's session, and the second counts the
-    addresses. That costs less than shuffling the addresses through the first.
+    The requests are read once, and reduced to a row per slot and address before any shuffle.
     """
-    slotted = requests.withColumn("slot", floor_to("time", gap))
+    slotted = (
+        requests.groupBy("host", floor_to("time", gap).alias("slot"), "url")
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("uses"))
+        # Always true, but it makes both readers need the same columns, so they share one shuffle.
+        .where((F.col("uses") > 0) & (F.col("first") <= F.col("last")))
+    )
     slots = slotted.groupBy("host", "slot").agg(
-        F.min("time").alias("start"), F.max("time").alias("end")
+        F.min("first").alias("start"), F.max("last").alias("end")
     )
     session_of_slot = label_runs(slots, ["host"], gap).select("host", "slot", "run_start")
     return (
         join_back(slotted, session_of_slot, ["host", "slot"])
         .groupBy("host", "run_start", "url")
         .agg(
-            F.min("time").alias("first"),
-            F.max("time").alias("last"),
-            F.count("*").alias("requests"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("uses").alias("requests"),
         )
         .groupBy("host", clock_reading("run_start").alias("session_start"))
         .agg(

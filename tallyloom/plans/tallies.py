@@ -22,8 +22,14 @@ def ranked_totals(
 ) -> DataFrame:
     """Rank all totals, largest first, with the number of groups on every row."""
     totals = color_totals(tallies, keys, value).drop("tallies")
-    ranked = number_rows(totals, largest_first("total", *keys))
-    return ranked.withColumnRenamed("row_count", "group_count")
+    order = largest_first("total", *keys)
+    if not set(keys) <= set(KEYS):
+        return number_rows(totals, order).withColumnRenamed("row_count", "group_count")
+    # States and colours don't grow with the tallies, so one task can rank their combinations.
+    ranked = Window.orderBy(*order)
+    everything = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position, groups = F.row_number().over(ranked).cast("bigint"), F.count("*").over(everything)
+    return totals.withColumns({"position": position, "group_count": groups})
 
 
 def top_colors(tallies: DataFrame, state: str, k: int = 10) -> DataFrame:

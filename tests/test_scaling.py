@@ -70,6 +70,12 @@ def test_text_is_tokenised_once_and_in_the_jvm(plan_of, name):
     assert plan.count("regexp_extract_all") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["host_sessions", "landing_pages"])
+def test_sessions_scan_each_web_log_once(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("weblog_july.parquet") == plan.count("weblog_august.parquet") == 1
+
+
 def test_common_hosts_take_one_shuffle_and_no_join(plan_of):
     plan = plan_of("common_hosts")
     assert plan.count("Exchange") == 1 and "Join" not in plan
