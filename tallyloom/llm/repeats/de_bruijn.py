@@ -22,6 +22,9 @@ from tallyloom.llm.common.batches import Texts, flat
 from tallyloom.llm.repeats.blocks import Anchors, Blocks, bundled, senders
 from tallyloom.sources.scratch import scratch_table
 
+# The nodes around an anchor that brings more edges than this are spread out by their own hashes.
+ROUTE_EDGES = 1 << 16
+
 _EDGES = "bucket bigint, block bigint, edge array<bigint>, position array<int>, role array<tinyint>"
 _VISITS = (
     "block bigint, position int, length int, source_block bigint, source int, "
@@ -40,19 +43,21 @@ def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return arrays.slice_hashes(texts.data, words.starts, words.ends - words.starts), words.bounds
 
 
-def edge_hashes(words: np.ndarray, k: int, node_bits: int) -> np.ndarray:
+def edge_hashes(node_hashes: np.ndarray, node_bits: int) -> np.ndarray:
     """Name each window by the hash of its first node, followed by that of its second."""
-    nodes = arrays.sliding_hashes(words, k - 1) >> (64 - node_bits)
+    nodes = node_hashes >> (64 - node_bits)
     return (nodes[:-1] << 32 | nodes[1:]).view(np.int64)
 
 
-def repeated_paths(blocks: Blocks, k: int, node_bits: int = 32) -> DataFrame:
+def repeated_paths(
+    blocks: Blocks, k: int, node_bits: int = 32, route_edges: int = ROUTE_EDGES
+) -> DataFrame:
     """Find where each block first runs along each stretch of a repeated path.
 
     From ``position`` in ``block``, ``length`` edges have the hashes of those from ``source`` in
     ``source_block``, on the path that begins there at ``path``. Positions count words.
     """
-    anchors = Anchors(word_hashes, k - 1, max(1, k // 3))
+    anchors = Anchors(word_hashes, k - 1, max(1, k // 3), route_edges)
     send_edges = partial(_edges, anchors, blocks.buckets, node_bits)
     edges = blocks.visit(anchors.shared(blocks), send_edges, _EDGES)
     visits = scratch_table(edges.groupBy("bucket").applyInArrow(_compact_bucket, _VISITS))
@@ -105,13 +110,15 @@ def _edges(
     shared = anchors.shared_runs(words, bounds, replies)
     bucket_at = np.full(len(words) + 1, -1)
     nodes = arrays.ranges(shared.starts, shared.lengths)
-    bucket_at[nodes] = np.repeat(shared.routes % buckets, shared.lengths)
+    node_hashes = arrays.sliding_hashes(words, anchors.window)
+    lane = node_hashes[nodes].view(np.int64) % np.repeat(shared.lanes, shared.lengths)
+    bucket_at[nodes] = (np.repeat(shared.routes % buckets, shared.lengths) + lane) % buckets
     own = nodes[bucket_at[nodes + 1] >= 0]
     guests = own[bucket_at[own] != bucket_at[own + 1]]
 
     position = np.concatenate((own, guests))
     is_guest = np.arange(len(position)) >= len(own)
-    edge = edge_hashes(words, anchors.window + 1, node_bits)[position]
+    edge = edge_hashes(node_hashes, node_bits)[position]
     bucket = bucket_at[position + is_guest]
     order = np.argsort(edge + is_guest)
     starts, counts = arrays.runs(edge[order], bucket[order], is_guest[order])

@@ -18,7 +18,7 @@ from tallyloom.llm.common import arrays
 from tallyloom.llm.common.batches import Texts, Words
 from tallyloom.llm.common.groups import with_summary
 from tallyloom.llm.repeats.blocks import BLOCK_BYTES, spans_by_text, store_blocks
-from tallyloom.llm.repeats.de_bruijn import edge_hashes, repeated_paths
+from tallyloom.llm.repeats.de_bruijn import ROUTE_EDGES, edge_hashes, repeated_paths
 from tallyloom.sources.scratch import scratch_table
 
 _PATH = ["source_block", "path"]
@@ -34,7 +34,12 @@ _RESULT = (
 
 
 def remove_repeated_words(
-    docs: DataFrame, length: int = 35, *, block_bytes: int = BLOCK_BYTES, node_bits: int = 32
+    docs: DataFrame,
+    length: int = 35,
+    *,
+    block_bytes: int = BLOCK_BYTES,
+    route_edges: int = ROUTE_EDGES,
+    node_bits: int = 32,
 ) -> DataFrame:
     """Remove each word covered by ``length`` consecutive words that also start anywhere else.
 
@@ -44,12 +49,12 @@ def remove_repeated_words(
     the input rather than on what is left.
 
     A null or empty text has no words. Ids play no part and may be null, so repeated rows remove
-    each other. Neither ``block_bytes`` nor the width of the graph's hashes affects the result.
+    each other. Neither the sizes nor the width of the graph's hashes affect the result.
     """
     if length < 3:
         raise ValueError("length must be at least 3")
     blocks = store_blocks(docs, block_bytes)
-    paths = repeated_paths(blocks, length, node_bits)
+    paths = repeated_paths(blocks, length, node_bits, route_edges)
     runs = scratch_table(blocks.visit(paths, partial(_runs, length, node_bits), _RUNS), "zstd")
     unsound = scratch_table(_unsound_paths(runs))
 
@@ -99,7 +104,7 @@ def _runs(k: int, node_bits: int, block: int, docs: pa.RecordBatch, visits: pa.T
     texts = Texts.of(docs["text"])
     words = texts.words()
     hashes = arrays.slice_hashes(texts.data, words.starts, words.ends - words.starts)
-    edges = edge_hashes(hashes, k, node_bits)
+    edges = edge_hashes(arrays.sliding_hashes(hashes, k - 1), node_bits)
     columns = ("position", "length", "source_block", "source", "path")
     position, length, source_block, source, path = (visits[name].to_numpy() for name in columns)
 

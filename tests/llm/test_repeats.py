@@ -81,10 +81,10 @@ def test_repeated_words_of_odd_rows_match_their_sql(spark, odd_dir, odd_docs):
     assert rows_of(queries.repeated_words(spark, odd_dir)) == expected
 
 
-@pytest.mark.parametrize("node_bits", [32, 6])
-def test_repeated_words_match_brute_force_even_if_hashes_collide(spark, node_bits):
+@pytest.mark.parametrize("strain", [{}, {"node_bits": 6}, {"route_edges": 40}])
+def test_repeated_words_match_brute_force_despite_collisions_and_hot_anchors(spark, strain):
     rows = tangled_rows()
-    found = remove_repeated_words(documents(spark, rows), 9, block_bytes=2000, node_bits=node_bits)
+    found = remove_repeated_words(documents(spark, rows), 9, block_bytes=2000, **strain)
     assert outcomes(found) == Counter(plain_word_removal(rows, 9))
 
 
