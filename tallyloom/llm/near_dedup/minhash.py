@@ -23,6 +23,7 @@ from tallyloom.llm.common.documents import document_id, document_text, keep_rows
 from tallyloom.llm.common.groups import with_summary
 from tallyloom.llm.near_dedup.forests import link_groups
 from tallyloom.llm.near_dedup.stars import component_roots
+from tallyloom.operators.joins import as_lookup
 from tallyloom.sources.scratch import scratch_table
 
 _SKETCHES = (
@@ -109,7 +110,8 @@ def _confirmed_links(
     load = F.least(rows / method.block_rows, F.lit(_LARGEST_LOAD)).cast("decimal(12, 9)")
     members = scratch_table(clusters.join(distinct, "id").select("group", "id", load.alias("load")))
     texts = docs.select(document_id().alias("id"), document_text().cast("binary").alias("text"))
-    return link_groups(members, texts, lambda rows: _similar(method, rows))
+    needed = texts.join(as_lookup(members.select("id")), "id", "left_semi").distinct()
+    return link_groups(members, needed, lambda rows: _similar(method, rows))
 
 
 def _shingle_sets(method: MinHash, texts: Texts) -> Iterator[np.ndarray]:
