@@ -102,7 +102,7 @@ def _fragments(anchors: Anchors, block: int, docs: pa.RecordBatch, replies: pa.T
     starts, lanes = shared.starts[run] + done, shared.lanes[run].astype(np.uint64)
     sizes = np.minimum(np.repeat(windows, parts) - done, longest[run]) + anchors.window - 1
     lane = arrays.hash_rows(np.full(len(run), block), starts) % lanes
-    content = Texts(texts.data[arrays.ranges(starts, sizes)], arrays.bounds_of(sizes))
+    data, spans = texts.data.tobytes(), zip(starts.tolist(), (starts + sizes).tolist())
     return pa.table(
         {
             "shard": arrays.hash_rows(shared.routes[run], lanes, lane).view(np.int64),
@@ -110,7 +110,7 @@ def _fragments(anchors: Anchors, block: int, docs: pa.RecordBatch, replies: pa.T
             "block": np.full(len(run), block),
             "start": starts,
             "age": docs["doc_id"].fill_null(np.iinfo(np.int64).max).take(doc[run]),
-            "content": content.to_arrow(),
+            "content": pa.array([data[start:end] for start, end in spans], pa.binary()),
         }
     )
 
