@@ -5,6 +5,7 @@ the longest sequence leading, then all second tokens, and so on. So each step wo
 and sequences of any lengths need no padding.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,11 +16,11 @@ _SEQUENCES_PER_PRODUCT = 512
 
 
 class Packing(NamedTuple):
-    """The token at each packed place, and for each step its slice and that of the step before."""
+    """The token at each packed place, the number of sequences, and the edges of the steps."""
 
     order: np.ndarray
     sequences: int
-    steps: list[tuple[slice, slice]]
+    edges: np.ndarray
 
     @classmethod
     def of(cls, bounds: np.ndarray) -> "Packing":
@@ -28,12 +29,15 @@ class Packing(NamedTuple):
         widths = np.cumsum(np.bincount(sizes)[:0:-1])[::-1]
         starts = bounds[np.argsort(-sizes, kind="stable")]
         order = starts[arrays.ranges(0, widths)] + np.repeat(np.arange(len(widths)), widths)
-        edges, steps = arrays.bounds_of(widths).tolist(), []
-        for before, start, end in zip(edges, edges[1:], edges[2:]):
+        return cls(order, len(sizes), arrays.bounds_of(widths))
+
+    def steps(self, reverse: bool = False) -> Iterator[tuple[slice, slice]]:
+        """Give slices of tokens, each with the slice of the tokens that follow them."""
+        for step in range(len(self.edges) - 2)[:: -1 if reverse else 1]:
+            before, start, end = self.edges[step : step + 3].tolist()
             for low in range(0, end - start, _SEQUENCES_PER_PRODUCT):
                 high = min(low + _SEQUENCES_PER_PRODUCT, end - start)
-                steps.append((slice(before + low, before + high), slice(start + low, start + high)))
-        return cls(order, len(sizes), steps)
+                yield slice(before + low, before + high), slice(start + low, start + high)
 
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray, packing: Packing) -> np.ndarray:
@@ -43,12 +47,12 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, packing: Packing) -> np
     """
     scores[:, : packing.sequences] += transitions[0, :, None]
     moves, is_last = transitions[:, :, None], np.ones(scores.shape[1], dtype=bool)
-    for before, now in packing.steps:
+    for before, now in packing.steps():
         scores[:, now] += (scores[:, None, before] + moves).max(axis=0)
         is_last[before] = False
     labels = np.empty(scores.shape[1], dtype=np.intp)
     labels[is_last] = scores[:, is_last].argmax(axis=0)
-    for before, now in reversed(packing.steps):
+    for before, now in packing.steps(reverse=True):
         labels[before] = (scores[:, before] + transitions.take(labels[now], axis=1)).argmax(axis=0)
     return labels
 
@@ -60,10 +64,10 @@ def marginals(
     fits, moves = np.exp(scores - scores.max(axis=0)), np.exp(transitions)
     forward, backward, counts = fits.copy(), np.ones_like(fits), np.zeros_like(moves)
     forward[:, : packing.sequences] *= moves[0, :, None]
-    for before, now in packing.steps:
+    for before, now in packing.steps():
         forward[:, now] *= moves.T @ forward[:, before]
         forward[:, now] /= forward[:, now].sum(axis=0)
-    for before, now in reversed(packing.steps):
+    for before, now in packing.steps(reverse=True):
         ahead = fits[:, now] * backward[:, now]
         reached = moves @ ahead
         counts += forward[:, before] / (forward[:, before] * reached).sum(axis=0) @ ahead.T
