@@ -20,14 +20,17 @@ def row_key() -> Column:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep one whole row of ``docs`` for each ``row_key`` in ``keys``. Texts are shuffled once."""
+    """Keep one whole row of ``docs`` for each ``row_key`` in ``keys``.
+
+    Texts are shuffled once, and the copies of a repeated row collapse before that.
+    """
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy("others"))
     # Rows with one key can differ in their other columns, which then decide the one that stays.
     others = F.to_json(F.struct("*").dropFields("text"))
     return (
         docs.select(row_key(), F.xxhash64(others).alias("others"), F.struct("*").alias("row"))
-        .join(keys.select("row_key"), "row_key", "left_semi")
         .withColumn("copy", copy)
         .where(F.col("copy") == 1)
+        .join(keys.select("row_key").distinct(), "row_key")
         .select("row.*")
     )
