@@ -4,15 +4,18 @@ Each stage takes all that the one before it kept. Its result is written as Parqu
 folder and read again, so that losing an executor never reaches back into an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm import mixing
 from tallyloom.llm.exact_dedup import drop_exact_copies
 from tallyloom.llm.language.identify import keep_languages
 from tallyloom.llm.near_dedup.minhash import drop_near_copies
-from tallyloom.llm.packing.sequences import pack_pieces
+from tallyloom.llm.packing.sequences import assemble_sequences, pack_pieces
 from tallyloom.llm.packing.tokens import token_pieces
 from tallyloom.llm.queries import language_model, load_documents
+from tallyloom.session import open_session
 from tallyloom.sources.scratch import scratch_table
 
 
@@ -41,7 +44,10 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's pieces their token ids and their places in sequences of 2,048 tokens."""
+    """Give every row's pieces their token ids and their places in sequences of 2,048 tokens.
+
+    Pieces are matched by length and otherwise at random, so each source keeps its share.
+    """
     return pack_pieces(token_pieces(docs))
 
 
@@ -60,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Turn a warehouse's documents into a Parquet table with a row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("warehouse", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a path that doesn't exist yet")
+    arguments = parser.parse_args()
+    pieces = run(open_session("corpus pipeline"), arguments.warehouse)
+    assemble_sequences(pieces).write.parquet(arguments.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
