@@ -19,7 +19,7 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def sparse_distance(indices: ColumnOrName, values: ColumnOrName, point: np.ndarray) -> Column:
-    """Give the Euclidean distance from a sparse vector to a fixed point, by its own entries alone."""
+    """Give the Euclidean distance from a sparse vector to a point, from its entries alone."""
     facing = F.transform(indices, lambda index: F.get(F.lit(point), index))
     within = _total(F.zip_with(values, facing, lambda a, b: (a - b) * (a - b)))
     beyond = F.greatest(float(point @ point) - dot(facing, facing), F.lit(0.0))

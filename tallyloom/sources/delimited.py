@@ -92,7 +92,7 @@ def read_delimited(
 
 
 def _checked_time(name: str, path: str, options: Mapping[str, object]) -> Column:
-    """Read a text column as a date and time, by the option ``timestampNTZFormat`` or as ISO 8601."""
+    """Read a text column as times, by the option ``timestampNTZFormat`` or as ISO 8601."""
     text = as_column(name)
     pattern = {key.lower(): value for key, value in options.items()}.get("timestampntzformat")
     if pattern:
