@@ -22,7 +22,7 @@ from tallyloom.plans.quality import LOOKUP_NAMES
 from tallyloom.queries.catalog import all_queries
 from tallyloom.queries.inputs import load_lookups
 from tallyloom.sources.delimited import read_delimited
-from tallyloom.sources.schemas import BROADCAST_LOG, TABLES, TALLIES
+from tallyloom.sources.schemas import AIRPORTS, BROADCAST_LOG, TABLES, TALLIES
 from tallyloom.sources.sinks import require_apart, write_table
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import path_of
@@ -82,6 +82,11 @@ def export_table(
     files.export_table(table, output_path, replace=replace, max_files=max_files)
 
 
+def airports_profile(spark: SparkSession, input_path: str) -> None:
+    """Print each airport field's type and count, and for numbers their range and outer tenths."""
+    report.show(input_path, airports.profile_files(spark, input_path), len(AIRPORTS))
+
+
 def show_stored(spark: SparkSession, table_path: str, *, rows: int = 20) -> None:
     """Print the current rows of a table that deliveries or a stream keep."""
     report.show(table_path, StoredTable(spark, table_path).read(), rows)
@@ -244,6 +249,7 @@ COMMANDS: dict[str, Callable] = {
     "airports-json": airports.extract_to_json,
     "airports-text": airports.extract_to_text,
     "airports-load": airports.load_typed,
+    "airports-profile": airports_profile,
     "airports-split": split_airports,
     "airports-merge": merge_airports,
     "word-count": words.write_word_counts,

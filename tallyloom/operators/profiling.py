@@ -126,7 +126,7 @@ def exact_percentiles(
 def approximate_percentiles(
     df: DataFrame, columns: Sequence[str], percents: Sequence[int] = (10, 90)
 ) -> DataFrame:
-    """Give each numeric column's exact count and extremes, and percentiles from a sketch.
+    """Give each column's count, and for numbers their extremes and percentiles from a sketch.
 
     A percentile is a value of the column whose rank is off by less than 0.1% of the count. The
     figures are integers if all the columns are, and otherwise doubles.
@@ -136,9 +136,10 @@ def approximate_percentiles(
     quantile = f"kll_sketch_get_quantile_{kind}"
     measures, figures = {}, {}
     for index, name in enumerate(columns):
-        value = as_column(name).cast(kind)
+        is_numeric = isinstance(types[index], T.NumericType)
+        value = (as_column(name) if is_numeric else F.lit(None)).cast(kind)
         measures |= {
-            f"count_{index}": sketches.counted(value),
+            f"count_{index}": sketches.counted(name),
             f"min_{index}": sketches.Mergeable(F.min(value), F.min),
             f"max_{index}": sketches.Mergeable(F.max(value), F.max),
             f"sketch_{index}": sketches.quantile_sketch(value, kind),
@@ -146,7 +147,8 @@ def approximate_percentiles(
         count = F.col(f"count_{index}")
         percentiles = {
             f"p{percent}": F.when(
-                count > 0, F.call_function(quantile, f"sketch_{index}", F.lit(percent / 100))
+                F.col(f"min_{index}").isNotNull(),
+                F.call_function(quantile, f"sketch_{index}", F.lit(percent / 100)),
             )
             for percent in percents
         }

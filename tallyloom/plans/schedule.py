@@ -54,6 +54,23 @@ def hours_over_limit(logs: DataFrame, classes: DataFrame, limit_seconds: int) ->
     nor resent rows can make an hour look too full.
     """
     hours = commercial_seconds_by_hour(current_versions(logs), classes, "LogFileID")
+    return _over_limit(hours, limit_seconds)
+
+
+def feed_hours_over_limit(
+    logs: DataFrame, classes: DataFrame, feeds: DataFrame, limit_seconds: int
+) -> DataFrame:
+    """Do as :func:`hours_over_limit` per feed, which also sees hours split over two filed logs.
+
+    Logs that are missing from the register of ``feeds`` are left out.
+    """
+    by_log = commercial_seconds_by_hour(current_versions(logs), classes, "LogFileID")
+    sums = (F.sum(name).alias(name) for name in ("duration_commercial", "duration_total"))
+    hours = by_log.join(feeds, "LogFileID").groupBy("FeedID", "hour_start").agg(*sums)
+    return _over_limit(hours, limit_seconds)
+
+
+def _over_limit(hours: DataFrame, limit_seconds: int) -> DataFrame:
     excess = F.col("duration_commercial") - limit_seconds
     return hours.where(excess > 0).withColumn("excess_seconds", excess)
 

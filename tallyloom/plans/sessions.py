@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import clock_reading, epoch_seconds
 from tallyloom.functions.numbers import floor_to, sum_or_zero
+from tallyloom.operators.baskets import frequent_sets
 from tallyloom.operators.joins import join_back
 from tallyloom.operators.sequences import label_runs, merge_runs
 
@@ -18,8 +19,8 @@ GAP_SECONDS = 1800
 _TOTALS = ("requests", "total_bytes")
 
 
-def visits(requests: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
-    """Give each session its times, entry and exit address, requests and distinct addresses.
+def _uses_in_sessions(requests: DataFrame, gap: int) -> DataFrame:
+    """Give a host's ``uses`` of each address in each slot, with the session's ``run_start``.
 
     The requests are read once, and reduced to a row per slot and address before any shuffle.
     """
@@ -33,8 +34,13 @@ def visits(requests: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
         F.min("first").alias("start"), F.max("last").alias("end")
     )
     session_of_slot = label_runs(slots, ["host"], gap).select("host", "slot", "run_start")
+    return join_back(slotted, session_of_slot, ["host", "slot"])
+
+
+def visits(requests: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """Give each session its times, entry and exit address, requests and distinct addresses."""
     return (
-        join_back(slotted, session_of_slot, ["host", "slot"])
+        _uses_in_sessions(requests, gap)
         .groupBy("host", "run_start", "url")
         .agg(
             F.min("first").alias("first"),
@@ -66,6 +72,20 @@ def landing_pages(requests: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     )
 
 
+def visited_together(
+    requests: DataFrame, min_share: float = 0.002, min_sessions: int = 5, gap: int = GAP_SECONDS
+) -> DataFrame:
+    """List the sets of addresses that enough sessions all request, joined by tabs as ``urls``."""
+    uses = _uses_in_sessions(requests, gap)
+    return frequent_sets(uses, ["host", "run_start"], "url", min_share, min_sessions).select(
+        F.array_join("items", "\t").alias("urls"),
+        F.size("items").alias("url_count"),
+        F.col("baskets").alias("sessions"),
+        "support",
+        "lift",
+    )
+
+
 def session_totals(requests: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """Give each session its times, requests and bytes: the figures that can be merged later."""
     slots = requests.groupBy("host", floor_to("time", gap)).agg(

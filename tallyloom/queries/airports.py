@@ -127,3 +127,8 @@ def raw_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RAW_LABELS_SQL = f"SELECT line_id, concat_ws(', ', f[2], f[3]) AS label FROM {RAW_FIELDS}"
+
+
+def nearest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every airport's three nearest others, with their great-circle distances."""
+    return airports.nearest_others(load_table(spark, data_dir, "airport_lines"))

@@ -55,6 +55,19 @@ COMMERCIAL_LIMIT_BREACHES_SQL = f"""
 """
 
 
+def feed_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hours in which a regional feed aired more than twelve minutes of commercials."""
+    feeds = load_table(spark, data_dir, "log_feeds")
+    return schedule.feed_hours_over_limit(*_log_and_classes(spark, data_dir), feeds, 720)
+
+
+FEED_LIMIT_BREACHES_SQL = f"""
+    WITH broadcast_logs AS (FROM {CURRENT_VERSIONS} JOIN log_feeds USING (LogFileID))
+    SELECT *, duration_commercial - 720 AS excess_seconds
+    FROM ({_hours_sql("FeedID")}) WHERE excess_seconds > 0
+"""
+
+
 def commercial_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild commercial breaks from runs of consecutive commercial entries."""
     return schedule.commercial_breaks(*_log_and_classes(spark, data_dir))

@@ -186,3 +186,8 @@ PAGE_CLICK_DEPTH_SQL = f"""
     )
     SELECT * FROM pages LEFT JOIN reached USING (url)
 """
+
+
+def urls_visited_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sets of addresses that visits often combine, and how far above chance that is."""
+    return sessions.visited_together(load_requests(spark, data_dir))

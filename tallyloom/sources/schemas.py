@@ -35,6 +35,9 @@ CAPTIONS = {
     "FrenchDescription": "string",
 }
 
+# The register of filed logs: LogFileID is unique, and neither column is null.
+FEEDS = {"LogFileID": "bigint", "FeedID": "bigint"}
+
 TALLIES = {"State": "string", "Color": "string", "Count": "int"}
 
 # The last name is spelled as the consumers of these files expect it.
@@ -62,6 +65,7 @@ TABLES: Mapping[str, Schema] = {
     "cd_category": CATEGORIES,
     "cd_program_class": CLASSES,
     "cd_closed_caption": CAPTIONS,
+    "log_feeds": FEEDS,
     "candy_counts": TALLIES,
     "airport_lines": LINES,
     "book_lines": LINES,

@@ -150,6 +150,14 @@ def test_country_folders_have_portable_names(spark, run, save, out):
     assert sorted(row.Country or "" for row in read_back.collect()) == sorted(countries)
 
 
+def test_the_airport_profile_keeps_fractions_and_counts_text(run, save):
+    printed = run("airports-profile", save("a.text", AIRPORTS))
+    assert "|Id|int|4|1.0|1.0|4.0|4.0|" in printed
+    assert "|City|string|2|NULL|NULL|NULL|NULL|" in printed
+    assert "|Latitude|double|2|1.5|1.5|1.5|1.5|" in printed
+    assert "|Timezone_Oslon|string|2|" in printed
+
+
 def test_airport_jobs_survive_a_line_of_100_000_fields(spark, run, save, out):
     # A made-up line that has lost its end and runs on.
     wide = '7,"A, B","C","Freedonia",,,1,2,3,,' + ',"x"' * 100_000

@@ -101,6 +101,13 @@ def test_720_commercial_seconds_are_allowed_and_721_are_not(report):
     assert_rows(report("commercial_limit_breaches", entries), [(9, july(1, 8, 0), 721, 1621, 1)])
 
 
+def test_an_hour_split_over_two_logs_of_a_feed_is_added_up(report):
+    parts = [(1, 0, 400), (2, 30, 321), (3, 0, 720), (4, 0, 900)]
+    entries = [entry(SPOT, size, LogFileID=n, StartTime=july(1, 6, at)) for n, at, size in parts]
+    found = report("feed_limit_breaches", entries, log_feeds=[(1, 70), (2, 70), (3, 71)])
+    assert_rows(found, [(70, july(1, 6, 0), 721, 721, 1)])
+
+
 def test_a_week_holds_seven_days(report):
     days = [(1, SPOT, 10), (7, SHOW, 30), (8, SPOT, 30), (22, SHOW, 0)]
     entries = [entry(kind, seconds, LogDate=july(day)) for day, kind, seconds in days]

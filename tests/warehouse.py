@@ -121,6 +121,7 @@ def _broadcast_tables(draw: random.Random) -> dict[str, list[tuple]]:
     return {
         "broadcast_logs": entries + draw.sample(entries, 40),
         "broadcast_producers": [*credits, *credits[:10], (1, None, 900)],
+        "log_feeds": [(1, 10), (2, 10), (3, 11), (4, 10), (77, 12)],
         "log_identifiers": [
             *((service, name, 1) for service, name in zip([*range(1, 9), 1, 11, 12], names)),
             *[(2, "B", 1), (3, "Old", 0), (9, "Unflagged", None)],
