@@ -108,5 +108,5 @@ def _record(
     block = _HTTP_HEADER % len(payload) + records.BLANK_LINE
     if revisited is None:
         return records.encode(fields, block + payload, level)
-    reference = {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": record_id(revisited)}
-    return records.encode(fields | reference, block, level)
+    revisit = {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": record_id(revisited)}
+    return records.encode(fields | revisit, block, level)
