@@ -62,8 +62,8 @@ def infer_schema(spark: SparkSession, path: str, **options) -> dict[str, str]:
     doubtful = [name for name, kind in guessed.items() if kind.startswith(("double", "decimal"))]
     if doubtful:
         checks = (F.bool_and(as_column(name).rlike(DECIMAL_NUMBER)) for name in doubtful)
-        verdicts = read_typed(spark, path, schema, **options).agg(*checks).first()
-        schema |= {name: "double" for name, numeric in zip(doubtful, verdicts) if numeric}
+        passed = read_typed(spark, path, schema, **options).agg(*checks).first()
+        schema |= {name: "double" for name, numeric in zip(doubtful, passed) if numeric}
     return schema
 
 
