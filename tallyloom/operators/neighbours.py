@@ -38,8 +38,8 @@ def bucket_neighbours(
     vectors: DataFrame,
     k: int,
     *,
-    hashings: int = 8,
-    bucket_size: int = 512,
+    hashings: int = 12,
+    bucket_size: int = 1024,
     task_size: int = 1 << 16,
     seed: int = 42,
 ) -> DataFrame:
