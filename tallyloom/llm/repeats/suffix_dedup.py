@@ -179,8 +179,8 @@ def _oldest_copies(
     def backwards() -> Iterator[np.ndarray]:
         oldest = never
         for page in Tape(spool, forwards()).drain(reverse=True):
-            straddling = page["age"][: np.append(page["is_first"], True).argmax() + 1]
-            np.minimum(straddling, oldest, out=straddling)
+            is_last = np.append(False, page["is_first"][:-1])
+            page["age"] = _least_in_runs(page["age"], is_last, oldest)
             oldest = never if page["is_first"][-1] else page["age"][-1]
             yield page.compress(page["key"] >= 0)
 

@@ -3,12 +3,16 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm import queries
+from tallyloom.llm.repeats import suffix_dedup
 from tallyloom.llm.repeats.blocks import store_blocks
 from tallyloom.llm.repeats.de_bruijn import repeated_paths
+from tallyloom.llm.repeats.external import Spool, Tape
+from tallyloom.llm.repeats.induced_sort import suffix_array
 from tallyloom.llm.repeats.substring_dedup import remove_repeated_words
 from tallyloom.llm.repeats.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import documents, prose, rows_by_sql, rows_of
@@ -76,6 +80,20 @@ def test_repeated_bytes_of_tangled_texts_match_brute_force(spark, length):
     assert outcomes(found) == Counter(plain_byte_removal(rows, length))
 
 
+@pytest.mark.parametrize("memory_bytes", [1 << 14, 1 << 22])
+def test_copies_share_their_oldest_age_wherever_pages_end(tmp_path, monkeypatch, memory_bytes):
+    def in_tiny_pages(*arguments):
+        for page in suffix_array(*arguments):
+            yield from (page[start : start + 3] for start in range(0, len(page), 3))
+
+    monkeypatch.setattr(suffix_dedup, "suffix_array", in_tiny_pages)
+    text, ages = np.frombuffer(b"abcde\xff" * 40, np.uint8), np.roll(np.arange(40), 17)
+    with Spool(tmp_path.as_uri(), memory_bytes) as spool:
+        pages = suffix_dedup._oldest_copies(Tape(spool, [text]), np.arange(41) * 6, ages, 4)
+        found = [pair for page in pages for pair in page[["key", "age"]].tolist()]
+    assert found == [(start, 0) for start in range(240) if start % 6 < 2]
+
+
 def test_repeated_words_of_odd_rows_match_their_sql(spark, odd_dir, odd_docs):
     expected = rows_by_sql(queries.REPEATED_WORDS_SQL, documents=odd_docs)
     assert rows_of(queries.repeated_words(spark, odd_dir)) == expected
