@@ -42,14 +42,22 @@ def with_rank(rows: DataFrame, key: str, draw: Column, *tie_breakers: Column | s
     adds the sizes of the lanes before it, so the ranks don't depend on how many lanes there are.
     The key must not be null. ``rows`` is read twice.
     """
+    ranked, _ = rank_in_lanes(rows, key, draw, *tie_breakers)
+    return ranked.drop("_lane", "_before")
+
+
+def rank_in_lanes(
+    rows: DataFrame, key: str, draw: Column, *tie_breakers: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    """Give the rows of :func:`with_rank`, and the lanes with their ``count`` of rows.
+
+    Both have ``_lane`` and its first rank, ``_before``. A table that is joined to the rows by the
+    key and ``_lane`` finds them where they lie, without another shuffle.
+    """
     bits = shuffle_partitions(rows.sparkSession).bit_length() + 1
     rows = rows.withColumn("_draw", draw).withColumn("_lane", F.shiftright("_draw", 64 - bits))
     so_far = F.sum("count").over(Window.partitionBy(key).orderBy("_lane"))
-    lanes = rows.groupBy(key, "_lane").count()
-    offsets = lanes.select(key, "_lane", (so_far - F.col("count")).alias("_before"))
+    lanes = rows.groupBy(key, "_lane").count().withColumn("_before", so_far - F.col("count"))
     in_lane = F.row_number().over(Window.partitionBy(key, "_lane").orderBy("_draw", *tie_breakers))
-    return (
-        rows.join(offsets, [key, "_lane"])
-        .withColumn("rank", F.col("_before") + in_lane - 1)
-        .drop("_draw", "_lane", "_before")
-    )
+    placed = rows.join(lanes.drop("count"), [key, "_lane"])
+    return placed.withColumn("rank", F.col("_before") + in_lane - 1).drop("_draw"), lanes

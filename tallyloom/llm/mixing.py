@@ -1,21 +1,17 @@
 """Mixing sources to target weights by proportionate-fair scheduling, in DataFrame functions alone.
 
-Each source is shuffled and cut into blocks. With weight ``w``, its block ``k`` (from 0) is released
-at slot ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``. Every slot takes the released
-block with the earliest deadline. Then no source is ever a whole block ahead of its share or behind
-it (Baruah, Cohen, Plaxton and Varvel, 1996).
-
-Weights are whole parts of a period, after which the schedule repeats. So only one period is
-scheduled slot by slot, and each document finds its place from that by arithmetic.
+Each source is shuffled and cut into blocks, and :mod:`~tallyloom.llm.pfair` interleaves those by
+earliest deadline first. So no source is ever a whole block ahead of its share or behind it.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm import pfair
 from tallyloom.llm.common.documents import document_id
-from tallyloom.llm.common.groups import with_rank
+from tallyloom.llm.common.groups import rank_in_lanes
 from tallyloom.operators.joins import as_lookup
 from tallyloom.sources.scratch import scratch_table
 
@@ -24,6 +20,9 @@ BLOCK_SIZE = 8
 # A stream is named by its source as JSON, or by this if it pools the sources of tiny weight.
 _POOL = "pool"
 
+# Weights that aren't whole numbers are scaled to add up to this.
+_FINEST_TOTAL = 10**14
+
 
 def stated_weights(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
     """Make the table of target weights from a mapping. Only their proportions matter."""
@@ -55,13 +54,14 @@ def mixing_schedule(docs: DataFrame, weights: DataFrame, **options) -> DataFrame
 
     The mixture ends when a source runs out, as nothing is repeated. Documents beyond that, and
     those of sources without a positive weight, are not selected and have no slot or position.
+    A source that has no document at all takes no part, and the others keep their proportions.
     Null is a source like any other. Texts play no part, and ids only seed the shuffle, so they may
     be null. Each repeated row gets a place of its own. Tied deadlines go by the sources' names.
 
     Options: ``block_size`` in documents (8), ``seed`` (0) and ``resolution`` (10,000). Whole
-    weights that add up to at most ``resolution`` are exact; others are rounded down to multiples of
-    one part in ``resolution``. Sources too light for one part are mixed as a single source. If even
-    that is too light it still gets one part, and its slots stay empty once it has run out.
+    weights are met exactly, and others to 14 places. Sources with less than one part in
+    ``resolution`` are mixed as a single source. If even that is too light it still gets one part,
+    and its slots stay empty once it has run out.
     """
     return _schedule(docs, weights, **options).drop("row")
 
@@ -81,29 +81,25 @@ def _schedule(
 ) -> DataFrame:
     if block_size < 1 or resolution < 1:
         raise ValueError("block_size and resolution must be at least 1")
-    members = scratch_table(_members(weights, resolution))
-    # One row per slot of a period, so at most `resolution` + 1.
-    turns = F.broadcast(scratch_table(_one_period(members)))
+    sizes = scratch_table(docs.groupBy("source").count().select(_name(), "count"))
+    members = scratch_table(_members(sizes, weights, resolution))
+    streams = scratch_table(_streams(members, block_size, resolution))
+
     rows = docs.select(document_id(), "source", _name(), F.struct("*").alias("row"))
     rows = rows.join(as_lookup(members.select("name", "stream")), "name", "left")
     rows = rows.withColumn("stream", F.coalesce("stream", "name"))
-
-    sizes = rows.groupBy("stream").agg(F.ceil(F.count("*") / block_size).alias("block"))
-    first_missing = _with_slots(sizes, turns).where(~F.col("may_idle"))
-    end = F.lit(first_missing.agg(F.min("slot")).first()[0]).cast("bigint")
-
-    ranked = with_rank(rows, "stream", F.xxhash64(F.lit(seed), "doc_id", "name"))
-    placed = _with_slots(ranked.withColumn("block", _div(F.col("rank"), block_size)), turns)
-    slot = F.when(F.col("slot") < end, F.col("slot"))
-    block, parts, period = F.col("block"), F.col("parts"), F.col("period")
-    return placed.select(
+    draw = F.xxhash64(F.lit(seed), "doc_id", "name")
+    placed = _with_slots(rows, draw, _slots(streams), block_size)
+    slot, window = F.col("slot"), (F.col("block"), F.col("parts"), F.col("total"))
+    # Pooling leaves at most `resolution` + 1 streams.
+    return placed.join(F.broadcast(streams), "stream", "left").select(
         "doc_id",
         "source",
-        (parts / period).alias("weight"),
+        (F.col("parts") / F.col("total")).alias("weight"),
         "block",
-        _release(block, parts, period).alias("release"),
-        _deadline(block, parts, period).alias("deadline"),
-        slot.alias("slot"),
+        pfair.release(*window).alias("release"),
+        pfair.deadline(*window).alias("deadline"),
+        slot,
         slot.isNotNull().alias("selected"),
         (slot * block_size + F.col("rank") % block_size).alias("position"),
         "row",
@@ -114,76 +110,62 @@ def _name() -> Column:
     return F.to_json(F.array(F.col("source").cast("string"))).alias("name")
 
 
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
-def _release(block: Column, parts: Column, period: Column) -> Column:
-    return _div(block * period, parts)
-
-
-def _deadline(block: Column, parts: Column, period: Column) -> Column:
-    return _div((block + 1) * period + parts - 1, parts)
-
-
-def _members(weights: DataFrame, resolution: int) -> DataFrame:
-    """Give each source's ``name`` its ``stream``, and its ``quota`` of the parts of a period."""
+def _members(sizes: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
+    """Give each source that takes part its ``stream``, its ``count`` and its whole ``parts``."""
     weight = F.col("weight").cast("double")
     stated = weights.where(weight > 0).groupBy(_name()).agg(F.sum(weight).alias("weight"))
+    stated = stated.join(sizes, "name")
     total, are_whole = stated.agg(F.sum(weight), F.every(weight == F.rint(weight))).first()
-    if total is not None and not total < float("inf"):
+    total = total or 1.0
+    if not total < float("inf"):
         raise ValueError("weights must be finite")
-    scale = 1 if total is None or are_whole and total <= resolution else resolution / total
-    quota = F.round(weight * scale, 9)
-    stream = F.when(quota >= 1, F.col("name")).otherwise(_POOL)
-    return stated.select("name", stream.alias("stream"), quota.alias("quota"))
+    parts = weight if are_whole and total <= _FINEST_TOTAL else weight / total * _FINEST_TOTAL
+    has_a_part = F.round(weight / total * resolution, 9) >= 1
+    stream = F.when(has_a_part, F.col("name")).otherwise(_POOL).alias("stream")
+    return stated.select("name", stream, "count", F.rint(parts).cast("bigint").alias("parts"))
 
 
-def _one_period(members: DataFrame) -> DataFrame:
-    """Schedule one period by earliest deadline first: the ``offset`` of each stream's ``turn``."""
-    quota = F.round(F.sum("quota"), 6)
-    streams = members.groupBy("stream").agg(
-        F.greatest(F.floor(quota), F.lit(1)).alias("parts"), (quota < 1).alias("may_idle")
-    )
-    period = F.col("period")
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def bid(done: Column, index: Column) -> Column:
-            parts = F.get("streams", index)["parts"]
-            urgency = F.struct(_deadline(done, parts, period).alias("due"), index.alias("index"))
-            return F.when(_release(done, parts, period) <= slot, urgency)
-
-        def grant(winner: Column) -> Column:
-            done = F.transform(state["done"], lambda n, index: n + (index == winner).cast("int"))
-            order = F.array_append(state["order"], winner)
-            return F.struct(done.alias("done"), order.alias("order"))
-
-        # Passing the winner through an array has it computed once rather than once per stream.
-        return F.transform(F.array(F.array_min(F.transform(state["done"], bid))["index"]), grant)[0]
-
-    start = F.struct(F.array_repeat(F.lit(0), F.size("streams")), F.array())
-    start = start.cast("struct<done: array<bigint>, order: array<int>>")
-    order = F.aggregate(F.sequence(F.lit(0), period - 1), start, fill_slot)["order"]
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("offset")) - 1
-    return (
-        streams.agg(
-            F.sort_array(F.collect_list(F.struct("*"))).alias("streams"),
-            F.sum("parts").alias("period"),
-        )
-        .select("streams", "period", F.posexplode(order).alias("offset", "index"))
-        .select("period", "offset", F.get("streams", "index").alias("chosen"))
-        .select("period", "offset", "chosen.*")
-        .withColumn("turn", turn.cast("bigint"))
+def _streams(members: DataFrame, block_size: int, resolution: int) -> DataFrame:
+    """Make the table of streams, with their ``blocks`` and whether they ``may_idle``."""
+    one_part = members.agg(F.ceil(F.sum("parts") / resolution)).scalar()
+    summed = members.groupBy("stream").agg(
+        F.sum("parts").alias("parts"), F.ceil(F.sum("count") / block_size).alias("blocks")
     )
+    may_idle = (F.col("stream") == _POOL) & (F.col("parts") < one_part)
+    parts = F.when(may_idle, one_part).otherwise(F.col("parts"))
+    streams = summed.withColumns({"may_idle": may_idle, "parts": parts})
+    return streams.withColumn("total", streams.agg(F.sum("parts")).scalar())
+
+
+def _slots(streams: DataFrame) -> DataFrame:
+    """Interleave the streams up to the first slot that asks for a block which isn't there."""
+    needed = streams.where(~F.col("may_idle")).withColumnRenamed("blocks", "block")
+    overdue = pfair.deadline(F.col("block"), F.col("parts"), F.col("total"))
+    horizon = needed.agg(F.min(overdue)).first()[0] or 0
+    slots = scratch_table(pfair.interleave(streams, range(horizon)))
+    missing = slots.join(F.broadcast(needed), ["stream", "block"])
+    return slots.where(F.col("slot") < (missing.agg(F.min("slot")).first()[0] or 0))
 
 
-def _with_slots(blocks: DataFrame, turns: DataFrame) -> DataFrame:
-    """Give each ``block`` of a ``stream`` its ``slot``, or null if the stream has no weight."""
-    streams = turns.where(F.col("turn") == 0).select("stream", "parts", "period", "may_idle")
-    periods_before = _div(F.col("block"), F.col("parts"))
+def _with_slots(rows: DataFrame, draw: Column, slots: DataFrame, block_size: int) -> DataFrame:
+    """Give each row a ``rank`` in its stream, its ``block``, and that one's ``slot`` or null.
+
+    The slots travel to the lanes in which the rows were ranked, so the rows are shuffled once.
+    """
+
+    def block_of(rank: Column) -> Column:
+        return F.call_function("div", rank, F.lit(block_size))
+
+    ranked, lanes = rank_in_lanes(rows, "stream", draw)
+    first, last = block_of(F.col("_before")), block_of(F.col("_before") + F.col("count") - 1)
+    of_lanes = (
+        lanes.withColumn("block", F.explode(F.sequence(first, last)))
+        .join(slots, ["stream", "block"])
+        .groupBy("stream", "_lane")
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    )
     return (
-        blocks.join(streams, "stream", "left")
-        .withColumn("turn", F.col("block") % F.col("parts"))
-        .join(turns.select("stream", "turn", "offset"), ["stream", "turn"], "left")
-        .withColumn("slot", periods_before * F.col("period") + F.col("offset"))
+        ranked.join(of_lanes, ["stream", "_lane"], "left")
+        .withColumn("block", block_of(F.col("rank")))
+        .withColumn("slot", F.get("slots", (F.col("block") - first).cast("int")))
     )

@@ -1,11 +1,12 @@
 import math
+import random
 from collections import Counter
 from fractions import Fraction
-from itertools import count
+from itertools import count, islice
 
 import pytest
 
-from tallyloom.llm import mixing, queries
+from tallyloom.llm import mixing, pfair, queries
 from tests.llm.corpus import documents, rows_of
 
 
@@ -31,6 +32,7 @@ def earliest_deadline_first(shares, blocks):
         # Sorting by deadline alone would let the heavy source run several blocks ahead.
         {"heavy": 11, **dict.fromkeys("abcdefgijklm", 1)},
         {"a": 0.5, "b": 0.313, "c": 0.187},
+        {"a": 7_000_003, "b": 1_009_901, "c": 1_999},
     ],
 )
 def test_no_source_is_ever_a_block_off_its_share(spark, weights):
@@ -51,6 +53,57 @@ def test_no_source_is_ever_a_block_off_its_share(spark, weights):
         assert all(abs(done[name] - share * (slot + 1)) < 1 for name, share in shares.items())
 
 
+def streams_of(spark, parts):
+    rows = [(name, part, sum(parts.values())) for name, part in parts.items()]
+    return spark.createDataFrame(rows, "stream string, parts bigint, total bigint")
+
+
+@pytest.mark.parametrize("streams", [1, 3, 14])
+def test_frames_filled_apart_give_the_sequential_order(spark, streams):
+    draw = random.Random(streams)
+    parts = {f"s{n:02}": draw.randint(10**5, 10 ** draw.randint(6, 7)) for n in range(streams)}
+    shares = {name: Fraction(part, sum(parts.values())) for name, part in parts.items()}
+    expected, done = [], Counter()
+    for slot, name in enumerate(islice(earliest_deadline_first(shares, parts), 4000)):
+        expected.append((slot, name, done[name]))
+        done[name] += 1
+    found = pfair.interleave(streams_of(spark, parts), range(4000), frame_slots=1)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_shares_still_hold_after_a_trillion_slots(spark):
+    parts = {"a": 61_803_398_874_989, "b": 31_415_926_535_897, "c": 6_780_674_589_114}
+    slots, total = range(10**12, 10**12 + 300), sum(parts.values())
+    found = sorted(pfair.interleave(streams_of(spark, parts), slots, frame_slots=1).collect())
+    assert [row.slot for row in found] == list(slots)
+    for name, part in parts.items():
+        own = [row for row in found if row.stream == name]
+        assert [row.block - own[0].block for row in own] == list(range(len(own)))
+        assert all(k * total // part <= slot < Fraction(k + 1) * total / part for slot, _, k in own)
+
+
+def test_a_small_source_beside_large_ones_is_used_up(spark):
+    sizes = {"a": 1500, "b": 1481, "small": 59}
+    docs = corpus(spark, sizes)
+    weights = mixing.capped_weights(docs, block_size=1)
+    mixed = mixing.mix_sources(docs, weights, block_size=1, resolution=100)
+    assert Counter(row.source for row in mixed.collect()) == sizes
+
+
+def test_absent_sources_and_a_tiny_pool_do_not_end_the_mixture(spark):
+    docs = corpus(spark, {"a": 60, "b": 30, "tiny": 1})
+    weights = mixing.stated_weights(spark, {"a": 2, "b": 1, "tiny": 1e-30, "absent": 50})
+    mixed = mixing.mix_sources(docs, weights, block_size=1, resolution=10)
+    assert rows_of(mixed) == rows_of(docs)
+
+
+def test_slots_reach_the_documents_without_another_shuffle(spark, odd_docs, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    mixing.mix_sources(odd_docs, mixing.capped_weights(odd_docs)).explain()
+    above_the_texts = capsys.readouterr().out.partition("FileScan")[0]
+    assert above_the_texts.count("Exchange hashpartitioning") == 1
+
+
 def test_capped_weights_thin_out_only_the_dominant_source(spark):
     docs = corpus(spark, {"hot": 800, "a": 80, "b": 80, None: 30, "tiny": 1})
     mixed = mixing.mix_sources(docs, mixing.capped_weights(docs))
