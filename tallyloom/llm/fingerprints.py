@@ -4,6 +4,9 @@ Every window of bytes gets an entropy class, and classes are ranked by how rare
 corpus. A window that is the rarest in most of its neighbourhoods is a *feature*. Features are
 hashed into a chain of small Bloom filters, and two digests are compared by the bits that their
 filters share beyond chance. Only digests made with the same ranking can be compared.
+
+A short text has so few windows that one edit can touch all its features. It makes up the number
+with narrow windows, of which it takes those with the least hashes.
 """
 
 import base64
@@ -24,6 +27,7 @@ CLASSES = 1001
 
 _MIN_POPULARITY = WINDOW // 2
 _FILTER_BITS, _FEATURES_PER_FILTER, _HASHES = 2048, 128, 5
+_FEWEST_FEATURES, _NARROW_WINDOW = 24, 6
 
 # Filters that share less than this part of what they could, beyond chance, are unrelated.
 _NOISE = 0.2
@@ -155,15 +159,32 @@ def _popular(ranks: np.ndarray) -> np.ndarray:
     return is_popular[WINDOW - 1 : 1 - WINDOW]
 
 
-def _digests(texts: Texts, rarity: np.ndarray) -> list[bytes]:
+def _features(texts: Texts, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the hashes of the improbable windows of all texts, and how many each text has."""
     texts = _padded(texts)
     ranks = np.append(rarity, CLASSES).astype(np.uint16).take(_classes(texts))
     framed = np.pad(ranks, WINDOW - 1, constant_values=CLASSES)
     is_popular = arrays.in_chunks(framed, 2 * WINDOW - 1, _popular)
     features = np.flatnonzero(is_popular & (ranks < CLASSES))
-    hashes = arrays.mix(arrays.slice_hashes(texts.data, features, np.full(len(features), WINDOW)))
+    hashes = arrays.slice_hashes(texts.data, features, np.full(len(features), WINDOW))
+    return hashes, np.diff(np.searchsorted(features, texts.bounds))
+
 
-    counts = np.diff(np.searchsorted(features, texts.bounds))
+def _topped_up(texts: Texts, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add narrow windows to the features of the texts that have too few."""
+    added, further = np.zeros_like(counts), [hashes[:0]]
+    for row in np.flatnonzero((counts > 0) & (counts < _FEWEST_FEATURES)).tolist():
+        data = texts.data[texts.bounds[row] : texts.bounds[row + 1]]
+        narrow = np.sort(arrays.sliding_hashes(data, min(_NARROW_WINDOW, len(data) // 2 + 1)))
+        further.append(narrow[arrays.changes(narrow)][: _FEWEST_FEATURES - counts[row]])
+        added[row] = len(further[-1])
+    places = np.cumsum(counts).repeat(added)
+    return np.insert(hashes, places, np.concatenate(further)), counts + added
+
+
+def _digests(texts: Texts, rarity: np.ndarray) -> list[bytes]:
+    hashes, counts = _topped_up(texts, *_features(texts, rarity))
+    hashes = arrays.mix(hashes)
     chains = arrays.bounds_of(-(-counts // _FEATURES_PER_FILTER))
     filters = np.repeat(chains[:-1], counts) + arrays.ranges(0, counts) // _FEATURES_PER_FILTER
     bits = np.zeros(chains[-1] * _FILTER_BITS, dtype=bool)

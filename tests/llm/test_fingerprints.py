@@ -66,6 +66,16 @@ def test_likeness_follows_the_share_of_common_text(spark, rarity):
         assert score == again == pytest.approx(share, abs=0.15 if 0 < share < 1 else 0.02)
 
 
+@pytest.mark.parametrize("size", [8, 20, 40, 80, 160, 320])
+def test_a_short_text_is_closer_to_its_edit_than_to_a_stranger(rarity, size):
+    draw = random.Random(size)
+    for _ in range(50):
+        text, other = prose(draw, size)[:size], prose(draw, size)[:size]
+        edit = text[: size - size // 4] + other[: size // 4]
+        own, near, far = fingerprints._digests(Texts.of(pa.array([text, edit, other])), rarity)
+        assert fingerprints._likeness(own, near) > max(0.25, fingerprints._likeness(own, far))
+
+
 def test_no_documents_give_no_fingerprints(no_docs):
     rarity = fingerprints.entropy_rarity(no_docs)
     assert rarity.tolist() == list(range(CLASSES))
