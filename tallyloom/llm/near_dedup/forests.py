@@ -4,7 +4,8 @@ A task compares the members of a *tile* and emits only a spanning forest of thei
 that are already connected aren't compared. A small group is one tile. A large one is cut into
 blocks that each get the same few pivots, so a family of near copies is connected in linear time.
 Then the members outside the largest family meet all others, block against block, so that no match
-is ever lost.
+is ever lost. If those outsiders are a *crowd* of many blocks, they meet only that family in this
+way, and are divided into finer groups to meet each other.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,15 +26,22 @@ from tallyloom.sources.scratch import scratch_table
 # Given a table of members, gives the test that tells for pairs of its rows whether they match.
 Matcher = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# Given ids, gives rows of `group` and `id` in which any two of them that match share a group.
+Divider = Callable[[DataFrame], DataFrame]
+
 _PIVOTS = 4
+_CROWD_BLOCKS = 3
 _BATCH_BYTES = 1 << 20
 
 
-def link_groups(members: DataFrame, details: DataFrame, matcher: Matcher) -> DataFrame:
+def link_groups(
+    members: DataFrame, details: DataFrame, matcher: Matcher, divide: Divider | None = None
+) -> DataFrame:
     """Give links ``id`` to ``root`` that connect just what the matches within groups connect.
 
     ``members`` has ``group``, ``id`` and ``load``, the share of a block that the member takes up.
-    ``details`` has ``id`` and whatever ``matcher`` needs.
+    ``details`` has ``id`` and whatever ``matcher`` needs. Without ``divide``, a crowd is compared
+    block against block like any other outsiders.
     """
     sizes = [F.count("*").alias("size"), F.ceil(F.sum("load")).cast("bigint").alias("blocks")]
     sized = with_summary(members, ["group"], sizes, salt="id", having=F.col("size") > 1)
@@ -53,11 +61,19 @@ def link_groups(members: DataFrame, details: DataFrame, matcher: Matcher) -> Dat
     everywhere = pivots.withColumn("block", _each_below(F.col("blocks")))
     found = scratch_table(forests(in_blocks.unionByName(everywhere), ["block"], F.col("id"), "id"))
 
-    placed = large.drop("blocks").join(_regroup(large, found), ["group", "id"])
-    tiled = placed.withColumn("other", _each_below(F.col("partners")))
+    regrouped = scratch_table(_regroup(large, found, divide is not None))
+    placed = large.drop("blocks", "load").join(regrouped, ["group", "id"])
+    tiled = placed.withColumn("other", F.explode(F.sequence("first_partner", "last_partner")))
     side = F.when(F.col("block") == F.col("other"), F.col("id")).otherwise(F.col("block"))
     rest = forests(tiled, [F.least("block", "other"), F.greatest("block", "other")], side, "family")
-    return found.unionByName(rest).drop("group")
+    links = found.unionByName(rest).drop("group")
+
+    crowd = regrouped.where("in_crowd")
+    if crowd.isEmpty():
+        return links
+    loads = scratch_table(crowd.groupBy("id").agg(F.max("load").alias("load")))
+    finer = scratch_table(divide(loads.select("id")).join(loads, "id"))
+    return links.unionByName(link_groups(finer, details, matcher))
 
 
 def _block_among(blocks: Column) -> Column:
@@ -68,10 +84,11 @@ def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
-def _regroup(large: DataFrame, found: DataFrame) -> DataFrame:
-    """Give the members of unfinished groups a ``family``, a new ``block`` and their ``partners``.
+def _regroup(large: DataFrame, found: DataFrame, has_divider: bool) -> DataFrame:
+    """Give the members of unfinished groups a ``family``, a new ``block`` and partner blocks.
 
-    Outsiders fill the first blocks, and meet all blocks. The largest family meets only theirs.
+    Outsiders fill the first blocks, and the largest family meets only those. They meet all blocks
+    or, if they are ``in_crowd``, only the family's.
     """
     roots = found.groupBy("group", "id").agg(F.min_by("root", F.xxhash64("root")).alias("root"))
     members = scratch_table(
@@ -83,12 +100,20 @@ def _regroup(large: DataFrame, found: DataFrame) -> DataFrame:
     groups = families.groupBy("group").agg(
         F.max(F.struct("load", "family"))["family"].alias("largest"),
         F.ceil(F.sum("load") - F.max("load")).cast("bigint").alias("outer"),
+        F.ceil(F.max("load")).cast("bigint").alias("inner"),
     )
-    is_inside, outer, inner = F.col("family") == F.col("largest"), F.col("outer"), F.col("blocks")
+    is_inside, outer, inner = F.col("family") == F.col("largest"), F.col("outer"), F.col("inner")
     block = F.when(is_inside, outer + _block_among(inner)).otherwise(_block_among(outer))
-    partners = F.when(is_inside, outer).otherwise(outer + inner)
+    in_crowd = ~is_inside & (outer > _CROWD_BLOCKS) & F.lit(has_divider)
     return join_back(members, groups.where(outer > 0), ["group"]).select(
-        "group", "id", "family", block.alias("block"), partners.alias("partners")
+        "group",
+        "id",
+        "load",
+        "family",
+        block.alias("block"),
+        in_crowd.alias("in_crowd"),
+        F.when(in_crowd, outer).otherwise(0).alias("first_partner"),
+        (F.when(is_inside, outer).otherwise(outer + inner) - 1).alias("last_partner"),
     )
 
 

@@ -4,12 +4,16 @@ Documents that agree in a band and then in most of their signatures form *cluste
 in a cluster are compared, shingle by shingle, so a link is never false. With the default bands, a
 pair exactly at the threshold is overlooked about six times in a million, and one at 0.8 about five
 times in a hundred million, unless other members bring it into one cluster anyway.
+
+Where thousands of documents share a band or a cluster without being near copies, their rare
+shingles decide which of them meet.
 """
 
 import hashlib
 import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +26,7 @@ from tallyloom.llm.common.batches import Texts, by_size, lists, whole
 from tallyloom.llm.common.documents import document_id, document_text, keep_rows, row_key
 from tallyloom.llm.common.groups import with_summary
 from tallyloom.llm.near_dedup.forests import link_groups
+from tallyloom.llm.near_dedup.rare_shingles import candidate_groups
 from tallyloom.llm.near_dedup.stars import component_roots
 from tallyloom.operators.joins import as_lookup
 from tallyloom.sources.scratch import scratch_table
@@ -76,7 +81,7 @@ def near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     copies = with_summary(usable, ["set_digest"], [first], salt="id").select("id", "first")
     sets = usable.groupBy("set_digest", "n_shingles", "signature", "bands")
     distinct = scratch_table(sets.agg(F.min("id").alias("id")))
-    links = _confirmed_links(docs, distinct, _clusters(distinct, method), method)
+    links = _confirmed_links(docs, distinct, _clusters(docs, distinct, method), method)
 
     roots = component_roots(links.union(copies)).toDF("id", "root")
     return sketches.join(roots, "id", "left").select(
@@ -93,12 +98,18 @@ def drop_near_copies(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     return keep_rows(docs, near_copies(docs, method).where("kept"))
 
 
-def _clusters(distinct: DataFrame, method: MinHash) -> DataFrame:
+def _clusters(docs: DataFrame, distinct: DataFrame, method: MinHash) -> DataFrame:
     """Connect the sets that share a band and pass the signature check, as ``group`` and ``id``."""
     load = F.lit(1 / method.block_rows).cast("decimal(12, 9)").alias("load")
     buckets = distinct.select(F.explode("bands").alias("group"), "id", load)
     signatures = distinct.select("id", "n_shingles", "signature")
-    roots = component_roots(link_groups(buckets, signatures, lambda rows: _plausible(method, rows)))
+    divide = partial(_by_rare_shingles, method, docs)
+    return _connected(link_groups(buckets, signatures, partial(_plausible, method), divide))
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """Give each linked ``id`` its component as ``group``."""
+    roots = component_roots(links)
     leaders = roots.select("root", "root").toDF("group", "id").distinct()
     return leaders.union(roots.select("root", "node"))
 
@@ -109,9 +120,29 @@ def _confirmed_links(
     rows = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW)
     load = F.least(rows / method.block_rows, F.lit(_LARGEST_LOAD)).cast("decimal(12, 9)")
     members = scratch_table(clusters.join(distinct, "id").select("group", "id", load.alias("load")))
+
+    def divide(ids: DataFrame) -> DataFrame:
+        """Merge the groups that overlap, so that no text is sent to more than one."""
+        return _connected(_by_rare_shingles(method, docs, ids))
+
+    return link_groups(members, _texts_of(docs, members), partial(_similar, method), divide)
+
+
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
     texts = docs.select(document_id().alias("id"), document_text().cast("binary").alias("text"))
-    needed = texts.join(as_lookup(members.select("id")), "id", "left_semi").distinct()
-    return link_groups(members, needed, lambda rows: _similar(method, rows))
+    return texts.join(as_lookup(members.select("id")), "id", "left_semi").distinct()
+
+
+def _by_rare_shingles(method: MinHash, docs: DataFrame, ids: DataFrame) -> DataFrame:
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, _BATCH_BYTES):
+            sets = list(_shingle_sets(method, Texts.of(batch["text"])))
+            bounds = arrays.bounds_of([len(shingles) for shingles in sets])
+            hashes = np.concatenate(sets).view(np.int64)
+            yield pa.record_batch({"id": batch["id"], "shingles": lists(bounds, hashes)})
+
+    sets = _texts_of(docs, ids).mapInArrow(shingle, "id bigint, shingles array<bigint>")
+    return candidate_groups(scratch_table(sets), method.threshold)
 
 
 def _shingle_sets(method: MinHash, texts: Texts) -> Iterator[np.ndarray]:

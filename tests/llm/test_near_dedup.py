@@ -1,11 +1,14 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 
 from tallyloom.llm import queries
+from tallyloom.llm.near_dedup import minhash
 from tallyloom.llm.near_dedup.minhash import MinHash, drop_near_copies, near_copies
+from tallyloom.llm.near_dedup.rare_shingles import candidate_groups
 from tallyloom.llm.near_dedup.stars import component_roots
 from tests.llm.corpus import documents, edited, prose, rows_of
 
@@ -45,6 +48,38 @@ def test_large_groups_lose_no_link_when_cut_into_blocks(spark):
     assert rows_of(found) == expected
 
 
+# Pages with few words of their own crowd one cluster, and those with many crowd the bands.
+@pytest.mark.parametrize("pages, own", [(250, 20), (700, 70)])
+def test_pages_of_one_template_meet_only_their_near_copies(spark, monkeypatch, pages, own):
+    draw, met = random.Random(3), []
+    template = prose(draw, 100)
+    texts = [f"{template} {prose(draw, own + draw.randrange(7), 'wr')}" for _ in range(pages)]
+    rows = list(enumerate(texts + [f"{text} more" for text in texts[:10]]))
+
+    def watched(*arguments):
+        groups = candidate_groups(*arguments)
+        met.append(Counter(group for group, _ in groups.collect()))
+        return groups
+
+    monkeypatch.setattr(minhash, "candidate_groups", watched)
+    found = near_copies(documents(spark, rows), MinHash(block_rows=16)).drop("row_key")
+    assert rows_of(found) == by_all_pairs(rows)
+    assert [set(sizes.values()) for sizes in met] == [{2}]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.75, 1.0])
+def test_rare_shingles_separate_no_similar_pair(spark, threshold):
+    draw = random.Random(4)
+    sets = [{int(draw.paretovariate(0.7)) for _ in range(draw.randint(0, 14))} for _ in range(400)]
+    table = pa.table({"id": range(len(sets)), "shingles": [sorted(one) for one in sets]})
+    groups = defaultdict(set)
+    for group, member in candidate_groups(spark.createDataFrame(table), threshold).collect():
+        groups[member].add(group)
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(a, b) for (a, x), (b, y) in pairs if x and len(x & y) >= threshold * len(x | y)]
+    assert len(similar) > 100 and all(groups[a] & groups[b] for a, b in similar)
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(odd, odd_docs):
     kept = rows_of(drop_near_copies(odd_docs))
     ids = {row[0] for row in by_all_pairs(odd) if row[-1]}
