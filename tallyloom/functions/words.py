@@ -16,9 +16,23 @@ LETTERS_AND_APOSTROPHES = "a-z'"
 
 def words_in(text: ColumnOrName, alphabet: str = LETTERS_AND_APOSTROPHES) -> Column:
     """Give the words of a text in order, found in one pass without building the tokens."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"(?<![^ \r\n])[{alphabet}]++"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_word_pattern(alphabet)), 0)
+
+
+def first_word(text: ColumnOrName, alphabet: str = LETTERS_AND_APOSTROPHES) -> Column:
+    """Give the first of :func:`words_in` without finding the others, or empty text."""
+    return F.regexp_extract(F.lower(text), _word_pattern(alphabet), 0)
+
+
+def last_word(text: ColumnOrName, alphabet: str = LETTERS_AND_APOSTROPHES) -> Column:
+    """Give the last of :func:`words_in` by searching from the end, or empty text."""
+    return F.regexp_extract(F.lower(text), rf"(?s)\A.*({_word_pattern(alphabet)})", 1)
 
 
 def leading_word(token: ColumnOrName, alphabet: str = LETTERS_AND_APOSTROPHES) -> Column:
     """Give the word of a single token, or empty text if it has none."""
     return F.regexp_extract(F.lower(token), rf"\A[{alphabet}]*", 0)
+
+
+def _word_pattern(alphabet: str) -> str:
+    return rf"(?<![^ \r\n])[{alphabet}]++"

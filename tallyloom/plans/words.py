@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import computed_once
 from tallyloom.functions.numbers import sum_or_zero
-from tallyloom.functions.words import LETTERS, LETTERS_AND_APOSTROPHES, leading_word, words_in
+from tallyloom.functions.words import (
+    LETTERS,
+    LETTERS_AND_APOSTROPHES,
+    first_word,
+    last_word,
+    leading_word,
+    words_in,
+)
 from tallyloom.operators.joins import join_back
 from tallyloom.operators.ranking import largest_first, number_rows, top_k, top_k_per_group
 from tallyloom.operators.sequences import seams
@@ -146,7 +153,7 @@ def neighbouring_pairs(lines: DataFrame) -> DataFrame:
     """Count each word followed by each next word, reading across line ends but not across books.
 
     Pairs inside a line are found where the line lies. Only a line's first and last word are
-    shuffled to meet those of the neighbouring lines.
+    shuffled to meet those of the neighbouring lines, and they are found without tokenising it.
     """
     words = F.col("words")
     tokenized = lines.withColumn("words", computed_once(words_in("value"))).where(F.size(words) > 0)
@@ -154,8 +161,8 @@ def neighbouring_pairs(lines: DataFrame) -> DataFrame:
     zipped = F.arrays_zip(F.slice(words, 1, last), F.slice(words, 2, last))
     inside = tokenized.select(F.inline(zipped))
 
-    ends = tokenized.withColumns({"head": F.get(words, 0), "tail": F.get(words, last)})
-    across = seams(ends, ["file_name"], "line_id")
+    heads = lines.withColumn("head", computed_once(first_word("value"))).where(F.col("head") != "")
+    across = seams(heads.withColumn("tail", last_word("value")), ["file_name"], "line_id")
 
     names = ("first_word", "second_word")
     return inside.toDF(*names).unionByName(across.toDF(*names)).groupBy(*names).count()

@@ -64,13 +64,25 @@ def require_apart(spark: SparkSession, output: str, *others: str) -> None:
             raise ValueError(f"the output {output} overlaps {other}")
 
 
+def cap_partitions(df: DataFrame, most: int) -> DataFrame:
+    """Limit the number of partitions, shuffling only if cores would otherwise stand idle.
+
+    Merging partitions also squeezes the work before it into that many tasks. That is harmless if
+    there is still a task for every core, which a cluster that grows on demand can't promise.
+    """
+    context = df.sparkSession.sparkContext
+    may_grow = context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    if may_grow or most < context.defaultParallelism:
+        return df.repartition(most)
+    return df.coalesce(most)
+
+
 def _writer(df: DataFrame, path: str, mode: str, max_files: int | None) -> DataFrameWriter:
     if mode == "overwrite":
         _require_earlier_output(df.sparkSession, path)
     options = {"partitionOverwriteMode": "static"}
     if max_files is not None and max_files > 0:
-        # coalesce() would also squeeze the work before the write into that many tasks.
-        df = df.repartition(max_files)
+        df = cap_partitions(df, max_files)
         options["maxRecordsPerFile"] = "0"
     return df.write.mode(mode).options(**options)
 

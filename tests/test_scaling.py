@@ -10,6 +10,7 @@ from tallyloom.operators.graphs import layout
 from tallyloom.operators.joins import as_lookup, join_back
 from tallyloom.queries.catalog import all_queries
 from tallyloom.sources.scratch import cached
+from tallyloom.sources.sinks import cap_partitions
 from tallyloom.sources.tables import empty_table
 
 
@@ -64,7 +65,9 @@ def test_the_log_is_read_once(plan_of, name):
     assert plan_of(name).count("broadcast_logs.parquet") == 1
 
 
-@pytest.mark.parametrize("name", ["word_count", "book_vocabulary", "word_rule_differences"])
+@pytest.mark.parametrize(
+    "name", ["word_count", "book_vocabulary", "word_rule_differences", "word_pair_counts"]
+)
 def test_text_is_tokenised_once_and_in_the_jvm(plan_of, name):
     plan = plan_of(name)
     assert plan.count("regexp_extract_all") == 1 and "Python" not in plan
@@ -81,6 +84,14 @@ def test_common_hosts_take_one_shuffle_and_no_join(plan_of):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_a_file_cap_shuffles_only_if_it_is_below_the_number_of_cores(spark, final_plan):
+    cores = spark.sparkContext.defaultParallelism
+    for most, shuffles in ((cores, False), (cores - 1, True)):
+        capped = cap_partitions(spark.range(0, 100, numPartitions=3 * cores), most)
+        assert ("Exchange" in final_plan(capped)) == shuffles
+        assert capped.rdd.getNumPartitions() == most
+
+
 @pytest.fixture
 def skewed(spark, configure) -> DataFrame:
     """Rows of which one key holds a third, under settings scaled down to match."""
