@@ -1,4 +1,4 @@
-"""Nearest neighbours by cosine similarity, at a fixed cost per vector.
+"""Nearest neighbours by cosine similarity, to a measured recall.
 
 Vectors are hashed into buckets several times over, by the sides of random planes on which they lie.
 Large buckets are split, and only the vectors within a bucket are scored against each other. Scores
@@ -18,43 +18,94 @@ from tallyloom.operators.ranking import largest_first, top_k_per_group
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
+_HASHINGS = 12
+_ROUNDING = 1e-9
 
-def nearest_by_cosine(vectors: DataFrame, k: int, **search) -> DataFrame:
-    """Give each ``id`` its ``k`` closest others, as ``position``, ``neighbour`` and ``similarity``.
-
-    The input has a unique ``id`` and a numeric array ``vector``. Zero vectors have no direction
-    and take no part. ``search`` goes to :func:`bucket_neighbours`.
-    """
-    found = (
-        bucket_neighbours(vectors, k, **search)
-        .select("id", F.inline(F.arrays_zip("neighbour", "similarity")))
-        .groupBy("id", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    return top_k_per_group(found, ["id"], largest_first("similarity", "neighbour"), k)
 
-
-def bucket_neighbours(
+def nearest_by_cosine(
     vectors: DataFrame,
     k: int,
     *,
-    hashings: int = 12,
-    bucket_size: int = 1024,
-    task_size: int = 1 << 16,
+    min_recall: float = 0.92,
+    probes: int = 500,
+    hashings: int = _HASHINGS,
     seed: int = 42,
+    **sizes,
 ) -> DataFrame:
-    """List each ``id``'s ``k`` best in each of its buckets, and how many it was ``scored`` against.
+    """Give each ``id`` its ``k`` closest others, as ``position``, ``neighbour`` and ``similarity``.
 
-    Fixed planes divide the vectors into cells of about ``task_size``, and a crowded cell is dealt
-    over several tasks. A task halves its vectors, along the line between two of them, until no
-    bucket has more than ``bucket_size``.
+    The input has a unique ``id`` and a numeric array ``vector``. Vectors that are zero or not
+    finite have no direction and take no part. At most ``probes`` vectors, chosen by hash, are
+    scored against all others, and the ``hashings`` are doubled until they find ``min_recall`` of
+    these vectors' true neighbours. ``sizes`` go to :func:`bucket_neighbours`.
     """
-    points = materialize(
+    points = _unit_vectors(vectors)
+    truth = materialize(_true_neighbours(points, k, probes))
+    is_true = F.col("similarity") >= F.col("least") - _ROUNDING
+    best, done = None, 0
+    while True:
+        further = max(hashings, done)
+        lists = _search_buckets(points, k, hashings=further, seed=seed + done, **sizes)
+        found = lists.select("id", F.inline(F.arrays_zip("neighbour", "similarity")))
+        if best is not None:
+            found = found.unionByName(best.drop("position"))
+        found = found.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
+        order = largest_first("similarity", "neighbour")
+        best, done = materialize(top_k_per_group(found, ["id"], order, k)), done + further
+        hits = truth.join(best, "id", "left").groupBy("id", "wanted").agg(F.count_if(is_true))
+        recall = hits.toDF("id", "wanted", "hits").agg(F.sum("hits") / F.sum("wanted")).first()[0]
+        if recall is None or recall >= min(min_recall, 1):
+            return best
+
+
+def _unit_vectors(vectors: DataFrame) -> DataFrame:
+    return materialize(
         vectors.select("id", F.col("vector").cast("array<double>"))
         .withColumn("length", F.sqrt(dot("vector", "vector")))
-        .where(F.col("length") > 0)
+        .where((F.col("length") > 0) & (F.col("length") < float("inf")))
         .select("id", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
     )
+
+
+def _true_neighbours(points: DataFrame, k: int, probes: int) -> DataFrame:
+    """Give some ids the number of their ``wanted`` neighbours, and the ``least`` similarity."""
+    drawn = points.orderBy(F.xxhash64("id")).limit(probes).collect()
+    names, matrix = [row.id for row in drawn], np.array([row.vector for row in drawn])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.empty((len(names), 0))
+        for batch in batches:
+            others = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            best = np.sort(np.hstack((best, matrix @ others.T)))[:, -k - 1 :]
+        if best.size:
+            ids = pa.array(names, batch["id"].type).take(np.indices(best.shape)[0].ravel())
+            yield pa.record_batch({"id": ids, "score": best.ravel()})
+
+    scores = points.mapInArrow(score, f"id {dict(points.dtypes)['id']}, score double")
+    # A vector's best score is the one with itself.
+    others = top_k_per_group(scores, ["id"], [F.desc("score")], k + 1).where(F.col("position") > 1)
+    return others.groupBy("id").agg(F.count("*").alias("wanted"), F.min("score").alias("least"))
+
+
+def bucket_neighbours(vectors: DataFrame, k: int, **search) -> DataFrame:
+    """List each ``id``'s ``k`` best in each of its buckets, and how many it was ``scored`` against.
+
+    For each of the ``hashings``, fixed planes divide the vectors into cells of about ``task_size``,
+    and a crowded cell is dealt over several tasks. A task halves its vectors, along the line
+    between two of them, until no bucket has more than ``bucket_size``.
+    """
+    return _search_buckets(_unit_vectors(vectors), k, **search)
+
+
+def _search_buckets(
+    points: DataFrame,
+    k: int,
+    *,
+    hashings: int = _HASHINGS,
+    bucket_size: int = 1024,
+    task_size: int = 1 << 16,
+    seed: int = 42,
+) -> DataFrame:
     count, size = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     shape = hashings, (count // task_size).bit_length(), size or 0
     cells = [
@@ -66,7 +117,8 @@ def bucket_neighbours(
     if count >= task_size:
         lanes = hashed.groupBy(*task).agg(F.ceil(F.count("*") / (4 * task_size)).alias("lanes"))
         hashed = join_back(hashed, lanes, task)
-        hashed = hashed.withColumn("lane", F.pmod(F.xxhash64("id", "hashing"), "lanes"))
+        draw = F.xxhash64(F.lit(seed), "id", "hashing")
+        hashed = hashed.withColumn("lane", F.pmod(draw, "lanes"))
         task.append("lane")
 
     def buckets(matrix: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> Iterator:
@@ -95,5 +147,5 @@ def bucket_neighbours(
 
     kind = dict(points.dtypes)["id"]
     schema = f"neighbour array<{kind}>, similarity array<double>, id {kind}, scored bigint"
-    spread = hashed.repartition(shuffle_partitions(vectors.sparkSession), *task)
+    spread = hashed.repartition(shuffle_partitions(points.sparkSession), *task)
     return spread.groupBy(*task).applyInArrow(search, schema).repartition("id")

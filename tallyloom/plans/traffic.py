@@ -11,6 +11,8 @@ from tallyloom.operators.ranking import largest_first, top_k_per_group
 from tallyloom.plans.requests import parse_requests, request_day
 from tallyloom.sources.scratch import materialize, scratch_table
 
+_DAYS_PER_PAGE = 256
+
 
 def hourly_totals(requests: DataFrame) -> DataFrame:
     """Give each UTC hour its requests, its 4xx and 5xx ``errors`` and its bytes."""
@@ -60,13 +62,18 @@ def returning_hosts(requests: DataFrame) -> DataFrame:
     seen = scratch_table(requests.select(day_number, F.col("host").alias("item")).distinct())
     days = materialize(seen.groupBy("set_id").count())
 
-    # The list of days is bounded by the calendar that ten-digit times span, not by the traffic.
-    calendar = days.toDF("set_b", "hosts_b").agg(F.collect_list(F.struct("*"))).scalar()
+    # Stray times can name very many days, so the calendar is spread over tasks in pages.
+    paged = days.withColumn("page", F.floor(F.col("set_id") / _DAYS_PER_PAGE))
+    last_page, page_count = paged.agg(F.max("page"), F.count_distinct("page")).first()
+    listed = F.collect_list(F.struct("set_b", "hosts_b")).alias("calendar")
+    pages = paged.toDF("set_b", "hosts_b", "page").groupBy("page").agg(listed)
     later_days = F.filter("calendar", lambda day: day["set_b"] > F.col("set_a"))
     common = F.coalesce("shared", F.lit(0))
     return (
-        days.toDF("set_a", "hosts_a")
-        .withColumn("calendar", calendar)
+        paged.toDF("set_a", "hosts_a", "page")
+        .withColumn("page", F.explode(F.sequence("page", F.lit(last_page or 0))))
+        .repartition(page_count or 1, "page")
+        .join(pages, "page")
         .select("set_a", "hosts_a", F.inline(later_days))
         .join(shared_item_counts(seen, days.count()), ["set_a", "set_b"], "left")
         .select(

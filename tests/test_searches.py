@@ -1,13 +1,15 @@
-"""Searches for near places and frequent sets, against trying everything. All rows are made up."""
+"""Searches for neighbours, sets and pairs, against trying everything. All rows are made up."""
 
 import math
 import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from tallyloom.plans import airports, sessions
+from tallyloom.operators.neighbours import nearest_by_cosine
+from tallyloom.plans import airports, sessions, traffic
 from tallyloom.plans.requests import parse_requests
 from tests.compare import assert_rows
 from tests.warehouse import lines, request
@@ -65,3 +67,27 @@ def test_addresses_visited_together_match_counting_every_subset(spark, min_share
     ]
     requests = parse_requests(lines(spark, log))
     assert_rows(sessions.visited_together(requests, min_share, min_sessions), expected)
+
+
+def test_hashings_are_added_until_the_recall_is_reached(spark):
+    matrix = np.random.default_rng(3).normal(size=(1500, 8))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    closest = np.argsort(-matrix @ matrix.T)[:, 1:4].tolist()
+    truth = {(n, other) for n, others in enumerate(closest) for other in others}
+    vectors = spark.createDataFrame(enumerate(matrix.tolist()), "id int, vector array<double>")
+
+    def recall(**options) -> float:
+        found = nearest_by_cosine(vectors, 3, hashings=2, bucket_size=50, **options).collect()
+        return len(truth & {(row.id, row.neighbour) for row in found}) / len(truth)
+
+    assert recall(min_recall=0) < 0.8 and recall() > 0.9
+
+
+@pytest.mark.parametrize("days", [[0, 255, 256, 257, 19_540, 19_541, 115_000], []], ids=len)
+def test_days_that_lie_centuries_apart_are_all_paired(spark, days):
+    hosts = {day: {f"own{day}", f"shared{day % 2}"} for day in days}
+    log = [request(host, day * 86_400, "/") for day in days for host in hosts[day]]
+    found = traffic.returning_hosts(parse_requests(lines(spark, log))).collect()
+    apart = [((row.day_b - row.day_a).days, row.common_hosts) for row in found]
+    expected = [(b - a, len(hosts[a] & hosts[b])) for a, b in combinations(days, 2)]
+    assert sorted(apart) == sorted(expected)
