@@ -170,7 +170,9 @@ def _features(texts: Texts, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return hashes, np.diff(np.searchsorted(features, texts.bounds))
 
 
-def _topped_up(texts: Texts, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _topped_up(
+    texts: Texts, hashes: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Add narrow windows to the features of the texts that have too few."""
     added, further = np.zeros_like(counts), [hashes[:0]]
     for row in np.flatnonzero((counts > 0) & (counts < _FEWEST_FEATURES)).tolist():
