@@ -106,6 +106,8 @@ def _search_buckets(
     task_size: int = 1 << 16,
     seed: int = 42,
 ) -> DataFrame:
+    if hashings < 1 or bucket_size < 2:
+        raise ValueError("a search needs at least one hashing, and buckets of at least two")
     count, size = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     shape = hashings, (count // task_size).bit_length(), size or 0
     cells = [
