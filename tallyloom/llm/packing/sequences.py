@@ -1,9 +1,11 @@
 """Placing pieces in sequences. Only the histogram of their lengths leaves the executors."""
 
+import itertools
+import math
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.common.groups import with_rank
@@ -11,6 +13,7 @@ from tallyloom.llm.packing.plan import Plan, plan_sequences
 from tallyloom.sources.scratch import scratch_table
 
 _SLOTS = ("slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -20,10 +23,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ``sequence_id``, from 0, and the piece's ``offset`` in that sequence, which has no gaps.
     Every row gets a place of its own, repeated rows and null ids included, and no rows give none.
     Pieces of one length are dealt out in a fixed pseudo-random order, however many there are.
+
+    The sequences of each configuration are spread evenly over the ids. So any stretch of ids holds
+    long and short documents, and hence their sources, in about the shares of the whole input.
     """
     stored = scratch_table(pieces, compression="zstd")
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
-    slots = _slots(pieces.sparkSession, plan_sequences(histogram, capacity))
+    plan = plan_sequences(histogram, capacity)
+    slots = _slots(pieces.sparkSession, plan)
 
     rows = stored.select("length", F.struct("*").alias("row"))
     ranked = with_rank(rows, "length", F.xxhash64("row.doc_id", "row.piece"))
@@ -33,7 +40,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         rank >= F.col("first_rank"),
         rank < F.col("end_rank"),
     ]
-    sequence_id = F.col("first_sequence") + F.call_function("div", turn, F.col("copies"))
+    number = F.col("first_sequence") + F.call_function("div", turn, F.col("copies"))
+    sequence_id = _spread(number, plan.sequences.total() or 1)
     offset = F.col("first_offset") + turn % F.col("copies") * F.col("length")
     placed = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
     return ranked.join(F.broadcast(slots), in_slot).select(placed.alias("row")).select("row.*")
@@ -54,6 +62,14 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _spread(number: Column, total: int) -> Column:
+    """Permute the numbers below ``total`` so that consecutive ones cover that range evenly."""
+    strides = itertools.count(round(total * _GOLDEN_SECTION))
+    stride = next(stride for stride in strides if math.gcd(stride, total) == 1)
+    # With billions of sequences the product passes 64 bits.
+    return (number.cast("decimal(18, 0)") * stride % total).cast("bigint")
+
+
 def _slots(spark: SparkSession, plan: Plan) -> DataFrame:
     """List which ranks of each length fill which sequences.
 

@@ -4,11 +4,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.llm import queries
 from tallyloom.llm.packing.plan import plan_sequences
-from tallyloom.llm.packing.sequences import assemble_sequences, pack_pieces
+from tallyloom.llm.packing.sequences import _spread, assemble_sequences, pack_pieces
 from tallyloom.llm.packing.tokens import default_tokenizer_path, token_pieces
 from tests.llm.corpus import documents, rows_of
 
@@ -57,6 +58,22 @@ def test_sequences_hold_the_ids_of_their_pieces(spark):
     assert placed.select("sequence_id").distinct().count() == 4
 
 
+def test_every_stretch_of_sequences_has_the_shares_of_the_whole(spark):
+    length = F.when(F.col("id") % 6 == 0, 2048).otherwise(200 + F.col("id") % 400)
+    pieces = spark.range(6000).select("id", F.lit(0), length).toDF("doc_id", "piece", "length")
+    ids, lengths = np.array(pack_pieces(pieces).select("sequence_id", "length").collect()).T
+    tenth, of_long_source = ids * 10 // (ids.max() + 1), lengths * (lengths == 2048)
+    shares = np.bincount(tenth, of_long_source) / np.bincount(tenth, lengths)
+    assert shares == pytest.approx(of_long_source.sum() / lengths.sum(), abs=0.02)
+
+
+@pytest.mark.parametrize("total", [1, 2, 6, 210, 3 * 10**12])
+def test_spread_numbers_stay_distinct_and_in_range(spark, total):
+    last = spark.range(max(0, total - 500), total)
+    found = {number for (number,) in last.select(_spread(F.col("id"), total)).collect()}
+    assert len(found) == min(total, 500) and 0 <= min(found) <= max(found) < total
+
+
 def test_no_documents_give_no_sequences(no_docs):
     assert pack_pieces(token_pieces(no_docs)).count() == 0
 
