@@ -74,10 +74,12 @@ def fit_tagger(examples: DataFrame, *, max_rows: int = 20_000, steps: int = 60)
     """Learn from at most ``max_rows`` short examples, which are chosen by their hashes.
 
     An example has a ``text`` and its ``spans``, each with a ``kind``, and a ``start`` and ``end``
-    in code points. Null spans count as none, and so teach what isn't personal. Without any span
-    the tagger finds nothing, which leaves the patterns.
+    in code points. A null list of spans counts as none, and so teaches what isn't personal. An
+    example is passed over if one of its spans is null, has a null part, or is no stretch of its
+    text. Without any span the tagger finds nothing, which leaves the patterns.
     """
     labelled = examples.select(document_text(), "spans")
+    labelled = labelled.where(F.col("spans").isNull() | F.forall("spans", _is_sound))
     rows = labelled.orderBy(F.xxhash64("text", "spans")).limit(max_rows).collect()
     kinds = sorted({span.kind for row in rows for span in row.spans or ()})
     texts = Texts.of(pa.array([row.text for row in rows], pa.string()))
@@ -141,6 +143,11 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return found.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
 
 
+def _is_sound(span: Column) -> Column:
+    is_inside = span["start"].between(0, span["end"] - 1) & (span["end"] <= F.length("text"))
+    return span["kind"].isNotNull() & is_inside
+
+
 def _labels(rows: list, kinds: list[str], texts: Texts, tokens: Tokens) -> np.ndarray:
     labels = np.zeros(len(tokens.starts), dtype=np.intp)
     for row, origin in zip(rows, texts.bounds):

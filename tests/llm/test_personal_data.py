@@ -122,3 +122,14 @@ def test_without_examples_the_patterns_remain(spark, examples):
     docs = documents(spark, [(None, "Dr. Kato Muna 10.0.0.1")])
     (row,) = find_personal_data(docs, fit_tagger(examples.limit(0))).collect()
     assert row == (None, [("ip", 14, 22, True)])
+
+
+def test_examples_with_broken_spans_teach_nothing(spark, tagger):
+    # Broken on purpose.
+    parts = [(None, 0, 4), ("x", None, 4), ("x", 0, None), ("x", -1, 4), ("x", 4, 4), ("x", 0, 99)]
+    spans = [None, *(dict(zip(("kind", "start", "end"), part)) for part in parts)]
+    sound = {"kind": "x", "start": 5, "end": 9}
+    broken = [{"text": "Kato Muna", "spans": [sound, span]} for span in spans]
+    rows = [*labelled(1, 300), *broken, {"text": None, "spans": [sound]}]
+    found = fit_tagger(spark.createDataFrame(pa.Table.from_pylist(rows)))
+    assert found.kinds == tagger.kinds and np.array_equal(found.weights, tagger.weights)
