@@ -16,6 +16,8 @@ from tallyloom.llm.common import adam, arrays
 from tallyloom.llm.common.batches import Texts, by_size
 from tallyloom.llm.common.documents import document_id, document_text
 from tallyloom.llm.language.network import PADDING, Network
+from tallyloom.operators.joins import as_lookup
+from tallyloom.sources.scratch import scratch_table
 
 UNDETERMINED = "und"
 
@@ -97,17 +99,14 @@ def _has_letter() -> Column:
 def _sample(labelled: DataFrame, max_rows: int, seed: int) -> list:
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.select(F.col("lang").cast("string"), F.col("text").cast("binary"))
-    # A row per language, for each of which the model holds weights anyway.
-    sizes = usable.groupBy("lang").count().collect()
-    if not sizes:
-        return []
-    size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
+    sizes = as_lookup(scratch_table(usable.groupBy("lang").count()))
     draw = F.xxhash64(F.lit(seed), "text")
-    # About one row of each language falls into each unit of `turn`.
-    turn = F.shiftrightunsigned(draw, 11) / 2.0**53 * size
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_BYTES + 1, F.lit(1))) + 1
     excerpt = F.substring("text", start.cast("int"), _EXCERPT_BYTES)
-    drawn = usable.select(turn.alias("turn"), "lang", excerpt.alias("excerpt"))
+    excerpts = usable.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+    # About one row of each language falls into each unit of `turn`.
+    turn = F.shiftrightunsigned("draw", 11) / 2.0**53 * F.col("count")
+    drawn = excerpts.join(sizes, "lang").select(turn.alias("turn"), "lang", "excerpt")
     early = drawn.where(F.col("turn") < max_rows).distinct()
     return early.orderBy(*drawn.columns).limit(max_rows).collect()
 

@@ -71,6 +71,11 @@ def test_only_texts_without_letters_are_undetermined(odd, odd_docs, model):
     assert rows_of(keep_languages(odd_docs, model)) == expected and not passed & bare
 
 
+def test_the_sample_bounds_the_model_however_many_labels_there_are(spark):
+    docs = documents(spark, [(n, f"text {n}", f"label {n}") for n in range(20_000)])
+    assert len(fit_languages(docs, max_rows=6, steps_per_language=1).languages) == 6
+
+
 def test_nothing_is_learned_from_no_documents(odd_docs, no_docs, model):
     found = identify_languages(odd_docs, fit_languages(no_docs))
     assert set(rows_of(found, "lang_pred", "score")) == {("und", 0.0)}
