@@ -46,7 +46,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row's pieces their token ids and their places in sequences of 2,048 tokens.
 
-    Pieces are matched by length and otherwise at random, so each source keeps its share.
+    Pieces are matched by length and otherwise at random, and like sequences get ids far apart. So
+    each source keeps its share in any stretch of ids.
     """
     return pack_pieces(token_pieces(docs))
 
@@ -69,13 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Turn a warehouse's documents into a Parquet table with a row per training sequence."""
+    """Turn a warehouse's documents into a Parquet table of training sequences, in order."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("warehouse", help="a folder that holds documents.parquet")
     parser.add_argument("output", help="a path that doesn't exist yet")
     arguments = parser.parse_args()
     pieces = run(open_session("corpus pipeline"), arguments.warehouse)
-    assemble_sequences(pieces).write.parquet(arguments.output, compression="zstd")
+    sequences = assemble_sequences(pieces.repartitionByRange("sequence_id"))
+    in_order = sequences.sortWithinPartitions("sequence_id")
+    in_order.write.parquet(arguments.output, compression="zstd")
 
 
 if __name__ == "__main__":
