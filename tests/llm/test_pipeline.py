@@ -1,4 +1,7 @@
 import random
+import sys
+
+import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tallyloom.sources.scratch import scratch_table
@@ -35,6 +38,18 @@ def test_odd_rows_reach_sequences(spark, odd, odd_dir):
     assert all(len(row.ids) == 4 * row.length <= 4 * (2048 - row.offset) for row in pieces)
 
 
+def test_the_files_list_the_sequences_in_order(spark, odd_docs, configure, monkeypatch, tmp_path):
+    pieces = scratch_table(corpus_pipeline.pack_sequences(spark, odd_docs, "unused"))
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(corpus_pipeline, "open_session", lambda name: spark)
+    monkeypatch.setattr(corpus_pipeline, "run", lambda spark, warehouse: pieces)
+    monkeypatch.setattr(sys, "argv", ["corpus_pipeline.py", "unused", f"{tmp_path}/out"])
+    corpus_pipeline.main()
+    files = sorted((tmp_path / "out").glob("part-*"))
+    ids = [n for file in files for n in pq.read_table(file)["sequence_id"].to_pylist()]
+    assert len(files) > 1 and ids == list(range(len(set(rows_of(pieces, "sequence_id")))))
+
+
 def test_no_documents_give_no_sequences(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
