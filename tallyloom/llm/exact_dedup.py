@@ -54,19 +54,15 @@ def exact_copies(docs: DataFrame, *, identifier_bits: int = 64) -> DataFrame:
     """
     recipes = _recipes(docs, identifier_bits)
     doc_id = F.col("row_key.doc_id")
-    preference = F.struct(-F.col("n_chars"), doc_id.isNull(), "row_key")
-    group = [F.min(preference)["row_key"].alias("winner"), F.sum("count").alias("group_size")]
-    return (
-        with_summary(recipes, ["recipe", "literals"], group, salt="row_key")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-        .select(
-            doc_id,
-            F.col("winner.doc_id").alias("keep_id"),
-            "group_size",
-            ((F.col("row_key") == F.col("winner")) & (F.col("copy") == 1)).alias("kept"),
-            "text_sha256",
-            "row_key",
-        )
+    preference = F.struct(-F.col("n_chars"), doc_id.isNull(), "row_key", "number")
+    group = [F.min(preference).alias("winner"), F.count("*").alias("group_size")]
+    return with_summary(recipes, ["recipe", "literals"], group, salt="number").select(
+        doc_id,
+        F.col("winner.row_key.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("number") == F.col("winner.number")).alias("kept"),
+        "text_sha256",
+        "row_key",
     )
 
 
@@ -76,7 +72,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def _recipes(docs: DataFrame, identifier_bits: int) -> DataFrame:
-    """Give each distinct row its ``recipe`` and its ``count``.
+    """Give each row its ``recipe``, and a stored ``number`` that tells even repeated rows apart.
 
     An identifier is a hash that has been verified to stand for one chunk only. The few chunks
     whose hash is ambiguous are spelled out beside the recipe, as ``literals``.
@@ -95,12 +91,13 @@ def _recipes(docs: DataFrame, identifier_bits: int) -> DataFrame:
     )
     chunks = content_chunks(F.col("normalised"))
     recipes = scratch_table(
-        texts.groupBy(
+        texts.select(
             "row_key",
             "n_chars",
             F.sha2("normalised", 256).alias("text_sha256"),
             F.transform(chunks, identifier).alias("recipe"),
-        ).count()
+            F.monotonically_increasing_id().alias("number"),
+        )
     )
 
     placed = texts.select("row_key", F.posexplode(chunks).alias("place", "chunk"))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,5 +39,20 @@ def test_an_insertion_changes_only_the_chunks_near_it(spark, script):
     assert len(before) > 20 and len(set(after) - set(before)) <= 3
 
 
+def test_a_much_repeated_row_is_spread_over_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 16,
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
+    )
+    found = exact_copies(documents(spark, [(7, "again")] * 3000))
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    outcomes = Counter((row.keep_id, row.group_size, row.kept) for row in rows)
+    assert outcomes == {(7, 3000, True): 1, (7, 3000, False): 2999}
+    assert max(Counter(row.task for row in rows).values()) < 600
+
+
 def test_no_documents_give_no_groups(no_docs):
     assert drop_exact_copies(no_docs).count() == exact_copies(no_docs).count() == 0
