@@ -19,6 +19,11 @@ def row_key() -> Column:
     return F.struct(document_id(), F.xxhash64(document_text()).alias("text_hash")).alias("row_key")
 
 
+def content_hash(row: Column) -> Column:
+    """Hash a struct of any columns. It goes by way of JSON, as Spark refuses to hash maps."""
+    return F.xxhash64(F.to_json(row))
+
+
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep one whole row of ``docs`` for each ``row_key`` in ``keys``.
 
@@ -26,9 +31,9 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy("others"))
     # Rows with one key can differ in their other columns, which then decide the one that stays.
-    others = F.to_json(F.struct("*").dropFields("text"))
+    others = content_hash(F.struct("*").dropFields("text"))
     return (
-        docs.select(row_key(), F.xxhash64(others).alias("others"), F.struct("*").alias("row"))
+        docs.select(row_key(), others.alias("others"), F.struct("*").alias("row"))
         .withColumn("copy", copy)
         .where(F.col("copy") == 1)
         .join(keys.select("row_key").distinct(), "row_key")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import pfair
-from tallyloom.llm.common.documents import document_id
+from tallyloom.llm.common.documents import content_hash, document_id
 from tallyloom.llm.common.groups import rank_in_lanes
 from tallyloom.operators.joins import as_lookup
 from tallyloom.sources.scratch import scratch_table
@@ -55,15 +55,16 @@ def mixing_schedule(docs: DataFrame, weights: DataFrame, **options) -> DataFrame
     The mixture ends when a source runs out, as nothing is repeated. Documents beyond that, and
     those of sources without a positive weight, are not selected and have no slot or position.
     A source that has no document at all takes no part, and the others keep their proportions.
-    Null is a source like any other. Texts play no part, and ids only seed the shuffle, so they may
-    be null. Each repeated row gets a place of its own. Tied deadlines go by the sources' names.
+    Null is a source like any other. Ids only seed the shuffle, so they may be null, and texts only
+    order the rows that share an id, so that a task which is run again places them alike. Each
+    repeated row gets a place of its own. Tied deadlines go by the sources' names.
 
     Options: ``block_size`` in documents (8), ``seed`` (0) and ``resolution`` (10,000). Whole
     weights are met exactly, and others to 14 places. Sources with less than one part in
     ``resolution`` are mixed as a single source. If even that is too light it still gets one part,
     and its slots stay empty once it has run out.
     """
-    return _schedule(docs, weights, **options).drop("row")
+    return _schedule(docs.select("doc_id", "source"), weights, **options).drop("row")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
@@ -156,7 +157,7 @@ def _with_slots(rows: DataFrame, draw: Column, slots: DataFrame, block_size: int
     def block_of(rank: Column) -> Column:
         return F.call_function("div", rank, F.lit(block_size))
 
-    ranked, lanes = rank_in_lanes(rows, "stream", draw)
+    ranked, lanes = rank_in_lanes(rows, "stream", draw, content_hash(F.col("row")))
     first, last = block_of(F.col("_before")), block_of(F.col("_before") + F.col("count") - 1)
     of_lanes = (
         lanes.withColumn("block", F.explode(F.sequence(first, last)))

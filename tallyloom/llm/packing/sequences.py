@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.common.documents import content_hash
 from tallyloom.llm.common.groups import with_rank
 from tallyloom.llm.packing.plan import Plan, plan_sequences
 from tallyloom.sources.scratch import scratch_table
@@ -19,21 +20,22 @@ _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Place pieces in as few sequences of at most ``capacity`` tokens as can be found.
 
-    ``pieces`` has ``doc_id``, ``piece`` and ``length``; its other columns are handed on. Added are
+    ``pieces`` has a ``length``, and its other columns are handed on as they are. Added are
     ``sequence_id``, from 0, and the piece's ``offset`` in that sequence, which has no gaps.
     Every row gets a place of its own, repeated rows and null ids included, and no rows give none.
-    Pieces of one length are dealt out in a fixed pseudo-random order, however many there are.
+    Pieces of one length are dealt out in the order of their content's hash, in many tasks.
 
     The sequences of each configuration are spread evenly over the ids. So any stretch of ids holds
     long and short documents, and hence their sources, in about the shares of the whole input.
     """
-    stored = scratch_table(pieces, compression="zstd")
+    row = F.struct("*")
+    drawn = pieces.select("length", content_hash(row).alias("draw"), row.alias("row"))
+    stored = scratch_table(drawn, compression="zstd")
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
     plan = plan_sequences(histogram, capacity)
     slots = _slots(pieces.sparkSession, plan)
 
-    rows = stored.select("length", F.struct("*").alias("row"))
-    ranked = with_rank(rows, "length", F.xxhash64("row.doc_id", "row.piece"))
+    ranked = with_rank(stored, "length", F.col("draw"))
     rank, turn = F.col("rank"), F.col("rank") - F.col("first_rank")
     in_slot = [
         F.col("length") == F.col("slot_length"),

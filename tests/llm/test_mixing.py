@@ -133,3 +133,13 @@ def test_odd_rows_come_out_whole_and_in_order(spark, odd_dir, odd_docs, configur
 
 def test_no_documents_give_no_mixture(no_docs):
     assert mixing.mixing_schedule(no_docs, mixing.capped_weights(no_docs)).count() == 0
+
+
+def test_rows_that_share_an_id_are_mixed_alike_in_any_order(spark):
+    rows = [(None, f"text {n}", None, "many" if n % 5 else "few") for n in range(100)]
+    weights = mixing.stated_weights(spark, {"many": 1, "few": 1})
+    found = [
+        mixing.mix_sources(documents(spark, order, parts), weights, block_size=2).collect()
+        for order, parts in ((rows, 1), (rows[::-1], 3))
+    ]
+    assert found[0] == found[1] and len(found[0]) == 40

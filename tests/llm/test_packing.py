@@ -74,6 +74,15 @@ def test_spread_numbers_stay_distinct_and_in_range(spark, total):
     assert len(found) == min(total, 500) and 0 <= min(found) <= max(found) < total
 
 
+def test_pieces_without_ids_get_the_same_places_in_any_order(spark):
+    rows = [(None, f"text {n}") for n in range(200)]
+    found = [
+        rows_of(pack_pieces(documents(spark, order, parts).withColumn("length", F.lit(3)), 10))
+        for order, parts in ((rows, 1), (rows[::-1], 3))
+    ]
+    assert found[0] == found[1] and len({row[-2:] for row in found[0]}) == len(rows)
+
+
 def test_no_documents_give_no_sequences(no_docs):
     assert pack_pieces(token_pieces(no_docs)).count() == 0
 
