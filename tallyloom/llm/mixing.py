@@ -13,6 +13,7 @@ from tallyloom.llm import pfair
 from tallyloom.llm.common.documents import content_hash, document_id
 from tallyloom.llm.common.groups import rank_in_lanes
 from tallyloom.operators.joins import as_lookup
+from tallyloom.operators.ranking import number_rows
 from tallyloom.sources.scratch import scratch_table
 
 BLOCK_SIZE = 8
@@ -82,16 +83,17 @@ def _schedule(
 ) -> DataFrame:
     if block_size < 1 or resolution < 1:
         raise ValueError("block_size and resolution must be at least 1")
-    sizes = scratch_table(docs.groupBy("source").count().select(_name(), "count"))
+    blocks = F.ceil(F.count("*") / block_size).alias("blocks")
+    sizes = scratch_table(docs.groupBy("source").agg(blocks).select(_name(), "blocks"))
     members = scratch_table(_members(sizes, weights, resolution))
-    streams = scratch_table(_streams(members, block_size, resolution))
+    streams = scratch_table(_streams(members, resolution))
 
     rows = docs.select(document_id(), "source", _name(), F.struct("*").alias("row"))
-    rows = rows.join(as_lookup(members.select("name", "stream")), "name", "left")
-    rows = rows.withColumn("stream", F.coalesce("stream", "name"))
+    seats = _seats(members)
+    rows = rows.join(as_lookup(seats), "name", "left")
     draw = F.xxhash64(F.lit(seed), "doc_id", "name")
-    placed = _with_slots(rows, draw, _slots(streams), block_size)
-    slot, window = F.col("slot"), (F.col("block"), F.col("parts"), F.col("total"))
+    placed = _with_slots(rows, draw, seats, _slots(streams), block_size)
+    slot, window = F.col("slot"), (F.col("seat") + F.col("block"), F.col("parts"), F.col("total"))
     # Pooling leaves at most `resolution` + 1 streams.
     return placed.join(F.broadcast(streams), "stream", "left").select(
         "doc_id",
@@ -112,7 +114,7 @@ def _name() -> Column:
 
 
 def _members(sizes: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
-    """Give each source that takes part its ``stream``, its ``count`` and its whole ``parts``."""
+    """Give each source that takes part its ``stream``, its ``blocks`` and its whole ``parts``."""
     weight = F.col("weight").cast("double")
     stated = weights.where(weight > 0).groupBy(_name()).agg(F.sum(weight).alias("weight"))
     stated = stated.join(sizes, "name")
@@ -123,14 +125,23 @@ def _members(sizes: DataFrame, weights: DataFrame, resolution: int) -> DataFrame
     parts = weight if are_whole and total <= _FINEST_TOTAL else weight / total * _FINEST_TOTAL
     has_a_part = F.round(weight / total * resolution, 9) >= 1
     stream = F.when(has_a_part, F.col("name")).otherwise(_POOL).alias("stream")
-    return stated.select("name", stream, "count", F.rint(parts).cast("bigint").alias("parts"))
+    return stated.select("name", stream, "blocks", F.rint(parts).cast("bigint").alias("parts"))
+
 
+def _seats(members: DataFrame) -> DataFrame:
+    """Give each source its ``seat``: which block of its stream is its own first."""
+    is_pooled = F.col("stream") == _POOL
+    pooled = number_rows(members.where(is_pooled), ["name"], weight="blocks")
+    seat = (F.col("running_weight") - F.col("blocks")).alias("seat")
+    alone = members.where(~is_pooled).select("name", "stream", F.lit(0).alias("seat"))
+    return pooled.select("name", "stream", seat).unionByName(alone)
 
-def _streams(members: DataFrame, block_size: int, resolution: int) -> DataFrame:
+
+def _streams(members: DataFrame, resolution: int) -> DataFrame:
     """Make the table of streams, with their ``blocks`` and whether they ``may_idle``."""
     one_part = members.agg(F.ceil(F.sum("parts") / resolution)).scalar()
     summed = members.groupBy("stream").agg(
-        F.sum("parts").alias("parts"), F.ceil(F.sum("count") / block_size).alias("blocks")
+        F.sum("parts").alias("parts"), F.sum("blocks").alias("blocks")
     )
     may_idle = (F.col("stream") == _POOL) & (F.col("parts") < one_part)
     parts = F.when(may_idle, one_part).otherwise(F.col("parts"))
@@ -148,8 +159,10 @@ def _slots(streams: DataFrame) -> DataFrame:
     return slots.where(F.col("slot") < (missing.agg(F.min("slot")).first()[0] or 0))
 
 
-def _with_slots(rows: DataFrame, draw: Column, slots: DataFrame, block_size: int) -> DataFrame:
-    """Give each row a ``rank`` in its stream, its ``block``, and that one's ``slot`` or null.
+def _with_slots(
+    rows: DataFrame, draw: Column, seats: DataFrame, slots: DataFrame, block_size: int
+) -> DataFrame:
+    """Give each row a ``rank`` in its source, its ``block``, and that one's ``slot`` or null.
 
     The slots travel to the lanes in which the rows were ranked, so the rows are shuffled once.
     """
@@ -157,16 +170,18 @@ def _with_slots(rows: DataFrame, draw: Column, slots: DataFrame, block_size: int
     def block_of(rank: Column) -> Column:
         return F.call_function("div", rank, F.lit(block_size))
 
-    ranked, lanes = rank_in_lanes(rows, "stream", draw, content_hash(F.col("row")))
+    ranked, lanes = rank_in_lanes(rows, "name", draw, content_hash(F.col("row")))
     first, last = block_of(F.col("_before")), block_of(F.col("_before") + F.col("count") - 1)
     of_lanes = (
         lanes.withColumn("block", F.explode(F.sequence(first, last)))
+        .join(as_lookup(seats), "name")
+        .withColumn("block", F.col("seat") + F.col("block"))
         .join(slots, ["stream", "block"])
-        .groupBy("stream", "_lane")
+        .groupBy("name", "_lane")
         .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
     )
     return (
-        ranked.join(of_lanes, ["stream", "_lane"], "left")
+        ranked.join(of_lanes, ["name", "_lane"], "left")
         .withColumn("block", block_of(F.col("rank")))
         .withColumn("slot", F.get("slots", (F.col("block") - first).cast("int")))
     )

@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import count, islice
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.llm import mixing, pfair, queries
 from tests.llm.corpus import documents, rows_of
@@ -15,6 +16,12 @@ def corpus(spark, sizes):
     return documents(spark, [(n, "text", None, source) for n, source in enumerate(sources)])
 
 
+def large_corpus(spark, sizes):
+    sources = spark.createDataFrame(list(sizes.items()), "source string, size int")
+    rows = sources.withColumn("n", F.explode(F.sequence(F.lit(1), "size")))
+    return rows.select(F.xxhash64("source", "n").alias("doc_id"), "source")
+
+
 def earliest_deadline_first(shares, blocks):
     done = dict.fromkeys(shares, 0)
     for slot in count():
@@ -121,6 +128,15 @@ def test_light_sources_are_pooled_and_unweighted_ones_left_out(spark):
     assert is_main == [True, False] * 40 + [True]
 
 
+def test_sources_of_one_document_do_not_cut_a_large_mixture_short(spark):
+    sizes = {f"large{n}": 5000 for n in range(20)} | {f"single{n}": 1 for n in range(16)}
+    docs = large_corpus(spark, sizes)
+    rows = mixing.mixing_schedule(docs, mixing.capped_weights(docs)).where("selected").collect()
+    assert Counter(row.source for row in rows) == sizes
+    assert len({row.position for row in rows}) == len(rows)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
 def test_odd_rows_come_out_whole_and_in_order(spark, odd_dir, odd_docs, configure):
     schedule = queries.source_mixture(spark, odd_dir).collect()
     assert Counter((row.doc_id,) for row in schedule) == rows_of(odd_docs, "doc_id")
