@@ -2,6 +2,10 @@
 
 Each source is shuffled and cut into blocks, and :mod:`~tallyloom.llm.pfair` interleaves those by
 earliest deadline first. So no source is ever a whole block ahead of its share or behind it.
+
+Only so many *streams* can be interleaved at once, so light sources share them, each at its own
+weight. Those of equal weight form a *team* and take turns, which keeps that bound. Teams that are
+still light are nested in one stream, the *pool*, where a source can be a little over a block off.
 """
 
 from collections.abc import Mapping
@@ -11,19 +15,21 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import pfair
 from tallyloom.llm.common.documents import content_hash, document_id
-from tallyloom.llm.common.groups import rank_in_lanes
+from tallyloom.llm.common.groups import rank_in_lanes, with_rank
 from tallyloom.operators.joins import as_lookup
-from tallyloom.operators.ranking import number_rows
 from tallyloom.sources.scratch import scratch_table
 
 BLOCK_SIZE = 8
 
-# A stream is named by its source as JSON, or by this if it pools the sources of tiny weight.
+# A stream is named by its source as JSON, by the parts of its team's sources, or by this.
 _POOL = "pool"
 
 # Weights that aren't whole numbers are scaled to add up to this.
 _FINEST_TOTAL = 10**14
 
+# No mixture comes near this slot. Late blocks of a vanishing weight lie beyond, and would overflow.
+_FAR_SLOT = 10**17
+
 
 def stated_weights(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
     """Make the table of target weights from a mapping. Only their proportions matter."""
@@ -61,9 +67,10 @@ def mixing_schedule(docs: DataFrame, weights: DataFrame, **options) -> DataFrame
     repeated row gets a place of its own. Tied deadlines go by the sources' names.
 
     Options: ``block_size`` in documents (8), ``seed`` (0) and ``resolution`` (10,000). Whole
-    weights are met exactly, and others to 14 places. Sources with less than one part in
-    ``resolution`` are mixed as a single source. If even that is too light it still gets one part,
-    and its slots stay empty once it has run out.
+    weights are met exactly, and others to 14 places, for any number of sources. Those with less
+    than one part in ``resolution`` share streams, and a block in the pool may fall a little outside
+    its window. A pool under one part is given extra slots that stay empty, fewer than one in
+    ``resolution``, and the mixture goes on when its sources run out.
     """
     return _schedule(docs.select("doc_id", "source"), weights, **options).drop("row")
 
@@ -85,23 +92,23 @@ def _schedule(
         raise ValueError("block_size and resolution must be at least 1")
     blocks = F.ceil(F.count("*") / block_size).alias("blocks")
     sizes = scratch_table(docs.groupBy("source").agg(blocks).select(_name(), "blocks"))
-    members = scratch_table(_members(sizes, weights, resolution))
+    members = scratch_table(_seated(scratch_table(_members(sizes, weights)), resolution))
     streams = scratch_table(_streams(members, resolution))
+    # There are at most `resolution` + 1 streams.
+    members = members.join(F.broadcast(streams.select("stream", "stride", "total")), "stream")
 
     rows = docs.select(document_id(), "source", _name(), F.struct("*").alias("row"))
-    seats = _seats(members)
-    rows = rows.join(as_lookup(seats), "name", "left")
+    rows = rows.join(as_lookup(members.select("name", "share", "parts", "total")), "name", "left")
     draw = F.xxhash64(F.lit(seed), "doc_id", "name")
-    placed = _with_slots(rows, draw, seats, _slots(streams), block_size)
-    slot, window = F.col("slot"), (F.col("seat") + F.col("block"), F.col("parts"), F.col("total"))
-    # Pooling leaves at most `resolution` + 1 streams.
-    return placed.join(F.broadcast(streams), "stream", "left").select(
+    slot, block = F.col("slot"), F.col("block")
+    window = block, F.col("parts"), F.col("total")
+    return _with_slots(rows, draw, members, _slots(streams), block_size).select(
         "doc_id",
         "source",
-        (F.col("parts") / F.col("total")).alias("weight"),
-        "block",
-        pfair.release(*window).alias("release"),
-        pfair.deadline(*window).alias("deadline"),
+        F.col("share").alias("weight"),
+        block,
+        F.when(_in_reach(block), pfair.release(*window)).alias("release"),
+        F.when(_in_reach(block), pfair.deadline(*window)).alias("deadline"),
         slot,
         slot.isNotNull().alias("selected"),
         (slot * block_size + F.col("rank") % block_size).alias("position"),
@@ -113,8 +120,8 @@ def _name() -> Column:
     return F.to_json(F.array(F.col("source").cast("string"))).alias("name")
 
 
-def _members(sizes: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
-    """Give each source that takes part its ``stream``, its ``blocks`` and its whole ``parts``."""
+def _members(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Give each source that takes part its ``blocks`` and its whole ``parts``."""
     weight = F.col("weight").cast("double")
     stated = weights.where(weight > 0).groupBy(_name()).agg(F.sum(weight).alias("weight"))
     stated = stated.join(sizes, "name")
@@ -123,29 +130,52 @@ def _members(sizes: DataFrame, weights: DataFrame, resolution: int) -> DataFrame
     if not total < float("inf"):
         raise ValueError("weights must be finite")
     parts = weight if are_whole and total <= _FINEST_TOTAL else weight / total * _FINEST_TOTAL
-    has_a_part = F.round(weight / total * resolution, 9) >= 1
-    stream = F.when(has_a_part, F.col("name")).otherwise(_POOL).alias("stream")
-    return stated.select("name", stream, "blocks", F.rint(parts).cast("bigint").alias("parts"))
+    parts = F.greatest(F.rint(parts).cast("bigint"), F.lit(1))
+    return stated.select("name", "blocks", parts.alias("parts"))
+
+
+def _seated(members: DataFrame, resolution: int) -> DataFrame:
+    """Add each source's ``share``, ``stream``, ``seat`` of its team's ``seats``, and ``path``."""
+    total = members.agg(F.sum("parts")).first()[0] or 1
+    share = F.col("parts") / total
+    has_a_part = F.round(share * resolution, 9) >= 1
+    team = F.when(has_a_part, F.col("name")).otherwise(F.format_string("parts %d", "parts"))
+    members = members.withColumns({"share": share, "team": team})
+    teams = members.groupBy("team").agg(F.count("*").alias("seats"), F.sum("parts").alias("parts"))
+    teams = scratch_table(teams)
+    paths = pfair.nest(teams.where(~has_a_part).select(F.col("team").alias("stream"), "parts"))
+    teams = teams.join(paths.withColumnRenamed("stream", "team"), "team", "left")
+    stream = F.when(has_a_part, F.col("team")).otherwise(_POOL).alias("stream")
+    teams = scratch_table(teams.select("team", stream, "seats", "path"))
+    seated = with_rank(members, "team", F.xxhash64("name"), "name")
+    return seated.withColumnRenamed("rank", "seat").join(as_lookup(teams), "team")
 
 
-def _seats(members: DataFrame) -> DataFrame:
-    """Give each source its ``seat``: which block of its stream is its own first."""
-    is_pooled = F.col("stream") == _POOL
-    pooled = number_rows(members.where(is_pooled), ["name"], weight="blocks")
-    seat = (F.col("running_weight") - F.col("blocks")).alias("seat")
-    alone = members.where(~is_pooled).select("name", "stream", F.lit(0).alias("seat"))
-    return pooled.select("name", "stream", seat).unionByName(alone)
+def _in_reach(block: Column) -> Column:
+    return (block + 1) / F.col("share") < _FAR_SLOT
+
+
+def _turn(block: Column) -> Column:
+    """Give the number that a seated source's block has among the blocks of its stream."""
+    in_team = block * F.col("seats") + F.col("seat")
+    in_pool = pfair.nested_slot(in_team, F.col("path"))
+    return F.when(_in_reach(block), F.when(F.col("stream") == _POOL, in_pool).otherwise(in_team))
 
 
 def _streams(members: DataFrame, resolution: int) -> DataFrame:
-    """Make the table of streams, with their ``blocks`` and whether they ``may_idle``."""
+    """Make the table of streams, with the ``blocks`` they give until one of their sources runs out.
+
+    A pool under one part ``may_idle``. It gets ``stride`` times its weight, which keeps the frames
+    short, and fills only one in ``stride`` of its slots, which keeps its weight true.
+    """
     one_part = members.agg(F.ceil(F.sum("parts") / resolution)).scalar()
     summed = members.groupBy("stream").agg(
-        F.sum("parts").alias("parts"), F.sum("blocks").alias("blocks")
+        F.sum("parts").alias("parts"), F.min(_turn(F.col("blocks"))).alias("blocks")
     )
-    may_idle = (F.col("stream") == _POOL) & (F.col("parts") < one_part)
-    parts = F.when(may_idle, one_part).otherwise(F.col("parts"))
-    streams = summed.withColumns({"may_idle": may_idle, "parts": parts})
+    parts = F.col("parts")
+    may_idle = (F.col("stream") == _POOL) & (parts < one_part)
+    stride = F.when(may_idle, F.ceil(one_part / parts)).otherwise(1)
+    streams = summed.withColumns({"may_idle": may_idle, "stride": stride, "parts": parts * stride})
     return streams.withColumn("total", streams.agg(F.sum("parts")).scalar())
 
 
@@ -160,7 +190,7 @@ def _slots(streams: DataFrame) -> DataFrame:
 
 
 def _with_slots(
-    rows: DataFrame, draw: Column, seats: DataFrame, slots: DataFrame, block_size: int
+    rows: DataFrame, draw: Column, members: DataFrame, slots: DataFrame, block_size: int
 ) -> DataFrame:
     """Give each row a ``rank`` in its source, its ``block``, and that one's ``slot`` or null.
 
@@ -173,9 +203,9 @@ def _with_slots(
     ranked, lanes = rank_in_lanes(rows, "name", draw, content_hash(F.col("row")))
     first, last = block_of(F.col("_before")), block_of(F.col("_before") + F.col("count") - 1)
     of_lanes = (
-        lanes.withColumn("block", F.explode(F.sequence(first, last)))
-        .join(as_lookup(seats), "name")
-        .withColumn("block", F.col("seat") + F.col("block"))
+        lanes.join(as_lookup(members), "name")
+        .withColumn("block", F.explode(F.sequence(first, last)))
+        .withColumn("block", _turn(F.col("block")) * F.col("stride"))
         .join(slots, ["stream", "block"])
         .groupBy("name", "_lane")
         .agg(F.sort_array(F.collect_list("slot")).alias("slots"))

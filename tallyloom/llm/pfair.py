@@ -10,13 +10,20 @@ blocks or one more. Guess that the most urgent ones have had one more: a wrong g
 blocks that are all due within the longest window, and after that the true order resumes. So the
 slots are cut into *frames*, and each is filled on its own, after a lead-in of that length.
 
+A frame holds every stream. Any number of streams, however light, can instead be *nested*: halved by
+weight again and again. Between two halves the fair order is a formula, so a block finds its slot
+without looking at any other.
+
 A table of streams has a distinct ``stream``, its whole ``parts``, and their ``total``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import as_lookup
+from tallyloom.operators.ranking import number_rows
 from tallyloom.session import shuffle_partitions
+from tallyloom.sources.scratch import scratch_table
 
 FRAME_SLOTS = 2048
 
@@ -57,6 +64,46 @@ def interleave(streams: DataFrame, slots: range, frame_slots: int = FRAME_SLOTS)
     )
 
 
+def nest(streams: DataFrame) -> DataFrame:
+    """Give each ``stream`` the ``path`` of the halves that it lies in, from the innermost out.
+
+    A half is never more than half a block off its share of the whole, and its streams bear that in
+    proportion to their weights. Where halves are even this adds up to under one block for a stream.
+    Uneven halves can take it somewhat over, by an amount that doesn't grow with time.
+    """
+    parts, level, half = F.col("parts"), F.col("level"), F.col("half")
+    total = streams.agg(F.sum(parts)).first()[0]
+    if total is None:
+        no_path = F.array().cast("array<struct<level:int, side:long, parts:long, total:long>>")
+        return streams.select("stream", no_path.alias("path"))
+
+    # Laid end to end, streams are told apart by the binary digits of their midpoints.
+    levels = total.bit_length()
+    laid = number_rows(streams, [parts, F.col("stream")], weight="parts")
+    twice_middle = 2 * F.col("running_weight") - parts
+    code = _div(_product(twice_middle, F.lit(2 ** (levels - 1))), F.lit(total))
+    steps = laid.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+    steps = steps.withColumn("half", F.call_function("shiftright", code, level))
+
+    halves = steps.groupBy(level, half).agg(F.sum(parts).alias("parts"))
+    whole = F.sum(parts).over(Window.partitionBy(level, F.shiftright(half, 1)))
+    halves = scratch_table(halves.withColumn("total", whole).where(parts < F.col("total")))
+    steps = steps.select("stream", level, half).join(as_lookup(halves), ["level", "half"], "left")
+    step = F.when(parts.isNotNull(), F.struct(level, (half % 2).alias("side"), parts, "total"))
+    return steps.groupBy("stream").agg(F.sort_array(F.collect_list(step)).alias("path"))
+
+
+def nested_slot(block: Column, path: Column) -> Column:
+    """Give the slot that a block takes among the streams that were nested together."""
+
+    def in_whole(block: Column, half: Column) -> Column:
+        # The middle of the block's window. Where two halves meet on one, side 0 goes first.
+        middle = _product(2 * block + 1, half["total"]) + half["side"] - 1
+        return _div(middle, 2 * half["parts"])
+
+    return F.aggregate(path, block, in_whole)
+
+
 def _fill_frame(streams: Column, origin: Column, start: Column, end: Column) -> Column:
     """List the blocks from ``start`` to ``end``, as ``block * size(streams) + stream's index``."""
 

@@ -137,6 +137,39 @@ def test_sources_of_one_document_do_not_cut_a_large_mixture_short(spark):
     assert all(row.release <= row.slot < row.deadline for row in rows)
 
 
+def test_a_hot_source_is_thinned_beside_forty_thousand_small_ones(spark):
+    sites = {f"site{n}": 8 for n in range(40_000)}
+    docs = large_corpus(spark, sites | {"hot": 160_000})
+    chosen = mixing.mixing_schedule(docs, mixing.capped_weights(docs)).where("selected").toPandas()
+    assert Counter(chosen.source) == sites | {"hot": 24}
+    assert set(chosen.weight[chosen.source == "hot"]) == {3 / 40_003}
+    assert chosen.position.is_unique
+    assert chosen.slot.between(chosen.release, chosen.deadline - 1).all()
+
+
+@pytest.mark.parametrize("heavy", [{}, {"main": 900}])
+def test_light_sources_go_by_their_own_weights_and_not_their_sizes(spark, heavy):
+    weights = {f"site{n}": 1 + n % 45 for n in range(60)} | heavy
+    sizes = {name: 2 * weight + 100 for name, weight in weights.items()} | {"site30": 62}
+    targets = mixing.stated_weights(spark, weights)
+    schedule = mixing.mixing_schedule(corpus(spark, sizes), targets, block_size=1, resolution=10)
+    rows, done = schedule.where("selected").orderBy("position").collect(), Counter()
+    shares = {name: weight / sum(weights.values()) for name, weight in weights.items()}
+    for slot, row in enumerate(rows):
+        assert (row.slot, row.block, row.weight) == (slot, done[row.source], shares[row.source])
+        done[row.source] += 1
+        off = {name: abs(done[name] - share * (slot + 1)) for name, share in shares.items()}
+        assert max(off.values()) < 1.25 and off.get("main", 0) < 1
+    assert done["site30"] == 62
+
+
+def test_a_vanishing_weight_is_not_rounded_up(spark):
+    docs = large_corpus(spark, {"a": 200, "b": 100, "tiny": 100_000})
+    weights = mixing.stated_weights(spark, {"a": 2, "b": 1, "tiny": 1e-30})
+    mixed = mixing.mix_sources(docs, weights, block_size=1, resolution=10)
+    assert Counter(row.source for row in mixed.collect()) == {"a": 200, "b": 100, "tiny": 1}
+
+
 def test_odd_rows_come_out_whole_and_in_order(spark, odd_dir, odd_docs, configure):
     schedule = queries.source_mixture(spark, odd_dir).collect()
     assert Counter((row.doc_id,) for row in schedule) == rows_of(odd_docs, "doc_id")
