@@ -1,15 +1,15 @@
 """Exact nearest neighbours on the globe, without comparing all pairs.
 
-Places are points in a cube that is halved level by level. Each looks first in the smallest cell
-around it that holds enough others. That tells how far away a better neighbour could be, and it
-then searches the cells of that size within that reach. A cell is the smallest such one for only a
-few places, so every point is compared with few others per level, however uneven the density.
+Places are points in a cube that is halved level by level. In Z-order the points of every cell
+follow one another, so the few before and after a place tell how far away its nearest can be at
+most. It then searches the cells, at most eight, that are just wide enough to cover that reach. Only
+a place with few others close by has a long reach, so every point is compared with few others per
+level, however uneven the density.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import join_back
 from tallyloom.operators.ranking import top_k_per_group
 from tallyloom.sources.scratch import scratch_table
 
@@ -20,8 +20,12 @@ _CELL = ["level", "cell_x", "cell_y", "cell_z"]
 
 # Cells of the last level are under a metre wide, and distances are compared in whole metres.
 _LAST_LEVEL = 24
+_TIE_MARGIN = 0.00101 / EARTH_RADIUS_KM
 _CUBE_SIDE = 2.001
 
+# About 20,000 cells of this level touch the globe, which bounds the broadcast of searched regions.
+_REGION_LEVEL = 6
+
 
 def nearest_places(places: DataFrame, k: int) -> DataFrame:
     """Give each ``id`` its ``k`` nearest others, as ``position``, ``other_id`` and ``distance_km``.
@@ -32,43 +36,88 @@ def nearest_places(places: DataFrame, k: int) -> DataFrame:
     north, east = F.radians("latitude"), F.radians("longitude")
     vector = F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
     points = scratch_table(places.select("id", *vector).toDF("id", *_AXES))
-    # All places at one site share a search, and only its first few ids can be anyone's nearest.
-    wanted = k + 1
-    targets = scratch_table(top_k_per_group(points, _AXES, [F.asc("id")], wanted))
+    searches = scratch_table(_with_reach(points, k))
+    for axis in _AXES:
+        low, high = F.col(axis) - F.col("reach"), F.col(axis) + F.col("reach")
+        cells = F.sequence(_cell(low, F.col("level")), _cell(high, F.col("level")))
+        searches = searches.withColumn(f"cell_{axis}", F.explode(cells))
+
+    # Of all places at one site, only the first few ids can be anyone's nearest.
+    targets = top_k_per_group(points, _AXES, [F.asc("id")], k + 1)
     levels = F.explode(F.sequence(F.lit(0), F.lit(_LAST_LEVEL)))
-    in_cells = targets.withColumn("level", levels).withColumns(_own_cell())
-    others = in_cells.select(*_CELL, *(F.col(c).alias(f"other_{c}") for c in ("id", *_AXES)))
+    own_cell = {f"cell_{axis}": _cell(F.col(axis), F.col("level")) for axis in _AXES}
+    # A point is shuffled only for the few levels at which its region is searched.
+    searched = F.broadcast(searches.select(_region().alias("region")).distinct())
+    others = (
+        targets.withColumn("level", levels)
+        .withColumns(own_cell)
+        .withColumn("region", _region())
+        .join(searched, "region", "left_semi")
+        .select(*_CELL, *(F.col(c).alias(f"other_{c}") for c in ("id", *_AXES)))
+    )
+
+    other = [F.col(f"other_{axis}") for axis in _AXES]
+    # Spark sizes both sides as they were before the explosion, and might broadcast either.
+    pairs = (
+        searches.join(others.hint("merge"), _CELL)
+        .where((F.col("id") != F.col("other_id")) & (_chord(other) <= F.col("reach")))
+        .select("id", "other_id", _distance_km(other))
+    )
     order = [F.round(F.col("distance_km") * 1000), F.asc("other_id")]
+    return top_k_per_group(pairs, ["id"], order, k)
 
-    def best_in(cells: DataFrame) -> DataFrame:
-        met = cells.join(others, _CELL).select(*_AXES, "level", "other_id", _distance_km())
-        return top_k_per_group(met, _AXES, order, wanted)
 
-    is_full = (F.col("count") >= wanted) | (F.col("level") == 0)
-    full = in_cells.groupBy(*_CELL).count().where(is_full)
-    sites = join_back(in_cells, full, _CELL).groupBy(*_AXES).agg(F.max("level").alias("level"))
-    reach = ((F.max("distance_km") + 0.001) / EARTH_RADIUS_KM).alias("reach")
-    around = best_in(sites.withColumns(_own_cell())).groupBy(*_AXES, "level").agg(reach)
-    for axis in _AXES:
-        low, high = F.col(axis) - F.col("reach"), F.col(axis) + F.col("reach")
-        around = around.withColumn(f"cell_{axis}", F.explode(F.sequence(_cell(low), _cell(high))))
+def _with_reach(points: DataFrame, k: int) -> DataFrame:
+    """Add a chord within whose ``reach`` the ``k`` nearest lie, and the ``level`` to search.
 
-    pairs = join_back(points, best_in(around), _AXES).where(F.col("id") != F.col("other_id"))
-    return top_k_per_group(pairs.select("id", "other_id", "distance_km"), ["id"], order, k)
+    Any ``k`` others give a true bound, so each slice of the order can look at its own rows alone.
+    """
+    ordered = points.withColumns(_z_order())
+    order = ["coarse", "fine", *_AXES, "id"]
+    sliced = ordered.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    in_slice = Window.partitionBy("slice").orderBy(*order)
+    chords = [
+        _chord([F.lead(axis, step).over(in_slice) for axis in _AXES])
+        for step in range(-k - 1, k + 2)
+    ]
+    # The first chord is the one to the point itself, and those beyond the slice's ends sort last.
+    bound = F.coalesce(F.get(F.array_sort(F.array(*chords)), k), F.lit(_CUBE_SIDE))
+    level = F.greatest(F.floor(F.log2(_CUBE_SIDE / (2 * F.col("reach")))), F.lit(0))
+    bounded = sliced.select(*points.columns, (bound + _TIE_MARGIN).alias("reach"))
+    return bounded.withColumn("level", level.cast("int"))
 
 
-def _cell(coordinate: Column) -> Column:
-    return F.floor((coordinate / _CUBE_SIDE + 0.5) * F.pow(F.lit(2), "level"))
+def _z_order() -> dict[str, Column]:
+    """Interleave the bits of a point's last cell, which takes two numbers."""
 
+    def interleaved(numbers: list[Column]) -> Column:
+        # Binary digits that are read as octal ones come to lie three bits apart.
+        spread = (F.conv(F.bin(number), 8, 10).cast("bigint") for number in numbers)
+        return sum(F.shiftleft(bits, place) for place, bits in enumerate(spread))
 
-def _own_cell() -> dict[str, Column]:
-    return {f"cell_{axis}": _cell(F.col(axis)) for axis in _AXES}
+    cells, half = [_cell(F.col(axis), F.lit(_LAST_LEVEL)) for axis in _AXES], _LAST_LEVEL // 2
+    return {
+        "coarse": interleaved([F.shiftright(cell, half) for cell in cells]),
+        "fine": interleaved([cell % (1 << half) for cell in cells]),
+    }
 
 
-def _distance_km() -> Column:
-    """Measure by the chords to the other point and to its antipode, which is precise everywhere."""
+def _cell(coordinate: Column, level: Column) -> Column:
+    return F.floor((coordinate / _CUBE_SIDE + 0.5) * F.call_function("shiftleft", F.lit(1), level))
+
+
+def _region() -> Column:
+    """Hash a cell's level together with the region that it lies in, or with itself if larger."""
+    finer = F.greatest(F.col("level") - _REGION_LEVEL, F.lit(0))
+    around = (F.call_function("shiftright", F.col(f"cell_{axis}"), finer) for axis in _AXES)
+    return F.xxhash64("level", *around)
 
-    def chord(sign: int) -> Column:
-        return F.sqrt(sum((F.col(axis) + sign * F.col(f"other_{axis}")) ** 2 for axis in _AXES))
 
-    return (2 * EARTH_RADIUS_KM * F.atan2(chord(-1), chord(1))).alias("distance_km")
+def _chord(other: list[Column]) -> Column:
+    return F.sqrt(sum((F.col(axis) - coordinate) ** 2 for axis, coordinate in zip(_AXES, other)))
+
+
+def _distance_km(other: list[Column]) -> Column:
+    """Measure by the chords to the other point and to its antipode, which is precise everywhere."""
+    antipode = [-coordinate for coordinate in other]
+    return (2 * EARTH_RADIUS_KM * F.atan2(_chord(other), _chord(antipode))).alias("distance_km")

@@ -81,3 +81,15 @@ def rows_scanned(df: DataFrame) -> int:
     nodes = (leaves.apply(index) for index in range(leaves.size()))
     scans = (node for node in nodes if "parquet" in node.nodeName())
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def rows_shuffled(df: DataFrame) -> int:
+    """Run a DataFrame, planned without adaptive execution, and count the rows in its shuffles."""
+    df.collect()
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        children = node.children()
+        nodes += [children.apply(index) for index in range(children.size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total

@@ -51,6 +51,12 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def planned_as_large(configure):
+    """Plan once, and as for tables that are too large for Spark to broadcast by itself."""
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Expect a job to die just before, or just after, it next commits to a stored table."""

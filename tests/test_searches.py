@@ -8,10 +8,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallyloom.operators.globe import nearest_places
 from tallyloom.operators.neighbours import nearest_by_cosine
 from tallyloom.plans import airports, sessions, traffic
 from tallyloom.plans.requests import parse_requests
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_shuffled
 from tests.warehouse import lines, request
 
 
@@ -45,6 +46,13 @@ def test_nearest_airports_match_all_pairs(spark, places):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-7)
 
 
+def test_places_are_not_shuffled_once_for_every_level(spark, planned_as_large):
+    draw = random.Random(4)
+    rows = [(n, draw.uniform(-60, 60), draw.uniform(-180, 180)) for n in range(1000)]
+    places = spark.createDataFrame(rows, "id int, latitude double, longitude double")
+    assert 0 < rows_shuffled(nearest_places(places, 3)) < 25 * len(rows)
+
+
 @pytest.mark.parametrize("min_share, min_sessions", [(0.07, 2), (0.0, 5), (0.0, 101)])
 def test_addresses_visited_together_match_counting_every_subset(spark, min_share, min_sessions):
     draw, urls = random.Random(2), ["/", "", "/a", "/B", "/é", "/c", "/d"]
