@@ -5,6 +5,9 @@ with one side and sums them up for the other. From a random start the method oft
 subjects together and splits a third. So the books are first mapped by correspondence analysis, in
 which words that all books use alike weigh nothing. Mixes of subjects fill a simplex on that map,
 and its corners are the first guess at the topics.
+
+The counts are stored in buckets by word, and stay there. A word's weights are summed and used
+within its bucket, and the books' weights are sent to the buckets as long as they measure small.
 """
 
 from collections.abc import Iterable
@@ -14,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.vectors import dot
-from tallyloom.operators.joins import join_back
+from tallyloom.operators.joins import as_lookup
 from tallyloom.operators.ranking import largest_first, top_k_per_group
 from tallyloom.plans.words import count_words_by_book
-from tallyloom.sources.scratch import scratch_table
+from tallyloom.session import shuffle_partitions
+from tallyloom.sources.scratch import bucketed_table, scratch_table
 from tallyloom.sources.tables import empty_table
 
 _RESULT = {"file_name": "string", "topic": "int", "share": "double", "leading_words": "string"}
@@ -39,7 +43,8 @@ def book_subjects(
     Every book that has a word gets shares, and they add up to 1. A topic's leading words are those
     that add most to its divergence from the collection as a whole.
     """
-    counts = scratch_table(count_words_by_book(lines))
+    by_word = count_words_by_book(lines).repartition(shuffle_partitions(lines.sparkSession), "word")
+    counts = bucketed_table(by_word, "word")
     if counts.isEmpty():
         return empty_table(lines.sparkSession, _RESULT)
     mixes, words = fit_topics(counts, topics, steps=steps, seed=seed)
@@ -60,9 +65,9 @@ def fit_topics(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each ``file_name`` its ``mix`` of topics, and each ``word`` its ``chances`` in them.
 
-    ``counts`` has at least one row, and is read many times, so pass it stored. A word also gets its
-    ``overall`` chance. Each of the ``steps`` shares out every count among the topics twice, first
-    to improve the words and then the books.
+    ``counts`` has at least one row, and is read many times, so pass it stored, best in buckets by
+    word. A word also gets its ``overall`` chance. Each of the ``steps`` shares out every count
+    among the topics twice, first to improve the words and then the books.
     """
     mixes = _first_mixes(_map_books(counts, topics - 1, seed), topics)
     each, words = range(topics), None
@@ -74,19 +79,25 @@ def fit_topics(
         return scaled.groupBy(key).agg(uses, F.sum("count").alias("count"))
 
     for _ in range(max(steps, 1)):
-        mixed = counts.join(mixes, "file_name")
-        alike = mixed.withColumn("chances", F.lit([1.0] * topics))
-        uses = scratch_table(shared_out(mixed.join(words, "word") if words else alike, "word"))
+        mixes = as_lookup(mixes)
+        alike = counts.withColumn("chances", F.lit([1.0] * topics))
+        weighed = _with_words(counts, words) if words else alike
+        uses = scratch_table(shared_out(weighed.join(mixes, "file_name"), "word"))
         totals = uses.agg(_sums(F.get("uses", topic) for topic in each)).first()[0]
         chances = F.array(*(F.get("uses", topic) / totals[topic] for topic in each))
         overall = F.col("count") / sum(totals)
         words = uses.select("word", chances.alias("chances"), overall.alias("overall"))
         mix = F.transform("uses", lambda used: used / F.col("count")).alias("mix")
-        books = shared_out(mixed.join(words, "word"), "file_name")
+        books = shared_out(_with_words(counts, words).join(mixes, "file_name"), "file_name")
         mixes = scratch_table(books.select("file_name", mix))
     return mixes, words
 
 
+def _with_words(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """Give every count its word's columns. A task holds only the words of its own bucket."""
+    return counts.join(words.hint("shuffle_hash"), "word")
+
+
 def _sums(terms: Iterable[Column]) -> Column:
     return F.array(*map(F.sum, terms))
 
@@ -112,7 +123,7 @@ def _map_books(counts: DataFrame, axes: int, seed: int) -> DataFrame:
 
     for _ in range(_MAPPING_STEPS):
         words = means(placed, "word", _WORD_PRIOR).drop("weight")
-        books = scratch_table(means(join_back(counts, words, ["word"]), "file_name", _BOOK_PRIOR))
+        books = scratch_table(means(_with_words(counts, words), "file_name", _BOOK_PRIOR))
         point = F.array_append("place", F.lit(1.0))
         cells = books.select("*", F.posexplode(point).alias("row", "first"))
         cells = cells.select("*", F.posexplode(point).alias("column", "second"))
@@ -125,7 +136,7 @@ def _map_books(counts: DataFrame, axes: int, seed: int) -> DataFrame:
         straighten = directions.T / np.sqrt(spreads[:, None] + 1e-12)
         straighten = np.column_stack((straighten, -straighten @ centre))
         books = books.select("file_name", _times(straighten, point).alias("place"))
-        placed = counts.join(books, "file_name")
+        placed = counts.join(as_lookup(books), "file_name")
     return scratch_table(books.withColumn("place", F.slice("place", 1, axes)))
 
 

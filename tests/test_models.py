@@ -11,7 +11,7 @@ from tallyloom.plans import commercial_models, services, topics, word_vectors
 from tallyloom.plans.words import count_words_by_book
 from tallyloom.sources.schemas import CATEGORIES, CLASSES, LINES
 from tallyloom.sources.scratch import scratch_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_shuffled
 from tests.warehouse import lines, log, table
 
 CUTOFF = date(2023, 9, 1)
@@ -131,6 +131,20 @@ def test_every_word_and_book_reaches_the_topic_fit(spark, library):
     assert np.sum([row.chances for row in chances.collect()], axis=0) == pytest.approx([1] * 3)
 
 
+def test_the_steps_of_the_topic_fit_leave_the_counts_in_place(
+    library, planned_as_large, monkeypatch
+):
+    shuffled = []
+
+    def store(df):
+        shuffled.append(rows_shuffled(df))
+        return scratch_table(df)
+
+    monkeypatch.setattr(topics, "scratch_table", store)
+    topics.book_subjects(library, topics=3)
+    assert 0 < max(shuffled) < count_words_by_book(library).count() / 2
+
+
 @pytest.mark.parametrize("wanted", [1, 8])
 def test_a_single_book_gets_a_whole_mix(spark, wanted):
     shares = [row.share for row in topics.book_subjects(lines(spark, ["a b a"]), wanted).collect()]
