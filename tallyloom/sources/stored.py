@@ -103,12 +103,14 @@ class StoredTable:
         removed: DataFrame | None = None,
         delivery: str | int | None = None,
         base: Snapshot | None = None,
+        balanced: bool = False,
     ) -> None:
         """Add ``rows`` and take out the keys of ``removed``, as one all-or-nothing step.
 
         Unless the table has a preference, a key may come only once. Name the ``delivery``, or give
         a stream's batch number, if applying it twice would be wrong: it is then skipped if it is in
-        already. Pass the ``base`` from which the rows were derived, if any.
+        already. Pass the ``base`` from which the rows were derived, if any. Rows that a shuffle has
+        just ``balanced`` over their partitions are written without another one.
         """
         base = base or self.snapshot(rows)
         if delivery is not None and base.has(delivery):
@@ -123,7 +125,7 @@ class StoredTable:
         if removed is not None:
             changes = changes.unionByName(removed.withColumn("_removed", F.lit(True)), True)
         changes = changes.withColumn("_version", F.lit(state.version).cast("bigint"))
-        added = self._write(state, _current(state, changes) if state.prefer else changes)
+        added = self._write(state, _current(state, changes) if state.prefer else changes, balanced)
         state = replace(state, folders=self._merge_due(state, base.folders | added))
 
         if filesystem.last_name(self.spark, self._commits, "*.json") not in (None, _name(base)):
@@ -149,10 +151,11 @@ class StoredTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(schema)).parquet(*paths)
 
-    def _write(self, state: Snapshot, rows: DataFrame) -> dict[str, int]:
+    def _write(self, state: Snapshot, rows: DataFrame, balanced: bool = False) -> dict[str, int]:
         folder = f"data/{state.version:0{_VERSION_DIGITS}}-{uuid.uuid4().hex}"
+        rows = rows.select(*state.schema, *_BOOKKEEPING)
         # Rebalancing makes files of an even size: it merges small partitions and splits big ones.
-        even = rows.select(*state.schema, *_BOOKKEEPING).hint("rebalance")
+        even = rows if balanced else rows.hint("rebalance")
         indexed = even.withColumns({name: key.cast("bigint") for name, key in self._index.items()})
         writer = indexed.sortWithinPartitions(*self._index, even.columns[0]).write
         writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(f"{self.path}/{folder}")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.operators.joins import as_lookup
 from tallyloom.operators.ranges import within_reach
 from tallyloom.operators.sets import union_labelled
 from tallyloom.plans.log_lines import hosts_of
@@ -19,32 +20,56 @@ from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming.sink import run_into
 from tallyloom.streaming.state import growing_state
 
+_ENTRY = "BroadcastLogID"
+
 
 def ingest_log_once(logs: DataFrame, table_path: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct broadcast log row to a table. Corrections are rows of their own.
 
-    There is no streaming state: the table itself is the record of what has been written.
+    There is no streaming state: the table itself is the record of what has been written. A batch
+    first meets it by ids alone, so only the stored rows whose id comes again are compared in full.
     """
     table = StoredTable(logs.sparkSession, table_path)
 
     def store(rows: DataFrame, batch_number: int) -> None:
         base = table.snapshot(rows)
-        with cached(rows.distinct()) as arrived:
-            if base.folders:
-                known = same_entries(table.read(base), arrived)
-                same_row = [arrived[name].eqNullSafe(known[name]) for name in rows.columns]
-                arrived = arrived.join(known, same_row, "left_anti")
-            table.append(arrived, delivery=batch_number, base=base)
+        stored = table.read(base)
+
+        def append_all_but(known: DataFrame) -> None:
+            table.append(_unseen(rows, known), delivery=batch_number, base=base, balanced=True)
+
+        if not base.folders:
+            append_all_but(stored)
+            return
+        with (
+            cached(rows.select(_ENTRY)) as arrived,
+            cached(same_entries(stored.select(_ENTRY), arrived).distinct()) as repeated,
+        ):
+            append_all_but(_of_entries(_near_entries(stored, repeated), as_lookup(repeated)))
 
     return run_into(logs, table, store, every)
 
 
 def same_entries(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Give the stored rows that have the id of an arrived row, reading only the pages near them."""
-    entry = F.col("BroadcastLogID")
-    nearby = stored.where(within_reach(arrived, entry, entry, entry.between) | entry.isNull())
-    wanted = arrived.select(entry.alias("wanted"))
-    return nearby.join(wanted, entry.eqNullSafe(F.col("wanted")), "left_semi")
+    return _of_entries(_near_entries(stored, arrived), arrived.select(_ENTRY).distinct())
+
+
+def _near_entries(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    entry = F.col(_ENTRY)
+    return stored.where(within_reach(entries, entry, entry, entry.between) | entry.isNull())
+
+
+def _of_entries(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    wanted = entries.select(F.col(_ENTRY).alias("wanted"))
+    return stored.join(wanted, F.col(_ENTRY).eqNullSafe(F.col("wanted")), "left_semi")
+
+
+def _unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Give the distinct rows that are not known, in one shuffle that spreads them evenly."""
+    both = union_labelled({"arrived": rows, "known": known}, "_side")
+    sides = both.groupBy(*rows.columns).agg(F.bool_or(F.col("_side") == "known").alias("_known"))
+    return sides.where(~F.col("_known")).drop("_known")
 
 
 def report_common_hosts(

@@ -9,13 +9,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyloom.plans.broadcast import Lookups
 from tallyloom.sources import schemas
 from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming import distinct, sessions, totals
 from tallyloom.streaming.folders import watch_csv, watch_parquet, watch_text
-from tests.compare import assert_rows, rows_scanned, rows_written
+from tests.compare import assert_rows, rows_scanned, rows_shuffled, rows_written
 from tests.warehouse import WEBLOG_HEADER, log, request, table
 
 LOG_HEADER = ",".join(schemas.BROADCAST_LOG)
@@ -210,6 +211,23 @@ def test_a_small_batch_of_log_rows_reads_and_writes_little(spark, inbox, grow):
     assert 0 < rows_scanned(distinct.same_entries(stored.read(), arrived)) < 20_000
 
 
+def test_arrived_log_rows_are_shuffled_once_and_stored_ones_only_if_their_id_returns(
+    spark, inbox, grow, planned_as_large, monkeypatch
+):
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, path):
+        shuffled.append(rows_shuffled(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    logs = watch_csv(spark, inbox.path, schemas.BROADCAST_LOG)
+    even, odd = ([LOG_HEADER, ",1", *(f"{n},1" for n in range(low, 2000, 2))] for low in (0, 1))
+    stored = grow(lambda path: distinct.ingest_log_once(logs, path), even, [*odd, "4,1", "6,2"])
+    assert [rows_written(stored.path, version) for version in (1, 2)] == [1001, 1001]
+    assert len(shuffled) == 2 and 1000 < max(shuffled) < 1010
+
+
 def test_a_small_batch_of_requests_reads_and_writes_little(spark, inbox, grow):
     lines, many = watch_text(spark, inbox.path), [request(f"h{n}", n) for n in range(100_000)]
     stored = grow(lambda path: sessions.keep_sessions(lines, path), many, [request("h9", 500)])
