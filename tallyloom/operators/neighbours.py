@@ -9,16 +9,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions import computed_once
 from tallyloom.functions.vectors import dot
-from tallyloom.operators.joins import join_back
 from tallyloom.operators.ranking import largest_first, top_k_per_group
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
 _HASHINGS = 12
+_MOST_SCANS = 10
 _ROUNDING = 1e-9
 
 
@@ -61,7 +62,7 @@ def nearest_by_cosine(
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
     return materialize(
         vectors.select("id", F.col("vector").cast("array<double>"))
-        .withColumn("length", F.sqrt(dot("vector", "vector")))
+        .withColumn("length", computed_once(F.sqrt(dot("vector", "vector"))))
         .where((F.col("length") > 0) & (F.col("length") < float("inf")))
         .select("id", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
     )
@@ -110,15 +111,13 @@ def _search_buckets(
         raise ValueError("a search needs at least one hashing, and buckets of at least two")
     count, size = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     shape = hashings, (count // task_size).bit_length(), size or 0
-    cells = [
-        F.xxhash64(F.lit(seed), *(dot("vector", F.lit(plane)) > 0 for plane in planes))
-        for planes in np.random.default_rng(seed).normal(size=shape)
-    ]
-    hashed = points.select("*", F.posexplode(F.array(*cells)).alias("hashing", "cell"))
+    cells = _cells(np.random.default_rng(seed).normal(size=shape), seed)
+    hashed = points.select("*", F.posexplode_outer(cells).alias("hashing", "cell"))
     task = ["hashing", "cell"]
     if count >= task_size:
         lanes = hashed.groupBy(*task).agg(F.ceil(F.count("*") / (4 * task_size)).alias("lanes"))
-        hashed = join_back(hashed, lanes, task)
+        # A hashing has at most two cells for every task_size vectors.
+        hashed = hashed.join(F.broadcast(lanes), task)
         draw = F.xxhash64(F.lit(seed), "id", "hashing")
         hashed = hashed.withColumn("lane", F.pmod(draw, "lanes"))
         task.append("lane")
@@ -136,10 +135,12 @@ def _search_buckets(
         ids, parts = members["id"].chunk(0), []
         matrix = members["vector"].chunk(0).flatten().to_numpy().reshape(len(ids), -1)
         random = np.random.default_rng([seed, members["hashing"][0].as_py()])
+        space = np.empty(min(bucket_size, len(ids)) ** 2)
         for rows in buckets(matrix, np.arange(len(ids)), random):
-            scores, width = matrix[rows] @ matrix[rows].T, min(k, len(rows) - 1)
+            scores, width = space[: len(rows) ** 2].reshape(len(rows), -1), min(k, len(rows) - 1)
+            np.matmul(matrix[rows], matrix[rows].T, out=scores)
             np.fill_diagonal(scores, -np.inf)
-            best = np.argpartition(-scores, width, axis=1)[:, :width]
+            best = _best_columns(scores, width)
             bounds = np.arange(len(rows) + 1, dtype=np.int32) * width
             listed = ids.take(rows[best].ravel()), np.take_along_axis(scores, best, 1).ravel()
             columns = [pa.ListArray.from_arrays(bounds, values) for values in listed]
@@ -151,3 +152,38 @@ def _search_buckets(
     schema = f"neighbour array<{kind}>, similarity array<double>, id {kind}, scored bigint"
     spread = hashed.repartition(shuffle_partitions(points.sparkSession), *task)
     return spread.groupBy(*task).applyInArrow(search, schema).repartition("id")
+
+
+def _cells(planes: np.ndarray, seed: int) -> Column:
+    """Give a vector's cell in each hashing, from the sides of that hashing's planes."""
+    hashings, depth, size = planes.shape
+
+    @F.arrow_udf("array<boolean>")
+    def sides_of(vectors: pa.Array) -> pa.Array:
+        sides = vectors.flatten().to_numpy().reshape(-1, size) @ planes.reshape(-1, size).T > 0
+        bounds = np.arange(len(sides) + 1, dtype=np.int32) * sides.shape[1]
+        return pa.ListArray.from_arrays(bounds, sides.ravel())
+
+    sides = sides_of("vector")
+    own = ([sides[hashing * depth + n] for n in range(depth)] for hashing in range(hashings))
+    return F.array(*(F.xxhash64(F.lit(seed), *some) for some in own))
+
+
+def _best_columns(scores: np.ndarray, width: int) -> np.ndarray:
+    """Give the columns of each row's ``width`` highest scores, in any order.
+
+    A few scans for the maximum are much quicker than partitioning a row. That is left for the rows
+    with a tie for the last place, which a scan would always give to the first column.
+    """
+    if not 0 < width <= _MOST_SCANS:
+        return np.argpartition(-scores, width, axis=1)[:, :width]
+    rows = np.arange(len(scores))
+    best, taken = np.empty((width, len(rows)), int), np.empty((width, len(rows)))
+    for place in range(width):
+        best[place] = scores.argmax(axis=1)
+        taken[place] = scores[rows, best[place]]
+        scores[rows, best[place]] = -np.inf
+    tied = scores.max(axis=1) == taken[-1]
+    scores[rows, best] = taken
+    best.T[tied] = np.argpartition(-scores[tied], width, axis=1)[:, :width]
+    return best.T

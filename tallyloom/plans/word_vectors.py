@@ -62,6 +62,10 @@ def learn_vectors(
         return empty_table(lines.sparkSession, {"word": "string", "vector": "array<float>"})
 
     blocks = max(4, pair_count // _PAIRS_PER_BLOCK)
+    # The random start depends on the words' blocks. Those of the contexts are free to come in
+    # whole waves, so that no core waits for a last few tasks.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    context_blocks = blocks - blocks % cores or blocks
     model = ALS(
         rank=size,
         userCol="id",
@@ -70,7 +74,7 @@ def learn_vectors(
         maxIter=6,
         regParam=0.1,
         numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numItemBlocks=context_blocks,
         seed=seed,
     ).fit(_associations(pairs, meetings))
     vectors = model.userFactors.toDF("position", "vector")
@@ -87,7 +91,7 @@ def _associations(pairs: DataFrame, meetings: int) -> DataFrame:
         .select("id", "context", F.log((F.col("count") - _DISCOUNT) / by_chance).alias("rating"))
     )
     # A word that has no such context keeps its best one, or it would get no vector at all.
-    last_resorts = (
+    last_resorts = scratch_table(
         rated.groupBy("id")
         .agg(F.max_by("context", "rating").alias("context"), F.max("rating").alias("rating"))
         .where(F.col("rating") <= 0)

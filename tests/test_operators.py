@@ -12,7 +12,7 @@ from tallyloom.operators import columns, profiling, ranking, sampling, sequences
 from tallyloom.operators.joins import join_back
 from tallyloom.operators.neighbours import bucket_neighbours, nearest_by_cosine
 from tallyloom.operators.overlap import shared_item_counts
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_shuffled
 from tests.warehouse import table
 
 
@@ -150,6 +150,23 @@ def test_pairs_scored_per_vector_do_not_grow_with_the_vectors(spark, count):
     assert len(scored) == count and 0 < min(scored) <= max(scored) < 4 * 50
 
 
+def test_a_hashing_shuffles_each_vector_and_its_list_once(spark, planned_as_large):
+    lists = bucket_neighbours(clustered_vectors(spark, 1000)[1], 3, hashings=4, task_size=200)
+    assert 2 * 4 * 1000 <= rows_shuffled(lists) < 2.1 * 4 * 1000
+
+
+@pytest.mark.parametrize("k", [1, 5, 11])
+def test_a_bucket_lists_the_highest_scores_of_each_vector(spark, k):
+    vectors, df = clustered_vectors(spark, 120)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    highest = np.sort(units @ units.T)[:, -k - 1 : -1]
+    lists = bucket_neighbours(df, k, hashings=1).collect()
+    assert len(lists) == len(vectors)
+    for row in lists:
+        assert len(set(row.neighbour) - {row.id}) == k
+        assert sorted(row.similarity) == pytest.approx(highest[row.id])
+
+
 def test_nearest_neighbours_of_fewer_vectors_than_asked_for(spark):
     df = table(spark, [("a", [2.0, 0.0]), ("b", [-1.0, 0.0])], "id string, vector array<double>")
     assert_rows(nearest_by_cosine(df, 3), [("a", 1, "b", -1.0), ("b", 1, "a", -1.0)])
