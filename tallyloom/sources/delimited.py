@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import as_column
 from tallyloom.functions.fields import is_blank, parse_csv
 from tallyloom.functions.numbers import DECIMAL_NUMBER
+from tallyloom.sources.multiline import in_small_files
 from tallyloom.sources.schemas import Schema, ddl
 
 # Without a timestamp pattern Spark takes the duration 01:02:03 for a time on today's date. Not
@@ -33,7 +34,7 @@ _FITS = {
 _PARALLEL_READS = 8
 
 
-def read_typed(spark: SparkSession, path: str, schema: Schema, **options) -> DataFrame:
+def read_typed(spark: SparkSession, path: str | list[str], schema: Schema, **options) -> DataFrame:
     """Read delimited files in one pass, binding fields to a declared schema by position.
 
     Missing and unreadable fields become null and extra fields are dropped. The files are
@@ -52,7 +53,10 @@ def infer_schema(spark: SparkSession, path: str, **options) -> dict[str, str]:
     The types are int, bigint, double, date (exactly ``yyyy-MM-dd``) and string. Clock readings,
     durations and columns without values stay text.
     """
-    options = _WITH_HEADER | options
+    return _infer(spark, *in_small_files(spark, path, _WITH_HEADER | options))
+
+
+def _infer(spark: SparkSession, path: str | list[str], options: dict) -> dict[str, str]:
     guessed = dict(spark.read.options(**options).csv(path).dtypes)
     schema = {
         name: kind if kind in ("int", "bigint", "date") else "string"
@@ -79,15 +83,18 @@ def read_delimited(
 
     Inference reads the files an extra time. ``inferSchema=False`` saves that pass: the known types
     are then taken on trust, and other columns stay text.
+
+    With ``multiLine``, large files are first cut between records into the scratch folder, so that
+    no task has to read one whole.
     """
-    options = _WITH_HEADER | options
-    inferred = infer_schema(spark, path, **options)
+    files, options = in_small_files(spark, path, _WITH_HEADER | options)
+    inferred = _infer(spark, files, options)
     wanted = {name.lower(): kind for name, kind in (known or {}).items()}
     schema = {name: wanted.get(name.lower(), kind) for name, kind in inferred.items()}
     if str(options["inferSchema"]).lower() == "true":
-        _require_fit(read_typed(spark, path, inferred, **options), schema, path)
+        _require_fit(read_typed(spark, files, inferred, **options), schema, path)
     times = [name for name, kind in schema.items() if kind == "timestamp_ntz"]
-    rows = read_typed(spark, path, schema | dict.fromkeys(times, "string"), **options)
+    rows = read_typed(spark, files, schema | dict.fromkeys(times, "string"), **options)
     return rows.withColumns({name: _checked_time(name, path, options) for name in times})
 
 
