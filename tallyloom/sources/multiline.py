@@ -4,6 +4,9 @@ Spark gives such a file whole to one task, because a line doesn't show whether i
 quoted field. Here each block of lines is judged in parallel for both cases. Going through one row
 per block then tells which case holds, and so where records start. The lines are copied unchanged
 into pieces that begin there, each under the file's header, and Spark's reader parses those.
+
+Broken quoting can leave in doubt which case holds. Nothing is cut from there to the next line that
+ends alike in both cases, as most lines with a quoted field do.
 """
 
 import codecs
@@ -56,8 +59,8 @@ _COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".
 def in_small_files(spark: SparkSession, path: str, options: dict) -> tuple[str | list[str], dict]:
     """Give paths and CSV options that yield the same records, with large files cut into pieces.
 
-    Only ``multiLine`` reads need that; the pieces go to the scratch folder. A file in which the
-    starts of records can't be told for certain stays whole, with a warning.
+    Only ``multiLine`` reads need that; the pieces go to the scratch folder. A file, or a stretch of
+    one, in which the starts of records can't be told for certain stays whole, with a warning.
     """
     settings = {key.lower(): str(value) for key, value in options.items() if value is not None}
     if settings.get("multiline", "").lower() != "true":
@@ -122,7 +125,7 @@ def _ends_in_quotes(line: Column, ending: str, marks: Sequence[str]) -> Column:
 
 
 def _blocks(lines: DataFrame, ending: str, marks: Sequence[str]) -> DataFrame:
-    """Tell for each block whether it ends inside quotes, if entered outside and inside them."""
+    """Tell for each block whether it ends inside quotes, if entered outside, inside or in doubt."""
     quote, value = F.lit(marks[1]), F.col("value")
     # Any other line ends as it began, inside or outside quotes.
     marked = F.when(value.contains(quote) | value.contains("\n"), value)
@@ -136,38 +139,50 @@ def _blocks(lines: DataFrame, ending: str, marks: Sequence[str]) -> DataFrame:
     )
     line, is_marked = F.col("line"), F.col("is_marked")
     step = F.when(is_marked, F.struct("line", "outside", "inside"))
+    may_close = F.when(is_marked & ~F.col("inside").eqNullSafe(True), line)
     blocks = judged.groupBy(*_BLOCK).agg(
         F.min(line).alias("first"),
         F.sum(F.col("bytes") + 1).alias("bytes"),
         F.min(F.when(is_marked & ~F.col("outside").eqNullSafe(False), line)).alias("first_open"),
-        F.min(F.when(~F.col("inside"), line + 1)).alias("after_closing"),
+        F.min_by(F.when(~F.col("inside"), line + 1), may_close).alias("after_closing"),
         F.sort_array(F.collect_list(step)).alias("steps"),
     )
 
     def advance(is_inside: Column, step: Column) -> Column:
-        return F.when(is_inside, step["inside"]).when(~is_inside, step["outside"])
+        ends_alike = step["inside"] == step["outside"]
+        return F.when(is_inside | ends_alike, step["inside"]).when(~is_inside, step["outside"])
 
     ends = {
         "from_outside": F.aggregate("steps", F.lit(False), advance),
         "from_inside": F.aggregate("steps", F.lit(True), advance),
+        "from_doubt": F.aggregate("steps", F.lit(None).cast("boolean"), advance),
     }
     return blocks.withColumns(ends).drop("steps")
 
 
-def _piece_starts(blocks: Sequence[Row]) -> list[int | None] | None:
+def _piece_starts(blocks: Sequence[Row], has_last_ending: bool) -> list[int | None] | None:
     """Give for each block of a file the line in it, if any, at which a further piece starts.
 
-    There is no answer if the header spans lines, or if the file's quotes don't come to a close.
+    There is no answer if no cut is certain or the header spans lines. Nor is there if the last line
+    lacks its ending and may be inside quotes, where the ending that a copy adds would be text.
     """
-    starts, size, is_inside = [], 0, False
+    starts, size, longest, is_inside = [], 0, 0, False
     for block in blocks:
-        record = block.after_closing if is_inside else block.first
+        record, is_inside = {
+            False: (block.first, block.from_outside),
+            True: (block.after_closing, block.from_inside),
+            None: (None, block.from_doubt),
+        }[is_inside]
         starts.append(record if size >= PIECE_BYTES else None)
         size = block.bytes + (size if starts[-1] is None else 0)
-        is_inside = block.from_inside if is_inside else block.from_outside
-        if is_inside is None:
-            return None
-    return None if is_inside or blocks[0].first_open == blocks[0].first else starts
+        longest = max(longest, size)
+    ends_safely = has_last_ending or is_inside is False
+    if set(starts) == {None} or blocks[0].first_open == blocks[0].first or not ends_safely:
+        return None
+    if longest > LARGE_FILE_BYTES + PIECE_BYTES:
+        stretch = f"A stretch of about {longest:,} bytes in {blocks[0].file_path}"
+        warnings.warn(f"{stretch} can't be cut safely, so one task reads it", stacklevel=2)
+    return starts
 
 
 def _by_file(blocks: DataFrame) -> Iterator[tuple[str, list[Row]]]:
@@ -181,6 +196,8 @@ def _cut(
     """Cut files, given with their headers. Give the folder of pieces for each that allows it."""
     headers = {file.file_path: header for file, header in files.items()}
     paths = [filesystem.literal(file.path) for file in files]
+    suffix = ending.encode()
+    ended = {file.file_path for file in files if filesystem.ends_with(spark, file.path, suffix)}
     scanned = spark.read.text(paths, lineSep=ending).select(
         "_metadata.file_path",
         "_metadata.file_block_start",
@@ -193,7 +210,7 @@ def _cut(
     folder = scratch_path(spark, "pieces")
     cut, places, tops, pieces = {}, [], [], 0
     for name, blocks in _by_file(_blocks(lines, ending, marks)):
-        starts = _piece_starts(blocks)
+        starts = _piece_starts(blocks, name in ended)
         if starts is None:
             continue
         for block, start in zip(blocks, starts):

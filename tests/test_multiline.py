@@ -43,6 +43,33 @@ def test_stray_quotes_read_as_in_the_whole_file(spark, tmp_path):
     assert most_rows_in_a_file(found) < 25
 
 
+@pytest.mark.parametrize("odd", ['1|"a"\\b', '1|"a"\\b|c"', '1|"a\n\n\n\n"\\b|c"\n2|"\nd"'])
+def test_cutting_resumes_after_lines_that_leave_doubt(spark, tmp_path, odd):
+    lines = [odd, '3|"e"', '4|"f\ng"', '5|"h"', "6|i", "7|j"]
+    (tmp_path / "a.csv").write_text("\n".join(["id|text", *lines * 30]))
+    found = read_delimited(spark, str(tmp_path), **OPTIONS)
+    whole = spark.read.csv(str(tmp_path), header=True, inferSchema=True, **OPTIONS)
+    assert_rows(found, whole.collect())
+    assert most_rows_in_a_file(found) < 50
+
+
+@pytest.mark.parametrize("ending, odd", [("\n", 'x|"never closed'), ("\r\n", 'x|"a" b')])
+def test_a_file_is_cut_up_to_a_stretch_in_lasting_doubt(spark, tmp_path, ending, odd):
+    lines = ["id|text", *["x|y"] * 400, odd, *["x|" + "z" * 60] * 10, ""]
+    (tmp_path / "a.csv").write_bytes(ending.join(lines).encode())
+    with pytest.warns(UserWarning, match="A stretch of .* one task reads it"):
+        found = read_delimited(spark, str(tmp_path), **OPTIONS)
+    assert_rows(found, spark.read.csv(str(tmp_path), header=True, **OPTIONS).collect())
+    assert most_rows_in_a_file(found) < 50
+
+
+def test_a_file_that_breaks_off_inside_quotes_gains_no_line_ending(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id|text\n" + "x|y\n" * 200 + 'x|"broken o')
+    with pytest.warns(UserWarning, match="one task reads it"):
+        found = read_delimited(spark, str(tmp_path), **OPTIONS)
+    assert_rows(found, [("x", "y")] * 200 + [("x", "broken o")])
+
+
 def test_small_files_stay_in_place_and_count_for_the_types(spark, tmp_path):
     (tmp_path / "large [1].csv").write_text("n|text\n" + '1|"a\nb"\n' * 100)
     (tmp_path / "small 2%.csv").write_text("n|text\n2.5|c\n")
